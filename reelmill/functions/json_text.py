@@ -19,21 +19,22 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _parse_object(text: Column) -> Column:
+def members(text: Column) -> Column:
+    """Map the member names of one complete JSON object to their text; null for other input."""
     # from_json stops after the first value. Placing the text in an array makes it read on to the
     # closing element, so that anything after the object is an error.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    return F.when(F.array_size(values) == 2, F.get(values, 0))
+    # Any size but two puts the index out of range. A CASE here would parse the text twice.
+    return F.get(values, 2 - F.array_size(values))
 
 
-def members(text: Column) -> Column:
-    """Map the member names of one complete JSON object to their text; null for other input.
+def quote_fractions(text: Column) -> Column:
+    """Turn members' fractional numbers into strings, so that parsing keeps their digits.
 
-    Fractional numbers are quoted first. The parser would otherwise take them through a double and
-    turn ``12345678.90`` into ``1.23456789E7``.
+    The parser would take them through a double, and read ``12345678.90`` as ``1.23456789E7``.
     """
-    return _parse_object(F.regexp_replace(text, _FRACTIONAL_VALUE, '$1"$2"'))
+    return F.regexp_replace(text, _FRACTIONAL_VALUE, '$1"$2"')
 
 
 def tagged_members(text: Column) -> Column:
@@ -41,4 +42,4 @@ def tagged_members(text: Column) -> Column:
 
     No other JSON value starts with that letter, so ``"7"`` and ``7`` can be told apart.
     """
-    return _parse_object(F.regexp_replace(text, _STRING, f'"{STRING_TAG}$1"'))
+    return members(F.regexp_replace(text, _STRING, f'"{STRING_TAG}$1"'))

@@ -31,6 +31,11 @@ def epoch_micros(column: str) -> Column:
     return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + micros * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def epoch_seconds(column: str) -> Column:
     """Whole seconds since 1970, reading the timestamp as UTC."""
     return floor_div(epoch_micros(column), MICROS_PER_SECOND)

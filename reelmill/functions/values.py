@@ -20,10 +20,11 @@ _SPELLINGS = {
 
 
 def from_text_sql(text: str, field: Field) -> str:
-    """The typed value of ``text``, or null if it doesn't fit the field."""
+    """The typed value of ``text``, or null if it is empty or doesn't fit the field."""
     if field.type == TEXT:
-        return text
-    return rf"if({text} RLIKE r'^{_SPELLINGS[field.type]}\z', try_cast({text} AS {field.type}), NULL)"
+        return f"nullif({text}, '')"
+    fits = rf"{text} RLIKE r'^{_SPELLINGS[field.type]}\z'"
+    return f"if({fits}, try_cast({text} AS {field.type}), NULL)"
 
 
 def to_text_sql(field: Field) -> str:

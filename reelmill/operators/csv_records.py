@@ -19,13 +19,10 @@ def file_headers(records: DataFrame) -> DataFrame:
     ``header`` lists the names as written. ``names`` has each of them once, and ``positions`` says
     where it first stands.
     """
-    first = F.min(F.struct("record_no", "record_text"))
+    header = csv_text.fields(F.col("record_text")).alias("header")
     return materialize(
-        records.groupBy("file", "export_id", "table_name")
-        .agg(
-            first["record_no"].alias("header_no"),
-            csv_text.fields(first["record_text"]).alias("header"),
-        )
+        records.where("is_header")
+        .select("file", "export_id", "table_name", header)
         .withColumn("names", F.array_distinct("header"))
         .withColumn("positions", F.expr("transform(names, n -> int(array_position(header, n)))"))
     )
@@ -37,12 +34,12 @@ def with_members(records: DataFrame, headers: DataFrame) -> DataFrame:
     An empty field is the empty string and an absent one is null. ``surplus_fields`` is how many
     more fields than names the record has; those are dropped. It is negative for a short record.
     """
-    body = records.join(headers.drop("export_id", "table_name"), "file")
+    body = records.where("NOT is_header").drop("is_header")
     return (
-        body.where("record_no > header_no")
+        body.join(headers.drop("export_id", "table_name"), "file")
         .withColumn("fields", csv_text.fields(F.col("record_text")))
         .selectExpr(
-            *records.columns,
+            *body.columns,
             "map_from_arrays(names, transform(positions, p -> get(fields, p - 1))) AS members",
             "array_size(fields) - array_size(header) AS surplus_fields",
         )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions import json_text
 from reelmill.functions.values import case_sql, from_text_sql, row_key_sql, to_text_sql
-from reelmill.schema import SPECS, TEXT, TableSpec
+from reelmill.schema import MONEY, SPECS, TEXT, Field, TableSpec
 
 
 def type_members(
@@ -29,12 +29,12 @@ def type_members(
     fields = list(dict.fromkeys(field for spec in specs for field in spec.fields))
     kept = [column for column in rows.columns if column != "members"]
 
-    def text(field) -> str:
+    def text(field: Field) -> str:
         owners = ", ".join(f"'{spec.name}'" for spec in specs if field in spec.fields)
         return f"if({table} IN ({owners}), members['{field.name}'], NULL) AS _{field.name}"
 
-    def value(field) -> str:
-        return f"if(_{field.name} = '', NULL, {from_text_sql(f'_{field.name}', field)})"
+    def value(field: Field) -> str:
+        return f"{from_text_sql(f'_{field.name}', field)} AS {field.name}"
 
     def misfit(spec: TableSpec) -> str:
         checked = (field.name for field in spec.fields if field.type != TEXT)
@@ -43,17 +43,17 @@ def type_members(
     def unkeyed(spec: TableSpec) -> str:
         return case_sql((f"{name} IS NULL", f"'{name}'") for name in spec.key)
 
-    def by_table(rule) -> str:
+    def by_table(rule: Callable[[TableSpec], str]) -> str:
         return case_sql((f"{table} = '{spec.name}'", rule(spec)) for spec in specs)
 
-    checked = (
-        rows.selectExpr(*kept, f"{unreadable} AS _unreadable", *map(text, fields))
-        .selectExpr("*", *(f"{value(field)} AS {field.name}" for field in fields))
-        .selectExpr("*", f"{by_table(misfit)} AS _misfit", f"{by_table(unkeyed)} AS _unkeyed")
+    texts = rows.selectExpr(*kept, f"string({unreadable}) AS _unreadable", *map(text, fields))
+    values = _own_method(texts).selectExpr("*", *map(value, fields))
+    faults = _own_method(values).selectExpr(
+        "*", f"{by_table(misfit)} AS _misfit", f"{by_table(unkeyed)} AS _unkeyed"
     )
     # The one-row generator keeps later filters above the parsing. Catalyst would otherwise push
     # them down and parse the text again for every column that they mention.
-    return checked.selectExpr(
+    return faults.selectExpr(
         *kept,
         f"""inline(array(struct(
             {", ".join(field.name for field in fields)},
@@ -65,6 +65,15 @@ def type_members(
     )
 
 
+def _own_method(rows: DataFrame) -> DataFrame:
+    """Change no row, but make Spark generate the next step as a Java method of its own.
+
+    Typing all seven tables in one method passes the 8,000 bytes that the JVM will compile, and
+    halves the speed of decoding.
+    """
+    return rows.withColumn("_unreadable", F.explode(F.array("_unreadable")))
+
+
 def decode(messages: DataFrame, specs: Sequence[TableSpec] = SPECS) -> DataFrame:
     """Decode each ``payload`` by the schema of its ``topic``. No payload raises an error.
 
@@ -76,7 +85,12 @@ def decode(messages: DataFrame, specs: Sequence[TableSpec] = SPECS) -> DataFrame
         CASE WHEN topic NOT IN ({topics}) THEN 'unknown_topic'
              WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
              WHEN members IS NULL THEN 'malformed' END"""
-    members = json_text.members(json_text.utf8_text(F.col("payload")))
+    # Only money and text can hold a fraction, so the busy topics are spared the search for one.
+    exact = [spec.name for spec in specs if any(f.type in (MONEY, TEXT) for f in spec.fields)]
+    text = json_text.utf8_text(F.col("payload"))
+    members = json_text.members(
+        F.when(F.col("topic").isin(exact), json_text.quote_fractions(text)).otherwise(text)
+    )
     return type_members(messages.withColumn("members", members), specs, "topic", unreadable)
 
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmill.scratch import materialize, scratch_path
+from reelmill.operators.sizing import lookup
+from reelmill.scratch import cached, materialize, scratch_path
+
+# A node with more outgoing edges than this has them spread over several tasks.
+EDGES_PER_LANE = 50_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -18,8 +22,8 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``label``, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column))
+    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
+    relabelled = rows.join(renamed, column, "left").withColumn(column, F.coalesce("_new", column))
     return relabelled.select(*rows.columns)
 
 
@@ -61,42 +65,56 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = spark.read.schema(frontier.schema).parquet(f"{folder}/distance={distance}")
         if frontier.isEmpty():
             return spark.read.parquet(folder)
-        groups = memberships.join(frontier, "node", "semi").select("group").distinct()
+        groups = lookup(memberships.join(frontier, "node", "semi").select("group").distinct())
         reached = memberships.join(groups, "group", "semi").select("node").distinct()
         # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
         known = frontier.unionByName(previous)
         frontier, previous = reached.join(known, "node", "anti"), frontier
 
 
+def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a node's score that goes to ``dst``, partitioned for all iterations."""
+    along_edges = edges.withColumnRenamed("src", "node").join(nodes, "node").select(
+        "node",
+        F.pmod(F.hash("dst"), "lanes").alias("lane"),
+        "dst",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    # A loop that hands on nothing keeps each node, and its number of lanes, in the next iteration.
+    loops = nodes.selectExpr("node", "0 AS lane", "node AS dst", "0D AS share", "lanes")
+    shares = materialize(along_edges.unionByName(loops, allowMissingColumns=True))
+    return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The ``score`` of each ``node`` over ``(src, dst, weight)`` edges. Scores add up to 1.
 
-    A node without outgoing edges hands its score to all nodes evenly.
+    A node without outgoing edges hands its score to all nodes evenly. The edges are shuffled once
+    and stay in place; only scores travel.
     """
     edges = materialize(edges)
-    totals = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
-    nodes = materialize(nodes.join(totals, "node", "left"))
-    shares = materialize(
-        edges.withColumnRenamed("src", "node")
-        .join(nodes, "node")
-        .select("node", "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
-        # A loop that hands on nothing keeps nodes without incoming edges in the result.
-        .unionByName(nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("share")))
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
     )
-    size = max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    for _ in range(iterations):
-        received = materialize(
-            shares.join(scores, "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        )
-        # All that did not travel along an edge, damped or dangling, is spread evenly.
-        rest = 1 - (received.agg(F.sum("score")).first()[0] or 0)
-        scores = received.withColumn("score", F.col("score") + rest / size)
-    return scores
+    nodes = materialize(nodes.join(outgoing, "node", "left").fillna(1, ["lanes"]))
+    size = nodes.count()
+    scores = nodes.select("node", "lanes", F.lit(1 / max(size, 1)).alias("score"))
+    with cached(_shares(nodes, edges, damping)) as shares:
+        for _ in range(iterations if size else 0):
+            travelled = Observation()
+            by_lane = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
+            received = materialize(
+                shares.join(by_lane, ["node", "lane"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.max("lanes").alias("lanes"), F.expr("sum(share * score) AS score"))
+                .observe(travelled, F.sum("score").alias("total"))
+            )
+            # All that did not travel along an edge, damped or dangling, is spread evenly.
+            rest = (1 - travelled.get["total"]) / size
+            scores = received.withColumn("score", F.col("score") + rest)
+    return scores.drop("lanes")
 
 
 def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12) -> DataFrame:
@@ -115,7 +133,7 @@ def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12)
     crowding = resolution / (state.agg(F.sum("degree")).first()[0] or 1)
     for step in range(iterations):
         volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
-        offers = materialize(state.selectExpr("node AS dst", "label AS option").join(volumes, "option"))
+        offers = lookup(state.selectExpr("node AS dst", "label AS option").join(lookup(volumes), "option"))
         others_volume = F.expr("volume - if(option = label, degree, 0)")
         gain = F.col("tie") - crowding * F.col("degree") * others_volume
         # If all nodes moved at once, neighbours could swap labels for ever.

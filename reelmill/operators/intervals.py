@@ -9,11 +9,10 @@ from reelmill.functions.times import floor_div
 from reelmill.operators.joins import grid_join
 from reelmill.scratch import materialize
 
-# Keys with no more intervals than this are compared directly.
+# The intervals of a key that has no more than this many are compared directly.
 DIRECT_INTERVALS = 64
-# Cells of level n are 8 ** n long. The top level spans any real interval with one or two cells.
+# Cells of level n are 8 ** n long.
 _BITS_PER_LEVEL = 3
-_TOP_LEVEL = 21
 
 
 def covered_length(intervals: DataFrame, key: str, slice_length: int) -> DataFrame:
@@ -38,43 +37,44 @@ def covered_length(intervals: DataFrame, key: str, slice_length: int) -> DataFra
     )
 
 
-def _cell(position: Column) -> Column:
-    return F.call_function("shiftright", position, F.col("level") * _BITS_PER_LEVEL)
+def _level(interval: str) -> Column:
+    """The level of the shortest cells that are as long as the interval."""
+    return F.expr(f"int(ceil(log2({interval}.end - {interval}.start) / {_BITS_PER_LEVEL}))")
+
+
+def _neighbours_on_grid(rows: DataFrame, key: str) -> DataFrame:
+    """Pair each interval with those that start near it, by the measure of its own length.
+
+    An interval is filed under the one or two cells that it covers at its level, and every start
+    looks into its cell at each of the ``levels`` that the key has.
+    """
+
+    def cell(position: str) -> Column:
+        return F.expr(f"shiftright({position}, level * {_BITS_PER_LEVEL})")
+
+    filed = rows.select(key, F.col("span").alias("first"), _level("span").alias("level"))
+    filed = filed.withColumn("cell", F.explode(F.sequence(cell("first.start"), cell("first.end - 1"))))
+    starts = rows.select(key, F.col("span").alias("second"), F.explode("levels").alias("level"))
+    return grid_join(filed, starts.withColumn("cell", cell("second.start")), [key, "level", "cell"])
 
 
 def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
-    """Each pair of overlapping intervals of one key, once, as the structs ``first`` and ``second``.
+    """Each pair of overlapping intervals of one key, as the structs ``first`` and ``second``.
 
-    ``intervals`` needs a unique ``id``; further columns come along in the structs. Two intervals
-    overlap if the later one starts inside the earlier. So every interval is filed under the one or
-    two grid cells of about its own length, and every start looks into its cell at each length that
-    the key has. The work then follows the overlaps and not the square of a busy key.
+    Intervals need a unique ``id``, and ``first`` is the one that starts first. For a busy key the
+    work follows the number of overlaps and not the square of its intervals.
     """
-    start, end = F.col("start"), F.col("end")
-    own_level = F.ceil(F.log2(end - start) / _BITS_PER_LEVEL).cast("int")
-    stored = materialize(intervals.where(start < end))
+    spans = materialize(
+        intervals.where("start < end").select(key, F.struct("start", "id", "end").alias("span"))
+    )
     busy = materialize(
-        stored.groupBy(key, own_level.alias("level"))
-        .count()
-        .groupBy(key)
-        .agg(F.sum("count").alias("size"), F.collect_list("level").alias("levels"))
+        spans.groupBy(key)
+        .agg(F.count("*").alias("size"), F.min(_level("span")).alias("low"), F.max(_level("span")).alias("high"))
         .where(F.col("size") > DIRECT_INTERVALS)
+        .select(key, F.sequence("low", "high").alias("levels"))
     )
-    graded = stored.join(busy, key, "left")
-    whole = F.struct("start", "id", *(c for c in intervals.columns if c not in (key, "start", "id")))
-    filed = graded.withColumn(
-        "level", F.when(F.col("levels").isNull(), _TOP_LEVEL).otherwise(own_level)
-    ).select(
-        key,
-        "level",
-        F.explode(F.sequence(_cell(start), _cell(end - 1))).alias("cell"),
-        whole.alias("first"),
-    )
-    starts = graded.withColumn(
-        "level", F.explode(F.coalesce("levels", F.lit([_TOP_LEVEL])))
-    ).select(key, "level", _cell(start).alias("cell"), whole.alias("second"))
-    return (
-        grid_join(filed, starts, [key, "level", "cell"])
-        .where("first < second AND second.start < first.end")
-        .select(key, "first", "second")
-    )
+    quiet = spans.join(busy, key, "anti")
+    pairs = quiet.toDF(key, "first").join(quiet.toDF(key, "second"), key)
+    if not busy.isEmpty():
+        pairs = pairs.union(_neighbours_on_grid(spans.join(busy, key), key).select(*pairs.columns))
+    return pairs.where("first < second AND second.start < first.end")

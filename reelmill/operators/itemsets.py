@@ -14,40 +14,42 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join, union_all
 from reelmill.operators.ranking import top_k
+from reelmill.operators.sizing import lookup
 from reelmill.scratch import materialize
 
+# Baskets up to this size are cheap enough to propose extensions always.
+SMALL_BASKET = 32
+# A set grows only by items above its last one, so that it is formed once.
+_IS_GREATER = "item > element_at(items, -1)"
 
-def _extensions(occurrences: DataFrame, contents: DataFrame, min_support: int) -> DataFrame:
-    """Every occurrence of each extension by one greater item that could be frequent."""
-    largest = materialize(
-        top_k(occurrences, ["items"], [F.desc("basket_size"), "basket"], min_support - 1)
-    ).drop("rank")
-    proposed = materialize(
-        grid_join(occurrences.join(largest, ["items", "basket"], "anti"), contents, ["basket"]).where(
-            F.col("item") > F.element_at("items", -1)
-        )
-    )
-    candidates = proposed.select("items", "item").distinct()
-    confirmed = candidates.join(largest, "items").join(contents, ["basket", "item"], "semi")
-    return proposed.unionByName(confirmed).select(
-        F.array_append("items", F.col("item")).alias("items"), "basket", "basket_size"
-    )
-
-
-def frequent_itemsets(baskets: DataFrame, min_support: int, min_size: int = 2) -> DataFrame:
-    """From distinct ``(basket, item)`` rows: each frequent set as sorted ``items``, and ``support``."""
-    baskets = materialize(baskets)
+
+def _propose_and_confirm(occurrences: DataFrame, contents: DataFrame, spared: int) -> DataFrame:
+    large = occurrences.where(F.col("basket_size") > SMALL_BASKET)
+    largest = materialize(top_k(large, ["items"], [F.desc("basket_size"), "basket"], spared))
+    others = occurrences.join(largest, ["items", "basket"], "anti")
+    proposed = materialize(grid_join(others, contents, ["basket"]).where(_IS_GREATER))
+    candidates = proposed.select("items", "item").distinct().join(largest.drop("rank"), "items")
+    return proposed.unionByName(candidates.join(contents, ["basket", "item"], "semi"))
+
+
+def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
+    """Find the sets of two or more items that at least ``min_support`` baskets contain.
+
+    Takes stored, distinct ``(basket, item)`` rows, and gives sorted ``items`` and their ``support``.
+    """
     sizes = baskets.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    sized = materialize(
-        baskets.join(materialize(sizes.where(F.col("basket_size") >= min_size)), "basket")
-    )
+    sized = materialize(baskets.join(lookup(sizes.where("basket_size > 1")), "basket"))
+    all_small = sized.where(F.col("basket_size") > SMALL_BASKET).isEmpty()
     contents = sized.select("basket", "item")
     occurrences = sized.select(F.array("item").alias("items"), "basket", "basket_size")
     levels = []
-    while True:
-        supports = occurrences.groupBy("items").agg(F.count("*").alias("support"))
+    while not levels or not levels[-1].isEmpty():
+        if all_small:
+            grown = occurrences.join(contents, "basket").where(_IS_GREATER)
+        else:
+            grown = _propose_and_confirm(materialize(occurrences), contents, min_support - 1)
+        grown = materialize(grown.withColumn("items", F.expr("array_append(items, item)")).drop("item"))
+        supports = grown.groupBy("items").agg(F.count("*").alias("support"))
         levels.append(materialize(supports.where(F.col("support") >= min_support)))
-        if levels[-1].isEmpty():
-            return union_all(levels).where(F.size("items") >= min_size)
-        frequent = materialize(occurrences.join(levels[-1], "items", "semi"))
-        occurrences = materialize(_extensions(frequent, contents, min_support))
+        occurrences = grown.join(levels[-1], "items", "semi")
+    return union_all(levels)

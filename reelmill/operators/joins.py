@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TILE_ROWS = 2_000
-# Bounds what is broadcast. A key beyond the largest 50,000 has under 1/50,000 of the join's output.
-MAX_TILED_KEYS = 50_000
+# Bounds what is broadcast. A key beyond the largest 10,000 has under 1/10,000 of the join's output.
+MAX_TILED_KEYS = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,12 +27,6 @@ def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[tu
     return spark.sql(f"VALUES {values} AS literals({', '.join(columns)})")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def match_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """For each key on both sides: ``left_rows``, ``right_rows`` and the ``pairs`` they make."""
     sides = left.select(*on, F.lit(True).alias("_is_left")).unionByName(
@@ -49,18 +43,16 @@ def match_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     )
 
 
-def grid_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join for keys that repeat on both sides.
 
     Adaptive execution balances a join by its input, and misses a key whose output is large. Here
-    each side of a large key is salted into tiles of about ``tile_rows`` rows, and every pair of
+    each side of a large key is salted into tiles of about ``TILE_ROWS`` rows, and every pair of
     tiles is joined by a task of its own. Both inputs are read twice.
     """
     grids = F.broadcast(
         match_sizes(left, right, on)
-        .where(F.greatest("left_rows", "right_rows") > tile_rows)
+        .where(F.greatest("left_rows", "right_rows") > TILE_ROWS)
         .orderBy(F.desc("pairs"), *on)
         .limit(MAX_TILED_KEYS)
         .drop("pairs")
@@ -69,7 +61,8 @@ def grid_join(
     cell = [*on, "_left_tile", "_right_tile"]
 
     def tile_count(side: str) -> Column:
-        return F.coalesce(F.ceil(F.col(f"{side}_rows") / tile_rows), F.lit(1))
+        wanted = F.coalesce(F.ceil(F.col(f"{side}_rows") / TILE_ROWS), F.lit(1))
+        return F.least(wanted, F.lit(tasks))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         cells = rows.join(grids, list(on), "left").select(

@@ -3,7 +3,8 @@
 A plain window sends a whole group to one task. Here the rows are range-partitioned into blocks
 first, so a large group spans many blocks. The window runs inside each block, and what a group has
 accumulated in earlier blocks is carried over. At most one group crosses each block boundary, so
-there are fewer carries than blocks and they are safe to broadcast.
+there are fewer carries than blocks and they are safe to broadcast. Input that is known to be small
+gets the plain window.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmill.operators.sizing import reads_little
 from reelmill.scratch import materialize
 
 _BLOCK = "_block"
@@ -55,7 +57,7 @@ def _sorted_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*columns).withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _before(keys: Sequence[str], order: Sequence[str]) -> Window:
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -70,8 +72,6 @@ def _with_carry(
         .where("_goes_on")
         .drop("_goes_on")
     )
-    if len(blocks.inputFiles()) <= 1:
-        carries = carries.limit(0)
     return blocks.withColumn("_at", position).join(F.broadcast(carries), "_at", "left")
 
 
@@ -82,24 +82,33 @@ def with_running(
 
     Rows that are equal in ``keys`` and ``order`` stay in one block, so merge repeats first.
     """
+
+    def results(window: WindowSpec, carry: Callable[[str], Column]) -> list[Column]:
+        return [
+            running.merge(running.total(running.value).over(window), carry(name)).alias(name)
+            for name, running in columns.items()
+        ]
+
+    if reads_little(rows):
+        return rows.select("*", *results(_before(keys, order), lambda name: F.lit(None)))
+
     blocks = _sorted_blocks(rows, [*keys, *order])
     summaries = blocks.groupBy(*keys, _BLOCK).agg(
         *(running.total(running.value).alias(name) for name, running in columns.items())
     )
-    earlier_blocks, earlier_rows = _before(keys, [_BLOCK]), _before([*keys, _BLOCK], order)
-    carry = F.struct(
-        *(running.total(name).over(earlier_blocks).alias(name) for name, running in columns.items())
+    earlier_blocks = _before(keys, [_BLOCK])
+    carries = (r.total(name).over(earlier_blocks).alias(name) for name, r in columns.items())
+    return _with_carry(blocks, keys, summaries, F.struct(*carries)).select(
+        *rows.columns, *results(_before([*keys, _BLOCK], order), F.col("_carry").getField)
     )
-    results = {
-        name: running.merge(running.total(running.value).over(earlier_rows), F.col("_carry")[name])
-        for name, running in columns.items()
-    }
-    carried = _with_carry(blocks, keys, summaries, carry)
-    return carried.withColumns(results).select(*rows.columns, *columns)
 
 
 def with_dense_rank(rows: DataFrame, keys: Sequence[str], by: Column, rank: str) -> DataFrame:
-    """Number the distinct values of ``by`` in each group from 1, ascending and without gaps."""
+    """Number the distinct values of ``by``, never null, in each group from 1 and without gaps."""
+    if reads_little(rows):
+        in_group = F.dense_rank().over(Window.partitionBy(*keys).orderBy(by))
+        return rows.withColumn(rank, in_group.cast("bigint"))
+
     # The hash lets even a run of tied rows spread over several blocks.
     keyed = rows.withColumns({"_by": by, "_spread": F.xxhash64(*rows.columns)})
     blocks = _sorted_blocks(keyed, [*keys, "_by", "_spread"]).drop("_spread")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join, match_sizes
 from reelmill.operators.ranking import top_k
+from reelmill.operators.sizing import lookup
 from reelmill.scratch import materialize
 
 # A hub is a member that makes at least this many pairs, and this share of all pairs.
@@ -67,7 +68,7 @@ def _hub_partners(items: DataFrame, others: DataFrame, hub_count: int, k: int) -
         .select("item_hubs", "other", _hub_overlap(hub_count).alias("shared"))
         .distinct()
     )
-    best = materialize(_best(matches, "item_hubs", k))
+    best = lookup(_best(matches, "item_hubs", k))
     return items.join(best, "item_hubs").select("item", "other", "shared")
 
 

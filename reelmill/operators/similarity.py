@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join
 from reelmill.operators.ordered import count_before, with_running
+from reelmill.operators.sizing import lookup
 from reelmill.scratch import materialize
 
 _BITMAP_WORDS = [f"word{number}" for number in range(4)]
@@ -37,10 +38,10 @@ def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataF
     size, other_size = F.col("size"), F.col("other_size")
 
     words = (_bitmap_word(number).alias(name) for number, name in enumerate(_BITMAP_WORDS))
-    summaries = materialize(
+    summaries = lookup(
         sets.groupBy("item").agg(F.count("*").alias("size"), *words).where(size >= min_size)
     )
-    frequencies = materialize(sets.groupBy("member").agg(F.count("*").alias("frequency")))
+    frequencies = lookup(sets.groupBy("member").agg(F.count("*").alias("frequency")))
     ordered = with_running(
         sets.join(frequencies, "member"), ["item"], ["frequency", "member"], before=count_before()
     )

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import fits_broadcast, grid_join
+from reelmill.operators.joins import grid_join
 from reelmill.operators.ordered import with_dense_rank
 from reelmill.operators.ranking import top_k
+from reelmill.operators.sizing import reads_little
 from reelmill.scratch import materialize
 
 
@@ -67,7 +68,7 @@ def first_unseen(
     pages = lists.withColumn("_page", _page("list_rank"))
     wanted_pages = F.explode(F.sequence(F.lit(1), _page("depth")))
     on = [*list_keys, "_page"]
-    if fits_broadcast(pages):
+    if reads_little(pages):
         fetched = requests.withColumn("_page", wanted_pages).join(F.broadcast(pages), on)
     else:
         # Everybody asks for the first page of a few lists, so those keys are always hot.

@@ -9,6 +9,7 @@ from reelmill.operators.itemsets import frequent_itemsets
 from reelmill.operators.overlap import top_overlaps
 from reelmill.operators.ranking import first_per_key, greatest_per_key
 from reelmill.operators.similarity import similar_pairs
+from reelmill.operators.sizing import lookup
 from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists
 from reelmill.plans import facts
 from reelmill.scratch import materialize
@@ -131,7 +132,7 @@ def also_rented_films(
 ) -> DataFrame:
     """List for each film the ``k`` films that most of its customers also rented."""
     audience = materialize(facts.audience(Tables.in_folder(spark, data_dir)).toDF("member", "item"))
-    sizes = materialize(audience.groupBy("item").count())
+    sizes = lookup(audience.groupBy("item").count())
     return (
         top_overlaps(audience, None, k, min_shared)
         .join(sizes.toDF("item", "size"), "item")
@@ -167,7 +168,7 @@ def frequent_film_bundles(spark: SparkSession, data_dir: str, min_checkouts: int
     checkout = ["customer_id", "staff_id", "rental_date"]
     rentals = facts.with_film(tables["rental"].dropna(subset=checkout), tables)
     baskets = rentals.select(F.struct(*checkout).alias("basket"), F.col("film_id").alias("item"))
-    return frequent_itemsets(baskets.distinct(), min_checkouts).selectExpr(
+    return frequent_itemsets(materialize(baskets.distinct()), min_checkouts).selectExpr(
         "array_join(cast(items AS array<string>), ',') AS film_ids",
         "size(items) AS bundle_size",
         "support AS checkouts",

@@ -12,6 +12,7 @@ from reelmill.operators import decode
 from reelmill.operators.csv_records import data_records, file_headers, typed_records, with_members
 from reelmill.operators.ordered import count_before, with_running
 from reelmill.operators.ranking import greatest_per_key
+from reelmill.operators.sizing import lookup
 from reelmill.schema import INVENTORY, RENTAL, SPECS, TOPICS, TableSpec, spec_for, specs_for
 from reelmill.scratch import materialize
 from reelmill.sinks.warehouse import Warehouse
@@ -75,8 +76,10 @@ def republish_stamped_rentals(
 
 def _valid_records(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
     """Type a table's records, store the invalid ones with their raw text, and return the rest."""
-    typed = typed_records(records, [spec])
-    rejects = decode.rejected(typed).select(*records.columns, "reason", "column_name")
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("record_text"))
+    typed = materialize(typed_records(records, [spec]).withColumn("record_text", rejected_text))
+    origin = ("export_id", "file", "record_no", "record_text")
+    rejects = decode.rejected(typed).select(*origin, "reason", "column_name")
     warehouse.snapshot_table(f"{spec.name}_quarantine").replace(rejects)
     return decode.valid(typed)
 
@@ -160,18 +163,11 @@ def ordered_publish_chunks(spark: SparkSession, data_dir: str, num_chunks: int =
     The longer chunks come first. This is ``ntile`` without sending a file to a single task.
     """
     key = ["export_id", "table_name"]
-    records = stored_records(spark, data_dir)
-    is_filled = F.col("record_text") != ""
-    header_is_filled = F.min_by(is_filled, "record_no").cast("int")
-    sizes = materialize(
-        records.groupBy(*key).agg(
-            F.min("record_no").alias("header_no"),
-            (F.count_if(is_filled) - header_is_filled).alias("size"),
-        )
-    )
-    data = records.where(is_filled).join(sizes, key).where("record_no > header_no")
+    records = stored_records(spark, data_dir).where("NOT is_header AND record_text != ''")
+    data = materialize(records.select(*key, "record_no"))
     return (
-        with_running(data.select(*key, "record_no", "size"), key, ["record_no"], i=count_before())
+        with_running(data, key, ["record_no"], i=count_before())
+        .join(lookup(data.groupBy(*key).agg(F.count("*").alias("size"))), key)
         .selectExpr("*", f"size div {num_chunks} AS short", f"size % {num_chunks} AS longer")
         .selectExpr(
             "*",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.scratch import materialize
+from reelmill.operators.sizing import lookup
 from reelmill.sources.landed import Tables
 
 
@@ -76,8 +76,7 @@ def catalog(tables: Tables) -> DataFrame:
 
 def weighted_facts(tables: Tables) -> DataFrame:
     """One row per rental row and category name, which stands for ``links`` facts."""
-    # A stored table is shuffled afresh for the join, which lets Spark split a hot film.
-    links = materialize(catalog(tables).select("film_id", "category_name", "links"))
+    links = lookup(catalog(tables).select("film_id", "category_name", "links"))
     return with_film(tables["rental"], tables).join(links, "film_id")
 
 
@@ -130,7 +129,7 @@ def rental_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fact: the customer, film, title, category and date of each rental."""
     tables = Tables.in_folder(spark, data_dir)
     films = _named_links(tables).join(tables["film"].select("film_id", "title"), "film_id")
-    facts = with_film(tables["rental"], tables).join(materialize(films), "film_id")
+    facts = with_film(tables["rental"], tables).join(lookup(films), "film_id")
     return facts.select("customer_id", "film_id", "title", "category_name", "rental_date")
 
 
@@ -150,8 +149,12 @@ def film_rental_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the watch history: each customer's films, with their facts and the latest date."""
+    tables = Tables.in_folder(spark, data_dir)
+    links = catalog(tables).groupBy("film_id").agg(F.sum("links").alias("links"))
     return (
-        weighted_facts(Tables.in_folder(spark, data_dir))
-        .groupBy("customer_id", "film_id")
-        .agg(F.sum("links").alias("fact_count"), F.max("rental_date").alias("latest_rental_date"))
+        history(tables)
+        .join(lookup(links), "film_id")
+        .selectExpr(
+            "customer_id", "film_id", "rental_rows * links AS fact_count", "latest_rental_date"
+        )
     )

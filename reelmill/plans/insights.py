@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import union_all
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.plans.recommendations import CategoryRecommender
 from reelmill.scratch import materialize
@@ -52,7 +53,7 @@ def first_category_insights(ranked: DataFrame) -> DataFrame:
     """Each customer's top category with its :func:`standings`, from ranked category counts."""
     # Structs compare equal when their fields are null, so the null category finds its row too.
     level = F.struct("category_name", "rental_count").alias("level")
-    levels = materialize(standings(ranked).select(level, "average_comparison", "top_percent"))
+    levels = lookup(standings(ranked).select(level, "average_comparison", "top_percent"))
     firsts = ranked.where("category_rank = 1").select("customer_id", level)
     return firsts.join(levels, "level").select(
         "customer_id", "level.*", "average_comparison", "top_percent"

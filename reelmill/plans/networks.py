@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators import graph
 from reelmill.operators.ordered import max_before, with_running
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.plans.discovery import also_rented_films
 from reelmill.scratch import materialize
@@ -47,7 +48,7 @@ def _named_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
         nodes.join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label")
     )
     groups = members.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return members.join(materialize(groups), "label").select("node", "lowest", "size")
+    return members.join(lookup(groups), "label").select("node", "lowest", "size")
 
 
 def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.in_folder(spark, data_dir)
     roles = materialize(facts.roles(tables))
     # Linking a cast to one of its members connects it just as well as linking all pairs.
-    leads = materialize(roles.groupBy("film_id").agg(F.min("actor_id").alias("dst")))
+    leads = lookup(roles.groupBy("film_id").agg(F.min("actor_id").alias("dst")))
     edges = roles.join(leads, "film_id").selectExpr("actor_id AS src", "dst")
     actors = tables["actor"].selectExpr("actor_id AS node")
     groups = _named_groups(actors, graph.connected_components(edges))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.times import MICROS_PER_DAY, epoch_micros, moment
 from reelmill.operators.learning import fit_probability
 from reelmill.operators.ordered import sum_before, with_running
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
@@ -144,7 +145,7 @@ def category_demand_forecast(
     tables = Tables.in_folder(spark, data_dir)
     demand = materialize(
         facts.with_film(facts.loans(tables, "inventory_id", "rental_date").dropna(), tables)
-        .join(materialize(facts.film_categories(tables)), "film_id")
+        .join(lookup(facts.film_categories(tables)), "film_id")
         .groupBy("category_name", F.col("rental_date").cast("date").alias("forecast_day"))
         .count()
     )

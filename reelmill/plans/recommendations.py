@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import moment
+from reelmill.operators.sizing import lookup
 from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists, search_depth
 from reelmill.plans import facts
 from reelmill.scratch import materialize
@@ -113,7 +114,7 @@ def unwatched_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables.in_folder(spark, data_dir)
     watched = materialize(facts.history(tables).select("customer_id", "film_id"))
-    candidates = materialize(
+    candidates = lookup(
         facts.film_categories(tables)
         .join(tables["film"], "film_id", "semi")
         .join(watched.select("film_id").distinct(), "film_id")
@@ -123,7 +124,7 @@ def unwatched_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         watched.join(candidates, "film_id")
         .groupBy("customer_id", "category_name")
         .agg(F.count("customer_id").alias("watched"))
-        .join(materialize(sizes), "category_name")
+        .join(lookup(sizes), "category_name")
         .selectExpr(
             "customer_id",
             "category_name",

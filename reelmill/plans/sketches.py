@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div, month_label
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
-from reelmill.scratch import materialize
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
 
@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def _by_category(rentals: DataFrame, tables: Tables) -> DataFrame:
-    return facts.with_film(rentals, tables).join(materialize(facts.film_categories(tables)), "film_id")
+    return facts.with_film(rentals, tables).join(lookup(facts.film_categories(tables)), "film_id")
 
 
 def audience_estimates(sketches: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from reelmill.functions.times import (
     epoch_micros,
     epoch_seconds,
     floor_div,
+    from_epoch_micros,
     moment,
     period_start,
 )
 from reelmill.operators.intervals import covered_length, overlapping_pairs
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
@@ -52,7 +54,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("rental_rate"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
     )
     details = (
-        priced.join(materialize(facts.film_categories(tables)), "film_id", "left")
+        priced.join(lookup(facts.film_categories(tables)), "film_id", "left")
         .groupBy(F.lit(3).alias("detail_level"), "rental_month", "store_id", "category_name")
         .agg(*figures)
     )
@@ -94,15 +96,18 @@ def double_booked_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each pair of returned loans that held the same copy at the same time."""
     tables = Tables.in_folder(spark, data_dir)
     loans = facts.loans(tables, "inventory_id", "rental_date", "return_date").dropna()
-    intervals = loans.withColumnRenamed("rental_id", "id").withColumns(
-        {"start": epoch_micros("rental_date"), "end": epoch_micros("return_date")}
+    intervals = loans.select(
+        "inventory_id",
+        F.col("rental_id").alias("id"),
+        epoch_micros("rental_date").alias("start"),
+        epoch_micros("return_date").alias("end"),
     )
-    return overlapping_pairs(intervals, "inventory_id").selectExpr(
+    return overlapping_pairs(intervals, "inventory_id").select(
         "inventory_id",
-        "least(first.id, second.id) AS rental_id",
-        "greatest(first.id, second.id) AS other_rental_id",
-        "second.rental_date AS overlap_start",
-        "least(first.return_date, second.return_date) AS overlap_end",
+        F.least("first.id", "second.id").alias("rental_id"),
+        F.greatest("first.id", "second.id").alias("other_rental_id"),
+        from_epoch_micros(F.col("second.start")).alias("overlap_start"),
+        from_epoch_micros(F.least("first.end", "second.end")).alias("overlap_end"),
     )
 
 

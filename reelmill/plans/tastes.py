@@ -13,6 +13,7 @@ from reelmill.functions.times import moment
 from reelmill.operators.graph import both_directions
 from reelmill.operators.learning import naive_bayes
 from reelmill.operators.ranking import top_k
+from reelmill.operators.sizing import lookup
 from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists, search_depth
 from reelmill.plans import facts
 from reelmill.plans.networks import rental_sequence
@@ -33,7 +34,7 @@ def _film_links(sequence: DataFrame) -> DataFrame:
     """
     steps = sequence.where("previous_film != film_id").toDF("customer_id", "src", "dst")
     votes = materialize(both_directions(steps).distinct().groupBy("src", "dst").count())
-    totals = materialize(votes.groupBy("src").agg(F.sum("count").alias("total")))
+    totals = lookup(votes.groupBy("src").agg(F.sum("count").alias("total")))
     return (
         votes.where("count > 1")
         .join(totals, "src")
@@ -63,7 +64,7 @@ def learned_film_recommendations(
         seen.join(chart, "film_id").groupBy("customer_id").agg(F.count("*").alias("films"), search_depth(k))
     )
     popular = first_unseen(customers, chart, seen, [], k).select(*pair, F.lit(0.0).alias("chance"))
-    linked = seen.join(materialize(_film_links(sequence)), "film_id").selectExpr(
+    linked = seen.join(lookup(_film_links(sequence)), "film_id").selectExpr(
         "customer_id", "linked_film AS film_id", "chance"
     )
     score = F.col("popularity") + _PERSONAL_WEIGHT * F.col("chance") / (F.col("films") + 3)

@@ -6,7 +6,6 @@ These are folder conventions on top of Spark's own writer. Each table has one wr
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.operators.ranking import greatest_per_key
-from reelmill.scratch import shared_folder
+from reelmill.scratch import scratch_path
 
 _MARKER = "_version_"
 
@@ -127,12 +126,12 @@ class KeyedTable:
 class Warehouse:
     """A namespace: a folder with one table per subfolder.
 
-    Without a ``path`` it is a new folder on shared storage, which suits one-off runs.
+    Without a ``path`` it is a new folder on shared storage that lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or f"{shared_folder(spark)}/reelmill-output-{uuid.uuid4().hex}"
+        self.path = path or scratch_path(spark)
 
     def namespace(self, name: str) -> Warehouse:
         return Warehouse(self.spark, f"{self.path}/{name}")

@@ -7,7 +7,7 @@ that each have a header. Several exports lie side by side in numbered folders.
 from __future__ import annotations
 
 import logging
-import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelmill import files
 from reelmill.functions import csv_text
 from reelmill.operators.ordered import count_before, max_before, with_running
+from reelmill.operators.sizing import lookup
 from reelmill.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,16 +27,24 @@ MAX_RECORD_LINES = 1_000_000
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports that were already split into records and kept beside the landed tables."""
+    """Exports that were already split into records and kept beside the landed tables.
+
+    Each record also gets the name of its ``file``, and ``is_header`` marks a file's first.
+    """
+    key = ["export_id", "table_name"]
     records = spark.read.schema(RECORDS_DDL).parquet(f"{data_dir}/csv_records.parquet")
-    return records.withColumn("file", F.concat_ws("/", "export_id", "table_name"))
+    firsts = records.groupBy(*key).agg(F.min("record_no").alias("first_no"))
+    return records.join(lookup(firsts), key).select(
+        *records.columns,
+        F.concat_ws("/", *key).alias("file"),
+        (F.col("record_no") == F.col("first_no")).alias("is_header"),
+    )
 
 
 def find_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> tuple[list[str], ...]:
     """Return the CSV paths of ``tables`` that the exports in ``folder`` have, and those they lack."""
-    numbered = files.glob(spark, f"{folder}/[0-9]*")
-    exports = [path for path in numbered if posixpath.basename(path).isdecimal()]
-    found = set(files.glob(spark, f"{folder}/[0-9]*/*.csv" if exports else f"{folder}/*.csv"))
+    exports = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/-?\d+$", path)]
+    found = set(files.glob(spark, f"{folder}/*/*.csv" if exports else f"{folder}/*.csv"))
     exports = exports or files.glob(spark, folder)
     if not exports:
         raise FileNotFoundError(f"no export folder at {folder}")
@@ -58,7 +67,7 @@ def read_records(
     for path in missing:
         logger.warning("CSV file %s is missing; going on without it", path)
     if not present:
-        return spark.createDataFrame([], f"{RECORDS_DDL}, file string")
+        return spark.createDataFrame([], f"{RECORDS_DDL}, file string, is_header boolean")
 
     name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
     return _join_quoted_lines(_numbered_lines(spark, present)).select(
@@ -67,6 +76,7 @@ def read_records(
         F.col("line_no").alias("record_no"),
         F.regexp_replace("line", r"\r\z", "").alias("record_text"),
         "file",
+        (F.col("line_no") == 0).alias("is_header"),
     )
 
 

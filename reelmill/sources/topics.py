@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import files
+from reelmill.functions.times import from_epoch_micros
 
 MESSAGE_COLUMNS = ("topic", "partition_no", "msg_offset", "event_time", "payload")
 # Orders the messages of a topic from the first sent to the last.
@@ -94,7 +95,7 @@ class FolderLog:
         placed = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_no"),
             (row_in_task + start).alias("msg_offset"),
-            F.expr(_as_utc_sql("current_timestamp()")).alias("event_time"),
+            from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("event_time"),
             F.col("payload").cast("binary"),
             "topic",
         )
@@ -137,19 +138,15 @@ class KafkaLog:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of a log."""
-    return records.selectExpr(
+    return records.select(
         "topic",
-        "cast(`partition` AS bigint) AS partition_no",
-        "`offset` AS msg_offset",
-        f"{_as_utc_sql('`timestamp`')} AS event_time",
-        "`value` AS payload",
+        F.col("partition").cast("bigint").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        from_epoch_micros(F.unix_micros("timestamp")).alias("event_time"),
+        F.col("value").alias("payload"),
     )
 
 
-def _as_utc_sql(instant: str) -> str:
-    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
-
-
 def _only(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     if topics is not None:
         messages = messages.where(F.col("topic").isin(*topics))

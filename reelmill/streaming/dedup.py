@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.times import as_instant
 from reelmill.schema import RENTAL
+from reelmill.scratch import cached
 from reelmill.sinks.landing import LandingTables
-from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, cached, ddl_of
+from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
 
 LANES = 64
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelmill.operators import decode
 from reelmill.operators.joins import literal_table
 from reelmill.schema import RENTAL
+from reelmill.scratch import cached
 from reelmill.sinks.landing import LandingTables, Quarantine
-from reelmill.streaming.consumer import BatchWriter, Consumer, cached
+from reelmill.streaming.consumer import BatchWriter, Consumer
 
 CATALOG_TOPICS = ("actor", "category", "film_actor", "film_category", "inventory")
 

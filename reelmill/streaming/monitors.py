@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordered import max_before, with_running
-from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, cached, ddl_of
+from reelmill.scratch import cached
+from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
 
 
 def stream_key_counts(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.schema import RENTAL
 from reelmill.scratch import materialize
@@ -148,7 +149,7 @@ def stream_checkout_return_match(
         touched = known.where(F.col("batch_id") == batch_id).select("rental_id").distinct()
         checkouts = materialize(
             known.where("checkout")
-            .join(materialize(touched), "rental_id", "semi")
+            .join(lookup(touched), "rental_id", "semi")
             .groupBy("rental_id")
             .agg(F.min("event_time").alias("checkout_time"))
         )

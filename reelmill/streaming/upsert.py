@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.operators import decode
 from reelmill.operators.versions import PRECEDENCE, sent_versions
 from reelmill.schema import RENTAL
+from reelmill.scratch import cached
 from reelmill.sinks.landing import POSITION_DDL, Quarantine
 from reelmill.sources.landed import Tables
-from reelmill.streaming.consumer import Consumer, cached
+from reelmill.streaming.consumer import Consumer
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -33,7 +34,7 @@ def upsert_topic(consumer: Consumer, landed: DataFrame) -> DataFrame:
             quarantine.append(batch, batch_id)
             table.upsert(sent_versions(decode.valid(batch), spec), batch_id)
 
-    consumer.run(consumer.decoded(), write_batch)
+    consumer.run(decode.forget_valid_payloads(consumer.decoded()), write_batch)
     table.compact()
     return table.read().select(*spec.columns)
 
