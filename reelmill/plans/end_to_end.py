@@ -2,40 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.ranking import greatest_per_key
 from reelmill.plans.dashboard import category_pie, rank_bar
 from reelmill.plans.exports import publish_exports
 from reelmill.plans.recommendations import store_recommendations
-from reelmill.schema import SPECS, TOPICS, TableSpec
-from reelmill.session import run_together
-from reelmill.sinks.landing import LandingTables
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.landed import Tables
 from reelmill.sources.topics import FolderLog, TopicLog
 from reelmill.streaming.consumer import Consumer
 from reelmill.streaming.ingest import land
 
 
-def store_current_tables(landing: LandingTables, warehouse: Warehouse) -> Tables:
-    """Store the newest landed row of each key.
-
-    Ties are settled by the rows' own values, so neither the order of arrival nor a file that was
-    sent twice changes anything.
-    """
-
-    def store(spec: TableSpec) -> DataFrame:
-        rows = landing.read(spec).select(*spec.columns)
-        newest = greatest_per_key(rows, spec.key, ["last_update", *spec.columns])
-        return warehouse.snapshot_table(spec.name).replace(newest)
-
-    stored = run_together(warehouse.spark, [partial(store, spec) for spec in SPECS])
-    return Tables.of(dict(zip(TOPICS, stored)))
-
-
 def csv_to_dashboard(
     spark: SparkSession, export_dir: str, out_dir: str | None = None, log: TopicLog | None = None
 ) -> DataFrame:
@@ -46,8 +23,8 @@ def csv_to_dashboard(
     warehouse = Warehouse(spark, out_dir)
     log = log or FolderLog.in_folder(spark, warehouse.path)
     publish_exports(spark, export_dir, log)
-    landing = land(Consumer(spark, "export_landing", out_dir=warehouse.path, log=log))
-    tables = store_current_tables(landing, warehouse.namespace("current"))
+    landing = land(Consumer(spark, "landing", out_dir=warehouse.path, log=log))
+    tables = landing.store_current(warehouse.namespace("current"))
     recommendations = store_recommendations(tables, warehouse)
     warehouse.snapshot_table("dashboard_category_pie").replace(category_pie(recommendations))
     warehouse.snapshot_table("dashboard_rank_bar").replace(rank_bar(recommendations))

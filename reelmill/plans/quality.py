@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +61,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(violations(tables[spec.name], spec) for spec in SPECS)
 
 
-def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each table's rows, distinct complete keys and latest update, to check a load."""
-    tables = Tables.in_folder(spark, data_dir)
+def row_counts(tables: Tables, specs: Sequence[TableSpec] = SPECS) -> DataFrame:
+    """Each table's rows, distinct complete keys and latest update."""
     return union_all(
         tables[spec.name].select(
             F.lit(spec.name).alias("table_name"),
@@ -69,10 +70,15 @@ def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(*spec.key).alias("distinct_keys"),
             F.max("last_update").alias("latest_update"),
         )
-        for spec in SPECS
+        for spec in specs
     )
 
 
+def landed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a load at a glance: the size and freshness of each landed table."""
+    return row_counts(Tables.in_folder(spark, data_dir))
+
+
 def _cells(rows: DataFrame, spec: TableSpec, first_column_no: int) -> DataFrame:
     """One row per cell. Other types become an exact number, so all columns share one shuffle."""
 

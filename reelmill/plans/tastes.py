@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.times import moment
 from reelmill.operators.graph import both_directions
+from reelmill.operators.joins import union_all
 from reelmill.operators.learning import naive_bayes
 from reelmill.operators.ranking import top_k
 from reelmill.operators.sizing import lookup
@@ -21,6 +22,7 @@ from reelmill.plans.predictions import TRAINING_CUTOFF
 from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
 
+_VIEWING = ["customer_id", "film_id"]
 # How much the films next to a customer's own count against plain popularity.
 _PERSONAL_WEIGHT = 3
 # A link weaker than this is noise to the model. The links of a film add up to under 1.
@@ -43,42 +45,80 @@ def _film_links(sequence: DataFrame) -> DataFrame:
     )
 
 
+class SequenceRecommender:
+    """Learns from the order in which customers rent films which films go together."""
+
+    def __init__(self, tables: Tables, cutoff: dt.date, k: int):
+        self.k = k
+        training = tables["rental"].where(F.col("rental_date") < moment(cutoff))
+        self.sequence = rental_sequence(tables.replacing(rental=training))
+        self.seen = materialize(self.sequence.select(*_VIEWING).distinct())
+        share = (F.count("*") / max(self.seen.count(), 1)).alias("popularity")
+        films = self.seen.groupBy("film_id").agg(share)
+        self.chart = rank_lists(films, [], most_popular_first("popularity", "film_id"))
+        self.customers = materialize(
+            self.seen.join(self.chart, "film_id")
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("films"), search_depth(k))
+        )
+
+    def popular(self) -> DataFrame:
+        """Each customer's ``k`` unwatched films with the most viewers."""
+        return first_unseen(self.customers, self.chart, self.seen, [], self.k).select(*_VIEWING)
+
+    def personal(self) -> DataFrame:
+        """Each customer's ``k`` unwatched films with the best score.
+
+        A film's score is its share of all viewings plus its mean link to the customer's films. Among
+        films without such a link only the ``k`` most popular can win, so the best of the whole
+        catalog are found without scoring every film for every customer.
+        """
+        linked = self.seen.join(lookup(_film_links(self.sequence)), "film_id")
+        score = F.col("popularity") + _PERSONAL_WEIGHT * F.col("chance") / (F.col("films") + 3)
+        scored = (
+            linked.selectExpr("customer_id", "linked_film AS film_id", "chance")
+            .unionByName(self.popular().withColumn("chance", F.lit(0.0)))
+            .groupBy(*_VIEWING)
+            .agg(F.sum("chance").alias("chance"))
+            .join(self.seen, _VIEWING, "anti")
+            .join(self.chart, "film_id")
+            .join(self.customers, "customer_id")
+            .select(*_VIEWING, score.alias("score"))
+        )
+        ranked = top_k(scored, ["customer_id"], [F.desc("score"), "film_id"], self.k, "reco_rank")
+        return ranked.select("customer_id", "reco_rank", "film_id", "score")
+
+
 def learned_film_recommendations(
     spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF, k: int = 10
 ) -> DataFrame:
-    """Recommend ``k`` unwatched films to each customer, learned from rentals before ``cutoff``.
+    """Recommend ``k`` unwatched films to each customer, learned from rentals before ``cutoff``."""
+    return SequenceRecommender(Tables.in_folder(spark, data_dir), cutoff, k).personal()
+
 
-    A film's score is its share of all viewings plus its mean link to the customer's films. Among
-    films without such a link only the ``k`` most popular can win, so the best ``k`` of the whole
-    catalog are found without scoring every film for every customer.
+def learned_versus_popular(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = TRAINING_CUTOFF, k: int = 10
+) -> DataFrame:
+    """Test the learned recommendations against plain popularity on the rentals after ``cutoff``.
+
+    ``hits`` counts the customers who went on to rent one of their films, and ``distinct_films`` shows
+    how much of the catalog a method uses.
     """
     tables = Tables.in_folder(spark, data_dir)
-    training = tables["rental"].where(F.col("rental_date") < moment(cutoff))
-    sequence = rental_sequence(tables.replacing(rental=training))
-    pair = ["customer_id", "film_id"]
-    seen = materialize(sequence.select(*pair).distinct())
-
-    share = (F.count("*") / max(seen.count(), 1)).alias("popularity")
-    chart = rank_lists(seen.groupBy("film_id").agg(share), [], most_popular_first("popularity", "film_id"))
-    customers = materialize(
-        seen.join(chart, "film_id").groupBy("customer_id").agg(F.count("*").alias("films"), search_depth(k))
-    )
-    popular = first_unseen(customers, chart, seen, [], k).select(*pair, F.lit(0.0).alias("chance"))
-    linked = seen.join(lookup(_film_links(sequence)), "film_id").selectExpr(
-        "customer_id", "linked_film AS film_id", "chance"
-    )
-    score = F.col("popularity") + _PERSONAL_WEIGHT * F.col("chance") / (F.col("films") + 3)
-    scored = (
-        linked.unionByName(popular)
-        .groupBy(*pair)
-        .agg(F.sum("chance").alias("chance"))
-        .join(seen, pair, "anti")
-        .join(chart, "film_id")
-        .join(customers, "customer_id")
-        .select(*pair, score.alias("score"))
+    recommender = SequenceRecommender(tables, cutoff, k)
+    methods = {"learned": recommender.personal(), "popular": recommender.popular()}
+    later = tables["rental"].where(F.col("rental_date") >= moment(cutoff))
+    rented = facts.audience(tables.replacing(rental=later)).withColumn("renter", F.col("customer_id"))
+    return (
+        union_all(rows.select(*_VIEWING, F.lit(name).alias("method")) for name, rows in methods.items())
+        .join(rented, _VIEWING, "left")
+        .groupBy("method")
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_distinct("renter").alias("hits"),
+            F.count_distinct("film_id").alias("distinct_films"),
+        )
     )
-    ranked = top_k(scored, ["customer_id"], [F.desc("score"), "film_id"], k, "reco_rank")
-    return ranked.select("customer_id", "reco_rank", "film_id", "score")
 
 
 def customer_taste_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.values import row_key_sql
 from reelmill.operators.joins import union_all
+from reelmill.operators.ranking import greatest_per_key
 from reelmill.schema import TableSpec
 from reelmill.session import run_together
 from reelmill.sinks.warehouse import Warehouse
+from reelmill.sources.landed import Tables
 
 POSITION_DDL = "partition_no bigint, msg_offset bigint"
 QUARANTINE_COLUMNS = ("topic", "partition_no", "msg_offset", "reason", "column_name", "payload")
@@ -63,3 +65,17 @@ class LandingTables:
             table.read().selectExpr("*", f"'{spec.name}' AS topic", f"{row_key_sql(spec)} AS row_key")
             for spec, table in self._tables.items()
         )
+
+    def store_current(self, warehouse: Warehouse) -> Tables:
+        """Store the newest landed row of each key, which is the form that the analyses read.
+
+        Ties are settled by the rows' own values, so neither the order of arrival nor a file that
+        was sent twice changes anything.
+        """
+
+        def store(spec: TableSpec) -> tuple[str, DataFrame]:
+            rows = self.read(spec).select(*spec.columns)
+            newest = greatest_per_key(rows, spec.key, ["last_update", *spec.columns])
+            return spec.name, warehouse.snapshot_table(spec.name).replace(newest)
+
+        return Tables.of(dict(run_together(self.spark, [partial(store, s) for s in self._tables])))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schema import spec_for
+from reelmill.sinks.warehouse import SnapshotTable
 
 
 class Tables:
@@ -18,10 +19,15 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(
-            lambda name: spark.read.schema(spec_for(name).ddl).parquet(f"{folder}/{name}.parquet")
-        )
+        """Tables stored as ``<folder>/<name>.parquet``, or by a job as ``<folder>/<name>``."""
+
+        def open_table(name: str) -> DataFrame:
+            snapshot = SnapshotTable(spark, f"{folder}/{name}")
+            if snapshot.version() is not None:
+                return snapshot.read()
+            return spark.read.schema(spec_for(name).ddl).parquet(f"{folder}/{name}.parquet")
+
+        return cls(open_table)
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame]) -> Tables:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.times import as_instant
-from reelmill.schema import RENTAL
+from reelmill.schema import RENTAL, TOPICS
 from reelmill.scratch import cached
 from reelmill.sinks.landing import LandingTables
 from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
@@ -45,13 +45,17 @@ def _land_passed(consumer: Consumer, passed: DataFrame) -> DataFrame:
 
 
 def stream_dedup_by_key(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    **options,
 ) -> DataFrame:
     """Land each key of each topic once, however late it is sent again.
 
     Every key stays in the stream's state for good, so run it with the RocksDB state store.
     """
-    consumer = Consumer(spark, "first_arrivals", data_dir, out_dir, **options)
+    consumer = Consumer(spark, "first_arrivals", data_dir, out_dir, topics, **options)
     tables = LandingTables(consumer.warehouse, consumer.specs)
     run_no = consumer.run_number()
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators import decode
 from reelmill.operators.joins import literal_table
-from reelmill.schema import RENTAL
+from reelmill.plans.quality import row_counts
+from reelmill.schema import RENTAL, TOPICS
 from reelmill.scratch import cached
 from reelmill.sinks.landing import LandingTables, Quarantine
+from reelmill.sinks.warehouse import Warehouse
 from reelmill.streaming.consumer import BatchWriter, Consumer
 
 CATALOG_TOPICS = ("actor", "category", "film_actor", "film_category", "inventory")
@@ -37,10 +41,14 @@ def land(consumer: Consumer, after_batch: BatchWriter | None = None) -> LandingT
 
 
 def ingest_all_topics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    **options,
 ) -> DataFrame:
     """Land all topics, and report per topic what the tables and the quarantine now hold."""
-    consumer = Consumer(spark, "landing", data_dir, out_dir, **options)
+    consumer = Consumer(spark, "landing", data_dir, out_dir, topics, **options)
     landed = (
         land(consumer)
         .read_all()
@@ -69,6 +77,22 @@ def ingest_all_topics(
     )
 
 
+def ingest_current_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    **options,
+) -> DataFrame:
+    """Land all topics and store each key's newest row in ``<out_dir>/current``, ready to analyse.
+
+    Returns the size and freshness of these tables.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    consumer = Consumer(spark, "landing", data_dir, warehouse.path, topics, **options)
+    return row_counts(land(consumer).store_current(warehouse.namespace("current")), consumer.specs)
+
+
 def ingest_rental_topic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:

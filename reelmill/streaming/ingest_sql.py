@@ -11,6 +11,10 @@ SELECT topic, count(msg_offset) AS messages, messages - count(reason) AS landed_
        max(last_update) FILTER (reason IS NULL) AS latest_update
 FROM (SELECT unnest([{TABLE_NAMES}]) AS topic) LEFT JOIN decoded USING (topic) GROUP BY topic"""
 
+INGEST_CURRENT_TABLES = f"""
+SELECT topic AS table_name, distinct_keys AS row_count, distinct_keys, latest_update
+FROM ({INGEST_ALL_TOPICS})"""
+
 INGEST_RENTAL_TOPIC = f"WITH {MESSAGES} SELECT {', '.join(RENTAL.columns)} FROM sent_rental"
 
 DEMUX_CATALOG_TOPICS = f"""

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordered import max_before, with_running
+from reelmill.schema import TOPICS
 from reelmill.scratch import cached
 from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
 
 
 def stream_key_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    **options,
 ) -> DataFrame:
     """Keep a count of the valid messages of each key, to reveal re-sends and busy rows."""
-    consumer = Consumer(spark, "key_counts", data_dir, out_dir, **options)
+    consumer = Consumer(spark, "key_counts", data_dir, out_dir, topics, **options)
     key = ["topic", "row_key"]
     figures = (
         F.count("*").alias("message_count"),

@@ -6,14 +6,15 @@ import datetime as dt
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schema import ID, INT, MONEY, SPECS, TEXT, TIME
 
@@ -52,6 +53,18 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
@@ -141,9 +154,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare column names, types and rows, in any row order."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare column names, types and rows, in any row order. Returns the number of rows."""
     actual, expected = frame.toArrow(), _duckdb_table(sql, data_dir)
     assert actual.schema.names == expected.schema.names, f"{actual.schema}\n{expected.schema}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual.num_rows
