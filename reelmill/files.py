@@ -36,10 +36,16 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(resolved, True).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent}/reelmill-scratch-{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    file_system, resolved = _resolve(spark, path)
-    file_system.deleteOnExit(resolved)
-    return path
+class OwnFolder:
+    """A new folder, named by a prefix and a random id. No other kind of path can be removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = f"{prefix}_{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._resolved = _resolve(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._resolved, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._resolved)

@@ -16,16 +16,14 @@ from reelmill.scratch import materialize
 def file_headers(records: DataFrame) -> DataFrame:
     """One stored row per file, from its first record.
 
-    ``header`` lists the names as written. ``names`` has each of them once, and ``positions`` says
-    where it first stands.
+    ``header`` lists the names as written. In ``names``, one that comes again is null.
     """
     header = csv_text.fields(F.col("record_text")).alias("header")
-    return materialize(
-        records.where("is_header")
-        .select("file", "export_id", "table_name", header)
-        .withColumn("names", F.array_distinct("header"))
-        .withColumn("positions", F.expr("transform(names, n -> int(array_position(header, n)))"))
+    names = F.expr(
+        "transform(header, (name, i) -> if(array_position(header, name) > i, name, NULL))"
     )
+    firsts = records.where("is_header").select("file", "export_id", "table_name", header)
+    return materialize(firsts.withColumn("names", names))
 
 
 def with_members(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -40,7 +38,8 @@ def with_members(records: DataFrame, headers: DataFrame) -> DataFrame:
         .withColumn("fields", csv_text.fields(F.col("record_text")))
         .selectExpr(
             *body.columns,
-            "map_from_arrays(names, transform(positions, p -> get(fields, p - 1))) AS members",
+            "map_from_entries(filter(arrays_zip(names, fields), pair -> pair.names IS NOT NULL))"
+            " AS members",
             "array_size(fields) - array_size(header) AS surplus_fields",
         )
     )

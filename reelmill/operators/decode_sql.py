@@ -19,8 +19,12 @@ def _typed(text: str, field: Field) -> str:
 def _checked(spec: TableSpec, source: str, member: str, unreadable: str) -> str:
     """Typed columns, ``row_key``, ``reason`` and ``column_name`` for the rows of ``source``."""
     text = {name: f"nullif({member.format(name)}, '')" for name in spec.columns}
-    values = ", ".join(f"{_typed(text[field.name], field)} AS {field.name}" for field in spec.fields)
-    misfits = " ".join(f"WHEN {c} IS NULL AND {text[c]} IS NOT NULL THEN '{c}'" for c in spec.columns)
+    values = ", ".join(
+        f"{_typed(text[field.name], field)} AS {field.name}" for field in spec.fields
+    )
+    misfits = " ".join(
+        f"WHEN {c} IS NULL AND {text[c]} IS NOT NULL THEN '{c}'" for c in spec.columns
+    )
     unkeyed = " ".join(f"WHEN {column} IS NULL THEN '{column}'" for column in spec.key)
     return f"""
     SELECT *, concat_ws(':', {", ".join(spec.key)}) AS row_key,

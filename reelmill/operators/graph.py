@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         if merges and edges.isEmpty():
             break
-        with_loops = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, to)")
+        with_loops = both_directions(edges).selectExpr("src AS node", "stack(2, src, dst) AS to")
         lowest = F.min_by("to", F.xxhash64("to", F.lit(step))).alias("label")
         nearest = materialize(with_loops.groupBy("node").agg(lowest))
         merges.append(materialize(_relabel(_relabel(nearest, "label", nearest), "label", nearest)))
@@ -74,7 +74,8 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of a node's score that goes to ``dst``, partitioned for all iterations."""
-    along_edges = edges.withColumnRenamed("src", "node").join(nodes, "node").select(
+    outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node")
+    along_edges = outgoing.select(
         "node",
         F.pmod(F.hash("dst"), "lanes").alias("lane"),
         "dst",
@@ -121,10 +122,12 @@ def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12)
     """Give each ``node`` of undirected ``(src, dst, weight)`` edges the ``label`` of its community.
 
     Label propagation that climbs modularity (Barber and Clark, 2009): a node takes the label it is
-    tied to most beyond what the label's size would lead one to expect, so a hub cannot pull the whole
-    graph together. A higher ``resolution`` gives smaller communities.
+    tied to most beyond what the label's size would lead one to expect, so a hub cannot pull the
+    whole graph together. A higher ``resolution`` gives smaller communities.
     """
-    edges = materialize(both_directions(edges).groupBy("src", "dst").agg(F.max("weight").alias("weight")))
+    edges = materialize(
+        both_directions(edges).groupBy("src", "dst").agg(F.max("weight").alias("weight"))
+    )
     state = materialize(
         edges.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("degree"))
@@ -133,14 +136,14 @@ def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12)
     crowding = resolution / (state.agg(F.sum("degree")).first()[0] or 1)
     for step in range(iterations):
         volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
-        offers = lookup(state.selectExpr("node AS dst", "label AS option").join(lookup(volumes), "option"))
+        offers = state.selectExpr("node AS dst", "label AS option").join(lookup(volumes), "option")
         others_volume = F.expr("volume - if(option = label, degree, 0)")
         gain = F.col("tie") - crowding * F.col("degree") * others_volume
         # If all nodes moved at once, neighbours could swap labels for ever.
         moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) > 0
         best = F.max_by("option", F.struct(F.round(gain, 9), "option"))
         state = materialize(
-            edges.join(offers, "dst")
+            edges.join(lookup(offers), "dst")
             .groupBy(F.col("src").alias("node"), "option")
             .agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
             .join(state, "node")

@@ -53,7 +53,9 @@ def _neighbours_on_grid(rows: DataFrame, key: str) -> DataFrame:
         return F.expr(f"shiftright({position}, level * {_BITS_PER_LEVEL})")
 
     filed = rows.select(key, F.col("span").alias("first"), _level("span").alias("level"))
-    filed = filed.withColumn("cell", F.explode(F.sequence(cell("first.start"), cell("first.end - 1"))))
+    filed = filed.withColumn(
+        "cell", F.explode(F.sequence(cell("first.start"), cell("first.end - 1")))
+    )
     starts = rows.select(key, F.col("span").alias("second"), F.explode("levels").alias("level"))
     return grid_join(filed, starts.withColumn("cell", cell("second.start")), [key, "level", "cell"])
 
@@ -69,7 +71,11 @@ def overlapping_pairs(intervals: DataFrame, key: str) -> DataFrame:
     )
     busy = materialize(
         spans.groupBy(key)
-        .agg(F.count("*").alias("size"), F.min(_level("span")).alias("low"), F.max(_level("span")).alias("high"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min(_level("span")).alias("low"),
+            F.max(_level("span")).alias("high"),
+        )
         .where(F.col("size") > DIRECT_INTERVALS)
         .select(key, F.sequence("low", "high").alias("levels"))
     )

@@ -35,7 +35,8 @@ def _propose_and_confirm(occurrences: DataFrame, contents: DataFrame, spared: in
 def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     """Find the sets of two or more items that at least ``min_support`` baskets contain.
 
-    Takes stored, distinct ``(basket, item)`` rows, and gives sorted ``items`` and their ``support``.
+    Takes stored, distinct ``(basket, item)`` rows, and gives sorted ``items`` and their
+    ``support``.
     """
     sizes = baskets.groupBy("basket").agg(F.count("*").alias("basket_size"))
     sized = materialize(baskets.join(lookup(sizes.where("basket_size > 1")), "basket"))
@@ -48,7 +49,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
             grown = occurrences.join(contents, "basket").where(_IS_GREATER)
         else:
             grown = _propose_and_confirm(materialize(occurrences), contents, min_support - 1)
-        grown = materialize(grown.withColumn("items", F.expr("array_append(items, item)")).drop("item"))
+        grown = materialize(
+            grown.withColumn("items", F.expr("array_append(items, item)")).drop("item")
+        )
         supports = grown.groupBy("items").agg(F.count("*").alias("support"))
         levels.append(materialize(supports.where(F.col("support") >= min_support)))
         occurrences = grown.join(levels[-1], "items", "semi")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.sizing import shuffle_tasks
+
 TILE_ROWS = 2_000
 # Bounds what is broadcast. A key beyond the largest 10,000 has under 1/10,000 of the join's output.
 MAX_TILED_KEYS = 10_000
@@ -57,7 +59,7 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
         .limit(MAX_TILED_KEYS)
         .drop("pairs")
     )
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
     cell = [*on, "_left_tile", "_right_tile"]
 
     def tile_count(side: str) -> Column:

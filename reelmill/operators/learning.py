@@ -16,16 +16,19 @@ from reelmill.scratch import materialize
 def fit_probability(training: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Fit a logistic regression and return the expression that gives the label's probability.
 
-    With only one class to learn from, or none, this is the smoothed share of true labels.
+    Features should be on a logarithmic or similar scale. Rows that agree in them to one decimal are
+    merged into a weighted example, so the optimiser's many passes read a small table. With only one
+    class to learn from, or none, the result is the smoothed share of true labels.
     """
-    examples = training.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    point = F.array(*(F.floor(feature * 10 + 0.5) for feature in features)).alias("point")
+    examples = materialize(training.groupBy(point, F.col(label).cast("int").alias("label")).count())
+    rows, positives = examples.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
+    vectors = examples.withColumn(
+        "features", array_to_vector(F.transform("point", lambda x: x / 10))
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50, weightCol="count").fit(vectors)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -33,9 +36,9 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
 def naive_bayes(words: DataFrame, labels: DataFrame, smoothing: float = 0.5) -> DataFrame:
     """Classify documents from their distinct ``(id, word)`` rows and ``(id, label)`` examples.
 
-    Gives the likeliest ``label`` and its ``confidence`` for each ``id`` in ``words``. The model is a
-    table that is joined by word, so the vocabulary may be of any size; only the labels must be few.
-    A document without words needs one row with a null word.
+    Gives the likeliest ``label`` and its ``confidence`` for each ``id`` in ``words``. The model is
+    a table that is joined by word, so the vocabulary may be of any size; only the labels must be
+    few. A document without words needs one row with a null word.
     """
     counts = materialize(words.dropna().join(labels, "id").groupBy("word", "label").count())
     classes = (
@@ -71,7 +74,9 @@ def naive_bayes(words: DataFrame, labels: DataFrame, smoothing: float = 0.5) ->
         words.join(model, "word", "left")
         .groupBy("id")
         .agg(F.array(*scores).alias("scores"))
-        .withColumns({"best": F.array_max("scores"), "names": F.lit([row.label for row in classes])})
+        .withColumns(
+            {"best": F.array_max("scores"), "names": F.lit([row.label for row in classes])}
+        )
         .selectExpr(
             "id",
             "element_at(names, int(array_position(scores, best))) AS label",

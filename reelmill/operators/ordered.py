@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import reads_little
+from reelmill.operators.sizing import reads_little, shuffle_tasks
 from reelmill.scratch import materialize
 
 _BLOCK = "_block"
@@ -72,7 +72,9 @@ def _with_carry(
         .where("_goes_on")
         .drop("_goes_on")
     )
-    return blocks.withColumn("_at", position).join(F.broadcast(carries), "_at", "left")
+    # Hashing would now and then put several full blocks of a large group into one task.
+    placed = blocks.repartitionById(shuffle_tasks(blocks.sparkSession), F.col(_BLOCK))
+    return placed.withColumn("_at", position).join(F.broadcast(carries), "_at", "left")
 
 
 def with_running(

@@ -1,8 +1,9 @@
 """For each set, the few other sets that it shares the most members with. Exact.
 
-Counting shared members pairs up the sets that each member is in, which is quadratic for a *hub*: a
+Counting shared members compares the sets that each member is in, which is quadratic for a *hub*: a
 walk-in account that has rented most films, or an actor who plays in all of them. Hubs are therefore
-never paired. Each set carries a flag for each hub instead, and a set's best partners come from:
+left out of the counting. Each set carries a flag for each hub instead, and its best partners are
+among:
 
 1. sets that share an ordinary member with it, whose count is completed from the flags;
 2. sets that share only hubs. Those that share the same hubs differ in nothing but the tie-break,
@@ -11,107 +12,149 @@ never paired. Each set carries a flag for each hub instead, and a set's best par
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join, match_sizes
 from reelmill.operators.ranking import top_k
-from reelmill.operators.sizing import lookup
+from reelmill.operators.sizing import lookup, shuffle_tasks
 from reelmill.scratch import materialize
 
 # A hub is a member that makes at least this many pairs, and this share of all pairs.
 HUB_MIN_PAIRS = 100_000
 HUB_MIN_SHARE = 0.02
-# Combinations of hubs are enumerated, so there can be only a few. Others are paired in tiles.
+# Combinations of hubs are enumerated, so there can be only a few. Others are joined in tiles.
 MAX_HUBS = 10
-
-
-def _find_hubs(left: DataFrame, right: DataFrame) -> list[int]:
-    sizes = materialize(match_sizes(left, right, ["member"]))
-    fair_share = sizes.agg(F.sum("pairs") * HUB_MIN_SHARE).scalar()
-    hubs = sizes.where(F.col("pairs") >= F.greatest(fair_share, F.lit(HUB_MIN_PAIRS)))
-    return [row.member for row in hubs.orderBy(F.desc("pairs"), "member").take(MAX_HUBS)]
-
-
-def _hub_profiles(sets: DataFrame, owner: str, weight: Column, hubs: Sequence[int]) -> DataFrame:
-    """For each set that holds a hub, an array of its weight for every hub."""
-    weights = (F.max(F.when(F.col("member") == hub, weight).otherwise(0)) for hub in hubs)
-    held = sets.where(F.col("member").isin(hubs))
-    return materialize(held.groupBy(owner).agg(F.array(*weights).alias(f"{owner}_hubs")))
-
-
-def _hub_overlap(hub_count: int) -> Column:
-    products = (F.col("item_hubs")[i] * F.col("other_hubs")[i] for i in range(hub_count))
-    return F.coalesce(sum(products, F.lit(0)), F.lit(0))
-
-
-def _by_hub_combination(profiles: DataFrame, column: str, hub_count: int) -> DataFrame:
-    """One row for each non-empty subset of the hubs that a profile holds, as a bit mask."""
-    held = sum(((F.col(column)[i] > 0).cast("int") * 2**i for i in range(hub_count)), F.lit(0))
-    subsets = profiles.withColumn("combination", F.explode(F.sequence(F.lit(1), held)))
-    return subsets.where(F.col("combination").bitwiseAND(held) == F.col("combination"))
+# The longest array of one member's items, and of one item's partners. Longer ones are joined too.
+MEMBER_ARRAY_LIMIT = 10_000
+PARTNER_ARRAY_LIMIT = 1_000_000
 
 
 def _best(candidates: DataFrame, owner: str, k: int) -> DataFrame:
     return top_k(candidates, [owner], [F.desc("shared"), "other"], k)
 
 
-def _hub_partners(items: DataFrame, others: DataFrame, hub_count: int, k: int) -> DataFrame:
-    """The ``k`` best partners of each item, counting hubs alone."""
-    foremost = top_k(others, ["other_hubs"], ["other"], k).drop("rank")
-    offers = _by_hub_combination(foremost, "other_hubs", hub_count)
-    wishes = _by_hub_combination(items.select("item_hubs").distinct(), "item_hubs", hub_count)
-    matches = (
-        wishes.join(top_k(offers, ["combination"], ["other"], k), "combination")
-        .select("item_hubs", "other", _hub_overlap(hub_count).alias("shared"))
-        .distinct()
-    )
-    best = lookup(_best(matches, "item_hubs", k))
-    return items.join(best, "item_hubs").select("item", "other", "shared")
+class _HubSplit:
+    """Two families of sets, split into ordinary members and arrays of weights for the hubs."""
+
+    def __init__(self, left: DataFrame, right: DataFrame):
+        self.sizes = materialize(match_sizes(left, right, ["member"]))
+        all_pairs = self.sizes.agg(F.sum("pairs")).scalar()
+        large = F.greatest(all_pairs * HUB_MIN_SHARE, F.lit(HUB_MIN_PAIRS))
+        largest = self.sizes.where(F.col("pairs") >= large).orderBy(F.desc("pairs"), "member")
+        self.hubs = [row.member for row in largest.take(MAX_HUBS)]
+        self.left, self._items = self._split(left, "item", F.col("weight"))
+        self.right, self._others = self._split(right, "other", F.lit(1))
+
+    def _split(
+        self, sets: DataFrame, owner: str, weight: Column
+    ) -> tuple[DataFrame, DataFrame | None]:
+        if not self.hubs:
+            return sets.withColumn(f"{owner}_hubs", F.lit(0)), None
+        is_hub = F.col("member").isin(self.hubs)
+        weights = (F.max(F.when(F.col("member") == hub, weight).otherwise(0)) for hub in self.hubs)
+        holders = lookup(
+            sets.where(is_hub).groupBy(owner).agg(F.array(*weights).alias(f"{owner}_hubs"))
+        )
+        return sets.where(~is_hub).join(holders, owner, "left"), holders
+
+    def shared_hubs(self) -> Column:
+        """What the hubs add to the overlap of an item and another set."""
+        products = (F.col("item_hubs")[i] * F.col("other_hubs")[i] for i in range(len(self.hubs)))
+        return F.coalesce(sum(products, F.lit(0)), F.lit(0))
+
+    def count_by_join(self, left: DataFrame) -> DataFrame:
+        """The overlaps of some items with all sets that they share an ordinary member with."""
+        shared = (F.sum("weight") + F.max(self.shared_hubs())).alias("shared")
+        return grid_join(left, self.right, ["member"]).groupBy("item", "other").agg(shared)
+
+    def _by_combination(self, holders: DataFrame, column: str) -> DataFrame:
+        """One row for each non-empty subset of the hubs that a set holds, as a bit mask."""
+        held = sum((F.col(column)[i] > 0).cast("int") * 2**i for i in range(len(self.hubs)))
+        masks = holders.withColumn("combination", F.explode(F.sequence(F.lit(1), held)))
+        return masks.where(F.col("combination").bitwiseAND(held) == F.col("combination"))
+
+    def _hub_partners(self, k: int) -> DataFrame:
+        """The ``k`` best partners of each item, counting hubs alone."""
+        foremost = top_k(self._others, ["other_hubs"], ["other"], k)
+        # At most k rows for each of the 2 ** MAX_HUBS combinations, so this can be broadcast.
+        offers = top_k(self._by_combination(foremost, "other_hubs"), ["combination"], ["other"], k)
+        matches = (
+            self._by_combination(self._items.select("item_hubs").distinct(), "item_hubs")
+            .join(F.broadcast(offers), "combination")
+            .select("item_hubs", "other", self.shared_hubs().alias("shared"))
+            .distinct()
+        )
+        best = lookup(_best(matches, "item_hubs", k))
+        return self._items.join(best, "item_hubs").select("item", "other", "shared")
+
+    def best(self, counted: DataFrame, k: int, eligible: Column) -> DataFrame:
+        """Rank the ``counted`` overlaps together with those that consist of hubs alone."""
+        best = _best(counted.where(eligible), "item", k)
+        if not self.hubs:
+            return best
+        # One more than k, as an item may find itself among them.
+        both = best.drop("rank").unionByName(self._hub_partners(k + 1).where(eligible))
+        return _best(both.groupBy("item", "other").agg(F.max("shared").alias("shared")), "item", k)
+
+
+def top_overlaps(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+    """Give each ``item`` its ``k`` best ``other`` sets, with what is ``shared`` and a ``rank``.
 
+    Args:
+        left: Stored, distinct ``(item, member)`` rows with a positive ``weight``, which is what the
+            member adds to an overlap.
+        right: Stored, distinct ``(other, member)`` rows. Equal overlaps rank by ``other``
+            ascending, which may be a struct.
+    """
+    split = _HubSplit(left, right)
+    return split.best(split.count_by_join(split.left), k, F.lit(True))
 
-def top_overlaps(
-    left: DataFrame, right: DataFrame | None, k: int, min_shared: int = 1
-) -> DataFrame:
-    """Give each ``item`` its ``k`` best ``other`` sets, with what is ``shared`` and their ``rank``.
 
-    Args:
-        left: Distinct ``(item, member)`` rows. A positive ``weight``, if given, is what the member
-            adds to the overlap.
-        right: Distinct ``(other, member)`` rows, or None to compare unweighted items with each
-            other. Equal overlaps rank by ``other`` ascending, which may be a struct.
-        min_shared: The least overlap that counts.
+def _count_by_merging(split: _HubSplit, left: DataFrame, k: int) -> DataFrame:
+    """The overlaps of some items that can be among their ``k`` best, without a row for each pair.
 
-    Both inputs are read several times, so pass stored tables.
+    The item lists of an item's members are merged into one sorted array. A partner that shares
+    several members stands there several times in a row, and of the many that share just one, only
+    the first ``k`` can matter.
     """
-    mutual = right is None
-    if mutual:
-        right = left.select(F.col("item").alias("other"), "member")
-    weight = F.col("weight") if "weight" in left.columns else F.lit(1)
-
-    hubs = _find_hubs(left, right)
-    if hubs:
-        item_hubs = _hub_profiles(left, "item", weight, hubs)
-        other_hubs = _hub_profiles(right, "other", F.lit(1), hubs)
-        left = left.where(~F.col("member").isin(hubs)).join(item_hubs, "item", "left")
-        right = right.where(~F.col("member").isin(hubs)).join(other_hubs, "other", "left")
-
-    pairs = grid_join(left, right, ["member"])
-    if mutual:
-        pairs = pairs.where("item < other")
-    shared = (F.sum(weight) + F.max(_hub_overlap(len(hubs)))).alias("shared")
-    counted = pairs.groupBy("item", "other").agg(shared).where(F.col("shared") >= min_shared)
-    if mutual:
-        counted = counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
-    best = _best(counted, "item", k)
-    if not hubs:
-        return best
-
-    # One more than k, as an item may find itself among them.
-    by_hubs = _hub_partners(item_hubs, other_hubs, len(hubs), k + 1)
-    if mutual:
-        by_hubs = by_hubs.where("item != other")
-    candidates = best.drop("rank").unionByName(by_hubs.where(F.col("shared") >= min_shared))
-    return _best(candidates.groupBy("item", "other").agg(F.max("shared").alias("shared")), "item", k)
+    tasks = shuffle_tasks(left.sparkSession)
+    too_long = split.sizes.where(F.col("right_rows") > MEMBER_ARRAY_LIMIT)
+    lists = (
+        split.right.join(lookup(too_long), "member", "anti")
+        .repartition(tasks, "member")
+        .groupBy("member", "other_hubs")
+        .agg(F.collect_list("other").alias("others"))
+    )
+    merged = (
+        left.repartition(tasks, "member")
+        .join(lists.hint("merge"), "member")
+        .select("item", "others", split.shared_hubs().alias("bonus"))
+        .repartition(tasks, "item")
+        .groupBy("item", "bonus")
+        .agg(F.sort_array(F.flatten(F.collect_list("others"))).alias("partners"))
+    )
+    foremost = F.slice(F.array_distinct("partners"), 1, k)
+    # A partner's first place is left out below and added back as the 1 in the count.
+    return (
+        merged.select("*", F.posexplode(F.concat("partners", foremost)).alias("place", "other"))
+        .withColumn("repeats", F.expr("place < size(partners)"))
+        .where("NOT repeats OR other = get(partners, place - 1)")
+        .groupBy("item", "other")
+        .agg((1 + F.count_if("repeats") + F.max("bonus")).alias("shared"))
+    )
+
+
+def top_neighbours(sets: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
+    """Like :func:`top_overlaps`, among the sets of stored, distinct ``(item, member)`` rows."""
+    split = _HubSplit(sets.withColumn("weight", F.lit(1)), sets.withColumnRenamed("item", "other"))
+    crowded = materialize(
+        split.left.join(split.sizes, "member")
+        .groupBy("item")
+        .agg(F.sum("right_rows").alias("partners"), F.max("right_rows").alias("longest"))
+        .where(f"partners > {PARTNER_ARRAY_LIMIT} OR longest > {MEMBER_ARRAY_LIMIT}")
+    )
+    counted = _count_by_merging(split, split.left.join(crowded, "item", "anti"), k + 1)
+    if not crowded.isEmpty():
+        counted = counted.unionByName(split.count_by_join(split.left.join(crowded, "item", "semi")))
+    return split.best(counted, k, F.expr(f"item != other AND shared >= {min_shared}"))

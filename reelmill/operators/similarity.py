@@ -21,7 +21,7 @@ _BITMAP_WORDS = [f"word{number}" for number in range(4)]
 
 
 def _bitmap_word(number: int) -> Column:
-    """Each member flips one bit, so two bitmaps differ in no more bits than their sets in members."""
+    """Each member flips one bit, so bitmaps differ in no more bits than their sets in members."""
     bit = f"pmod(hash(member), {64 * len(_BITMAP_WORDS)})"
     return F.expr(f"bit_xor(if({bit} div 64 = {number}, shiftleft(1L, {bit} % 64), 0L))")
 
@@ -31,7 +31,10 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 
 def similar_pairs(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """From stored, distinct ``(item, member)`` rows: ``item < other``, ``shared`` and ``jaccard``."""
+    """Find similar sets among stored, distinct ``(item, member)`` rows.
+
+    Gives ``item``, a greater ``other``, the number of members ``shared`` and ``jaccard``.
+    """
     jaccard = Fraction(threshold).limit_denominator(1_000_000)
     # Jaccard similarity t means an overlap of at least t / (1 + t) of the two sizes together.
     overlap = jaccard / (1 + jaccard)

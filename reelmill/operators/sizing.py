@@ -6,12 +6,20 @@ They read Spark's file statistics and run no job. The limit is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.scratch import materialize
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The full number of shuffle partitions, for a step whose output is far larger than its input.
+
+    Adaptive execution would size such a step by its input, and give it too few tasks.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the files behind ``rows`` together are small enough to broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -22,7 +30,8 @@ def reads_little(rows: DataFrame) -> bool:
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare a summary of other tables for a join in which the other side has hot keys.
 
-    A small one is broadcast. Any other is stored: Spark can split a hot key only if it shuffles both
-    sides for that very join, which it would not do straight after an aggregate on the same key.
+    A small one is broadcast. Any other is stored: Spark can split a hot key only if it shuffles
+    both sides for that very join, which it would not do straight after an aggregate on the same
+    key.
     """
     return F.broadcast(rows) if reads_little(rows) else materialize(rows)

@@ -81,8 +81,8 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ordered pair of categories, measure how strongly they share their customers.
 
-    Customers with the same set of categories are counted together before pairs are formed, and a set
-    is never longer than the short category table.
+    Customers with the same set of categories are counted together before pairs are formed, and a
+    set is never longer than the short category table.
     """
     tables = Tables.in_folder(spark, data_dir)
     tastes = materialize(
@@ -150,7 +150,9 @@ def trending_films(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     rising = (
         loans.groupBy("film_id", period_start("rental_date", "week").alias("week_start"))
         .agg(F.count("*").alias("rentals"))
-        .withColumn("previous_rentals", F.when(follows, F.lag("rentals").over(by_week)).otherwise(0))
+        .withColumn(
+            "previous_rentals", F.when(follows, F.lag("rentals").over(by_week)).otherwise(0)
+        )
         .where("rentals > previous_rentals")
         .join(facts.film_categories(tables), "film_id")
         .select("week_start", "category_name", "film_id", "rentals", "previous_rentals")

@@ -4,7 +4,8 @@ from reelmill.plans.facts_sql import FACTS, LOANS
 
 COHORT_RETENTION = """
 WITH dated AS (
-    SELECT *, date_trunc('month', min(rental_date) OVER (PARTITION BY customer_id))::date AS cohort_month
+    SELECT *, min(rental_date) OVER (PARTITION BY customer_id) AS first_rental,
+           date_trunc('month', first_rental)::date AS cohort_month
     FROM rental WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL),
 cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, rental_date)::int AS months_since,
@@ -57,7 +58,8 @@ WITH {LOANS},
 weekly AS (
     SELECT film_id, date_trunc('week', rental_date)::date AS week_start, count(*) AS rentals
     FROM loans WHERE rental_date IS NOT NULL GROUP BY ALL)
-SELECT w.week_start, category_name, w.film_id, w.rentals, coalesce(p.rentals, 0) AS previous_rentals,
+SELECT w.week_start, category_name, w.film_id, w.rentals,
+       coalesce(p.rentals, 0) AS previous_rentals,
        row_number() OVER (
            PARTITION BY w.week_start, category_name
            ORDER BY w.rentals - previous_rentals DESC, w.rentals DESC, w.film_id) AS trend_rank

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.itemsets import frequent_itemsets
-from reelmill.operators.overlap import top_overlaps
+from reelmill.operators.overlap import top_neighbours, top_overlaps
 from reelmill.operators.ranking import first_per_key, greatest_per_key
 from reelmill.operators.similarity import similar_pairs
 from reelmill.operators.sizing import lookup
@@ -39,7 +39,10 @@ def actor_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     )
     # A customer cannot have seen more of an actor's films than they have rentals of them.
     requests = favourites.selectExpr(
-        "item AS customer_id", "other AS actor_id", "shared AS actor_rentals", f"shared + {k} AS depth"
+        "item AS customer_id",
+        "other AS actor_id",
+        "shared AS actor_rentals",
+        f"shared + {k} AS depth",
     )
     lists = rank_lists(roles, ["actor_id"], most_popular_first("film_rentals", "title", "film_id"))
     return (
@@ -85,7 +88,7 @@ def _shelves(tables: Tables) -> DataFrame:
 
 
 def in_stock_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Recommend ``k`` unwatched films of the top category that are on the shelf at the home store."""
+    """Recommend ``k`` unwatched films of the top category that the home store has in stock."""
     tables = Tables.in_folder(spark, data_dir)
     history = materialize(facts.history(tables))
     films = materialize(facts.film_popularity(tables, history))
@@ -111,10 +114,11 @@ def cold_start_similar_films(spark: SparkSession, data_dir: str, k: int = 3) ->
     tables = Tables.in_folder(spark, data_dir)
     rented = facts.with_film(facts.loans(tables, "inventory_id"), tables).groupBy("film_id").count()
     films = materialize(tables["film"].select("film_id").join(rented, "film_id", "left"))
-    casts = materialize(
-        tables["film_actor"].select("film_id", "actor_id").dropna().distinct().join(films, "film_id")
+    links = tables["film_actor"].select("film_id", "actor_id").dropna().distinct()
+    casts = materialize(links.join(films, "film_id"))
+    unrented = casts.where("count IS NULL").selectExpr(
+        "film_id AS item", "actor_id AS member", "1 AS weight"
     )
-    unrented = casts.where("count IS NULL").selectExpr("film_id AS item", "actor_id AS member")
     candidates = casts.where("count IS NOT NULL").selectExpr(
         "struct(-count AS fewer_rentals, film_id) AS other", "actor_id AS member"
     )
@@ -134,7 +138,7 @@ def also_rented_films(
     audience = materialize(facts.audience(Tables.in_folder(spark, data_dir)).toDF("member", "item"))
     sizes = lookup(audience.groupBy("item").count())
     return (
-        top_overlaps(audience, None, k, min_shared)
+        top_neighbours(audience, k, min_shared)
         .join(sizes.toDF("item", "size"), "item")
         .join(sizes.toDF("other", "other_size"), "other")
         .selectExpr(
@@ -154,8 +158,8 @@ def approx_similar_customers(
 
     Cheap filters pick the candidates and each one is verified. The filters lose no pair.
     """
-    histories = materialize(facts.audience(Tables.in_folder(spark, data_dir)).toDF("item", "member"))
-    pairs = similar_pairs(histories, threshold, min_films)
+    histories = facts.audience(Tables.in_folder(spark, data_dir)).toDF("item", "member")
+    pairs = similar_pairs(materialize(histories), threshold, min_films)
     return pairs.toDF("customer_id", "other_customer_id", "shared_films", "jaccard")
 
 

@@ -7,7 +7,8 @@ _VIEWINGS = """
 viewings AS (
     SELECT customer_id, film_id, count(*) OVER (PARTITION BY film_id) AS viewers,
            count(*) OVER (PARTITION BY customer_id) AS films
-    FROM loans WHERE customer_id IS NOT NULL AND film_id IS NOT NULL GROUP BY customer_id, film_id)"""
+    FROM loans WHERE customer_id IS NOT NULL AND film_id IS NOT NULL
+    GROUP BY customer_id, film_id)"""
 
 ACTOR_RECOMMENDATIONS = f"""
 WITH {LOANS},
@@ -31,7 +32,8 @@ QUALIFY reco_rank <= 3"""
 IN_STOCK_RECOMMENDATIONS = f"""
 WITH {FACTS}, {RECOMMENDED}, {LOANS},
 homes AS (
-    SELECT customer_id, store_id FROM loans WHERE store_id IS NOT NULL GROUP BY customer_id, store_id
+    SELECT customer_id, store_id FROM loans WHERE store_id IS NOT NULL
+    GROUP BY customer_id, store_id
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, store_id) = 1),
 taken AS (
     SELECT inventory_id FROM loans
@@ -50,7 +52,8 @@ WHERE category_rank = 1 QUALIFY reco_rank <= 3"""
 COLD_START_SIMILAR_FILMS = f"""
 WITH {LOANS},
 casts AS (
-    SELECT DISTINCT film_id, actor_id, (SELECT count(*) FROM loans l WHERE l.film_id = f.film_id) AS n
+    SELECT DISTINCT film_id, actor_id,
+           (SELECT count(*) FROM loans l WHERE l.film_id = f.film_id) AS n
     FROM film f JOIN film_actor USING (film_id))
 SELECT a.film_id, b.film_id AS similar_film_id, count(*) AS shared_actors, b.n AS similar_rentals,
        row_number() OVER (
@@ -62,7 +65,8 @@ ALSO_RENTED_FILMS = f"""
 WITH {LOANS}, {_VIEWINGS}
 SELECT a.film_id, b.film_id AS other_film_id, count(*) AS shared_customers,
        count(*) / sqrt(a.viewers * b.viewers) AS cosine,
-       row_number() OVER (PARTITION BY a.film_id ORDER BY count(*) DESC, b.film_id) AS neighbour_rank
+       row_number() OVER (
+           PARTITION BY a.film_id ORDER BY count(*) DESC, b.film_id) AS neighbour_rank
 FROM viewings a JOIN viewings b USING (customer_id) WHERE a.film_id != b.film_id
 GROUP BY a.film_id, b.film_id, a.viewers, b.viewers HAVING count(*) >= 2
 QUALIFY neighbour_rank <= 5"""
@@ -78,12 +82,14 @@ GROUP BY a.customer_id, b.customer_id, a.films, b.films HAVING jaccard >= 0.5"""
 FREQUENT_FILM_BUNDLES = f"""
 WITH RECURSIVE {LOANS},
 baskets AS (
-    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, staff_id, rental_date) AS basket, film_id
+    SELECT DISTINCT dense_rank() OVER (ORDER BY customer_id, staff_id, rental_date) AS basket,
+           film_id
     FROM loans WHERE customer_id + staff_id + film_id IS NOT NULL AND rental_date IS NOT NULL),
 subsets AS (
     SELECT basket, [film_id] AS films FROM baskets
     UNION ALL
     SELECT basket, list_append(films, film_id)
     FROM subsets JOIN baskets USING (basket) WHERE film_id > films[-1])
-SELECT array_to_string(films, ',') AS film_ids, len(films)::int AS bundle_size, count(*) AS checkouts
+SELECT array_to_string(films, ',') AS film_ids, len(films)::int AS bundle_size,
+       count(*) AS checkouts
 FROM subsets WHERE len(films) >= 2 GROUP BY films HAVING count(*) >= 3"""

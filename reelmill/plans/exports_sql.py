@@ -30,7 +30,8 @@ WITH {RECORDS}
 SELECT *, row_number() OVER (
     PARTITION BY export_id, table_name, chunk_no ORDER BY record_no) AS chunk_position
 FROM (SELECT export_id, table_name, record_no,
-             (ntile(8) OVER (PARTITION BY export_id, table_name ORDER BY record_no))::int AS chunk_no
+             (ntile(8) OVER (
+                 PARTITION BY export_id, table_name ORDER BY record_no))::int AS chunk_no
       FROM data_records)"""
 
 RELOAD_INVENTORY_TABLE = f"""

@@ -112,7 +112,7 @@ def film_popularity(tables: Tables, rented: DataFrame) -> DataFrame:
 
 
 def ranked_categories(watched: DataFrame, films: DataFrame, *aggregates: Column) -> DataFrame:
-    """Count and rank each customer's categories from :func:`history` and :func:`film_popularity`."""
+    """Rank each customer's categories, given :func:`history` and :func:`film_popularity`."""
     return (
         watched.join(films, "film_id")
         .groupBy("customer_id", "category_name")

@@ -46,4 +46,5 @@ SELECT a.customer_id, a.category_name AS first_category, a.rental_count AS first
        b.category_name AS second_category, b.rental_count AS second_count,
        b.total_percentage AS second_percentage, b.films AS second_films
 FROM (FROM lines WHERE category_rank = 1) a
-LEFT JOIN (FROM lines WHERE category_rank = 2) b ON a.customer_id IS NOT DISTINCT FROM b.customer_id"""
+LEFT JOIN (FROM lines WHERE category_rank = 2) b
+    ON a.customer_id IS NOT DISTINCT FROM b.customer_id"""

@@ -34,7 +34,7 @@ def decode_film_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every message that cannot land, stray topics included, with its bytes and the reason."""
+    """Store every message that cannot land, strays included, with its bytes and the reason."""
     rejects = decode.rejected(decode.decode(FolderLog.in_folder(spark, data_dir).read()))
     table = Warehouse(spark, out_dir).snapshot_table("quarantine")
     return table.replace(rejects.select(*QUARANTINE_COLUMNS))
@@ -127,7 +127,9 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed_matches(landed: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
     """For each landed row whose key has a message: its age, and whether the two are equal."""
     # A message cannot say "empty string": it decodes to null.
-    values = (f"nullif({f.name}, '') AS {f.name}" if f.type == TEXT else f.name for f in spec.fields)
+    values = (
+        f"nullif({f.name}, '') AS {f.name}" if f.type == TEXT else f.name for f in spec.fields
+    )
     row = F.struct(*spec.columns)
     sent = latest.where(F.col("topic") == spec.name)
     return (

@@ -19,7 +19,8 @@ WITH {MESSAGES}
 SELECT topic, row_key, partition_no, msg_offset, event_time, text AS payload,
        count(*) OVER same_key - 1 AS superseded
 FROM sent WINDOW same_key AS (PARTITION BY topic, row_key)
-QUALIFY 1 = row_number() OVER (same_key ORDER BY event_time DESC, partition_no DESC, msg_offset DESC)"""
+QUALIFY 1 = row_number() OVER (
+    same_key ORDER BY event_time DESC, partition_no DESC, msg_offset DESC)"""
 
 TOPIC_PARTITION_AUDIT = """
 SELECT topic, partition_no, count(*) AS messages,
@@ -32,6 +33,10 @@ FROM (SELECT *, msg_offset - 1 - lag(msg_offset) OVER (
       FROM topic_messages)
 GROUP BY topic, partition_no"""
 
+_DECLARED = for_each_table(
+    "SELECT '{table}', unnest(split('{columns}', ', ')), true", " UNION ALL "
+)
+
 MESSAGE_SCHEMA_DRIFT = f"""
 WITH {MESSAGES},
 considered AS (FROM objects WHERE body IS NOT NULL AND topic IN ({TABLE_NAMES})),
@@ -39,7 +44,7 @@ names AS (
     SELECT topic, member_name, bool_or(in_schema) AS in_schema
     FROM (SELECT topic, unnest(json_keys(body)) AS member_name, false AS in_schema FROM considered
           UNION ALL
-          {for_each_table("SELECT '{table}', unnest(split('{columns}', ', ')), true", " UNION ALL ")})
+          {_DECLARED})
     GROUP BY ALL)
 SELECT topic, member_name, in_schema, count(kind) AS present, count(body) - count(kind) AS absent,
        count(*) FILTER (kind = 'NULL' OR value = '') AS empty,

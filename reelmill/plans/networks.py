@@ -83,6 +83,6 @@ def film_communities(spark: SparkSession, data_dir: str, resolution: float = 2.0
     """
     neighbours = also_rented_films(spark, data_dir, k=10)
     edges = neighbours.selectExpr("film_id AS src", "other_film_id AS dst", "cosine AS weight")
-    films = facts.audience(Tables.in_folder(spark, data_dir)).selectExpr("film_id AS node").distinct()
-    groups = _named_groups(films, graph.communities(edges, resolution))
+    films = facts.audience(Tables.in_folder(spark, data_dir)).selectExpr("film_id AS node")
+    groups = _named_groups(films.distinct(), graph.communities(edges, resolution))
     return groups.toDF("film_id", "community_id", "community_size")

@@ -12,10 +12,12 @@ links AS (
 CAST_COMPONENTS = f"""
 WITH RECURSIVE {_LINKS},
 reached AS (
-    SELECT actor_id, actor_id AS origin FROM actor ANTI JOIN (FROM links WHERE other < actor_id) USING (actor_id)
+    SELECT actor_id, actor_id AS origin
+    FROM actor ANTI JOIN (FROM links WHERE other < actor_id) USING (actor_id)
     UNION
     SELECT other, origin FROM reached JOIN links USING (actor_id) WHERE origin < other)
-SELECT actor_id, min(origin) AS component_id, count(*) OVER (PARTITION BY min(origin)) AS component_size
+SELECT actor_id, min(origin) AS component_id,
+       count(*) OVER (PARTITION BY min(origin)) AS component_size
 FROM reached GROUP BY actor_id"""
 
 ACTOR_DISTANCES = f"""
@@ -35,7 +37,8 @@ _ITERATIONS = ",".join(
     f"""
 scores{step + 1} AS MATERIALIZED (
     SELECT film_id, n, 0.15 / n + 0.85 * (coalesce(received, 0) + (
-        SELECT coalesce(sum(score), 0) FROM scores{step} WHERE film_id NOT IN (SELECT src FROM edges)
+        SELECT coalesce(sum(score), 0) FROM scores{step}
+        WHERE film_id NOT IN (SELECT src FROM edges)
     ) / n) AS score
     FROM scores0 LEFT JOIN (
         SELECT dst AS film_id, sum(score * part) AS received

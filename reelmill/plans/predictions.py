@@ -107,7 +107,8 @@ def customer_churn_model(
 ) -> DataFrame:
     """Predict which customers will rent nothing in the quarter that starts at ``cutoff``.
 
-    A logistic regression on recency and frequency, trained on the same question one quarter earlier.
+    A logistic regression on recency and frequency, trained on the same question one quarter
+    earlier.
     """
     horizon = dt.timedelta(days=horizon_days)
     days = materialize(
@@ -151,8 +152,12 @@ def category_demand_forecast(
     )
     past = demand.withColumn("age", F.datediff(F.lit(start), "forecast_day")).where("age > 0")
     weekday = F.weekday("forecast_day")
-    by_weekday = dict(past.where(f"age <= {_YEAR_OF_WEEKS}").groupBy(weekday).sum("count").collect())
-    profile = [7 * (by_weekday.get(day, 0) + 1) / (sum(by_weekday.values()) + 7) for day in range(7)]
+    by_weekday = dict(
+        past.where(f"age <= {_YEAR_OF_WEEKS}").groupBy(weekday).sum("count").collect()
+    )
+    profile = [
+        7 * (by_weekday.get(day, 0) + 1) / (sum(by_weekday.values()) + 7) for day in range(7)
+    ]
 
     year_ago = F.col("age").between(_YEAR_OF_WEEKS - days + 1, _YEAR_OF_WEEKS)
     categories = past.groupBy("category_name").agg(
@@ -161,7 +166,9 @@ def category_demand_forecast(
         F.sum(F.when(year_ago, F.col("count")).otherwise(0)).alias("came"),
     )
     comparable = F.when(F.col("expected") > 0, F.col("came")).otherwise(0)
-    chain = categories.agg((F.sum(comparable) + _SEASON_DOUBT) / (F.sum("expected") + _SEASON_DOUBT))
+    chain = categories.agg(
+        (F.sum(comparable) + _SEASON_DOUBT) / (F.sum("expected") + _SEASON_DOUBT)
+    )
     season = (comparable + _SEASON_DOUBT * chain.scalar()) / (F.col("expected") + _SEASON_DOUBT)
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (

@@ -101,11 +101,12 @@ def _cells(rows: DataFrame, spec: TableSpec, first_column_no: int) -> DataFrame:
 
 
 def landed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column: nulls, distinct values, the commonest value's rows, the longest text."""
+    """Profile every column: its nulls, distinct values, commonest value and longest text."""
     tables = Tables.in_folder(spark, data_dir)
     columns = [(spec.name, column) for spec in SPECS for column in spec.columns]
     cells = union_all(
-        _cells(tables[spec.name], spec, columns.index((spec.name, spec.columns[0]))) for spec in SPECS
+        _cells(tables[spec.name], spec, columns.index((spec.name, spec.columns[0])))
+        for spec in SPECS
     )
     is_null = F.col("text").isNull() & F.col("number").isNull()
     profiles = (

@@ -13,7 +13,9 @@ def _filled(spec: TableSpec) -> str:
 def _violations(spec: TableSpec) -> Iterator[str]:
     rules = [("repeated_key", "", _filled(spec), 2)]
     rules += [("null_key", column, f"{column} IS NULL", 1) for column in spec.key]
-    rules += [("too_long", f.name, f"len({f.name}) > {f.max_length}", 1) for f in spec.limited_fields]
+    rules += [
+        ("too_long", f.name, f"len({f.name}) > {f.max_length}", 1) for f in spec.limited_fields
+    ]
     row_key = ", ':', ".join(spec.key)
     for violation, column, condition, least_rows in rules:
         yield f"""

@@ -26,7 +26,8 @@ ORDER BY customer_id NULLS LAST, category_rank, reco_rank, film_id LIMIT 10"""
 UNWATCHED_CANDIDATE_COUNTS = f"""
 WITH {FACTS}, {RECOMMENDED}
 SELECT customer_id, category_name,
-       (SELECT count(*) FROM popularity p WHERE p.category_name = r.category_name) AS candidate_films,
+       (SELECT count(*) FROM popularity p
+        WHERE p.category_name = r.category_name) AS candidate_films,
        (SELECT count(*) FROM unwatched u
         WHERE u.category_name = r.category_name
           AND u.customer_id IS NOT DISTINCT FROM r.customer_id) AS unwatched_films

@@ -33,8 +33,11 @@ def refresh_recommendations_from_log(
     merged = warehouse.namespace("merged")
     topics = [spec.name for spec in _RECOMMENDER_INPUTS]
     messages = FolderLog.in_folder(spark, data_dir).read(topics)
-    decoded = materialize(decode.forget_valid_payloads(decode.decode(messages, _RECOMMENDER_INPUTS)))
-    merged.snapshot_table("quarantine").replace(decode.rejected(decoded).select(*QUARANTINE_COLUMNS))
+    decoded = materialize(
+        decode.forget_valid_payloads(decode.decode(messages, _RECOMMENDER_INPUTS))
+    )
+    rejects = decode.rejected(decoded).select(*QUARANTINE_COLUMNS)
+    merged.snapshot_table("quarantine").replace(rejects)
 
     def merge(spec: TableSpec) -> DataFrame:
         rows = merge_versions(landed[spec.name], sent_versions(decode.valid(decoded), spec), spec)

@@ -50,7 +50,9 @@ def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of each category's loan lengths, in seconds."""
     tables = Tables.in_folder(spark, data_dir)
     loans = facts.loans(tables, "inventory_id", "rental_date", "return_date")
-    seconds = floor_div(epoch_micros("return_date") - epoch_micros("rental_date"), MICROS_PER_SECOND)
+    seconds = floor_div(
+        epoch_micros("return_date") - epoch_micros("rental_date"), MICROS_PER_SECOND
+    )
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(seconds, [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
@@ -66,9 +68,9 @@ def approx_loan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find the customers and films that have at least ``share`` of all rental rows, in one pass.
 
-    A frequent-items sketch that tracks ``m`` values miscounts by under ``3.5 / m`` of the rows. Here
-    that is below a quarter of ``share``, so cutting at three quarters of it keeps every true heavy
-    hitter and nothing with less than half of it.
+    A frequent-items sketch that tracks ``m`` values miscounts by under ``3.5 / m`` of the rows.
+    Here that is below a quarter of ``share``, so cutting at three quarters of it keeps every true
+    heavy hitter and nothing with less than half of it.
     """
     tables = Tables.in_folder(spark, data_dir)
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)

@@ -155,7 +155,9 @@ def daily_open_loans(
         .join(copies, "inventory_id")
         .selectExpr("store_id", "stack(2, rental_date, 1, 0, return_date, 0, 1) AS (at, out, back)")
         .where(F.col("at").cast("date") <= last_day)
-        .select("store_id", F.greatest(F.col("at").cast("date"), eve).alias("loan_day"), "out", "back")
+        .select(
+            "store_id", F.greatest(F.col("at").cast("date"), eve).alias("loan_day"), "out", "back"
+        )
     )
     calendar = (
         copies.select("store_id")

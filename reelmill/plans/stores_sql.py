@@ -59,7 +59,8 @@ FROM inventory LEFT JOIN time_out USING (inventory_id) GROUP BY store_id, film_i
 DAILY_OPEN_LOANS = f"""
 WITH {LOANS},
 calendar AS (
-    SELECT store_id, unnest(range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::date AS loan_day
+    SELECT store_id,
+           unnest(range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::date AS loan_day
     FROM (SELECT DISTINCT store_id FROM inventory WHERE store_id IS NOT NULL)),
 spans AS (
     SELECT store_id, rental_date::date AS since, return_date::date AS till

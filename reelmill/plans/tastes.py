@@ -69,9 +69,9 @@ class SequenceRecommender:
     def personal(self) -> DataFrame:
         """Each customer's ``k`` unwatched films with the best score.
 
-        A film's score is its share of all viewings plus its mean link to the customer's films. Among
-        films without such a link only the ``k`` most popular can win, so the best of the whole
-        catalog are found without scoring every film for every customer.
+        A film's score is its share of all viewings plus its mean link to the customer's films.
+        Among films without such a link only the ``k`` most popular can win, so the best of the
+        whole catalog are found without scoring every film for every customer.
         """
         linked = self.seen.join(lookup(_film_links(self.sequence)), "film_id")
         score = F.col("popularity") + _PERSONAL_WEIGHT * F.col("chance") / (F.col("films") + 3)
@@ -101,17 +101,18 @@ def learned_versus_popular(
 ) -> DataFrame:
     """Test the learned recommendations against plain popularity on the rentals after ``cutoff``.
 
-    ``hits`` counts the customers who went on to rent one of their films, and ``distinct_films`` shows
-    how much of the catalog a method uses.
+    ``hits`` counts the customers who went on to rent one of their films, and ``distinct_films``
+    shows how much of the catalog a method uses.
     """
     tables = Tables.in_folder(spark, data_dir)
     recommender = SequenceRecommender(tables, cutoff, k)
     methods = {"learned": recommender.personal(), "popular": recommender.popular()}
     later = tables["rental"].where(F.col("rental_date") >= moment(cutoff))
-    rented = facts.audience(tables.replacing(rental=later)).withColumn("renter", F.col("customer_id"))
+    rented = facts.audience(tables.replacing(rental=later))
+    offers = (rows.select(*_VIEWING, F.lit(name).alias("method")) for name, rows in methods.items())
     return (
-        union_all(rows.select(*_VIEWING, F.lit(name).alias("method")) for name, rows in methods.items())
-        .join(rented, _VIEWING, "left")
+        union_all(offers)
+        .join(rented.withColumn("renter", F.col("customer_id")), _VIEWING, "left")
         .groupBy("method")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
@@ -162,7 +163,9 @@ def film_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables.in_folder(spark, data_dir)
     films = tables["film"].withColumnRenamed("film_id", "id")
-    labels = materialize(facts.film_categories(tables).toDF("id", "label").join(films, "id", "semi"))
+    labels = materialize(
+        facts.film_categories(tables).toDF("id", "label").join(films, "id", "semi")
+    )
     held_out = F.col("id") % 5 == 0
     text = F.lower(F.upper(F.concat_ws(" ", "title", "description")))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}\p{N}]+)")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import files
 
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[str, files.OwnFolder] = {}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,8 +41,9 @@ def scratch_path(spark: SparkSession) -> str:
     """Return an unused path on shared storage that lasts as long as the application."""
     parent = shared_folder(spark)
     if parent not in _scratch_roots:
-        _scratch_roots[parent] = files.make_temporary_folder(spark, parent)
-    return f"{_scratch_roots[parent]}/{uuid.uuid4().hex}"
+        _scratch_roots[parent] = files.OwnFolder(spark, f"{parent}/reelmill")
+        _scratch_roots[parent].remove_at_exit()
+    return f"{_scratch_roots[parent].path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ class LandingTables:
     def read_all(self) -> DataFrame:
         """All tables stacked, with ``topic`` and ``row_key``."""
         return union_all(
-            table.read().selectExpr("*", f"'{spec.name}' AS topic", f"{row_key_sql(spec)} AS row_key")
+            table.read().selectExpr(
+                "*", f"'{spec.name}' AS topic", f"{row_key_sql(spec)} AS row_key"
+            )
             for spec, table in self._tables.items()
         )
 

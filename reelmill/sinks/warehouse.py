@@ -16,25 +16,27 @@ from reelmill import files
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.scratch import scratch_path
 
-_MARKER = "_version_"
+_COMPLETE = "_complete"
 
 
-@dataclass(frozen=True)
 class SnapshotTable:
     """A table that is replaced in full.
 
-    Writes alternate between the folders ``a`` and ``b``, and a marker makes the new one current
-    only once it is complete. So the earlier rows stay readable during a write and after a failed
-    one, and the new rows may be computed from the old.
+    Each replacement is a new folder ``v<number>_<id>``, which a marker makes current once it is
+    complete. So the earlier rows stay readable during a write and after a failed one, and the new
+    rows may be computed from the old. Of its own versions a table object keeps the last two; those
+    of earlier runs it leaves alone.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._own_versions: list[files.OwnFolder] = []
 
     def _current(self) -> tuple[int, str] | None:
-        markers = files.glob(self.spark, f"{self.path}/[ab]/{_MARKER}*")
-        versions = [(int(path.rpartition(_MARKER)[2]), posixpath.dirname(path)) for path in markers]
-        return max(versions, default=None)
+        folders = map(posixpath.dirname, files.glob(self.spark, f"{self.path}/v*_*/{_COMPLETE}"))
+        numbered = ((int(posixpath.basename(f)[1:].partition("_")[0]), f) for f in folders)
+        return max(numbered, default=None)
 
     def version(self) -> int | None:
         """The number of the current content, or None if the table was never written."""
@@ -51,13 +53,14 @@ class SnapshotTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        previous, folder = self._current() or (0, "b")
-        target = f"{self.path}/{'b' if folder.endswith('a') else 'a'}"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(target, partitionBy=list(partition_by) or None)
-        number = previous + 1 if version is None else version
-        files.make_marker(self.spark, f"{target}/{_MARKER}{number}")
-        return self.spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+        number = (self.version() or 0) + 1 if version is None else version
+        folder = files.OwnFolder(self.spark, f"{self.path}/v{number}")
+        rows.write.parquet(folder.path, "append", list(partition_by) or None)
+        files.make_marker(self.spark, f"{folder.path}/{_COMPLETE}")
+        self._own_versions.append(folder)
+        if len(self._own_versions) > 2:
+            self._own_versions.pop(0).remove()
+        return self.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
     def truncate(self) -> DataFrame:
         """Empty the table but keep its columns."""
@@ -89,8 +92,8 @@ class KeyedTable:
     """A table with one row per key, updated by micro-batches.
 
     An update writes only the changed rows, and reading picks each key's greatest row by
-    ``newest_by``. Every ``compact_every`` batches the changes are folded into a snapshot, so that
-    neither a write nor a read grows with the age of the stream.
+    ``newest_by``. Every ``compact_every`` batches the changes are folded into a snapshot, so a
+    read never has more than that many to merge.
     """
 
     snapshot: SnapshotTable

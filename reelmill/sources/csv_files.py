@@ -42,7 +42,7 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> tuple[list[str], ...]:
-    """Return the CSV paths of ``tables`` that the exports in ``folder`` have, and those they lack."""
+    """Return the CSV paths of ``tables`` that the exports have, and those that they lack."""
     exports = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/-?\d+$", path)]
     found = set(files.glob(spark, f"{folder}/*/*.csv" if exports else f"{folder}/*.csv"))
     exports = exports or files.glob(spark, folder)

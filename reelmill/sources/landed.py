@@ -11,7 +11,7 @@ from reelmill.sinks.warehouse import SnapshotTable
 
 
 class Tables:
-    """Looks tables up by name. A table is opened on first use, so a job needs only what it reads."""
+    """Looks tables up by name. Each is opened on first use, so a job needs only what it reads."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.functions.times import from_epoch_micros
+from reelmill.operators.sizing import shuffle_tasks
 
 MESSAGE_COLUMNS = ("topic", "partition_no", "msg_offset", "event_time", "payload")
 # Orders the messages of a topic from the first sent to the last.
@@ -70,7 +71,7 @@ class FolderLog:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif not in_order:
             # Files of one delivery have no order, so an ordered reader takes them all at once.
-            cores = self.spark.sparkContext.defaultParallelism
+            cores = _cores(self.spark)
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         return _only(reader.parquet(self._watched_path()), topics)
 
@@ -112,7 +113,7 @@ class KafkaLog:
 
     def source_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         """Connector options that give every core work, however few partitions a topic has."""
-        cores = self.spark.sparkContext.defaultParallelism
+        cores = _cores(self.spark)
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "[^_].*"}
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -124,7 +125,8 @@ class KafkaLog:
         }
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return from_kafka_records(self.spark.read.load(format="kafka", **self.source_options(topics)))
+        records = self.spark.read.load(format="kafka", **self.source_options(topics))
+        return from_kafka_records(records)
 
     def stream(self, topics: Sequence[str] | None = None, in_order: bool = False) -> DataFrame:
         records = self.spark.readStream.load(format="kafka", **self.source_options(topics))
@@ -147,6 +149,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _cores(spark: SparkSession) -> int:
+    # Under dynamic allocation few executors are up at the start, so the shuffle setting counts too.
+    return max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+
+
 def _only(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     if topics is not None:
         messages = messages.where(F.col("topic").isin(*topics))

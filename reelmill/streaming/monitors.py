@@ -60,8 +60,8 @@ def stream_late_messages(
 ) -> DataFrame:
     """List in a side table the messages that are over ``seconds`` behind their own partition.
 
-    ``newest_seen`` is the greatest event time at lower offsets. Unlike Spark's watermark, it depends
-    neither on other partitions nor on where batches end.
+    ``newest_seen`` is the greatest event time at lower offsets. Unlike Spark's watermark, it
+    depends neither on other partitions nor on where batches end.
     """
     consumer = Consumer(spark, "lateness", data_dir, out_dir, topics=None, **options)
     partition = ["topic", "partition_no"]
@@ -74,7 +74,9 @@ def stream_late_messages(
         earlier = marks.read().where(F.col("batch_id") == batch_id - 1).drop("batch_id")
         with cached(batch):
             seen = batch.unionByName(earlier)
-            judged = with_running(seen, partition, ["msg_offset"], newest_seen=max_before("event_time"))
+            judged = with_running(
+                seen, partition, ["msg_offset"], newest_seen=max_before("event_time")
+            )
             behind = f"event_time < newest_seen - INTERVAL {seconds} SECONDS"
             late.append(judged.where(behind), batch_id)
             greatest = (F.max(column).alias(column) for column in ("msg_offset", "event_time"))

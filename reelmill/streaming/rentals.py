@@ -1,8 +1,8 @@
 """Live views of the rental topic.
 
 A checkout is a message without a return date, and the return repeats the row with one. Messages
-come twice and days late, so these jobs use no watermark, and their results don't depend on the order
-of arrival.
+come twice and days late, so these jobs use no watermark, and their results don't depend on the
+order of arrival.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ def stream_category_counts(
     counts = (
         sightings.dropDuplicates()
         .groupBy(*key)
-        .agg(F.sum("counts").alias("rental_count"), F.max("rental_date").alias("latest_rental_date"))
+        .agg(
+            F.sum("counts").alias("rental_count"), F.max("rental_date").alias("latest_rental_date")
+        )
     )
     return consumer.keep_current(counts, key)
 
@@ -91,9 +93,9 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Group each customer's loans into visits, which end at a pause of over ``gap_minutes``.
 
-    The stream keeps one summary per customer and time slot of that length; no slot can hold a pause.
-    Reading joins neighbouring slots. A late loan thus merges two visits by itself, and even the
-    busiest account has no more rows than the calendar has slots.
+    The stream keeps one summary per customer and time slot of that length; no slot can hold a
+    pause. Reading joins neighbouring slots. A late loan thus merges two visits by itself, and even
+    the busiest account has no more rows than the calendar has slots.
     """
     consumer = Consumer(spark, "visits", data_dir, out_dir, [RENTAL.name], **options)
     loan = ["rental_id", "customer_id", "rental_date"]
@@ -134,7 +136,9 @@ def stream_checkout_return_match(
     again from their stored events. A stream-stream join could not take back a pair.
     """
     consumer = Consumer(spark, "loan_matches", data_dir, out_dir, [RENTAL.name], **options)
-    stream = consumer.rows().selectExpr("rental_id", "event_time", "return_date IS NULL AS checkout")
+    stream = consumer.rows().selectExpr(
+        "rental_id", "event_time", "return_date IS NULL AS checkout"
+    )
     events = consumer.warehouse.batch_table("events", ddl_of(stream))
     matches = consumer.warehouse.keyed_table(
         "current",

@@ -31,7 +31,8 @@ STREAM_CUSTOMER_VISITS = f"""
 WITH {MESSAGES},
 moments AS (
     SELECT customer_id, rental_date, count(DISTINCT rental_id) AS loans,
-           rental_date - lag(rental_date) OVER (PARTITION BY customer_id ORDER BY rental_date) AS pause
+           rental_date - lag(rental_date) OVER (
+               PARTITION BY customer_id ORDER BY rental_date) AS pause
     FROM sent_rental WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL
     GROUP BY customer_id, rental_date)
 SELECT customer_id, min(rental_date) AS visit_start, max(rental_date) AS visit_end,

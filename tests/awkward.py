@@ -100,12 +100,16 @@ class _Chain:
                 for name, text in self.text_row(spec, keys).items()
                 if text or self.random.random() < 0.7
             }
-            members.update(self.random.choice([{}, {}, {"note": None}, {"Name": [1], "first_name": "x"}]))
+            members.update(
+                self.random.choice([{}, {}, {"note": None}, {"Name": [1], "first_name": "x"}])
+            )
             payload = json.dumps(members, ensure_ascii=self.random.random() < 0.5)
             if self.random.random() < 0.08:
                 payload = self.random.choice(_UNREADABLE)
             offset += self.random.choice([1, 1, 1, 9])
-            seconds = 86_400 * self.random.choice([0, 1, 14, 15, 30]) + self.random.choice([0, 15, 15.5])
+            seconds = 86_400 * self.random.choice([0, 1, 14, 15, 30]) + self.random.choice(
+                [0, 15, 15.5]
+            )
             topic = spec.name if self.random.random() < 0.97 else spec.name.title()
             rows.append(message(topic, offset, payload, seconds, self.random.randrange(2)))
         return rows

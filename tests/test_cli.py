@@ -20,7 +20,9 @@ def test_help_and_readme_name_every_job(capsys):
 def test_ingested_tables_feed_a_report_with_its_own_options(spark, tmp_path):
     messages = [
         message("inventory", 0, {"inventory_id": 1, "film_id": 2, "store_id": 3}),
-        message("rental", 0, {"rental_id": 4, "inventory_id": 1, "rental_date": "2023-12-31 00:00:00"}),
+        message(
+            "rental", 0, {"rental_id": 4, "inventory_id": 1, "rental_date": "2023-12-31 00:00:00"}
+        ),
     ]
     data, out = write_tables(tmp_path / "in", topic_messages=messages), str(tmp_path / "out")
     cli.main(["ingest_current_tables", data, "--out", out, "--topics", "inventory,rental"])

@@ -16,8 +16,15 @@ from tests.support import add_rows, assert_matches_sql, at, message, rows_of
 @pytest.mark.parametrize("naming", [{"schema": "shop"}, {"table_template": "raw_{topic}"}])
 def test_rows_reach_the_database_whole_and_never_change(spark, cluster_plans, tmp_path, naming):
     folder, longest = str(tmp_path), "\N{CLAPPER BOARD}" * 100
-    first = {"film_id": 1, "title": longest, "rental_rate": "0.99", "last_update": "2024-03-10 02:30:00"}
-    later = [{"film_id": 1, "title": "Edited"}, {"film_id": 2, "title": "x" * 100 + " "}, {"film_id": 9}, {}]
+    first = {
+        "film_id": 1, "title": longest, "rental_rate": "0.99", "last_update": "2024-03-10 02:30:00"
+    }
+    later = [
+        {"film_id": 1, "title": "Edited"},
+        {"film_id": 2, "title": "x" * 100 + " "},
+        {"film_id": 9},
+        {},
+    ]
     with trial_database(spark, **naming) as database:
         for start, payloads in enumerate([[first], later]):
             messages = [message("film", n, payload) for n, payload in enumerate(payloads, start)]

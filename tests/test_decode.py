@@ -17,7 +17,8 @@ from tests.support import at, in_order, message, rows_of, write_tables
 def _decoded(spark, topic, payloads, *columns):
     raw = [p.encode() if isinstance(p, str) else p for p in payloads]
     messages = spark.createDataFrame(
-        [(n, topic, payload) for n, payload in enumerate(raw)], "n int, topic string, payload binary"
+        [(n, topic, payload) for n, payload in enumerate(raw)],
+        "n int, topic string, payload binary",
     )
     return [row[1:] for row in rows_of(decode.decode(messages), "n", *columns)]
 
@@ -82,8 +83,8 @@ def test_values_that_a_cast_would_accept_do_not_fit(spark):
 
 def test_numbers_and_text_arrive_exactly(spark):
     cases = {
-        '{"film_id": 1, "rental_rate": 12345678.90, "title": 1.50}': (Decimal("12345678.90"), "1.50"),
-        '{"film_id": 1, "rental_rate": "-0.5", "title": "a\\": 1.5,"}': (Decimal("-0.5"), 'a": 1.5,'),
+        '{"film_id":1,"rental_rate":12345678.90, "title": 1.50}': (Decimal("12345678.90"), "1.50"),
+        '{"film_id":1,"rental_rate":"-0.5", "title": "a\\": 1.5,"}': (Decimal("-0.5"), 'a": 1.5,'),
         '{"film_id": 1, "rental_rate": 3, "title": ":1.5}"}': (Decimal(3), ":1.5}"),
         '{"film_id": 1, "title": " \\ud83c\\udfac\\n"}': (None, " \N{CLAPPER BOARD}\n"),
         '{"film_id": 1, "title": false}': (None, "false"),

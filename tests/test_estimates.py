@@ -109,7 +109,9 @@ def test_the_forecast_beats_repeating_last_week(spark, chain):
         (predictions.category_demand_forecast, "2024-12-04", ("category_name", "forecast_rentals")),
     ],
 )
-def test_predictions_do_not_look_into_the_future(spark, awkward, tmp_path, job, known_until, columns):
+def test_predictions_do_not_look_into_the_future(
+    spark, awkward, tmp_path, job, known_until, columns
+):
     tables = {name: sql_rows(f"FROM {name}", awkward) for name in TOPICS}
     tables["rental"] = sql_rows(
         f"""SELECT * REPLACE (if(return_date < '{known_until}', return_date, NULL) AS return_date)
@@ -130,7 +132,9 @@ def test_learned_recommendations_equal_scoring_every_film(spark, awkward, cluste
     )
     seen = _sets((row[0], row[3]) for row in rentals)
     viewers = Counter(film for films in seen.values() for film in films)
-    steps = {(a[0], a[3], b[3]) for a, b in zip(rentals, rentals[1:]) if a[0] == b[0] and a[3] != b[3]}
+    steps = {
+        (a[0], a[3], b[3]) for a, b in zip(rentals, rentals[1:]) if a[0] == b[0] and a[3] != b[3]
+    }
     votes = Counter(step[1:] for step in steps | {(c, b, a) for c, a, b in steps})
     totals = Counter(src for src, _ in votes.elements())
 
@@ -142,7 +146,9 @@ def test_learned_recommendations_equal_scoring_every_film(spark, awkward, cluste
     for customer, films in seen.items():
         best = sorted(set(viewers) - films, key=lambda film: (-score(customer, film), film))[:10]
         expected += [(customer, n, film, score(customer, film)) for n, film in enumerate(best, 1)]
-    assert_same_rows(rows_of(tastes.learned_film_recommendations(spark, awkward)), in_order(expected))
+    assert_same_rows(
+        rows_of(tastes.learned_film_recommendations(spark, awkward)), in_order(expected)
+    )
 
 
 def test_learned_recommendations_beat_popularity(spark, chain):
@@ -155,10 +161,13 @@ def test_learned_recommendations_beat_popularity(spark, chain):
             FROM (FROM (SELECT DISTINCT customer_id FROM seen),
                        (SELECT film_id, count(*) AS viewers FROM seen GROUP BY ALL))
             ANTI JOIN seen USING (customer_id, film_id)
-            QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY viewers DESC, film_id) <= 10)
-        SELECT count(DISTINCT customer_id), count(DISTINCT later.customer_id), count(DISTINCT film_id)
+            QUALIFY row_number() OVER (
+                PARTITION BY customer_id ORDER BY viewers DESC, film_id) <= 10)
+        SELECT count(DISTINCT customer_id), count(DISTINCT later.customer_id),
+               count(DISTINCT film_id)
         FROM offers
-        LEFT JOIN (FROM loans WHERE rental_date >= '2024-10-01') later USING (customer_id, film_id)"""
+        LEFT JOIN (FROM loans
+        WHERE rental_date >= '2024-10-01') later USING (customer_id, film_id)"""
     assert [popular[1:]] == sql_rows(baseline, chain)
     assert learned.customers == popular.customers
     assert learned.hits > popular.hits and learned.distinct_films > 2 * popular.distinct_films
@@ -204,3 +213,56 @@ def test_communities_are_finer_than_categories_and_keep_to_them(spark, chain):
     assert len(shelves) > len(set.union(*categories.values()))
     commonest = (Counter(name for film in shelf for name in categories[film]) for shelf in shelves)
     assert sum(max(names.values(), default=0) for names in commonest) >= 0.7 * len(films)
+
+
+def test_equal_tastes_share_a_segment_even_with_few_customers(spark, tmp_path):
+    # Customer and copy; copy 3 is of a film whose category has no name.
+    rented = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 1), (2, 2), (2, 3), (3, 1), (4, 3), (None, 1)]
+    data = write_tables(
+        tmp_path,
+        category=[(1, "Drama"), (2, "drama"), (3, None)],
+        film=zip(range(1, 4)),
+        film_category=[(n, n) for n in range(1, 4)],
+        inventory=[(n, n) for n in range(1, 4)],
+        rental=[(n, None, copy, customer) for n, (customer, copy) in enumerate(rented)],
+    )
+    customers, counts, segments, distances = zip(
+        *rows_of(tastes.customer_taste_segments(spark, data))
+    )
+    assert (customers, counts, distances) == ((1, 2, 3), (2, 4, 1), (0, 0, 0))
+    assert segments[0] == segments[1] != segments[2]
+
+
+def test_categories_are_learned_from_whole_texts_of_training_films_only(spark, tmp_path):
+    films = [
+        (1, "Space", "rocket orbit"),
+        (2, "Haunted", "ghost crypt"),
+        (5, None, "ROCKET!"),
+        (6, None, None),
+        (7, "", "filler " * 20_000 + "Crypt"),
+    ]
+    data = write_tables(
+        tmp_path,
+        film=films,
+        category=[(1, "Future"), (2, "Horror"), (3, "Held out"), (4, None)],
+        film_category=[(1, 1), (1, 1), (2, 2), (5, 3), (6, 4), (99, 3)],
+    )
+    assert rows_of(tastes.film_category_model(spark, data).drop("confidence")) == [
+        (1, "train", "Future"),
+        (2, "train", "Horror"),
+        (5, "test", "Future"),
+        (6, "unlabelled", "Future"),
+        (7, "unlabelled", "Horror"),
+    ]
+
+
+def test_an_account_that_rents_everything_joins_no_communities(spark, tmp_path):
+    audiences = {range(10, 15): range(1, 5), range(20, 25): range(5, 9), (1, None): range(1, 11)}
+    rented = [(c, copy) for group, copies in audiences.items() for c in group for copy in copies]
+    data = write_tables(
+        tmp_path,
+        inventory=[*((n, n) for n in range(1, 10)), (10, None)],
+        rental=[(n, None, copy, customer) for n, (customer, copy) in enumerate(rented)] * 2,
+    )
+    found = rows_of(networks.film_communities(spark, data))
+    assert [community for _, community, _ in found] == [1, 1, 1, 1, 5, 5, 5, 5, 9]

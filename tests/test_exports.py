@@ -45,7 +45,9 @@ def test_a_file_split_inside_its_records_reads_as_a_whole(spark, cluster_plans,
 
 def test_a_stray_quote_harms_no_other_record(spark, tmp_path):
     text = 'film_id,title\n1,5" disc\n2,plain\n3,"two\nlines"\n4,"never closed\n5,last'
-    films = dict(rows_of(exports.load_csv_table(spark, _export(tmp_path, film=text)), "film_id", "title"))
+    films = dict(
+        rows_of(exports.load_csv_table(spark, _export(tmp_path, film=text)), "film_id", "title")
+    )
     films.pop(4, None)
     assert films == {1: '5" disc', 2: "plain", 3: "two\nlines", 5: "last"}
 
@@ -101,7 +103,9 @@ def test_from_exports_to_charts_twice(spark, tmp_path):
         inventory="inventory_id,film_id\n10,1\n20,2\n",
         rental="rental_id,inventory_id,customer_id\n1,10,7\n2,20,8\n3,20,8\n4,ten,8\n",
     )
-    _export(tmp_path / "in/2", film="last_update,title,film_id\n2024-02-01 00:00:00,New,1\n,Final,2\n")
+    _export(
+        tmp_path / "in/2", film="last_update,title,film_id\n2024-02-01 00:00:00,New,1\n,Final,2\n"
+    )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     for _ in range(2):
         assert rows_of(csv_to_dashboard(spark, str(tmp_path / "in"), warehouse.path)) == [

@@ -1,4 +1,4 @@
-"""The skew-proof operators against brute force, with their limits lowered so that keys count as hot."""
+"""The operators against brute force, with their limits lowered so that keys count as hot."""
 
 import random
 from collections import Counter, defaultdict
@@ -38,7 +38,9 @@ def _flat(sets) -> list[tuple[int, int]]:
 
 
 def test_running_aggregates_cross_block_boundaries(table, chance):
-    rows = in_order((chance.choice([1, 2, 2, None, None]), n, chance.choice([None, n % 37])) for n in range(300))
+    rows = in_order(
+        (chance.choice([1, 2, 2, None, None]), n, chance.choice([None, n % 37])) for n in range(300)
+    )
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
         earlier = []
@@ -62,14 +64,15 @@ def test_one_large_group_is_spread_over_tasks(table):
     numbered = ordered.with_running(rows, ["key"], ["n"], before=ordered.count_before())
     per_task = numbered.where("before = n").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in rows_of(per_task)]
-    assert sum(sizes) == 1000 and len(sizes) > 1
+    assert sum(sizes) == 1000 and max(sizes) < 350
 
 
 def test_dense_rank_with_a_tie_that_spans_blocks(table, chance):
     rows = [(chance.choice([1, 1, 1, None]), n, chance.choice([5, 5, n % 11])) for n in range(300)]
     expected = [(*row, len({v for k, _, v in rows if k == row[0] and v <= row[2]})) for row in rows]
     source = table(rows, "key int, n int, value int")
-    assert rows_of(ordered.with_dense_rank(source, ["key"], F.col("value"), "r")) == in_order(expected)
+    ranked = ordered.with_dense_rank(source, ["key"], F.col("value"), "rank")
+    assert rows_of(ranked) == in_order(expected)
 
 
 def test_grid_join_equals_a_plain_join(table, chance):
@@ -94,7 +97,8 @@ def test_first_unseen_for_users_who_saw_most_of_a_list(table, chance):
         unseen.most_popular_first("score"),
     )
     history = table(_flat(seen), "customer_id int, film_id int")
-    requests = history.join(lists, "film_id").groupBy("customer_id", "shelf").agg(unseen.search_depth(3))
+    ranks = history.join(lists, "film_id")
+    requests = ranks.groupBy("customer_id", "shelf").agg(unseen.search_depth(3))
 
     expected = []
     for user, films in seen.items():
@@ -105,16 +109,18 @@ def test_first_unseen_for_users_who_saw_most_of_a_list(table, chance):
     assert rows_of(answers, "customer_id", "film_id", "reco_rank") == in_order(expected)
 
 
-@pytest.mark.parametrize("max_hubs", [1, 6])
-def test_top_overlaps_among_the_same_sets(table, chance, monkeypatch, max_hubs):
+@pytest.mark.parametrize("max_hubs", [0, 1, 6])
+def test_top_neighbours_through_hubs_arrays_and_joins(table, chance, monkeypatch, max_hubs):
     monkeypatch.setattr(overlap, "HUB_MIN_PAIRS", 1)
     monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+    monkeypatch.setattr(overlap, "MEMBER_ARRAY_LIMIT", 35)
+    monkeypatch.setattr(overlap, "PARTNER_ARRAY_LIMIT", 60)
     sets = _skewed_sets(chance, 60, 25)
     expected = []
     for item, members in sets.items():
         best = sorted((-len(members & theirs), o) for o, theirs in sets.items() if o != item)[:3]
         expected += [(item, o, -n, rank) for rank, (n, o) in enumerate(best, 1) if -n >= 2]
-    result = overlap.top_overlaps(table(_flat(sets), "item int, member int"), None, 3, min_shared=2)
+    result = overlap.top_neighbours(table(_flat(sets), "item int, member int"), 3, min_shared=2)
     assert rows_of(result) == in_order(expected)
 
 
@@ -153,7 +159,10 @@ def test_frequent_itemsets_with_giant_baskets(table, chance, monkeypatch):
     baskets = {n: set(chance.sample(range(12), chance.randint(1, 4))) for n in range(30)}
     baskets.update({100: set(range(20)), 101: set(range(0, 20, 2))})
     counts = Counter(
-        subset for b in baskets.values() for size in (2, 3, 4) for subset in combinations(sorted(b), size)
+        subset
+        for b in baskets.values()
+        for size in (2, 3, 4)
+        for subset in combinations(sorted(b), size)
     )
     result = itemsets.frequent_itemsets(table(_flat(baskets), "basket int, item int"), 3)
     assert rows_of(result) == in_order((list(items), n) for items, n in counts.items() if n >= 3)
@@ -163,7 +172,12 @@ def test_frequent_itemsets_with_giant_baskets(table, chance, monkeypatch):
 def spans(chance) -> list[tuple]:
     starts = (chance.randrange(-3000, 3000, 5) for _ in range(250))
     return [
-        (chance.choice([0, 0, n % 9]), n, start, start + chance.choice([-5, 0, 1, 5, 8, 64, 65, 700]))
+        (
+            chance.choice([0, 0, n % 9]),
+            n,
+            start,
+            start + chance.choice([-5, 0, 1, 5, 8, 64, 65, 700]),
+        )
         for n, start in enumerate(starts)
     ]
 
@@ -174,7 +188,9 @@ def test_overlapping_pairs_of_busy_and_quiet_keys(table, spans):
         for a, b in combinations(sorted(spans, key=lambda span: (span[2], span[1])), 2)
         if a[0] == b[0] and b[2] < min(a[3], b[3])
     ]
-    pairs = intervals.overlapping_pairs(table(spans, "key int, id int, start long, end long"), "key")
+    pairs = intervals.overlapping_pairs(
+        table(spans, "key int, id int, start long, end long"), "key"
+    )
     assert rows_of(pairs, "key", "first.id", "second.id") == in_order(expected)
 
 
@@ -182,7 +198,9 @@ def test_covered_length_counts_overlaps_once(table, spans):
     points = defaultdict(set)
     for key, _, start, end in spans:
         points[key].update(range(start, end))
-    covered = intervals.covered_length(table(spans, "key int, id int, start long, end long"), "key", 100)
+    covered = intervals.covered_length(
+        table(spans, "key int, id int, start long, end long"), "key", 100
+    )
     assert rows_of(covered) == in_order((key, len(p)) for key, p in points.items() if p)
 
 
@@ -197,7 +215,9 @@ def test_components_of_long_chains(table, chance):
 
 def test_distances_through_a_chain_of_groups(table):
     memberships = [(n + step, n) for n in range(5) for step in (0, 1)] + [(8, 2), (9, 9)]
-    found = graph.hop_distances(table(memberships, "node int, group int"), table([(1,)], "node int"))
+    found = graph.hop_distances(
+        table(memberships, "node int, group int"), table([(1,)], "node int")
+    )
     assert dict(rows_of(found)) == {0: 1, 1: 0, 2: 1, 3: 2, 8: 2, 4: 3, 5: 4}
 
 

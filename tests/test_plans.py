@@ -40,7 +40,9 @@ def test_scans_read_only_the_columns_in_use(spark, sample, plan_of):
 
 
 def test_groups_are_cut_before_the_shuffle(spark, sample, plan_of):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(behaviour.trending_films(spark, sample)))
+    assert re.search(
+        r"row_number\(\), 3, Partial", plan_of(behaviour.trending_films(spark, sample))
+    )
 
 
 def test_only_what_is_known_to_be_small_is_broadcast(spark, sample, plan_of):
@@ -61,5 +63,7 @@ def test_only_what_is_known_to_be_small_is_broadcast(spark, sample, plan_of):
         stores.double_booked_copies,
     ],
 )
-def test_large_plans_have_no_cross_join_and_no_single_task(spark, awkward, cluster_plans, plan_of, job):
+def test_large_plans_have_no_cross_join_and_no_single_task(
+    spark, awkward, cluster_plans, plan_of, job
+):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, awkward)))

@@ -1,5 +1,6 @@
 """Restarts, failures, lateness and batch boundaries."""
 
+import itertools
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -153,7 +154,9 @@ def test_a_version_is_remembered_over_a_restart_and_forgotten_behind_the_waterma
 
     edited = "2025-01-01 00:00:05"
     assert passed(_rental(0, 1), _rental(1, 1)) == [(1, None, 1)]
-    second = passed(_rental(2, 1, 14.9), _rental(3, 1, 14.9, last_update=edited), _rental(4, 2, 100))
+    second = passed(
+        _rental(2, 1, 14.9), _rental(3, 1, 14.9, last_update=edited), _rental(4, 2, 100)
+    )
     assert second == [(1, at(edited), 1), (1, None, 1), (2, None, 1)]
     third = passed(_rental(5, 1, 101), _rental(6, 2, 101))
     assert third == [(1, at(edited), 1), (1, None, 2), (2, None, 1)]
@@ -168,9 +171,11 @@ def test_only_messages_behind_the_watermark_are_dropped(spark, cluster_plans, fo
 
 
 def test_a_late_loan_joins_two_visits(spark, folder):
+    numbers = itertools.count()
+
     def visits(*times):
-        loans = (_rental(int(t[:2] + t[3:5]), t[:2] + t[3:5], customer_id=1, rental_date=f"2025-01-01 {t}") for t in times)
-        _deliver(folder, *loans)
+        for clock, n in zip(times, numbers):
+            _deliver(folder, _rental(n, n, customer_id=1, rental_date=f"2025-01-01 {clock}"))
         return [row[-1] for row in rows_of(rentals.stream_customer_visits(spark, folder, folder))]
 
     assert visits("10:00:00", "11:00:00", "11:30:01") == [1, 1, 1]
@@ -196,14 +201,16 @@ def test_published_messages_get_rising_offsets(spark, folder):
 
 
 def test_kafka_is_read_from_the_start_with_the_columns_of_a_log(spark, awkward, cluster_plans):
-    options = KafkaLog(spark, "broker:9092", {"minPartitions": "9"}).source_options(["film", "actor"])
+    options = KafkaLog(spark, "broker:9092", {"minPartitions": "9"}).source_options(
+        ["film", "actor"]
+    )
     assert options.items() >= {
         ("kafka.bootstrap.servers", "broker:9092"),
         ("subscribe", "film,actor"),
         ("startingOffsets", "earliest"),
         ("minPartitions", "9"),
     }
-    record = "'film' topic, 2 `partition`, 5L `offset`, timestamp_seconds(1) `timestamp`, X'7B' value"
-    messages = from_kafka_records(spark.sql(f"SELECT {record}"))
+    record = spark.sql("SELECT 'film', 2, 5L, timestamp_seconds(1), X'7B'")
+    messages = from_kafka_records(record.toDF("topic", "partition", "offset", "timestamp", "value"))
     assert messages.dtypes == FolderLog.in_folder(spark, awkward).read().dtypes
     assert rows_of(messages) == [("film", 2, 5, at("1970-01-01 00:00:01"), b"{")]

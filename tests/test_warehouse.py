@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -28,6 +29,15 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, warehouse):
     assert rows_of(table.replace(spark.range(2))) == rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_table_prunes_its_own_versions_and_no_others(spark, warehouse):
+    warehouse.snapshot_table("numbers").replace(spark.range(1))
+    later_run = warehouse.snapshot_table("numbers")
+    for _ in range(3):
+        later_run.replace(spark.range(1))
+    versions = sorted(folder.name[:2] for folder in Path(later_run.path).iterdir())
+    assert versions == ["v1", "v3", "v4"]
+
+
 def test_truncating_keeps_the_columns(spark, warehouse):
     table = warehouse.snapshot_table("numbers")
     table.replace(spark.range(3))
@@ -47,7 +57,9 @@ def test_updates_read_the_same_before_and_after_compaction(spark, warehouse):
     table = warehouse.keyed_table("latest", "id bigint, seen int", ["id"], compact_every=2)
     expected = {}
     for batch_id in (0, 1, 2, 2, 3):
-        table.upsert(spark.range(batch_id, batch_id + 2).withColumn("seen", F.lit(batch_id)), batch_id)
+        table.upsert(
+            spark.range(batch_id, batch_id + 2).withColumn("seen", F.lit(batch_id)), batch_id
+        )
         expected.update({batch_id: batch_id, batch_id + 1: batch_id})
         assert rows_of(table.read()) == sorted(expected.items())
     assert table.snapshot.version() == 2
