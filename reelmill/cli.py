@@ -41,7 +41,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     _, source, *settings = parameters
     parser.set_defaults(job=job, kafka=None, jdbc_url=None, cassandra_catalog=None, every=None)
     parser.add_argument("source", metavar=source, help="the folder to read")
-    parser.add_argument("--out", help="the folder in which tables and stream progress are kept")
+    needs_out = "out_dir" in parameters and parameters["out_dir"].default is not None
+    parser.add_argument("--out", required=needs_out, help="the folder for tables and progress")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     for name in settings:

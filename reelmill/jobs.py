@@ -27,7 +27,7 @@ AREAS = {
         exports.load_csv_table,
         exports.csv_file_audit,
         exports.ordered_publish_chunks,
-        exports.reload_inventory_table,
+        exports.reload_table,
         exports.republish_stamped_rentals,
         end_to_end.csv_to_dashboard,
     ),

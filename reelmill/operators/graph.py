@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup
 from reelmill.scratch import cached, materialize, scratch_path
 
@@ -125,29 +126,28 @@ def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12)
     tied to most beyond what the label's size would lead one to expect, so a hub cannot pull the
     whole graph together. A higher ``resolution`` gives smaller communities.
     """
-    edges = materialize(
-        both_directions(edges).groupBy("src", "dst").agg(F.max("weight").alias("weight"))
-    )
-    state = materialize(
-        edges.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("label", F.col("node"))
-    )
-    crowding = resolution / (state.agg(F.sum("degree")).first()[0] or 1)
+    edges = both_directions(edges).groupBy("src", "dst").agg(F.max("weight").alias("weight"))
+    edges = materialize(edges.withColumnRenamed("src", "node"))
+    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+    # Through a weightless loop, each node is also offered the label that it has.
+    loops = degrees.withColumns({"dst": F.col("node"), "weight": F.lit(0.0)})
+    ties = materialize(edges.join(degrees, "node").unionByName(loops))
+
+    crowding = resolution / (degrees.agg(F.sum("degree")).first()[0] or 1)
+    is_own = F.bool_or(F.col("node") == F.col("dst"))
+    others_volume = F.max("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = F.sum("weight") - crowding * F.col("degree") * others_volume
+    state = degrees.withColumn("label", F.col("node"))
     for step in range(iterations):
-        volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
-        offers = state.selectExpr("node AS dst", "label AS option").join(lookup(volumes), "option")
-        others_volume = F.expr("volume - if(option = label, degree, 0)")
-        gain = F.col("tie") - crowding * F.col("degree") * others_volume
+        volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+        offers = state.selectExpr("node AS dst", "label").join(lookup(volumes), "label")
         # If all nodes moved at once, neighbours could swap labels for ever.
-        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) > 0
-        best = F.max_by("option", F.struct(F.round(gain, 9), "option"))
-        state = materialize(
-            edges.join(lookup(offers), "dst")
-            .groupBy(F.col("src").alias("node"), "option")
-            .agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
-            .join(state, "node")
-            .groupBy("node", "degree")
-            .agg(F.when(moves, best).otherwise(F.max("label")).alias("label"))
+        rests = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) == 0
+        options = (
+            ties.where(~rests | (F.col("node") == F.col("dst")))
+            .join(lookup(offers), "dst")
+            .groupBy("node", "degree", "label")
+            .agg(F.round(gain, 9).alias("gain"))
         )
-    return state.drop("degree")
+        state = materialize(greatest_per_key(options, ["node"], ["gain", "label"]))
+    return state.select("node", "label")

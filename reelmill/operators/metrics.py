@@ -25,5 +25,6 @@ def metric_query(
     if order_by is None:
         return groups
     order = [F.desc(order_by), *group_by]
+    # This window has no partitions, but it sees only the rows that the limit has left.
     number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return groups.orderBy(*order).limit(limit).withColumn(position, number)

@@ -16,22 +16,17 @@ from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
 
 
-def _film_rentals(loans: DataFrame) -> DataFrame:
-    return loans.groupBy("film_id").agg(F.sum("rentals").alias("film_rentals"))
-
-
 def actor_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Recommend ``k`` popular unwatched films with the actor that each customer rented most."""
     tables = Tables.in_folder(spark, data_dir)
-    films = tables["film"].select("film_id", "title")
     watched = materialize(
         facts.with_film(facts.loans(tables, "inventory_id", "customer_id"), tables)
         .groupBy("customer_id", "film_id")
         .agg(F.count("*").alias("rentals"))
     )
-    roles = materialize(
-        facts.roles(tables).join(films.join(_film_rentals(watched), "film_id"), "film_id")
-    )
+    popularity = watched.groupBy("film_id").agg(F.sum("rentals").alias("film_rentals"))
+    films = tables["film"].select("film_id", "title").join(popularity, "film_id")
+    roles = materialize(facts.roles(tables).join(lookup(films), "film_id"))
     favourites = top_overlaps(
         watched.dropna().toDF("item", "member", "weight"),
         roles.selectExpr("actor_id AS other", "film_id AS member"),
@@ -112,15 +107,15 @@ def cold_start_similar_films(spark: SparkSession, data_dir: str, k: int = 3) ->
     Popularity can never recommend a film without rentals; these links give it a place to appear.
     """
     tables = Tables.in_folder(spark, data_dir)
-    rented = facts.with_film(facts.loans(tables, "inventory_id"), tables).groupBy("film_id").count()
-    films = materialize(tables["film"].select("film_id").join(rented, "film_id", "left"))
+    rented = facts.rentals_per_film(facts.loans(tables, "inventory_id"), tables)
+    films = lookup(tables["film"].select("film_id").join(rented, "film_id", "left"))
     links = tables["film_actor"].select("film_id", "actor_id").dropna().distinct()
     casts = materialize(links.join(films, "film_id"))
-    unrented = casts.where("count IS NULL").selectExpr(
+    unrented = casts.where("rental_rows IS NULL").selectExpr(
         "film_id AS item", "actor_id AS member", "1 AS weight"
     )
-    candidates = casts.where("count IS NOT NULL").selectExpr(
-        "struct(-count AS fewer_rentals, film_id) AS other", "actor_id AS member"
+    candidates = casts.where("rental_rows IS NOT NULL").selectExpr(
+        "struct(-rental_rows AS fewer_rentals, film_id) AS other", "actor_id AS member"
     )
     return top_overlaps(unrented, candidates, k).selectExpr(
         "item AS film_id",

@@ -13,10 +13,10 @@ from reelmill.operators.csv_records import data_records, file_headers, typed_rec
 from reelmill.operators.ordered import count_before, with_running
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup
-from reelmill.schema import INVENTORY, RENTAL, SPECS, TOPICS, TableSpec, spec_for, specs_for
+from reelmill.schema import RENTAL, SPECS, TOPICS, TableSpec, spec_for, specs_for
 from reelmill.scratch import materialize
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.csv_files import read_records, stored_records
+from reelmill.sources.csv_files import export_records
 from reelmill.sources.landed import Tables
 from reelmill.sources.topics import FolderLog, TopicLog
 
@@ -33,8 +33,10 @@ def publish_exports(
     that is left to the consumer. A missing file is logged, and the others are still sent.
     """
     tables = [spec.name for spec in specs_for(topics)]
-    records = data_records(read_records(spark, export_dir, tables, skip_missing=True))
-    log.publish(records.selectExpr("table_name AS topic", "to_json(members) AS payload"))
+    records = export_records(spark, export_dir, tables).where(F.col("table_name").isin(tables))
+    log.publish(
+        data_records(records).selectExpr("table_name AS topic", "to_json(members) AS payload")
+    )
 
 
 def publish_csv_exports(
@@ -89,29 +91,21 @@ def load_csv_table(
 ) -> DataFrame:
     """Backfill one typed table straight from CSV exports, keeping every valid record."""
     spec, warehouse = spec_for(table), Warehouse(spark, out_dir).namespace("backfill")
-    records = read_records(spark, export_dir, [table], skip_missing=True)
+    records = export_records(spark, export_dir, [table])
     rows = _valid_records(records, spec, warehouse).select("export_id", *spec.columns)
     return warehouse.snapshot_table(table).replace(rows)
 
 
-def reload_table(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
-    """Empty a stored table and fill it from CSV records. The last record of a key wins."""
-    table = warehouse.snapshot_table(spec.name)
-    empty = table.truncate()
-    rows = _valid_records(records, spec, warehouse)
-    last = greatest_per_key(rows, spec.key, ["export_id", "file", "record_no"])
-    return table.replace(last.select(*empty.columns))
-
-
-def reload_inventory_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def reload_table(
+    spark: SparkSession, export_dir: str, out_dir: str, table: str = "inventory"
 ) -> DataFrame:
-    """Replace a working copy of the landed inventory by what the exports list."""
-    warehouse = Warehouse(spark, out_dir).namespace("reloaded")
-    working_copy = warehouse.snapshot_table(INVENTORY.name)
-    if working_copy.version() is None:
-        working_copy.replace(Tables.in_folder(spark, data_dir)[INVENTORY.name])
-    return reload_table(stored_records(spark, data_dir), INVENTORY, warehouse)
+    """Empty a stored table and fill it afresh from CSV exports. The last record of a key wins."""
+    spec, warehouse = spec_for(table), Warehouse(spark, out_dir)
+    rows = _valid_records(export_records(spark, export_dir, [table]), spec, warehouse)
+    stored = warehouse.snapshot_table(table)
+    empty = stored.truncate()
+    last = greatest_per_key(rows, spec.key, ["export_id", "file", "record_no"])
+    return stored.replace(last.select(*empty.columns))
 
 
 def audit_files(records: DataFrame) -> DataFrame:
@@ -152,22 +146,22 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_audit(spark: SparkSession, export_dir: str) -> DataFrame:
     """Check the exports for missing files, header drift, ragged records and unusable values."""
-    return audit_files(stored_records(spark, data_dir))
+    return audit_files(export_records(spark, export_dir))
 
 
-def ordered_publish_chunks(spark: SparkSession, data_dir: str, num_chunks: int = 8) -> DataFrame:
+def ordered_publish_chunks(spark: SparkSession, export_dir: str, num_chunks: int = 8) -> DataFrame:
     """Cut each file's data records into ordered chunks whose sizes differ by one at most.
 
     The longer chunks come first. This is ``ntile`` without sending a file to a single task.
     """
     key = ["export_id", "table_name"]
-    records = stored_records(spark, data_dir).where("NOT is_header AND record_text != ''")
-    data = materialize(records.select(*key, "record_no"))
+    records = export_records(spark, export_dir).where("NOT is_header AND record_text != ''")
+    data = materialize(records.select(*key, "file", "record_no"))
     return (
-        with_running(data, key, ["record_no"], i=count_before())
-        .join(lookup(data.groupBy(*key).agg(F.count("*").alias("size"))), key)
+        with_running(data, ["file"], ["record_no"], i=count_before())
+        .join(lookup(data.groupBy("file").agg(F.count("*").alias("size"))), "file")
         .selectExpr("*", f"size div {num_chunks} AS short", f"size % {num_chunks} AS longer")
         .selectExpr(
             "*",

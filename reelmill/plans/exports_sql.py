@@ -33,9 +33,3 @@ FROM (SELECT export_id, table_name, record_no,
              (ntile(8) OVER (
                  PARTITION BY export_id, table_name ORDER BY record_no))::int AS chunk_no
       FROM data_records)"""
-
-RELOAD_INVENTORY_TABLE = f"""
-WITH {RECORDS}
-SELECT inventory_id, film_id, store_id, last_update
-FROM exported_inventory WHERE reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY inventory_id ORDER BY export_id DESC, record_no DESC) = 1"""

@@ -29,6 +29,12 @@ def with_film(rentals: DataFrame, tables: Tables, *copy_columns: str) -> DataFra
     return rentals.join(copies.select("inventory_id", "film_id", *copy_columns), "inventory_id")
 
 
+def rentals_per_film(rentals: DataFrame, tables: Tables) -> DataFrame:
+    """Each film's ``rental_rows``. Copies are counted first, so the join sees each of them once."""
+    per_copy = with_film(rentals.groupBy("inventory_id").count(), tables)
+    return per_copy.groupBy("film_id").agg(F.sum("count").alias("rental_rows"))
+
+
 def audience(tables: Tables) -> DataFrame:
     """The distinct pairs of a known customer and a film they rented."""
     rentals = with_film(tables["rental"].where("customer_id IS NOT NULL"), tables)
@@ -143,8 +149,7 @@ def customer_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_rental_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rented film under each of its categories, with its facts over all of them."""
     tables = Tables.in_folder(spark, data_dir)
-    rented = with_film(tables["rental"], tables).withColumn("rental_rows", F.lit(1))
-    return film_popularity(tables, rented).drop("links")
+    return film_popularity(tables, rentals_per_film(tables["rental"], tables)).drop("links")
 
 
 def watched_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sent = materialize(sent)
+    # One row per topic.
     totals = sent.where("name = ''").select("topic", F.col("present").alias("objects"))
     columns = [(spec.name, tag + column, True) for spec in SPECS for column in spec.columns]
     declared = literal_table(spark, ["topic", "name", "in_schema"], columns)

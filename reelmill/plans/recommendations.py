@@ -11,7 +11,7 @@ from reelmill.functions.times import moment
 from reelmill.operators.sizing import lookup
 from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists, search_depth
 from reelmill.plans import facts
-from reelmill.scratch import materialize
+from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
 
@@ -75,7 +75,8 @@ def recommend(
 
 def store_recommendations(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the recommendations table and return its rows."""
-    return warehouse.snapshot_table(TABLE).replace(recommend(tables))
+    with scratch_scope():
+        return warehouse.snapshot_table(TABLE).replace(recommend(tables))
 
 
 def stored_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

@@ -88,7 +88,7 @@ def overdue_rentals(
             "days_late",
             at_risk.cast("decimal(10,2)").alias("value_at_risk"),
         )
-        .distinct()
+        .dropDuplicates(["rental_id"])
     )
 
 

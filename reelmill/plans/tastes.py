@@ -81,8 +81,8 @@ class SequenceRecommender:
             .groupBy(*_VIEWING)
             .agg(F.sum("chance").alias("chance"))
             .join(self.seen, _VIEWING, "anti")
-            .join(self.chart, "film_id")
             .join(self.customers, "customer_id")
+            .join(self.chart, "film_id")
             .select(*_VIEWING, score.alias("score"))
         )
         ranked = top_k(scored, ["customer_id"], [F.desc("score"), "film_id"], self.k, "reco_rank")
@@ -146,6 +146,7 @@ def customer_taste_segments(spark: SparkSession, data_dir: str, segments: int =
 
     mean = F.array(*(F.avg(F.col("taste")[i]) for i in range(len(names)))).cast("array<double>")
     means = tastes.groupBy("segment").agg(mean.alias("mean"))
+    # One row per segment.
     return tastes.join(F.broadcast(means), "segment").selectExpr(
         "customer_id",
         "fact_count",

@@ -12,12 +12,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import files
 
-_scratch_roots: dict[str, files.OwnFolder] = {}
+_application_folders: dict[str, files.OwnFolder] = {}
+_scope_folders: ContextVar[dict[str, files.OwnFolder]] = ContextVar("scope_folders")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -38,12 +40,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """Return an unused path on shared storage that lasts as long as the application."""
-    parent = shared_folder(spark)
-    if parent not in _scratch_roots:
-        _scratch_roots[parent] = files.OwnFolder(spark, f"{parent}/reelmill")
-        _scratch_roots[parent].remove_at_exit()
-    return f"{_scratch_roots[parent].path}/{uuid.uuid4().hex}"
+    """Return an unused path on shared storage.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    parent, folders = shared_folder(spark), _scope_folders.get(_application_folders)
+    if parent not in folders:
+        folders[parent] = files.OwnFolder(spark, f"{parent}/reelmill")
+        if folders is _application_folders:
+            folders[parent].remove_at_exit()
+    return f"{folders[parent].path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. Store its result before then."""
+    folders: dict[str, files.OwnFolder] = {}
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders.values():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,11 +17,13 @@ from reelmill import files
 from reelmill.functions import csv_text
 from reelmill.operators.ordered import count_before, max_before, with_running
 from reelmill.operators.sizing import lookup
+from reelmill.schema import TOPICS
 from reelmill.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-RECORDS_DDL = "export_id bigint, table_name string, record_no bigint, record_text string"
+_RECORDS_TABLE = "csv_records.parquet"
+_RECORDS_DDL = "export_id bigint, table_name string, record_no bigint, record_text string"
 # A quote that stays open for longer than this is a stray one, and its lines are read one by one.
 MAX_RECORD_LINES = 1_000_000
 
@@ -32,7 +34,7 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Each record also gets the name of its ``file``, and ``is_header`` marks a file's first.
     """
     key = ["export_id", "table_name"]
-    records = spark.read.schema(RECORDS_DDL).parquet(f"{data_dir}/csv_records.parquet")
+    records = spark.read.schema(_RECORDS_DDL).parquet(f"{data_dir}/{_RECORDS_TABLE}")
     firsts = records.groupBy(*key).agg(F.min("record_no").alias("first_no"))
     return records.join(lookup(firsts), key).select(
         *records.columns,
@@ -41,6 +43,16 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_records(spark: SparkSession, folder: str, tables: Sequence[str] = TOPICS) -> DataFrame:
+    """The records of the exports in ``folder``, whether it holds them as a table or as files.
+
+    Of files, only those of ``tables`` are read, and missing ones are logged.
+    """
+    if files.glob(spark, f"{folder}/{_RECORDS_TABLE}"):
+        return stored_records(spark, folder)
+    return read_records(spark, folder, tables, skip_missing=True)
+
+
 def find_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> tuple[list[str], ...]:
     """Return the CSV paths of ``tables`` that the exports have, and those that they lack."""
     exports = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/-?\d+$", path)]
@@ -67,7 +79,7 @@ def read_records(
     for path in missing:
         logger.warning("CSV file %s is missing; going on without it", path)
     if not present:
-        return spark.createDataFrame([], f"{RECORDS_DDL}, file string, is_header boolean")
+        return spark.createDataFrame([], f"{_RECORDS_DDL}, file string, is_header boolean")
 
     name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
     return _join_quoted_lines(_numbered_lines(spark, present)).select(

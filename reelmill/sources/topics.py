@@ -50,12 +50,11 @@ class TopicLog(Protocol):
 class FolderLog:
     """A log in Parquet: one file, or a folder to which files are added.
 
-    A micro-batch takes about one input split per core, or ``files_per_batch`` files if that is set.
+    A micro-batch takes about one input split per core.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> FolderLog:
@@ -66,10 +65,9 @@ class FolderLog:
         return _only(self.spark.read.schema(_STORED_DDL).parquet(self.path), topics)
 
     def stream(self, topics: Sequence[str] | None = None, in_order: bool = False) -> DataFrame:
-        reader = self.spark.readStream.schema(_STORED_DDL)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        elif not in_order:
+        # By default Spark skips, without a word, a file that is added with a date over a week old.
+        reader = self.spark.readStream.schema(_STORED_DDL).option("maxFileAge", "36500d")
+        if not in_order:
             # Files of one delivery have no order, so an ordered reader takes them all at once.
             cores = _cores(self.spark)
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)

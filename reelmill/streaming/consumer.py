@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill import files
 from reelmill.operators import decode
 from reelmill.schema import SPECS, TOPICS, specs_for
+from reelmill.scratch import scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.topics import FolderLog, TopicLog
 
@@ -69,13 +70,18 @@ class Consumer:
         An error in the writer ends the run and is raised here. The next run repeats that batch
         under the same id, so the writer must make a repeat harmless.
         """
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                write_batch(batch, batch_id)
+
         self._pin_subscription()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self._progress}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_tidy)
             .start()
         )
         try:

@@ -26,7 +26,7 @@ def stream_category_counts(
     """Keep each customer's distinct rentals per category, by the landed catalog."""
     consumer = Consumer(spark, "category_counts", data_dir, out_dir, [RENTAL.name], **options)
     tables = Tables.in_folder(spark, data_dir)
-    copies = tables["inventory"].join(facts.catalog(tables), "film_id")
+    copies = tables["inventory"].join(lookup(facts.catalog(tables)), "film_id")
     shelves = materialize(copies.select("inventory_id", "category_name"))
     key = ["customer_id", "category_name"]
 

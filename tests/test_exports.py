@@ -10,6 +10,7 @@ import pytest
 from reelmill.plans import exports
 from reelmill.plans.end_to_end import csv_to_dashboard
 from reelmill.plans.quality import landed_row_counts
+from reelmill.schema import INVENTORY
 from reelmill.sinks.landing import Quarantine
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import read_records
@@ -84,14 +85,23 @@ def test_chunks_differ_by_one_record_at_most(spark, tmp_path):
     assert sizes == [1] * 5 + [3, 3, 3, 2, 2, 2, 2, 2]
 
 
-def test_a_reload_leaves_nothing_of_the_table_and_spares_its_source(spark, tmp_path):
-    texts = ["inventory_id,film_id", "2,20", "2,21"]
-    records = [(1, "inventory", n, text) for n, text in enumerate(texts)]
-    data = write_tables(tmp_path / "in", inventory=[(1, 10)], csv_records=records)
+def test_a_reload_leaves_nothing_of_the_earlier_rows(spark, tmp_path):
+    folder = _export(tmp_path / "in", inventory="inventory_id,film_id\n2,20\n2,21\n2,bad\n")
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    earlier = spark.createDataFrame([(1, 10, 1, None)], INVENTORY.ddl)
+    warehouse.snapshot_table("inventory").replace(earlier)
     for _ in range(2):
-        reloaded = exports.reload_inventory_table(spark, data, str(tmp_path / "out"))
-        assert rows_of(reloaded) == [(2, 21, None, None)]
-    assert rows_of(Tables.in_folder(spark, data)["inventory"]) == [(1, 10, None, None)]
+        exports.reload_table(spark, folder, warehouse.path)
+        assert rows_of(Tables.in_folder(spark, warehouse.path)["inventory"]) == [
+            (2, 21, None, None)
+        ]
+
+
+def test_the_audit_reads_files_too(spark, tmp_path):
+    _export(tmp_path / "7", category='name,category_id,note\n"a\nb",1,\n\nshort\nlong,2,,\n')
+    audit = {row[1]: row for row in rows_of(exports.csv_file_audit(spark, str(tmp_path)))}
+    assert audit["category"] == (7, "category", True, 1, 1, 1, 3, 1, 1, 1)
+    assert audit["film"] == (7, "film", False, *[None] * 7)
 
 
 def test_from_exports_to_charts_twice(spark, tmp_path):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill import scratch
+from reelmill import files, scratch
 from reelmill.plans.archive import RentalArchive
 from reelmill.plans.message_log import compact_topic_log
 from reelmill.sinks.warehouse import Warehouse
@@ -91,6 +91,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_intermediate_tables(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inner = scratch.materialize(outer).inputFiles()[0]
+        assert files.glob(spark, inner)
+    assert not files.glob(spark, inner) and outer.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
