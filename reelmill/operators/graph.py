@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup
-from reelmill.scratch import cached, materialize, scratch_path
+from reelmill.scratch import cached, materialize
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
@@ -52,25 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ``distance`` of each reachable ``node`` from the nodes in ``sources``.
-
-    Two nodes are one hop apart if the ``(node, group)`` rows put them in the same group. The search
-    goes from nodes to groups and back, so the members of a group are never paired.
-    """
-    spark = memberships.sparkSession
-    folder = scratch_path(spark)
-    frontier, previous = sources.select("node"), sources.select("node").limit(0)
-    for distance in count():
-        frontier.write.parquet(f"{folder}/distance={distance}")
-        frontier = spark.read.schema(frontier.schema).parquet(f"{folder}/distance={distance}")
-        if frontier.isEmpty():
-            return spark.read.parquet(folder)
-        groups = lookup(memberships.join(frontier, "node", "semi").select("group").distinct())
-        reached = memberships.join(groups, "group", "semi").select("node").distinct()
-        # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
-        known = frontier.unionByName(previous)
-        frontier, previous = reached.join(known, "node", "anti"), frontier
+def group_components(memberships: DataFrame) -> DataFrame:
+    """:func:`connected_components` of the nodes that stored ``(node, group)`` rows put together."""
+    # Linking a group to one of its members connects it just as well as linking all pairs.
+    leaders = lookup(memberships.groupBy("group").agg(F.min("node").alias("dst")))
+    return connected_components(memberships.join(leaders, "group").selectExpr("node AS src", "dst"))
 
 
 def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

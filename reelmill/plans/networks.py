@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators import graph
+from reelmill.operators.distances import hop_distances
 from reelmill.operators.ordered import max_before, with_running
 from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
@@ -51,15 +52,15 @@ def _named_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(lookup(groups), "label").select("node", "lowest", "size")
 
 
+def _casts(tables: Tables) -> DataFrame:
+    return materialize(facts.roles(tables).selectExpr("actor_id AS node", "film_id AS group"))
+
+
 def cast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the actors into groups connected through shared films, named by their lowest id."""
     tables = Tables.in_folder(spark, data_dir)
-    roles = materialize(facts.roles(tables))
-    # Linking a cast to one of its members connects it just as well as linking all pairs.
-    leads = lookup(roles.groupBy("film_id").agg(F.min("actor_id").alias("dst")))
-    edges = roles.join(leads, "film_id").selectExpr("actor_id AS src", "dst")
     actors = tables["actor"].selectExpr("actor_id AS node")
-    groups = _named_groups(actors, graph.connected_components(edges))
+    groups = _named_groups(actors, graph.group_components(_casts(tables)))
     return groups.toDF("actor_id", "component_id", "component_size")
 
 
@@ -67,10 +68,10 @@ def actor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each actor's degrees of separation from the actor with the most films."""
     tables = Tables.in_folder(spark, data_dir)
     actors = tables["actor"].select(F.col("actor_id").alias("node"))
-    roles = materialize(facts.roles(tables).selectExpr("actor_id AS node", "film_id AS group"))
+    roles = _casts(tables)
     workload = actors.join(roles.groupBy("node").count(), "node", "left")
     busiest = materialize(workload.orderBy(F.desc("count"), "node").limit(1).select("node"))
-    return actors.join(graph.hop_distances(roles, busiest), "node", "left").select(
+    return actors.join(hop_distances(roles, busiest), "node", "left").select(
         F.col("node").alias("actor_id"), busiest.scalar().alias("source_actor_id"), "distance"
     )
 

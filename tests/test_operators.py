@@ -2,12 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.operators import graph, intervals, itemsets, joins, ordered, overlap, unseen
+from reelmill.operators import (
+    distances,
+    graph,
+    intervals,
+    itemsets,
+    joins,
+    ordered,
+    overlap,
+    unseen,
+)
 from reelmill.operators.metrics import metric_query
 from reelmill.operators.similarity import similar_pairs
 from reelmill.scratch import materialize
@@ -213,12 +222,19 @@ def test_components_of_long_chains(table, chance):
     assert rows_of(found, "nodes") == in_order((sorted(chain),) for chain in chains)
 
 
-def test_distances_through_a_chain_of_groups(table):
-    memberships = [(n + step, n) for n in range(5) for step in (0, 1)] + [(8, 2), (9, 9)]
-    found = graph.hop_distances(
-        table(memberships, "node int, group int"), table([(1,)], "node int")
+def test_distances_along_chains_that_are_finished_in_tasks(table, monkeypatch):
+    monkeypatch.setattr(distances, "LAYERS_BEFORE_SPLIT", 2)
+    monkeypatch.setattr(distances, "PIECE_ROWS", 995)
+    # A line from -40 to 500, a ring through 0, a cast of three, and a pair that is out of reach.
+    ring = [0, *range(1001, 1009), 0]
+    casts = [*pairwise(range(-40, 501)), *pairwise(ring), (0, 700), (700, 701, 702), (800, 801)]
+    memberships = ((node, group) for group, cast in enumerate(casts) for node in cast)
+    expected = {n: abs(n) for n in range(-40, 501)} | {700: 1, 701: 2, 702: 2}
+    expected |= {1000 + n: min(n, 9 - n) for n in range(1, 9)}
+    found = distances.hop_distances(
+        table(memberships, "node long, group long"), table([(0,)], "node long")
     )
-    assert dict(rows_of(found)) == {0: 1, 1: 0, 2: 1, 3: 2, 8: 2, 4: 3, 5: 4}
+    assert rows_of(found) == sorted(expected.items())
 
 
 def test_pagerank_with_a_split_hub_and_dangling_nodes(table, monkeypatch):
