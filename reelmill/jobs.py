@@ -28,6 +28,7 @@ AREAS = {
         exports.csv_file_audit,
         exports.ordered_publish_chunks,
         exports.reload_table,
+        exports.republish_table,
         exports.republish_stamped_rentals,
         end_to_end.csv_to_dashboard,
     ),

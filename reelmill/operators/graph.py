@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import greatest_per_key
@@ -91,16 +91,14 @@ def pagerank(
     scores = nodes.select("node", "lanes", F.lit(1 / max(size, 1)).alias("score"))
     with cached(_shares(nodes, edges, damping)) as shares:
         for _ in range(iterations if size else 0):
-            travelled = Observation()
             by_lane = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
             received = materialize(
                 shares.join(by_lane, ["node", "lane"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.max("lanes").alias("lanes"), F.expr("sum(share * score) AS score"))
-                .observe(travelled, F.sum("score").alias("total"))
             )
             # All that did not travel along an edge, damped or dangling, is spread evenly.
-            rest = (1 - travelled.get["total"]) / size
+            rest = (1 - received.agg(F.sum("score")).first()[0]) / size
             scores = received.withColumn("score", F.col("score") + rest)
     return scores.drop("lanes")
 

@@ -22,6 +22,7 @@ from reelmill.sources.topics import FolderLog, TopicLog
 
 # How consumers expect the time of sending: month first, in UTC.
 CREATED_AT_FORMAT = "%m/%d/%Y, %H:%M:%S"
+FIXED_CLOCK = dt.datetime(2025, 3, 4, 15, 6, 7)
 
 
 def publish_exports(
@@ -61,19 +62,33 @@ def publish_table(
     log.publish(rows.select(F.lit(spec.name).alias("topic"), payload.alias("payload")))
 
 
-def republish_stamped_rentals(
+def republish_table(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    table: str = RENTAL.name,
     sent_at: dt.datetime | None = None,
     log: TopicLog | None = None,
 ) -> DataFrame:
-    """Replay the landed rentals to their topic with the time of sending, and return the topic."""
+    """Replay a landed table to its topic, stamped with the time of sending, and return the topic.
+
+    ``sent_at`` is in UTC and defaults to now.
+    """
     log = log or FolderLog.in_folder(spark, Warehouse(spark, out_dir).path)
-    publish_table(Tables.in_folder(spark, data_dir)["rental"], RENTAL, log, sent_at)
-    payload = F.col("payload").cast("string")
-    rental_id = F.get_json_object(payload, "$.rental_id").try_cast("bigint").alias("rental_id")
-    return log.read([RENTAL.name]).select("topic", rental_id, payload)
+    publish_table(Tables.in_folder(spark, data_dir)[table], spec_for(table), log, sent_at)
+    return log.read([table]).select("topic", F.col("payload").cast("string"))
+
+
+def republish_stamped_rentals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sent_at: dt.datetime = FIXED_CLOCK,
+) -> DataFrame:
+    """Replay the rentals under a fixed clock, so that the payloads of two runs can be compared."""
+    sent = republish_table(spark, data_dir, out_dir, RENTAL.name, sent_at)
+    rental_id = F.get_json_object("payload", "$.rental_id").try_cast("bigint").alias("rental_id")
+    return sent.select("topic", rental_id, "payload")
 
 
 def _valid_records(records: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:

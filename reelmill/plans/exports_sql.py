@@ -1,4 +1,4 @@
-"""The jobs on stored CSV records in plain DuckDB SQL."""
+"""The export jobs in plain DuckDB SQL."""
 
 from reelmill.operators.decode_sql import RECORDS, for_each_table
 
@@ -33,3 +33,15 @@ FROM (SELECT export_id, table_name, record_no,
              (ntile(8) OVER (
                  PARTITION BY export_id, table_name ORDER BY record_no))::int AS chunk_no
       FROM data_records)"""
+
+REPUBLISH_STAMPED_RENTALS = """
+SELECT 'rental' AS topic, rental_id, json_object(
+    'rental_id', concat(rental_id),
+    'rental_date', concat(strftime(rental_date, '%Y-%m-%d %H:%M:%S')),
+    'inventory_id', concat(inventory_id),
+    'customer_id', concat(customer_id),
+    'return_date', concat(strftime(return_date, '%Y-%m-%d %H:%M:%S')),
+    'staff_id', concat(staff_id),
+    'last_update', concat(strftime(last_update, '%Y-%m-%d %H:%M:%S')),
+    'created_at', '03/04/2025, 15:06:07')::varchar AS payload
+FROM rental"""

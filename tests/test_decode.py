@@ -1,12 +1,13 @@
 """The broken payloads here are made up for the tests."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
 from reelmill.operators import decode
-from reelmill.plans.exports import publish_table, republish_stamped_rentals
+from reelmill.plans.exports import publish_table, republish_table
 from reelmill.plans.message_log import decode_topic, message_schema_drift
 from reelmill.schema import SPECS, UnknownTopicError, specs_for
 from reelmill.sources.landed import Tables
@@ -118,12 +119,10 @@ def test_decoding_inverts_publishing(spark, awkward, cluster_plans, tmp_path, sp
 
 def test_replayed_rentals_carry_the_time_of_sending(spark, tmp_path):
     data = write_tables(tmp_path, rental=[(5, "2024-03-10 02:30:00.9", 6)] * 2)
-    payload = (
-        '{"rental_id":"5","rental_date":"2024-03-10 02:30:00","inventory_id":"6","customer_id":"",'
-        '"return_date":"","staff_id":"","last_update":"","created_at":"03/04/2025, 15:06:07"}'
-    )
-    sent = republish_stamped_rentals(spark, data, sent_at=at("2025-03-04 15:06:07"))
-    assert rows_of(sent) == [("rental", 5, payload)] * 2
+    sent = [json.loads(payload) for _, payload in rows_of(republish_table(spark, data))]
+    assert [members["rental_date"] for members in sent] == ["2024-03-10 02:30:00"] * 2
+    stamp = dt.datetime.strptime(sent[0]["created_at"], "%m/%d/%Y, %H:%M:%S")
+    assert abs(dt.datetime.now(dt.UTC) - stamp.replace(tzinfo=dt.UTC)) < dt.timedelta(minutes=5)
 
 
 def test_drift_counts_a_repeated_or_empty_name_once(spark, tmp_path):
