@@ -12,7 +12,7 @@ from reelmill.plans.message_log import decode_topic, message_schema_drift
 from reelmill.schema import SPECS, UnknownTopicError, specs_for
 from reelmill.sources.landed import Tables
 from reelmill.sources.topics import FolderLog
-from tests.support import at, in_order, message, rows_of, write_tables
+from tests.support import in_order, message, rows_of, write_tables
 
 
 def _decoded(spark, topic, payloads, *columns):
