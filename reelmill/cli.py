@@ -39,12 +39,16 @@ def _summary(job: Callable) -> str:
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parameters, types = inspect.signature(job).parameters, typing.get_type_hints(job)
     _, source, *settings = parameters
-    parser.set_defaults(job=job, kafka=None, jdbc_url=None, cassandra_catalog=None, every=None)
+    parser.set_defaults(job=job, kafka=None, cassandra_catalog=None, every=None)
     parser.add_argument("source", metavar=source, help="the folder to read")
     needs_out = "out_dir" in parameters and parameters["out_dir"].default is not None
     parser.add_argument("--out", required=needs_out, help="the folder for tables and progress")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
+    parser.add_argument("--jdbc-url", help="the database to write to")
+    parser.add_argument("--jdbc-schema", help="the schema of its tables")
+    parser.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
+    parser.add_argument("--jdbc-result", metavar="TABLE", help="replace this table by the result")
     for name in settings:
         if types.get(name) in _PARSERS:
             option, default = f"--{name.replace('_', '-')}", parameters[name].default
@@ -57,10 +61,6 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument(
             "--every", nargs="?", const=LIVE_INTERVAL, help="run without end, at this interval"
         )
-    if "database" in parameters:
-        parser.add_argument("--jdbc-url")
-        parser.add_argument("--jdbc-schema")
-        parser.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
     if "store" in parameters:
         parser.add_argument("--cassandra-catalog", help="the Spark catalog of the connector")
 
@@ -73,6 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
+    properties = dict(line.split("=", 1) for line in lines if line.strip())
+    return Database(spark, args.jdbc_url, properties, args.jdbc_schema)
+
+
 def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
     parameters = inspect.signature(args.job).parameters
     arguments = {name: value for name, value in vars(args).items() if name in parameters}
@@ -84,21 +90,24 @@ def _job_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
         arguments["log"] = KafkaLog(spark, args.kafka)
     if args.cassandra_catalog:
         arguments["store"] = CassandraStore(spark, args.cassandra_catalog)
-    if args.jdbc_url:
-        lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
-        properties = dict(line.split("=", 1) for line in lines if line.strip())
-        arguments["database"] = Database(spark, args.jdbc_url, properties, args.jdbc_schema)
+    if args.jdbc_url and "database" in parameters:
+        arguments["database"] = _database(spark, args)
     return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. With ``--out``, one that stores no tables of its own has its result stored."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.jdbc_result and not args.jdbc_url:
+        parser.error("--jdbc-result needs --jdbc-url")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(args.master)
     arguments = _job_arguments(spark, args)
     result = args.job(spark, args.source, **arguments)
     if args.out and "out_dir" not in arguments:
         result = Warehouse(spark, args.out).snapshot_table(args.job.__name__).replace(result)
+    if args.jdbc_result:
+        _database(spark, args).replace_table(args.jdbc_result, result)
     if args.show:
         result.show(args.show, truncate=False)

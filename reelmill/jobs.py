@@ -60,6 +60,7 @@ AREAS = {
         quality.landed_column_profile,
         quality.constraint_violations,
         quality.orphan_references,
+        message_log.decode_topic,
         message_log.decode_film_messages,
         message_log.quarantine_bad_messages,
         message_log.message_schema_drift,

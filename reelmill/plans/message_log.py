@@ -11,7 +11,7 @@ from reelmill.operators.joins import literal_table, union_all
 from reelmill.operators.ordered import max_before, with_running
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.versions import PRECEDENCE
-from reelmill.schema import FILM, SPECS, TEXT, TOPICS, TableSpec, spec_for
+from reelmill.schema import FILM, RENTAL, SPECS, TEXT, TOPICS, TableSpec, spec_for
 from reelmill.scratch import materialize
 from reelmill.sinks.landing import QUARANTINE_COLUMNS
 from reelmill.sinks.warehouse import Warehouse
@@ -19,7 +19,7 @@ from reelmill.sources.landed import Tables
 from reelmill.sources.topics import SENT_ORDER, FolderLog
 
 
-def decode_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def decode_topic(spark: SparkSession, data_dir: str, topic: str = RENTAL.name) -> DataFrame:
     """Decode the valid messages of any one topic into typed rows, with their place in the log."""
     spec = spec_for(topic)
     rows = decode.valid(decode.decode(FolderLog.in_folder(spark, data_dir).read([topic]), [spec]))

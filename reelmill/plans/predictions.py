@@ -25,8 +25,8 @@ FORECAST_START = dt.date(2024, 12, 4)
 _YEAR_OF_WEEKS = 364
 # How much less each week counts than the one after it.
 _WEEKLY_DECAY = 0.7
-# How many rentals it takes before a seasonal change is half believed.
-_SEASON_DOUBT = 2_000
+# How many rentals it takes before a weekly or seasonal pattern is half believed.
+_PRIOR_RENTALS = 1_000
 
 
 def _loans_with_track_record(tables: Tables) -> DataFrame:
@@ -134,14 +134,21 @@ def _recent_level(days_ago: int) -> Column:
     return F.sum(F.col("count") * weight) * (1 - _WEEKLY_DECAY) / 7
 
 
+def _pooled_ratio(categories: DataFrame, part: str, whole: str, neutral: float) -> Column:
+    """A category's own ratio, drawn towards the whole chain's the fewer rentals it has."""
+    chain = categories.agg(
+        (F.sum(part) + _PRIOR_RENTALS * neutral) / (F.sum(whole) + _PRIOR_RENTALS)
+    )
+    return (F.col(part) + _PRIOR_RENTALS * chain.scalar()) / (F.col(whole) + _PRIOR_RENTALS)
+
+
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, start: dt.date = FORECAST_START, days: int = 28
 ) -> DataFrame:
     """Forecast each category's daily rentals from ``start`` on.
 
-    The forecast is the category's recent level, times the weekday's share of all rentals, times the
-    change that the same weeks brought a year ago. A small category borrows that change from the
-    whole chain.
+    The forecast is the category's recent level, times the weekday's share of the last year, times
+    the change that the same weeks brought a year ago.
     """
     tables = Tables.in_folder(spark, data_dir)
     demand = materialize(
@@ -150,26 +157,28 @@ def category_demand_forecast(
         .groupBy("category_name", F.col("rental_date").cast("date").alias("forecast_day"))
         .count()
     )
-    past = demand.withColumn("age", F.datediff(F.lit(start), "forecast_day")).where("age > 0")
-    weekday = F.weekday("forecast_day")
-    by_weekday = dict(
-        past.where(f"age <= {_YEAR_OF_WEEKS}").groupBy(weekday).sum("count").collect()
-    )
-    profile = [
-        7 * (by_weekday.get(day, 0) + 1) / (sum(by_weekday.values()) + 7) for day in range(7)
-    ]
 
-    year_ago = F.col("age").between(_YEAR_OF_WEEKS - days + 1, _YEAR_OF_WEEKS)
-    categories = past.groupBy("category_name").agg(
-        _recent_level(0).alias("level"),
-        (_recent_level(_YEAR_OF_WEEKS) * days).alias("expected"),
-        F.sum(F.when(year_ago, F.col("count")).otherwise(0)).alias("came"),
-    )
-    comparable = F.when(F.col("expected") > 0, F.col("came")).otherwise(0)
-    chain = categories.agg(
-        (F.sum(comparable) + _SEASON_DOUBT) / (F.sum("expected") + _SEASON_DOUBT)
+    def rentals_if(condition: Column) -> Column:
+        in_last_year = F.col("age") <= _YEAR_OF_WEEKS
+        return F.sum(F.when(in_last_year & condition, F.col("count")).otherwise(0))
+
+    weekday = F.weekday("forecast_day")
+    expected = _recent_level(_YEAR_OF_WEEKS) * days
+    came = F.when(expected > 0, rentals_if(F.col("age") > _YEAR_OF_WEEKS - days)).otherwise(0)
+    categories = materialize(
+        demand.withColumn("age", F.datediff(F.lit(start), "forecast_day"))
+        .where("age > 0")
+        .groupBy("category_name")
+        .agg(
+            _recent_level(0).alias("level"),
+            expected.alias("expected"),
+            came.alias("came"),
+            rentals_if(F.lit(True)).alias("all_days"),
+            *(rentals_if(weekday == day).alias(f"day{day}") for day in range(7)),
+        )
     )
-    season = (comparable + _SEASON_DOUBT * chain.scalar()) / (F.col("expected") + _SEASON_DOUBT)
+    season = _pooled_ratio(categories, "came", "expected", 1)
+    shares = F.array(*(_pooled_ratio(categories, f"day{d}", "all_days", 1 / 7) for d in range(7)))
     horizon = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (
         categories.withColumn("forecast_day", F.explode(horizon))
@@ -178,6 +187,6 @@ def category_demand_forecast(
             "category_name",
             "forecast_day",
             F.coalesce("count", F.lit(0)).alias("actual_rentals"),
-            (F.col("level") * F.lit(profile)[weekday] * season).alias("forecast_rentals"),
+            (F.col("level") * 7 * shares[weekday] * season).alias("forecast_rentals"),
         )
     )

@@ -43,11 +43,23 @@ class SnapshotTable:
         current = self._current()
         return current[0] if current else None
 
-    def read(self) -> DataFrame:
+    def location(self) -> str:
+        """The folder of the current content, which any Parquet reader can open."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.parquet(current[1])
+        return current[1]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.location())
+
+    def register(self, database: str) -> None:
+        """Point the view ``<database>.<table>`` of Spark's catalog at the current content."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        view = f"{database}.{posixpath.basename(self.path)}"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.location()}`"
+        )
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None

@@ -22,6 +22,7 @@ from reelmill.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_ORIGIN = ("export_id", "table_name", "file")
 _RECORDS_TABLE = "csv_records.parquet"
 _RECORDS_DDL = "export_id bigint, table_name string, record_no bigint, record_text string"
 # A quote that stays open for longer than this is a stray one, and its lines are read one by one.
@@ -81,19 +82,18 @@ def read_records(
     if not present:
         return spark.createDataFrame([], f"{_RECORDS_DDL}, file string, is_header boolean")
 
-    name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
-    return _join_quoted_lines(_numbered_lines(spark, present)).select(
-        F.regexp_extract("file", name, 1).try_cast("bigint").alias("export_id"),
-        F.regexp_extract("file", name, 2).alias("table_name"),
-        F.col("line_no").alias("record_no"),
-        F.regexp_replace("line", r"\r\z", "").alias("record_text"),
+    return _join_quoted_lines(_numbered_lines(spark, present, tables)).selectExpr(
+        "export_id",
+        "table_name",
+        "line_no AS record_no",
+        "if(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
         "file",
-        (F.col("line_no") == 0).alias("is_header"),
+        "line_no = 0 AS is_header",
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each ``line`` with its ``file`` and ``line_no``. The lines themselves are never shuffled."""
+def _numbered_lines(spark: SparkSession, paths: list[str], tables: Sequence[str]) -> DataFrame:
+    """Each ``line`` with its origin and ``line_no``, from one count per input split."""
     lines = materialize(
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
@@ -102,13 +102,22 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
+    name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    shifts = materialize(
+    splits = materialize(
         lines.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select("file", "split", (lines_so_far - 1 - F.col("last_id")).alias("shift"))
+        .select(
+            "file",
+            "split",
+            F.regexp_extract("file", name, 1).try_cast("bigint").alias("export_id"),
+            F.regexp_extract("file", name, 2).alias("table_name"),
+            (lines_so_far - 1 - F.col("last_id")).alias("shift"),
+        )
+    )
+    return lines.join(splits, ["file", "split"]).selectExpr(
+        *_ORIGIN, "id + shift AS line_no", "line"
     )
-    return lines.join(shifts, ["file", "split"]).selectExpr("file", "id + shift AS line_no", "line")
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -127,7 +136,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     merged = (
         lines.join(continued, ["file", "line_no"])
-        .groupBy("file", "start")
+        .groupBy(*_ORIGIN, "start")
         .agg(F.array_join(in_order, "\n").alias("line"))
         .withColumnRenamed("start", "line_no")
     )

@@ -29,6 +29,7 @@ class Consumer:
         log: Where to read. By default, the Parquet log in ``data_dir``.
         every: A batch interval such as ``LIVE_INTERVAL``, to run until the query is stopped. By
             default, a run ends when it has read what was there at its start.
+        in_order: Whether the job relies on batches following the order of arrival.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class Consumer:
         topics: Sequence[str] | None = TOPICS,
         log: TopicLog | None = None,
         every: str | None = None,
+        in_order: bool = False,
     ):
         self.spark = spark
         self.specs = list(SPECS) if topics is None else specs_for(topics)
@@ -47,10 +49,11 @@ class Consumer:
         self.log = log or FolderLog.in_folder(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir).namespace(name)
         self.every = every
+        self.in_order = in_order
         self._progress = f"{self.warehouse.path}/_progress"
 
-    def messages(self, in_order: bool = False) -> DataFrame:
-        return self.log.stream(self.topics, in_order)
+    def messages(self) -> DataFrame:
+        return self.log.stream(self.topics, self.in_order)
 
     def decoded(self) -> DataFrame:
         """All messages, with typed columns and a verdict."""

@@ -72,10 +72,13 @@ def stream_dedup_within_watermark(
 ) -> DataFrame:
     """Drop quick re-sends of a rental's version, and count how often each version passed.
 
-    The state holds only the last 15 seconds of event time, so a later copy passes again. Messages
+    The state holds only the last 15 seconds of event time, so a later copy passes again. Of
+    copies within one micro-batch, any may be the one that passes. Messages
     must arrive in event-time order: one that is behind the watermark is dropped even if it is new.
     """
-    consumer = Consumer(spark, "quick_resends", data_dir, out_dir, [RENTAL.name], **options)
+    consumer = Consumer(
+        spark, "quick_resends", data_dir, out_dir, [RENTAL.name], in_order=True, **options
+    )
     version = ["rental_id", "last_update"]
     passed = first_arrivals(watermarked(consumer.rows()), version, within_watermark=True)
     return _land_passed(consumer, passed).groupBy(*version).agg(F.count("*").alias("passed"))
@@ -93,7 +96,9 @@ def stream_drop_behind_watermark(
     Spark moves the watermark between micro-batches, so which late messages are dropped depends on
     where batches end. A message that is less than 15 seconds behind always lands.
     """
-    consumer = Consumer(spark, f"timely_{topic}", data_dir, out_dir, [topic], **options)
+    consumer = Consumer(
+        spark, f"timely_{topic}", data_dir, out_dir, [topic], in_order=True, **options
+    )
     # A watermark drops rows only at a stateful step. Positions are unique, so this drops no others.
     position = ["partition_no", "msg_offset"]
     timely = watermarked(consumer.rows()).dropDuplicatesWithinWatermark(position)

@@ -63,9 +63,9 @@ def stream_late_messages(
     ``newest_seen`` is the greatest event time at lower offsets. Unlike Spark's watermark, it
     depends neither on other partitions nor on where batches end.
     """
-    consumer = Consumer(spark, "lateness", data_dir, out_dir, topics=None, **options)
+    consumer = Consumer(spark, "lateness", data_dir, out_dir, topics=None, in_order=True, **options)
     partition = ["topic", "partition_no"]
-    stream = consumer.messages(in_order=True).drop("payload")
+    stream = consumer.messages().drop("payload")
     late = consumer.warehouse.batch_table("late", f"{ddl_of(stream)}, newest_seen timestamp_ntz")
     # After each batch, one row per partition stands in for all its messages so far.
     marks = consumer.warehouse.batch_table("marks", ddl_of(stream))

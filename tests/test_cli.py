@@ -40,3 +40,13 @@ def test_the_database_is_a_setting(spark, tmp_path):
         login = ["--jdbc-properties", str(tmp_path / "login")]
         cli.main(["ingest_to_relational_tables", data, "--topics", "actor", *target, *login])
         assert rows_of(database.tables()["actor"], "actor_id") == [(8,)]
+
+
+def test_a_result_replaces_a_database_table(spark, tmp_path):
+    with trial_database(spark) as database:
+        for missing_copy in (5, 6):
+            data = write_tables(tmp_path / str(missing_copy), rental=[(1, None, missing_copy)])
+            target = ["--jdbc-url", database.url, "--jdbc-result", "orphans"]
+            cli.main(["orphan_references", data, "--show", "0", *target])
+        stored = spark.read.jdbc(database.url, "orphans")
+        assert rows_of(stored) == [("rental", "inventory_id", 6, 1)]

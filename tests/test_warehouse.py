@@ -38,6 +38,14 @@ def test_a_table_prunes_its_own_versions_and_no_others(spark, warehouse):
     assert versions == ["v1", "v3", "v4"]
 
 
+def test_a_registered_table_answers_sql(spark, warehouse):
+    table = warehouse.snapshot_table("numbers")
+    for size in (2, 3):
+        table.replace(spark.range(size))
+        table.register("shop")
+        assert rows_of(spark.sql("SELECT count(*) FROM shop.numbers")) == [(size,)]
+
+
 def test_truncating_keeps_the_columns(spark, warehouse):
     table = warehouse.snapshot_table("numbers")
     table.replace(spark.range(3))
