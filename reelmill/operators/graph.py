@@ -103,35 +103,35 @@ def pagerank(
     return scores.drop("lanes")
 
 
-def communities(edges: DataFrame, resolution: float = 2.0, iterations: int = 12) -> DataFrame:
-    """Give each ``node`` of undirected ``(src, dst, weight)`` edges the ``label`` of its community.
+def communities(memberships: DataFrame, resolution: float = 3.0, iterations: int = 6) -> DataFrame:
+    """Give each ``node`` of stored, distinct ``(node, group)`` rows the ``label`` of its community.
 
-    Label propagation that climbs modularity (Barber and Clark, 2009): a node takes the label it is
-    tied to most beyond what the label's size would lead one to expect, so a hub cannot pull the
-    whole graph together. A higher ``resolution`` gives smaller communities.
+    Label propagation that climbs bipartite modularity (Barber, 2007): groups and nodes take turns
+    to adopt the label that they meet most often, beyond what its size would lead one to expect. So
+    a hub cannot pull everything together, and the nodes of a group are never paired. A higher
+    ``resolution`` gives smaller communities.
     """
-    edges = both_directions(edges).groupBy("src", "dst").agg(F.max("weight").alias("weight"))
-    edges = materialize(edges.withColumnRenamed("src", "node"))
-    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    # Through a weightless loop, each node is also offered the label that it has.
-    loops = degrees.withColumns({"dst": F.col("node"), "weight": F.lit(0.0)})
-    ties = materialize(edges.join(degrees, "node").unionByName(loops))
-
-    crowding = resolution / (degrees.agg(F.sum("degree")).first()[0] or 1)
-    is_own = F.bool_or(F.col("node") == F.col("dst"))
-    others_volume = F.max("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.sum("weight") - crowding * F.col("degree") * others_volume
-    state = degrees.withColumn("label", F.col("node"))
-    for step in range(iterations):
-        volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-        offers = state.selectExpr("node AS dst", "label").join(lookup(volumes), "label")
-        # If all nodes moved at once, neighbours could swap labels for ever.
-        rests = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(4)) == 0
+    links = memberships
+    for side in ("node", "group"):
+        degrees = memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        links = links.join(lookup(degrees), side)
+    links = materialize(links)
+    crowding = resolution / max(links.count(), 1)
+
+    def adopt(side: str, other: str, labels: DataFrame) -> DataFrame:
+        volumes = labels.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
+        offers = lookup(labels.select(other, "label").join(lookup(volumes), "label"))
+        own = [side, f"{side}_degree", "label"]
+        gain = F.count("*") - crowding * F.col(f"{side}_degree") * F.max("volume")
         options = (
-            ties.where(~rests | (F.col("node") == F.col("dst")))
-            .join(lookup(offers), "dst")
-            .groupBy("node", "degree", "label")
-            .agg(F.round(gain, 9).alias("gain"))
+            links.join(offers, other)
+            .groupBy(*own)
+            .agg(F.greatest(gain, F.lit(0)).alias("gain"), F.count("*").alias("met"))
         )
-        state = materialize(greatest_per_key(options, ["node"], ["gain", "label"]))
-    return state.select("node", "label")
+        # If no label beats its expectation, the commonest one wins and not the smallest.
+        return materialize(greatest_per_key(options, [side], ["gain", "met", "label"]).select(*own))
+
+    labels = links.select("node", "node_degree").distinct().withColumn("label", F.col("node"))
+    for _ in range(iterations):
+        labels = adopt("node", "group", adopt("group", "node", labels))
+    return labels.select("node", "label")

@@ -10,7 +10,6 @@ from reelmill.operators.distances import hop_distances
 from reelmill.operators.ordered import max_before, with_running
 from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
-from reelmill.plans.discovery import also_rented_films
 from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
 
@@ -76,14 +75,12 @@ def actor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def film_communities(spark: SparkSession, data_dir: str, resolution: float = 2.0) -> DataFrame:
+def film_communities(spark: SparkSession, data_dir: str, resolution: float = 3.0) -> DataFrame:
     """Group the rented films into communities that share their audience, named by their lowest id.
 
-    Each film is tied to the ten that its customers rented most, by the cosine of their audiences. A
-    film that shares no two customers with another stands alone.
+    Every viewing by a known customer counts. A higher ``resolution`` gives smaller communities.
     """
-    neighbours = also_rented_films(spark, data_dir, k=10)
-    edges = neighbours.selectExpr("film_id AS src", "other_film_id AS dst", "cosine AS weight")
-    films = facts.audience(Tables.in_folder(spark, data_dir)).selectExpr("film_id AS node")
-    groups = _named_groups(films.distinct(), graph.communities(edges, resolution))
+    audience = materialize(facts.audience(Tables.in_folder(spark, data_dir)).toDF("group", "node"))
+    films = audience.select("node").distinct()
+    groups = _named_groups(films, graph.communities(audience, resolution))
     return groups.toDF("film_id", "community_id", "community_size")

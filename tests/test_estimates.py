@@ -265,4 +265,6 @@ def test_an_account_that_rents_everything_joins_no_communities(spark, tmp_path):
         rental=[(n, None, copy, customer) for n, (customer, copy) in enumerate(rented)] * 2,
     )
     found = rows_of(networks.film_communities(spark, data))
-    assert [community for _, community, _ in found] == [1, 1, 1, 1, 5, 5, 5, 5, 9]
+    # Film 9 has no audience but that account, and may follow it anywhere.
+    assert [film for film, *_ in found] == list(range(1, 10))
+    assert [community for _, community, _ in found[:8]] == [1, 1, 1, 1, 5, 5, 5, 5]

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -255,9 +255,10 @@ def test_pagerank_with_a_split_hub_and_dangling_nodes(table, monkeypatch):
 
 def test_a_hub_does_not_merge_communities(spark):
     cliques = [range(start, start + 8) for start in (10, 20, 30, 40)]
-    edges = [(a, b, 1.0) for clique in cliques for a, b in combinations([0, *clique], 2)]
-    source = spark.createDataFrame(edges, "src long, dst long, weight double")
-    labels = dict(rows_of(graph.communities(source, iterations=6), "node", "label"))
+    memberships = [(node, group) for clique in cliques for node, group in product(clique, clique)]
+    memberships += [(0, group) for clique in cliques for group in clique]
+    source = materialize(spark.createDataFrame(memberships, "node long, group long"))
+    labels = dict(rows_of(graph.communities(source, iterations=2)))
     found = [{labels[node] for node in clique} for clique in cliques]
     assert [len(own) for own in found] == [1] * 4 and len(set.union(*found)) == 4
 
