@@ -19,6 +19,8 @@ from reelmill.operators.sizing import reads_little, shuffle_tasks
 from reelmill.scratch import materialize
 
 _BLOCK = "_block"
+# Ids and offsets compress so well that a file of broadcast size is already too much for one task.
+_PLAIN_WINDOW_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def with_running(
             for name, running in columns.items()
         ]
 
-    if reads_little(rows):
+    if reads_little(rows, _PLAIN_WINDOW_SHARE):
         return rows.select("*", *results(_before(keys, order), lambda name: F.lit(None)))
 
     blocks = _sorted_blocks(rows, [*keys, *order])
@@ -107,7 +109,7 @@ def with_running(
 
 def with_dense_rank(rows: DataFrame, keys: Sequence[str], by: Column, rank: str) -> DataFrame:
     """Number the distinct values of ``by``, never null, in each group from 1 and without gaps."""
-    if reads_little(rows):
+    if keys and reads_little(rows):
         in_group = F.dense_rank().over(Window.partitionBy(*keys).orderBy(by))
         return rows.withColumn(rank, in_group.cast("bigint"))
 

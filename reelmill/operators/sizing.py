@@ -20,11 +20,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together are small enough to broadcast."""
+def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether all the files behind ``rows`` together fit in a ``share`` of the broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size())) <= limit
+    size = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+    return size <= share * limit
 
 
 def lookup(rows: DataFrame) -> DataFrame:

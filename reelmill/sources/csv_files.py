@@ -122,9 +122,9 @@ def _numbered_lines(spark: SparkSession, paths: list[str], tables: Sequence[str]
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Merge the lines of each multi-line record into its first."""
-    ends = lines.where(csv_text.has_unpaired_quote(F.col("line"))).select(
-        "file", "line_no", csv_text.leaves_quote_open(F.col("line")).alias("can_open")
-    )
+    unpaired = lines.where(csv_text.has_unpaired_quote(F.col("line")))
+    can_open = csv_text.leaves_quote_open(F.col("line")).alias("can_open")
+    ends = materialize(unpaired.select("file", "line_no", can_open))
     # After a line that cannot open a record, lines with an unpaired quote open and close in turn.
     ends = with_running(ends, ["file"], ["line_no"], n=count_before(), start=max_before("line_no"))
     settled = max_before(F.when(~F.col("can_open"), F.col("n")))

@@ -24,10 +24,14 @@ def first_arrivals(
     Streaming deduplication has no map-side step, so a sender that floods one key would load a
     single task. A first pass therefore thins each key in ``LANES`` separate lanes.
     """
-    drop = "dropDuplicatesWithinWatermark" if within_watermark else "dropDuplicates"
+
+    def drop_repeats(stream: DataFrame, columns: list[str]) -> DataFrame:
+        if within_watermark:
+            return stream.dropDuplicatesWithinWatermark(columns)
+        return stream.dropDuplicates(columns)
+
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64("partition_no", "msg_offset"), F.lit(LANES)))
-    thinned = getattr(laned, drop)([*keys, "_lane"]).drop("_lane")
-    return getattr(thinned, drop)(list(keys))
+    return drop_repeats(drop_repeats(laned, [*keys, "_lane"]).drop("_lane"), list(keys))
 
 
 def watermarked(rows: DataFrame, seconds: int = WATERMARK_SECONDS) -> DataFrame:
