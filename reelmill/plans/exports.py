@@ -14,7 +14,7 @@ from reelmill.operators.ordered import count_before, with_running
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup
 from reelmill.schema import RENTAL, SPECS, TOPICS, TableSpec, spec_for, specs_for
-from reelmill.scratch import materialize
+from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import export_records
 from reelmill.sources.landed import Tables
@@ -25,6 +25,7 @@ CREATED_AT_FORMAT = "%m/%d/%Y, %H:%M:%S"
 FIXED_CLOCK = dt.datetime(2025, 3, 4, 15, 6, 7)
 
 
+@scratch_scope()
 def publish_exports(
     spark: SparkSession, export_dir: str, log: TopicLog, topics: Sequence[str] = TOPICS
 ) -> None:
@@ -101,6 +102,7 @@ def _valid_records(records: DataFrame, spec: TableSpec, warehouse: Warehouse) ->
     return decode.valid(typed)
 
 
+@scratch_scope()
 def load_csv_table(
     spark: SparkSession, export_dir: str, out_dir: str | None = None, table: str = "film"
 ) -> DataFrame:
@@ -111,6 +113,7 @@ def load_csv_table(
     return warehouse.snapshot_table(table).replace(rows)
 
 
+@scratch_scope()
 def reload_table(
     spark: SparkSession, export_dir: str, out_dir: str, table: str = "inventory"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from reelmill.operators.joins import union_all
 from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.plans.recommendations import CategoryRecommender
-from reelmill.scratch import materialize
+from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
 
@@ -107,6 +107,7 @@ def _film_list(category_rank: int) -> Column:
     return F.nullif(F.array_join(ids, ","), F.lit(""))
 
 
+@scratch_scope()
 def customer_insight_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -73,10 +73,10 @@ def recommend(
     return recommender.films_for(categories)
 
 
+@scratch_scope()
 def store_recommendations(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the recommendations table and return its rows."""
-    with scratch_scope():
-        return warehouse.snapshot_table(TABLE).replace(recommend(tables))
+    return warehouse.snapshot_table(TABLE).replace(recommend(tables))
 
 
 def stored_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
@@ -92,6 +92,7 @@ def category_recommendations(
     return store_recommendations(Tables.in_folder(spark, data_dir), Warehouse(spark, out_dir))
 
 
+@scratch_scope()
 def top_two_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

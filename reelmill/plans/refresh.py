@@ -14,7 +14,7 @@ from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.versions import merge_versions, sent_versions
 from reelmill.plans.recommendations import store_recommendations
 from reelmill.schema import CATEGORY, FILM, FILM_CATEGORY, INVENTORY, RENTAL, TableSpec
-from reelmill.scratch import materialize
+from reelmill.scratch import materialize, scratch_scope
 from reelmill.session import run_together
 from reelmill.sinks.landing import QUARANTINE_COLUMNS
 from reelmill.sinks.warehouse import Warehouse
@@ -25,6 +25,7 @@ _RECOMMENDER_INPUTS = (RENTAL, INVENTORY, FILM, FILM_CATEGORY, CATEGORY)
 _RENTAL_TERMS = ("rental_rate", "rental_duration", "rating")
 
 
+@scratch_scope()
 def refresh_recommendations_from_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +48,7 @@ def refresh_recommendations_from_log(
     return store_recommendations(Tables.of(dict(zip(topics, current))), warehouse)
 
 
+@scratch_scope()
 def film_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the periods in which each film kept the same price, loan period and rating.
 

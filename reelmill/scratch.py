@@ -39,12 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, scoped: bool = True) -> str:
     """Return an unused path on shared storage.
 
-    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    It lasts as long as the application, or, if ``scoped``, as the enclosing :func:`scratch_scope`.
     """
-    parent, folders = shared_folder(spark), _scope_folders.get(_application_folders)
+    parent = shared_folder(spark)
+    folders = _scope_folders.get(_application_folders) if scoped else _application_folders
     if parent not in folders:
         folders[parent] = files.OwnFolder(spark, f"{parent}/reelmill")
         if folders is _application_folders:
@@ -54,7 +55,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the intermediate tables of a block when it ends. Store its result before then."""
+    """Remove the intermediate tables of a block or a function that stores its result."""
     folders: dict[str, files.OwnFolder] = {}
     token = _scope_folders.set(folders)
     try:

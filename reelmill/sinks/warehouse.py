@@ -6,11 +6,10 @@ These are folder conventions on top of Spark's own writer. Each table has one wr
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.operators.ranking import greatest_per_key
@@ -90,13 +89,13 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
-        """All rows, with the ``batch_id`` that brought them."""
-        return self.spark.read.schema(f"{self.ddl}, batch_id bigint").parquet(self.path)
-
-    def last_batch(self) -> int | None:
-        folders = files.glob(self.spark, f"{self.path}/batch_id=*")
-        return max((int(folder.rpartition("=")[2]) for folder in folders), default=None)
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of some written batches, with the ``batch_id`` that brought them."""
+        reader = self.spark.read.schema(f"{self.ddl}, batch_id bigint")
+        if batch_ids is None:
+            return reader.parquet(self.path)
+        folders = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
+        return reader.option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -116,25 +115,38 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self.changes.append(rows, batch_id)
+        files.make_marker(rows.sparkSession, f"{self.changes.path}/batch_id={batch_id}/{_COMPLETE}")
         if batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact()
+            self._fold(batch_id)
 
     def read(self) -> DataFrame:
-        return self._merged().drop("batch_id")
+        return self._merged(self.last_batch()).drop("batch_id")
+
+    def last_batch(self) -> int | None:
+        """The last batch that was written to its end. One that broke off must never be folded."""
+        markers = files.glob(self.changes.spark, f"{self.changes.path}/batch_id=*/{_COMPLETE}")
+        return max((int(posixpath.dirname(m).rpartition("=")[2]) for m in markers), default=None)
 
     def compact(self) -> None:
-        """Fold all changes into the snapshot, whose version is the last batch it holds."""
-        last = self.changes.last_batch()
-        if last != self.snapshot.version():
-            self.snapshot.replace(self._merged(), version=last)
+        """Fold all changes into the snapshot now."""
+        self._fold(self.last_batch())
+
+    def _fold(self, last: int | None) -> None:
+        # The snapshot's version is the last batch that it holds.
+        folded = self.snapshot.version()
+        if last is not None and (folded is None or last > folded):
+            self.snapshot.replace(self._merged(last), version=last)
 
-    def _merged(self) -> DataFrame:
+    def _merged(self, last: int | None) -> DataFrame:
         folded = self.snapshot.version()
-        versions = self.changes.read()
-        if folded is not None:
-            if folded == self.changes.last_batch():
-                return self.snapshot.read()
-            versions = self.snapshot.read().unionByName(versions.where(F.col("batch_id") > folded))
+        if folded is None:
+            versions = self.changes.read()
+        elif last is None or last <= folded:
+            return self.snapshot.read()
+        else:
+            versions = self.snapshot.read().unionByName(
+                self.changes.read(range(folded + 1, last + 1))
+            )
         return greatest_per_key(versions, self.key, self.newest_by)
 
 
@@ -146,7 +158,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or scratch_path(spark)
+        self.path = path or scratch_path(spark, scoped=False)
 
     def namespace(self, name: str) -> Warehouse:
         return Warehouse(self.spark, f"{self.path}/{name}")

@@ -71,7 +71,7 @@ def stream_late_messages(
     marks = consumer.warehouse.batch_table("marks", ddl_of(stream))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = marks.read().where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        earlier = marks.read([batch_id - 1] if batch_id else []).drop("batch_id")
         with cached(batch):
             seen = batch.unionByName(earlier)
             judged = with_running(

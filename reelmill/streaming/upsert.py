@@ -25,8 +25,7 @@ def upsert_topic(consumer: Consumer, landed: DataFrame) -> DataFrame:
     ddl = f"{spec.ddl}, event_time timestamp_ntz, {POSITION_DDL}"
     table = consumer.warehouse.keyed_table(spec.name, ddl, spec.key, newest_by=PRECEDENCE)
     quarantine = Quarantine(consumer.warehouse)
-    # Until a batch has followed, the start rows may be left over from a write that broke off.
-    if table.changes.last_batch() in (None, _BEFORE_FIRST_BATCH):
+    if table.last_batch() is None:
         table.upsert(landed, _BEFORE_FIRST_BATCH)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

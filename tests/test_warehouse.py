@@ -73,6 +73,17 @@ def test_updates_read_the_same_before_and_after_compaction(spark, warehouse):
     assert table.snapshot.version() == 2
 
 
+def test_an_update_that_broke_off_is_not_lost_to_compaction(spark, warehouse):
+    table = warehouse.keyed_table("latest", "id bigint", ["id"])
+    table.upsert(spark.range(1), 0)
+    with pytest.raises(Exception, match="broken"):
+        table.upsert(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id"), 1)
+    table.compact()
+    assert rows_of(table.read()) == [(0,)]
+    table.upsert(spark.range(2), 1)
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_rewriting_a_month_leaves_the_others_untouched(spark, warehouse, tmp_path):
     def rentals(name, *rows):
         return Tables.in_folder(spark, write_tables(tmp_path / name, rental=rows))["rental"]
