@@ -50,7 +50,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
     parser.add_argument("--jdbc-result", metavar="TABLE", help="replace this table by the result")
     for name in settings:
-        if types.get(name) in _PARSERS:
+        if name != "out_dir" and types.get(name) in _PARSERS:
             option, default = f"--{name.replace('_', '-')}", parameters[name].default
             parser.add_argument(
                 option, type=_PARSERS[types[name]], default=default, help="default: %(default)s"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import greatest_per_key
-from reelmill.operators.sizing import lookup
+from reelmill.operators.sizing import lookup, reads_little
 from reelmill.scratch import cached, materialize
 
 # A node with more outgoing edges than this has them spread over several tasks.
@@ -71,6 +71,9 @@ def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     # A loop that hands on nothing keeps each node, and its number of lanes, in the next iteration.
     loops = nodes.selectExpr("node", "0 AS lane", "node AS dst", "0D AS share", "lanes")
     shares = materialize(along_edges.unionByName(loops, allowMissingColumns=True))
+    if reads_little(nodes):
+        # The scores will be broadcast, so any placement of the edges will do.
+        return shares
     return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
 
 

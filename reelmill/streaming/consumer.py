@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import files
 from reelmill.operators import decode
 from reelmill.schema import SPECS, TOPICS, specs_for
-from reelmill.scratch import scratch_scope
+from reelmill.scratch import is_local, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.topics import FolderLog, TopicLog
 
@@ -80,13 +81,14 @@ class Consumer:
 
         self._pin_subscription()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self._progress}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(write_and_tidy)
-            .start()
         )
+        with _state_stores_for_the_machine(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -111,5 +113,22 @@ class Consumer:
         files.make_marker(self.spark, f"{self._progress}/subscription/{subscription}")
 
 
+@contextmanager
+def _state_stores_for_the_machine(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with one state store per core if a local session has left the number unset.
+
+    Spark's default is 200, and each store writes its own files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)

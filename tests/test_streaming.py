@@ -22,7 +22,15 @@ from reelmill.streaming import (
     upsert_sql,
 )
 from reelmill.streaming.consumer import Consumer
-from tests.support import add_rows, assert_matches_sql, at, message, rows_of, sql_rows
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    at,
+    message,
+    rows_of,
+    session_settings,
+    sql_rows,
+)
 
 
 @pytest.fixture
@@ -126,6 +134,17 @@ def test_an_endless_run_serves_all_its_topics_until_it_is_stopped(spark, folder)
     assert rows_of(tables.read_all(), "topic", "row_key") == [("actor", "4"), ("rental", "1")]
 
 
+def test_an_untuned_local_session_gets_one_state_store_per_core(spark, folder, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    _deliver(folder, _rental(0, 1))
+    with session_settings(spark, {setting: "1"}):
+        spark.conf.unset(setting)
+        monitors.stream_key_counts(spark, folder, folder)
+        assert spark.conf.get(setting) == "200"
+    stores = list(tmp_path.glob("key_counts/_progress/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_key_lands_once_and_the_whole_key_counts(spark, folder):
     def role(offset, actor, film, seconds=0):
         return message("film_actor", offset, {"actor_id": actor, "film_id": film}, seconds)
