@@ -71,8 +71,8 @@ def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     # A loop that hands on nothing keeps each node, and its number of lanes, in the next iteration.
     loops = nodes.selectExpr("node", "0 AS lane", "node AS dst", "0D AS share", "lanes")
     shares = materialize(along_edges.unionByName(loops, allowMissingColumns=True))
-    if reads_little(nodes):
-        # The scores will be broadcast, so any placement of the edges will do.
+    if reads_little(nodes, share=0.25):
+        # Even with their scores the nodes can be broadcast, so any placement of the edges will do.
         return shares
     return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
 

@@ -127,6 +127,7 @@ def customer_taste_segments(spark: SparkSession, data_dir: str, segments: int =
     counts = materialize(
         facts.category_counts(Tables.in_folder(spark, data_dir)).drop("latest_rental_date").dropna()
     )
+    # The category table is short, so its names can become the dimensions of a vector.
     names = sorted(row.category_name for row in counts.select("category_name").distinct().collect())
     total = F.sum("rental_count")
     shares = (
