@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ from reelmill import files
 
 _application_folders: dict[str, files.OwnFolder] = {}
 _scope_folders: ContextVar[dict[str, files.OwnFolder]] = ContextVar("scope_folders")
+_table_folders: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -66,12 +69,36 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write(rows: DataFrame, prefix: str) -> DataFrame:
+    folder = files.OwnFolder(rows.sparkSession, prefix)
+    rows.write.parquet(folder.path, mode="append")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return a scan of the written table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and remove the tables it made on the way."""
+
+    @wraps(build)
+    def build_and_store(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        prefix = scratch_path(rows.sparkSession)
+        with scratch_scope():
+            return _write(build(rows, *args, **kwargs), prefix)
+
+    return build_and_store
 
 
 @contextmanager

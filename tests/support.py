@@ -130,10 +130,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def _duckdb_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return pa.table(connection.sql(sql))
 
 
