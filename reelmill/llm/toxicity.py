@@ -9,7 +9,7 @@ Spark counts and selects them; only the bounded matrix of selected terms is fitt
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,13 @@ from reelmill.llm.corpus import derive, unique_documents
 from reelmill.operators.ranking import first_per_key, top_k
 from reelmill.scratch import materialize, scratch_scope
 
+_CELL = ["term", "value"]
 _STEM_LENGTHS = range(3, 8)
-_LASSO, _RIDGE, _STEPS = 1.0, 0.05, 1000
-# A term is a candidate if chance would make it so lopsided in well under one of 1,000 cases.
-_MIN_LOG_LIKELIHOOD_RATIO = 6.0
+_LASSO, _RIDGE, _STEPS = 10.0, 0.1, 1000
+# The log-likelihood ratio from which a term is a candidate. Chance gives it to one term in 400.
+_MIN_EVIDENCE = 4.0
+# The log odds of a category before any label is seen: about one text in twenty.
+_PRIOR_LOG_ODDS = -3.0
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -45,10 +48,11 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
 
 @dataclass(frozen=True)
 class _Features:
-    """Texts as the cells of a sparse 0/1 matrix over terms, and a few ``dense`` columns."""
+    """Texts as the cells of a sparse matrix over terms, and a few ``dense`` columns."""
 
     rows: np.ndarray
     terms: np.ndarray
+    values: np.ndarray
     dense: np.ndarray
 
     @classmethod
@@ -58,21 +62,24 @@ class _Features:
             found = pc.index_in(form, terms).fill_null(-1).to_numpy()[tokens.codes]
             cells.append(owners[found >= 0] * len(terms) + found[found >= 0])
         cells = np.sort(np.concatenate(cells))
-        return cls(*np.divmod(cells[runs(cells)[0]], max(len(terms), 1)), _dense(tokens.counts))
+        starts, counts = runs(cells)
+        rows, columns = np.divmod(cells[starts], max(len(terms), 1))
+        return cls(rows, columns, 1 + np.log(counts), _dense(tokens.counts))
 
     def followed_by(self, probabilities: np.ndarray) -> _Features:
-        return _Features(self.rows, self.terms, np.column_stack([self.dense, probabilities]))
+        return replace(self, dense=np.column_stack([self.dense, probabilities]))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with weights for the terms and then for the dense columns."""
-        sparse = np.bincount(self.rows, weights[self.terms], len(self.dense))
+        sparse = np.bincount(self.rows, self.values * weights[self.terms], len(self.dense))
         return sparse + self.dense @ weights[-self.dense.shape[1] :]
 
-    def transposed_times(self, values: np.ndarray, terms: int) -> np.ndarray:
-        return np.concatenate([np.bincount(self.terms, values[self.rows], terms), values @ self.dense])
+    def transposed_times(self, per_text: np.ndarray, terms: int) -> np.ndarray:
+        sparse = np.bincount(self.terms, self.values * per_text[self.rows], terms)
+        return np.concatenate([sparse, per_text @ self.dense])
 
     def probabilities(self, weights: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(self.times(weights) / 2)
+        return 0.5 + 0.5 * np.tanh((_PRIOR_LOG_ODDS + self.times(weights)) / 2)
 
 
 def _dense(word_counts: np.ndarray) -> np.ndarray:
@@ -80,20 +87,21 @@ def _dense(word_counts: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(word_counts)), np.log1p(word_counts) / 8])
 
 
-def _fit(features: _Features, labels: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+def _fit(features: _Features, labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Elastic-net logistic regression by accelerated proximal gradient, on labels other than NaN.
 
-    Only ``allowed`` terms get a weight, and never a negative one, so that no amount of harmless
-    text can make up for abuse.
+    The less ``evidence`` a term has, the more its weight costs, and without any it gets none. No
+    term's weight is negative, so that harmless words cannot make up for abuse.
     """
-    known, terms = ~np.isnan(labels), len(allowed)
-    free = np.concatenate([allowed, np.ones(features.dense.shape[1], bool)])
+    known, terms = ~np.isnan(labels), len(evidence)
+    free = np.concatenate([evidence > 0, np.ones(features.dense.shape[1], bool)])
     steps = free / (features.transposed_times(features.times(free) * known, terms) / 4 + _RIDGE)
+    shrinkage = steps[:terms] * _LASSO / np.maximum(evidence, _MIN_EVIDENCE) ** 2
     weights = ahead = np.zeros(len(free))
     for step in range(_STEPS):
         errors = np.where(known, features.probabilities(ahead) - labels, 0)
         moved = ahead - steps * (features.transposed_times(errors, terms) + _RIDGE * ahead)
-        moved[:terms] = np.maximum(moved[:terms] - steps[:terms] * _LASSO, 0)
+        moved[:terms] = np.maximum(moved[:terms] - shrinkage, 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
 
@@ -132,8 +140,9 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     family = batch["family"].to_numpy().copy()
     positions, rows = tokens.windows(5)
     np.minimum.at(family, rows, slide(tokens.hashes(), 5, hash_pair)[positions])
-    held = lists(terms.take(features.terms), np.bincount(features.rows, minlength=len(batch)))
-    added = {"family": family, "words": tokens.counts, "terms": held}
+    cells = pa.StructArray.from_arrays([terms.take(features.terms), features.values], _CELL)
+    held = lists(cells, np.bincount(features.rows, minlength=len(batch)))
+    added = {"family": family, "words": tokens.counts, "cells": held}
     return pa.record_batch({"doc_id": batch["doc_id"], "labels": batch["labels"], **added})
 
 
@@ -148,7 +157,8 @@ def _examples(
     described = map_batches(
         texts.selectExpr("bigint(doc_id)", "text", "labels", "xxhash64(text) AS family"),
         _describe,
-        "doc_id bigint, labels array<double>, family bigint, words bigint, terms array<string>",
+        "doc_id bigint, labels array<double>, family bigint, words bigint,"
+        " cells array<struct<term: string, value: double>>",
     )
     # Copies of one text would make all its rare words look like evidence, also across folds.
     distinct = first_per_key(described, ["family", "labels"], ["doc_id"])
@@ -172,8 +182,8 @@ def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
 
     overall = tallies(examples.groupBy("fold", "labels").count())
     priors = overall.selectExpr("category", "held_out", "positive / texts AS prior")
-    cells = examples.select("fold", "labels", F.explode("terms").alias("term"))
-    # No single text can make a term a candidate, and most terms are in only one.
+    cells = examples.select("fold", "labels", F.explode("cells.term").alias("term"))
+    # Most terms are in a single text, which is no ground to learn them.
     repeated = (
         cells.groupBy("term", "fold", "labels")
         .count()
@@ -188,10 +198,10 @@ def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
         .join(F.broadcast(priors), ["category", "held_out"])
         .where(positive > texts * prior)
         .withColumn("evidence", surprise(positive, prior) + surprise(texts - positive, 1 - prior))
-        .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD_RATIO)
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     best = top_k(scored, ["category", "held_out"], [F.desc("evidence"), "term"], limit)
-    return best.select("category", "held_out", "term")
+    return best.select("category", "held_out", "term", "evidence")
 
 
 @scratch_scope()
@@ -208,11 +218,11 @@ def train_chain(
     It learns from the whole texts of at most ``max_labelled`` documents, chosen by a hash of the
     id, with at most ``max_terms`` terms per model. A null label says nothing about its category,
     repeated labels are positive if any is, and labels without a document are ignored. Without any
-    label a category's probability is one half. Ids are read by :func:`unique_documents`.
+    label no text falls into a category. Ids are read by :func:`unique_documents`.
     """
     examples = materialize(_examples(docs, labels, categories, max_labelled, folds))
     selected = materialize(_selected_terms(examples, folds, max_terms))
-    cells = examples.select("doc_id", F.explode("terms").alias("term"))
+    cells = examples.select("doc_id", F.inline("cells"))
     cells = cells.join(F.broadcast(selected), "term", "left_semi").toArrow()
     cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     rows, choices = examples.drop("terms").toArrow().sort_by("doc_id"), selected.toArrow()
@@ -221,15 +231,17 @@ def train_chain(
     features = _Features(
         pc.index_in(cells["doc_id"], rows["doc_id"]).to_numpy(),
         pc.index_in(cells["term"], terms).to_numpy(),
+        cells["value"].to_numpy(),
         _dense(rows["words"].to_numpy()),
     )
     truths = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories))
     fold, chain = rows["fold"].to_numpy(), []
 
     def fit(category: int, held_out: int) -> np.ndarray:
-        own = choices.filter((pc.field("category") == category) & (pc.field("held_out") == held_out))
-        allowed = pc.is_in(terms, own["term"]).to_numpy(zero_copy_only=False)
-        return _fit(features, np.where(fold == held_out, np.nan, truths[:, category]), allowed)
+        own = choices.filter(pc.field("category") == category)
+        own = own.filter(pc.field("held_out") == held_out)
+        evidence = own["evidence"].take(pc.index_in(terms, own["term"])).fill_null(0).to_numpy()
+        return _fit(features, np.where(fold == held_out, np.nan, truths[:, category]), evidence)
 
     for category in range(len(categories)):
         if category:
@@ -239,9 +251,10 @@ def train_chain(
     return ClassifierChain(tuple(categories), terms, tuple(chain))
 
 
-def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.25) -> DataFrame:
     """Add ``p_<category>`` for each category, and ``kept``: the last is not above ``threshold``.
 
+    The default takes a toxic text that stays to do three times the harm of a clean one that goes.
     Every row is scored on its whole text, without a shuffle and whatever its id. A null or blank
     text is kept, no rows give no rows, and other columns pass through unless they have one of the
     new names.
@@ -255,7 +268,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
     return derive(docs, chain.column("text"), columns)
 
 
-def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.25) -> DataFrame:
     """The rows that :func:`score_toxicity` keeps, as they are."""
     prepare_workers(docs.sparkSession)
     return docs.where(chain.column("text")[chain.categories[-1]] <= threshold)
