@@ -50,6 +50,15 @@ def derive(
     return rows.withColumn(name, value).withColumns(columns(F.col(name))).drop(name)
 
 
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with narrow facts about them, by one plan at every size.
+
+    The facts grow with the corpus, so they are never broadcast. Each task hashes its share of
+    them, and the texts stream past without being sorted.
+    """
+    return docs.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def annotate(
     docs: DataFrame,
     facts: DataFrame,
@@ -61,7 +70,7 @@ def annotate(
     New columns replace those of the same name, and all others pass through.
     """
     name, fields = free_name(docs), [column for column in facts.columns if column != "doc_id"]
-    joined = docs.join(facts.select("doc_id", F.struct(*fields).alias(name)), "doc_id", "left")
+    joined = join_by_id(docs, facts.select("doc_id", F.struct(*fields).alias(name)), "left")
     added = columns(F.col(name)) if columns else {field: F.col(name)[field] for field in fields}
     return joined.withColumns(added).drop(name)
 

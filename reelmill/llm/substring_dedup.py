@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import Words, hash_pair, lists, map_batches, map_groups, runs, slide, spans
-from reelmill.llm.corpus import annotate, corpus_pass, unique_documents
+from reelmill.llm.corpus import annotate, corpus_pass, join_by_id, unique_documents
 from reelmill.llm.postings import Postings, shared_postings
 from reelmill.llm.suffix_automaton import SuffixAutomaton
 from reelmill.llm.text import WHITESPACE, WORD, bind, or_empty, words
@@ -69,7 +69,7 @@ def _passages(texts: DataFrame, width: int) -> DataFrame:
 
     shared = shared_postings(texts, anchor_postings, _bytes(texts) / _BYTES_PER_WORD * 4 / width)
     keys = materialize(shared.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    return map_batches(texts.join(keys, "doc_id"), cut, "doc_id bigint, start bigint, text string")
+    return map_batches(join_by_id(texts, keys), cut, "doc_id bigint, start bigint, text string")
 
 
 def _bytes(texts: DataFrame) -> int:
