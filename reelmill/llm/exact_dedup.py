@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.corpus import annotate, corpus_pass, unique_documents
+from reelmill.llm.corpus import annotate, corpus_pass, join_by_id, unique_documents
 from reelmill.llm.text import or_empty, without_whitespace
 from reelmill.scratch import materialize, release
 
@@ -30,7 +30,9 @@ def _split(groups: DataFrame, width: int) -> DataFrame:
         .agg(F.min("doc_id").alias("child"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    moved = digits.join(children, ["group", "digit"]).selectExpr(
+    # The first digits are short enough to hash, which spares sorting the whole corpus.
+    strategy = "shuffle_hash" if width == _FIRST_DIGIT_BYTES else "merge"
+    moved = digits.join(children.hint(strategy), ["group", "digit"]).selectExpr(
         "doc_id", "preference", "child AS group", "rest", "length(rest) = 0 AS ended"
     )
     moved = materialize(moved)
@@ -82,4 +84,4 @@ def drop_exact_duplicates(
     """The documents that :func:`mark_exact_duplicates` keeps, as they are."""
     docs = unique_documents(docs)
     dropped = _copies(docs, key, prefer).where("doc_id != keep_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return join_by_id(docs, dropped.select("doc_id"), "left_anti")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelmill.llm.batches import Words, hash_pair, map_batches, map_groups, offsets_of, slide, spans
-from reelmill.llm.corpus import corpus_pass, unique_documents
+from reelmill.llm.corpus import corpus_pass, join_by_id, unique_documents
 from reelmill.llm.postings import Postings, shared_postings
 from reelmill.llm.sparse import lowest_connected, overlap_counts
 from reelmill.operators.graph import connected_components
@@ -250,4 +250,4 @@ def drop_near_duplicates(
     """Keep the document with the lowest id of each of :func:`jaccard_components`, as it is."""
     docs = unique_documents(docs)
     later = jaccard_components(docs, threshold, shingle_words).where("doc_id != component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti")
+    return join_by_id(docs, later.select("doc_id"), "left_anti")
