@@ -50,8 +50,8 @@ def _page(rank: str) -> Column:
     return F.floor(F.sqrt(rank))
 
 
-def _fetch(requests: DataFrame, lists: DataFrame, list_keys: Sequence[str]) -> DataFrame:
-    """Join each request with the first ``depth`` ranks of its list."""
+def fetch_prefixes(requests: DataFrame, lists: DataFrame, list_keys: Sequence[str]) -> DataFrame:
+    """Join each request, which may be read twice, with the first ``depth`` ranks of its list."""
     pages = lists.withColumn("_page", _page("list_rank"))
     wanted_pages = F.explode(F.sequence(F.lit(1), _page("depth")))
     on = [*list_keys, "_page"]
@@ -59,7 +59,7 @@ def _fetch(requests: DataFrame, lists: DataFrame, list_keys: Sequence[str]) -> D
         fetched = requests.withColumn("_page", wanted_pages).join(F.broadcast(pages), on)
     else:
         # Everybody asks for the first page of a few lists, so those keys are always hot.
-        fetched = grid_join(materialize(requests).withColumn("_page", wanted_pages), pages, on)
+        fetched = grid_join(requests.withColumn("_page", wanted_pages), pages, on)
     return fetched.where("list_rank <= depth").drop("_page")
 
 
@@ -79,14 +79,17 @@ def first_unseen(
     seen nothing. Other columns of ``requests`` and ``lists`` are passed on.
     """
 
-    def rank_unseen(offers: DataFrame) -> DataFrame:
-        unseen = offers.join(seen.select(user, item), [user, item], "anti")
+    def rank_unseen(fetched: DataFrame) -> DataFrame:
+        unseen = fetched.join(seen.select(user, item), [user, item], "anti")
         return top_k(unseen, [user, *list_keys], ["list_rank"], k, "reco_rank", share_ties=True)
 
-    fetched = _fetch(requests, lists, list_keys)
+    def offers(wanted: DataFrame) -> DataFrame:
+        return fetch_prefixes(wanted, lists, list_keys)
+
     if reads_little(seen):
-        return rank_unseen(fetched).drop("depth", "list_rank")
+        return rank_unseen(offers(requests)).drop("depth", "list_rank")
     # Most users have seen none of the first k ranks. Those are their answer, two shuffles sooner.
-    untouched = fetched.where(F.col("depth") == k).withColumn("reco_rank", F.col("list_rank"))
-    answers = untouched.unionByName(rank_unseen(fetched.where(F.col("depth") > k)))
+    requests = materialize(requests)
+    untouched = offers(requests.where(f"depth = {k}")).withColumn("reco_rank", F.col("list_rank"))
+    answers = untouched.unionByName(rank_unseen(offers(requests.where(f"depth > {k}"))))
     return answers.drop("depth", "list_rank")

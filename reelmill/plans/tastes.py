@@ -15,7 +15,13 @@ from reelmill.operators.joins import union_all
 from reelmill.operators.learning import naive_bayes
 from reelmill.operators.ranking import top_k
 from reelmill.operators.sizing import lookup
-from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists, search_depth
+from reelmill.operators.unseen import (
+    fetch_prefixes,
+    first_unseen,
+    most_popular_first,
+    rank_lists,
+    search_depth,
+)
 from reelmill.plans import facts
 from reelmill.plans.networks import rental_sequence
 from reelmill.plans.predictions import TRAINING_CUTOFF
@@ -23,14 +29,12 @@ from reelmill.scratch import materialize
 from reelmill.sources.landed import Tables
 
 _VIEWING = ["customer_id", "film_id"]
-# How much the films next to a customer's own count against plain popularity.
-_PERSONAL_WEIGHT = 3
-# A link weaker than this is noise to the model. The links of a film add up to under 1.
-_WEAKEST_LINK = 0.005
+# How much a link from one of a customer's own films counts against plain popularity.
+_PERSONAL_WEIGHT = 0.25
 
 
 def _film_links(sequence: DataFrame) -> DataFrame:
-    """The chance that a renter of ``film_id`` rents ``linked_film`` right before or after it.
+    """The chance that a renter of ``own_film`` rents ``film_id`` right before or after it.
 
     Each customer votes once for a pair, and one vote is put down to chance.
     """
@@ -40,8 +44,7 @@ def _film_links(sequence: DataFrame) -> DataFrame:
     return (
         votes.where("count > 1")
         .join(totals, "src")
-        .selectExpr("src AS film_id", "dst AS linked_film", "(count - 1) / (total + 10) AS chance")
-        .where(F.col("chance") >= _WEAKEST_LINK)
+        .selectExpr("src AS own_film", "dst AS film_id", "(count - 1) / (total + 10) AS chance")
     )
 
 
@@ -69,21 +72,32 @@ class SequenceRecommender:
     def personal(self) -> DataFrame:
         """Each customer's ``k`` unwatched films with the best score.
 
-        A film's score is its share of all viewings plus its mean link to the customer's films.
-        Among films without such a link only the ``k`` most popular can win, so the best of the
-        whole catalog are found without scoring every film for every customer.
+        A film's score is its share of all viewings plus its strongest link from one of the
+        customer's films. Only the first ``k`` unwatched films of the chart, and of each film's
+        ranked links, can win. So the best of the whole catalog are found without pairing every
+        viewer of a hit with all its links.
         """
-        linked = self.seen.join(lookup(_film_links(self.sequence)), "film_id")
-        score = F.col("popularity") + _PERSONAL_WEIGHT * F.col("chance") / (F.col("films") + 3)
+        popularity = self.chart.select("film_id", F.col("popularity").alias("score"))
+        links = (
+            _film_links(self.sequence)
+            .join(popularity, "film_id")
+            .withColumn("score", F.col("score") + _PERSONAL_WEIGHT * F.col("chance"))
+        )
+        lists = rank_lists(links, ["own_film"], most_popular_first("score", "film_id"))
+        lengths = lookup(lists.groupBy("own_film").agg(F.max("list_rank").alias("links")))
+        requests = materialize(
+            self.seen.withColumnRenamed("film_id", "own_film")
+            .join(lengths, "own_film")
+            .join(self.customers, "customer_id")
+            .selectExpr("customer_id", "own_film", f"least(links, films + {self.k}) AS depth")
+        )
         scored = (
-            linked.selectExpr("customer_id", "linked_film AS film_id", "chance")
-            .unionByName(self.popular().withColumn("chance", F.lit(0.0)))
+            fetch_prefixes(requests, lists, ["own_film"])
+            .select(*_VIEWING, "score")
+            .unionByName(self.popular().join(popularity, "film_id"))
             .groupBy(*_VIEWING)
-            .agg(F.sum("chance").alias("chance"))
+            .agg(F.max("score").alias("score"))
             .join(self.seen, _VIEWING, "anti")
-            .join(self.customers, "customer_id")
-            .join(self.chart, "film_id")
-            .select(*_VIEWING, score.alias("score"))
         )
         ranked = top_k(scored, ["customer_id"], [F.desc("score"), "film_id"], self.k, "reco_rank")
         return ranked.select("customer_id", "reco_rank", "film_id", "score")

@@ -124,11 +124,25 @@ def test_predictions_do_not_look_into_the_future(
     assert_same_rows([row for row in now if row[0] in dict(then)], then)
 
 
-def test_learned_recommendations_equal_scoring_every_film(spark, awkward, cluster_plans):
+@pytest.fixture
+def one_hit(tmp_path) -> str:
+    """Film 0 is rented before each of 300 others, by two or three customers each."""
+    pairs = [(0, film) for film in range(1, 301) for _ in range(2 + film % 2)]
+    rentals = [
+        (2 * customer + turn, "2024-01-01", film, customer)
+        for customer, films in enumerate(pairs)
+        for turn, film in enumerate(films)
+    ]
+    return write_tables(tmp_path, inventory=[(n, n) for n in range(301)], rental=rentals)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "one_hit"])
+def test_learned_recommendations_equal_scoring_every_film(spark, cluster_plans, request, tables):
+    data = request.getfixturevalue(tables)
     rentals = sql_rows(
         f"""WITH {LOANS} SELECT customer_id, rental_date, rental_id, film_id FROM loans
             WHERE rental_date < '2024-10-01' AND customer_id + film_id IS NOT NULL""",
-        awkward,
+        data,
     )
     seen = _sets((row[0], row[3]) for row in rentals)
     viewers = Counter(film for films in seen.values() for film in films)
@@ -139,16 +153,14 @@ def test_learned_recommendations_equal_scoring_every_film(spark, awkward, cluste
     totals = Counter(src for src, _ in votes.elements())
 
     def score(customer, film):
-        links = sum(max(votes[own, film] - 1, 0) / (totals[own] + 10) for own in seen[customer])
-        return viewers[film] / viewers.total() + 3 * links / (len(seen[customer]) + 3)
+        link = max(max(votes[own, film] - 1, 0) / (totals[own] + 10) for own in seen[customer])
+        return viewers[film] / viewers.total() + 0.25 * link
 
     expected = []
     for customer, films in seen.items():
         best = sorted(set(viewers) - films, key=lambda film: (-score(customer, film), film))[:10]
         expected += [(customer, n, film, score(customer, film)) for n, film in enumerate(best, 1)]
-    assert_same_rows(
-        rows_of(tastes.learned_film_recommendations(spark, awkward)), in_order(expected)
-    )
+    assert_same_rows(rows_of(tastes.learned_film_recommendations(spark, data)), in_order(expected))
 
 
 def test_learned_recommendations_beat_popularity(spark, chain):
