@@ -2,86 +2,106 @@
 
 The search goes from nodes to groups and back, so the members of a group are never paired. A few
 layers of joins cover the well-connected core. What lies beyond it is thin chains, which would cost
-a job per hop. But without the core they fall apart into separate pieces, and each piece that is
-small enough is finished by one task, however long it is.
+a job per hop. So they are contracted: again and again, a share of the vertices with few neighbours
+is replaced by weighted shortcuts between those neighbours. What is left is searched, and the
+replaced vertices get their distances in reverse order. A chain takes logarithmically many steps.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph import group_components
+from reelmill.operators.graph import both_directions
 from reelmill.operators.joins import union_all
 from reelmill.operators.sizing import lookup
-from reelmill.scratch import materialize, scratch_path
+from reelmill.scratch import materialize, materialized, release
 
-LAYERS_BEFORE_SPLIT = 16
-# The most membership rows that one task searches. Larger pieces go on layer by layer.
-PIECE_ROWS = 1_000_000
+LAYERS_BEFORE_CONTRACTION = 12
+# The most neighbours of a vertex that is contracted, which bounds the shortcuts that it leaves.
+THIN_DEGREE = 16
 
 
-def _small_pieces(memberships: DataFrame) -> DataFrame:
-    """The rows of the connected pieces that fit a task, with the ``label`` of their piece."""
-    labelled = materialize(
-        memberships.join(group_components(memberships), "node", "left").withColumn(
-            "label", F.coalesce("label", "node")
+def _shortest(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("src", "dst").agg(F.min("length").alias("length")))
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Remove thin vertices that are not neighbours. Returns their ``ways`` and the edges left."""
+    priority = F.struct("count", F.xxhash64("src", F.lit(seed)), "src").alias("priority")
+    degrees = edges.groupBy("src").count()
+    thin = materialize(degrees.where(F.col("count") <= THIN_DEGREE).select("src", priority))
+    removed = materialize(
+        edges.join(thin.toDF("dst", "rival"), "dst", "left")
+        .join(thin, "src")
+        .groupBy("src")
+        .agg(
+            F.collect_list(F.struct("dst", "length")).alias("ways"),
+            F.count_if(F.col("rival") < F.col("priority")).alias("ahead"),
         )
+        .where("ahead = 0")
     )
-    small = labelled.groupBy("label").count().where(F.col("count") <= PIECE_ROWS)
-    return labelled.join(lookup(small), "label", "semi")
-
-
-def _search_pieces(pieces: DataFrame, frontier: DataFrame, start: int) -> DataFrame:
-    """The distances of the nodes that lie behind the ``frontier``, which is at ``start``."""
-
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        groups_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, group in zip(piece["node"], piece["group"]):
-            groups_of[node].append(group)
-            nodes_of[group].append(node)
-        found = dict.fromkeys(piece["node"][piece["reached"].notna()], start)
-        queue = deque(found)
-        while queue:
-            node = queue.popleft()
-            for neighbour in (n for group in groups_of[node] for n in nodes_of.pop(group, ())):
-                if neighbour not in found:
-                    found[neighbour] = found[node] + 1
-                    queue.append(neighbour)
-        return pd.DataFrame(found.items(), columns=["node", "distance"])
-
-    return (
-        pieces.join(frontier.withColumn("reached", F.lit(True)), "node", "left")
-        .groupBy("label")
-        .applyInPandas(search, "node bigint, distance int")
-        .where(F.col("distance") > start)
+    shortcuts = (
+        removed.select(F.explode("ways").alias("a"), F.explode("ways").alias("b"))
+        .where("a.dst IS NOT NULL AND NOT a.dst <=> b.dst")
+        .selectExpr("a.dst AS src", "b.dst", "a.length + b.length AS length")
     )
+    rest = edges.join(removed, "src", "anti").join(removed.selectExpr("src AS dst"), "dst", "anti")
+    left = _shortest(rest.unionByName(shortcuts))
+    release(thin, edges)
+    return removed, left
+
 
+def _by_neighbours(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``distance`` of each ``src``, straight to the goal or through a ``known`` neighbour."""
+    ways = edges.join(known.toDF("dst", "onward"), "dst", "left")
+    distance = F.min(F.col("length") + F.coalesce("onward", F.lit(0))).alias("distance")
+    return materialize(ways.where("dst IS NULL OR onward IS NOT NULL").groupBy("src").agg(distance))
+
+
+def _weighted_distances(edges: DataFrame) -> DataFrame:
+    """Search symmetric ``(src, dst, length)`` edges, of which those with a null ``dst`` end."""
+    edges, levels = _shortest(edges), []
+    for seed in count():
+        removed, edges = _contract(edges, seed)
+        if removed.isEmpty():
+            break
+        levels.append(removed.select("src", F.inline("ways")))
+    known, settled = edges.selectExpr("src", "length AS distance").limit(0), False
+    while not settled:
+        earlier, known = known, _by_neighbours(edges, known)
+        settled = known.exceptAll(earlier).isEmpty()
+        release(earlier)
+    for level in reversed(levels):
+        known = known.unionByName(_by_neighbours(level, known))
+    return known
 
+
+def _beyond(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The distances of the ``frontier`` and all that lies behind it. A hop is two half steps."""
+    node, group = (
+        F.struct(F.lit(side == "node").alias("is_node"), F.col(side).alias("id"))
+        for side in ("node", "group")
+    )
+    links = memberships.select(node.alias("src"), group.alias("dst"), F.lit(1).alias("length"))
+    entries = frontier.select(node.alias("src"), (2 * F.col("distance")).alias("length"))
+    found = _weighted_distances(union_all([both_directions(links), entries]))
+    return found.where("src.is_node").selectExpr("src.id AS node", "int(distance / 2) AS distance")
+
+
+@materialized
 def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``distance`` from ``sources``, by ``(node, group)`` rows."""
-    spark = memberships.sparkSession
-    layers, tails = scratch_path(spark), []
-    frontier, previous = sources.select("node"), sources.select("node").limit(0)
-    for distance in count():
-        frontier.write.parquet(f"{layers}/distance={distance}")
-        frontier = spark.read.schema(frontier.schema).parquet(f"{layers}/distance={distance}")
-        if frontier.isEmpty():
-            break
-        if distance > 0 and distance % LAYERS_BEFORE_SPLIT == 0:
-            passed = spark.read.parquet(layers).where(F.col("distance") < distance)
-            ahead = materialize(memberships.join(passed, "node", "anti"))
-            pieces = _small_pieces(ahead)
-            entered = pieces.join(frontier, "node", "semi").select("label").distinct()
-            tails.append(_search_pieces(pieces.join(entered, "label"), frontier, distance))
-            memberships = materialize(ahead.join(pieces, "node", "anti"))
-        groups = lookup(memberships.join(frontier, "node", "semi").select("group").distinct())
+    layers = [materialize(sources.select("node", F.lit(0).alias("distance")))]
+    for distance in range(1, LAYERS_BEFORE_CONTRACTION + 1):
+        groups = lookup(memberships.join(layers[-1], "node", "semi").select("group").distinct())
         reached = memberships.join(groups, "group", "semi").select("node").distinct()
         # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
-        known = frontier.unionByName(previous)
-        frontier, previous = reached.join(known, "node", "anti"), frontier
-    return union_all([spark.read.parquet(layers), *tails])
+        new = reached.join(union_all(layers[-2:]), "node", "anti")
+        layers.append(materialize(new.withColumn("distance", F.lit(distance))))
+        if layers[-1].isEmpty():
+            return union_all(layers)
+    passed = union_all(layers[:-1])
+    return passed.unionByName(_beyond(memberships.join(passed, "node", "anti"), layers[-1]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup, reads_little
-from reelmill.scratch import cached, materialize
+from reelmill.scratch import cached, materialize, materialized, release
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
@@ -77,6 +77,7 @@ def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
 
 
+@materialized
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -91,50 +92,78 @@ def pagerank(
     )
     nodes = materialize(nodes.join(outgoing, "node", "left").fillna(1, ["lanes"]))
     size = nodes.count()
-    scores = nodes.select("node", "lanes", F.lit(1 / max(size, 1)).alias("score"))
+    received = scores = nodes.select("node", "lanes", F.lit(1 / max(size, 1)).alias("score"))
     with cached(_shares(nodes, edges, damping)) as shares:
         for _ in range(iterations if size else 0):
             by_lane = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
+            earlier = received
             received = materialize(
                 shares.join(by_lane, ["node", "lane"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.max("lanes").alias("lanes"), F.expr("sum(share * score) AS score"))
             )
+            release(earlier)
             # All that did not travel along an edge, damped or dangling, is spread evenly.
             rest = (1 - received.agg(F.sum("score")).first()[0]) / size
             scores = received.withColumn("score", F.col("score") + rest)
     return scores.drop("lanes")
 
 
-def communities(memberships: DataFrame, resolution: float = 3.0, iterations: int = 6) -> DataFrame:
-    """Give each ``node`` of stored, distinct ``(node, group)`` rows the ``label`` of its community.
+class LabelPropagation:
+    """Climbs the bipartite modularity (Barber, 2007) of stored, distinct ``(node, group)`` rows.
 
-    Label propagation that climbs bipartite modularity (Barber, 2007): groups and nodes take turns
-    to adopt the label that they meet most often, beyond what its size would lead one to expect. So
-    a hub cannot pull everything together, and the nodes of a group are never paired. A higher
-    ``resolution`` gives smaller communities.
+    Groups and nodes take turns to adopt the label that they meet most often, beyond what its size
+    would lead one to expect. So a hub cannot pull everything together, and the nodes of a group
+    are never paired. A higher ``resolution`` gives smaller communities.
     """
-    links = memberships
-    for side in ("node", "group"):
-        degrees = memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        links = links.join(lookup(degrees), side)
-    links = materialize(links)
-    crowding = resolution / max(links.count(), 1)
-
-    def adopt(side: str, other: str, labels: DataFrame) -> DataFrame:
+
+    def __init__(self, memberships: DataFrame, resolution: float):
+        links = memberships
+        for side in ("node", "group"):
+            degrees = memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+            links = links.join(lookup(degrees), side)
+        self._links = materialize(links)
+        self._crowding = resolution / max(self._links.count(), 1)
+
+    def _adopt(self, labels: DataFrame, side: str, other: str) -> DataFrame:
         volumes = labels.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
         offers = lookup(labels.select(other, "label").join(lookup(volumes), "label"))
-        own = [side, f"{side}_degree", "label"]
-        gain = F.count("*") - crowding * F.col(f"{side}_degree") * F.max("volume")
+        gain = F.count("*") - self._crowding * F.col(f"{side}_degree") * F.max("volume")
         options = (
-            links.join(offers, other)
-            .groupBy(*own)
+            self._links.join(offers, other)
+            .groupBy(side, f"{side}_degree", "label")
             .agg(F.greatest(gain, F.lit(0)).alias("gain"), F.count("*").alias("met"))
         )
         # If no label beats its expectation, the commonest one wins and not the smallest.
-        return materialize(greatest_per_key(options, [side], ["gain", "met", "label"]).select(*own))
-
-    labels = links.select("node", "node_degree").distinct().withColumn("label", F.col("node"))
-    for _ in range(iterations):
-        labels = adopt("node", "group", adopt("group", "node", labels))
-    return labels.select("node", "label")
+        return greatest_per_key(options, [side], ["gain", "met", "label"])
+
+    def step(self, labels: DataFrame) -> DataFrame:
+        """The nodes' stored labels after one more turn of the groups and the nodes."""
+        adopt = materialized(self._adopt)
+        of_groups = adopt(labels, "group", "node")
+        of_nodes = adopt(of_groups, "node", "group")
+        release(of_groups)
+        return of_nodes
+
+    @staticmethod
+    def quality(labels: DataFrame) -> tuple:
+        """The links inside communities after a step: those beyond expectation, then all."""
+        # Decimals add up to the same total in any order.
+        totals = labels.agg(F.sum(F.col("gain").cast("decimal(28, 6)")), F.sum("met")).first()
+        return tuple(total or 0 for total in totals)
+
+    def settle(self) -> DataFrame:
+        """Start from one label per node, and step on until one more step gains nothing."""
+        nodes = self._links.select("node", "node_degree").distinct()
+        labels = self.step(nodes.withColumn("label", F.col("node")))
+        best = self.quality(labels)
+        while (reached := self.quality(moved := self.step(labels))) > best:
+            release(labels)
+            labels, best = moved, reached
+        return labels
+
+
+@materialized
+def communities(memberships: DataFrame, resolution: float = 3.0) -> DataFrame:
+    """Give each ``node`` the ``label`` on which :class:`LabelPropagation` settles."""
+    return LabelPropagation(memberships, resolution).settle().select("node", "label")

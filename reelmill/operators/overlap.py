@@ -2,29 +2,39 @@
 
 Counting shared members compares the sets that each member is in, which is quadratic for a *hub*: a
 walk-in account that has rented most films, or an actor who plays in all of them. Hubs are therefore
-left out of the counting. Each set carries a flag for each hub instead, and its best partners are
+left out of the counting. Each set carries a bitset of its hubs instead, and its best partners are
 among:
 
-1. sets that share an ordinary member with it, whose count is completed from the flags;
-2. sets that share only hubs. Those that share the same hubs differ in nothing but the tie-break,
-   so the first few for each combination of hubs are all that can matter.
+1. sets that share an ordinary member with it, whose count is completed from the bitsets;
+2. sets that share only hubs. Sets with equal bitsets are merged, and the rest are compared tile by
+   tile without a row per pair. Tiles whose sets have too few hubs to reach the last rank are
+   skipped.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join, match_sizes
+from reelmill.operators.ordered import with_dense_rank
 from reelmill.operators.ranking import top_k
 from reelmill.operators.sizing import lookup, shuffle_tasks
 from reelmill.scratch import materialize
 
-# A hub is a member that makes at least this many pairs, and this share of all pairs.
+# A hub is a member that makes at least this many pairs, and either this share of the pairs that
+# all members make or this share of the pairs that are possible.
 HUB_MIN_PAIRS = 100_000
 HUB_MIN_SHARE = 0.02
-# Combinations of hubs are enumerated, so there can be only a few. Others are joined in tiles.
-MAX_HUBS = 10
+HUB_MIN_DENSITY = 0.01
+# The widest bitset. Any further heavy members are counted like ordinary ones.
+MAX_HUBS = 1024
+TILE_BITSETS = 2048
 # The longest array of one member's items, and of one item's partners. Longer ones are joined too.
 MEMBER_ARRAY_LIMIT = 10_000
 PARTNER_ARRAY_LIMIT = 1_000_000
@@ -34,58 +44,123 @@ def _best(candidates: DataFrame, owner: str, k: int) -> DataFrame:
     return top_k(candidates, [owner], [F.desc("shared"), "other"], k)
 
 
+def _best_in_tiles(items: DataFrame, offers: DataFrame, lanes: int, k: int) -> DataFrame:
+    """For each ``item_hubs``, the ``k`` best offers of each ``strip`` that it asks for."""
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        def bits(column: pa.ChunkedArray) -> np.ndarray:
+            words = np.ascontiguousarray(pc.list_flatten(column).to_numpy())
+            return np.unpackbits(words.view(np.uint8)).reshape(len(column), -1).astype(float)
+
+        if not len(asking):
+            return pa.table({})
+        offered = offered.take(pc.sort_indices(offered["other"].combine_chunks()))
+        held, width = bits(offered["other_hubs"]), len(offered)
+        planes = bits(asking["item_hubs"]).reshape(len(asking), -1, held.shape[1])
+        weights = 2.0 ** np.arange(planes.shape[1]) @ planes
+        # One number orders by overlap and then by the offer's place.
+        costs = np.arange(width) - width * weights @ held.T
+        best = np.partition(costs, min(k, width) - 1)[:, :k].astype(np.int64)
+        rows, columns = np.nonzero(best < 0)
+        overlaps, places = np.divmod(best[rows, columns], width)
+        others = offered["other"].take(places)
+        found = {"item_hubs": asking["item_hubs"].take(rows), "other": others}
+        return pa.table({**found, "shared": -overlaps})
+
+    def tiles(rows: DataFrame, lane: Column):
+        tiled = rows.withColumn("lane", lane)
+        return tiled.repartition(shuffle_tasks(rows.sparkSession), *tile).groupBy(*tile)
+
+    tile = ["lane", "strip"]
+    schema = f"item_hubs array<bigint>, other {dict(offers.dtypes)['other']}, shared bigint"
+    return (
+        tiles(items, F.pmod(F.hash("item_hubs"), F.lit(lanes)))
+        .cogroup(tiles(offers, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))))
+        .applyInArrow(compare, schema)
+    )
+
+
 class _HubSplit:
-    """Two families of sets, split into ordinary members and arrays of weights for the hubs."""
+    """Two families of sets, split into ordinary members and bitsets of hubs.
+
+    An item has one bitset for each binary digit of its weights, laid end to end.
+    """
 
     def __init__(self, left: DataFrame, right: DataFrame):
         self.sizes = materialize(match_sizes(left, right, ["member"]))
+        self._heaviest = left.agg(F.max("weight")).first()[0] or 1
+        items, others = (
+            rows.agg(F.approx_count_distinct(owner).cast("double")).scalar()
+            for rows, owner in ((left, "item"), (right, "other"))
+        )
         all_pairs = self.sizes.agg(F.sum("pairs")).scalar()
-        large = F.greatest(all_pairs * HUB_MIN_SHARE, F.lit(HUB_MIN_PAIRS))
-        largest = self.sizes.where(F.col("pairs") >= large).orderBy(F.desc("pairs"), "member")
-        self.hubs = [row.member for row in largest.take(MAX_HUBS)]
-        self.left, self._items = self._split(left, "item", F.col("weight"))
-        self.right, self._others = self._split(right, "other", F.lit(1))
+        share = F.least(all_pairs * HUB_MIN_SHARE, items * others * HUB_MIN_DENSITY)
+        large = self.sizes.where(F.col("pairs") >= F.greatest(share, F.lit(HUB_MIN_PAIRS)))
+        self.hubs = [row.member for row in large.orderBy(F.desc("pairs"), "member").take(MAX_HUBS)]
+        self._words = ceil(len(self.hubs) / 64)
+        self.left, self._items = self._split(left, "item", F.col("weight"), self._heaviest)
+        self.right, self._others = self._split(right, "other", F.lit(1), 1)
 
     def _split(
-        self, sets: DataFrame, owner: str, weight: Column
+        self, sets: DataFrame, owner: str, weight: Column, heaviest: int
     ) -> tuple[DataFrame, DataFrame | None]:
         if not self.hubs:
             return sets.withColumn(f"{owner}_hubs", F.lit(0)), None
         is_hub = F.col("member").isin(self.hubs)
-        weights = (F.max(F.when(F.col("member") == hub, weight).otherwise(0)) for hub in self.hubs)
+        number = (F.array_position(F.lit(self.hubs), F.col("member")) - 1).cast("int")
+        bitsets = (
+            F.expr(f"bit_or(shiftleft(bigint(hub div 64 = {word}) * getbit(weight, {digit}), hub))")
+            for digit in range(heaviest.bit_length())
+            for word in range(self._words)
+        )
         holders = lookup(
-            sets.where(is_hub).groupBy(owner).agg(F.array(*weights).alias(f"{owner}_hubs"))
+            sets.where(is_hub)
+            .select(owner, number.alias("hub"), weight.alias("weight"))
+            .groupBy(owner)
+            .agg(F.array(*bitsets).alias(f"{owner}_hubs"))
         )
         return sets.where(~is_hub).join(holders, owner, "left"), holders
 
     def shared_hubs(self) -> Column:
         """What the hubs add to the overlap of an item and another set."""
-        products = (F.col("item_hubs")[i] * F.col("other_hubs")[i] for i in range(len(self.hubs)))
-        return F.coalesce(sum(products, F.lit(0)), F.lit(0))
+        counts = (
+            f"{2**digit} * bit_count(item_hubs[{digit * self._words + word}] & other_hubs[{word}])"
+            for digit in range(self._heaviest.bit_length())
+            for word in range(self._words)
+        )
+        return F.coalesce(F.expr(" + ".join(["0", *counts])), F.lit(0))
 
     def count_by_join(self, left: DataFrame) -> DataFrame:
         """The overlaps of some items with all sets that they share an ordinary member with."""
         shared = (F.sum("weight") + F.max(self.shared_hubs())).alias("shared")
         return grid_join(left, self.right, ["member"]).groupBy("item", "other").agg(shared)
 
-    def _by_combination(self, holders: DataFrame, column: str) -> DataFrame:
-        """One row for each non-empty subset of the hubs that a set holds, as a bit mask."""
-        held = sum((F.col(column)[i] > 0).cast("int") * 2**i for i in range(len(self.hubs)))
-        masks = holders.withColumn("combination", F.explode(F.sequence(F.lit(1), held)))
-        return masks.where(F.col("combination").bitwiseAND(held) == F.col("combination"))
-
     def _hub_partners(self, k: int) -> DataFrame:
         """The ``k`` best partners of each item, counting hubs alone."""
-        foremost = top_k(self._others, ["other_hubs"], ["other"], k)
-        # At most k rows for each of the 2 ** MAX_HUBS combinations, so this can be broadcast.
-        offers = top_k(self._by_combination(foremost, "other_hubs"), ["combination"], ["other"], k)
-        matches = (
-            self._by_combination(self._items.select("item_hubs").distinct(), "item_hubs")
-            .join(F.broadcast(offers), "combination")
-            .select("item_hubs", "other", self.shared_hubs().alias("shared"))
-            .distinct()
-        )
-        best = lookup(_best(matches, "item_hubs", k))
+        held = F.aggregate("other_hubs", F.lit(0), lambda total, word: total + F.bit_count(word))
+        foremost = top_k(self._others, ["other_hubs"], ["other"], k).withColumn("held", held)
+        placed = with_dense_rank(foremost, [], F.struct(-F.col("held"), "other"), "place")
+        offers = materialize(placed.withColumn("strip", F.expr(f"int(place / {TILE_BITSETS})")))
+        items = materialize(self._items.select("item_hubs").distinct())
+        lanes = ceil(items.count() / TILE_BITSETS)
+
+        asking = items.withColumn("strip", F.lit(0))
+        first = _best_in_tiles(asking, offers.where("strip = 0"), lanes, k)
+        found = materialize(first)
+        # The strips run from many hubs to few. At most one row per hub says where each count ends.
+        ends = offers.groupBy("held").agg(F.max("strip")).orderBy("held").collect()
+        if ends[0][1] > 0:
+            last = [next(end for held, end in ends if held >= n) for n in range(ends[-1].held + 1)]
+            to_beat = F.when(F.count("*") == k, F.min("shared")).otherwise(1)
+            deepest = F.lit(last)[F.ceil(to_beat / self._heaviest).cast("int")].alias("deepest")
+            further = (
+                found.groupBy("item_hubs")
+                .agg(deepest)
+                .where("deepest > 0")
+                .selectExpr("item_hubs", "explode(sequence(1, deepest)) AS strip")
+            )
+            found = found.unionByName(_best_in_tiles(further, offers.where("strip > 0"), lanes, k))
+        best = materialize(_best(found, "item_hubs", k))
         return self._items.join(best, "item_hubs").select("item", "other", "shared")
 
     def best(self, counted: DataFrame, k: int, eligible: Column) -> DataFrame:

@@ -133,7 +133,20 @@ def test_top_neighbours_through_hubs_arrays_and_joins(table, chance, monkeypatch
     assert rows_of(result) == in_order(expected)
 
 
+def test_more_hubs_than_one_word_holds_in_many_tiles(table, chance, monkeypatch):
+    monkeypatch.setattr(overlap, "HUB_MIN_PAIRS", 1)
+    monkeypatch.setattr(overlap, "TILE_BITSETS", 30)
+    sets = {n: {*chance.sample(range(70), n % 50), 100 + n // 3} for n in range(200)}
+    expected = []
+    for item, members in sets.items():
+        best = sorted((-len(members & theirs), o) for o, theirs in sets.items() if o != item)[:4]
+        expected += [(item, o, -n, rank) for rank, (n, o) in enumerate(best, 1) if n]
+    result = overlap.top_neighbours(table(_flat(sets), "item int, member int"), 4)
+    assert rows_of(result) == in_order(expected)
+
+
 def test_weighted_top_overlaps_between_two_families(table, chance, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_BITSETS", 8)
     monkeypatch.setattr(overlap, "HUB_MIN_PAIRS", 1)
     left, right = _skewed_sets(chance, 50, 25), _skewed_sets(chance, 70, 25)
     weights = {pair: chance.randint(1, 4) for pair in _flat(left)}
@@ -222,21 +235,32 @@ def test_components_of_long_chains(table, chance):
     assert rows_of(found, "nodes") == in_order((sorted(chain),) for chain in chains)
 
 
-def test_distances_along_chains_that_are_finished_in_tasks(table, monkeypatch):
-    monkeypatch.setattr(distances, "LAYERS_BEFORE_SPLIT", 2)
-    monkeypatch.setattr(distances, "PIECE_ROWS", 995)
+@pytest.mark.parametrize("thin_degree", [2, 16])
+def test_distances_along_contracted_chains(table, monkeypatch, thin_degree):
+    monkeypatch.setattr(distances, "LAYERS_BEFORE_CONTRACTION", 2)
+    monkeypatch.setattr(distances, "THIN_DEGREE", thin_degree)
     # A line from -40 to 500, a ring through 0, a cast of three, and a pair that is out of reach.
     ring = [0, *range(1001, 1009), 0]
     casts = [*pairwise(range(-40, 501)), *pairwise(ring), (0, 700), (700, 701, 702), (800, 801)]
+    # The line ends in six actors who have all played with each other.
+    casts += combinations(range(500, 506), 2)
     memberships = ((node, group) for group, cast in enumerate(casts) for node in cast)
     expected = {n: abs(n) for n in range(-40, 501)} | {700: 1, 701: 2, 702: 2}
-    expected |= {1000 + n: min(n, 9 - n) for n in range(1, 9)}
+    expected |= {1000 + n: min(n, 9 - n) for n in range(1, 9)} | dict.fromkeys(range(501, 506), 501)
     found = distances.hop_distances(
         table(memberships, "node long, group long"), table([(0,)], "node long")
     )
     assert rows_of(found) == sorted(expected.items())
 
 
+def test_a_chain_of_100000_hops_takes_a_few_dozen_steps(spark, monkeypatch):
+    steps, contract = [], distances._contract
+    monkeypatch.setattr(distances, "_contract", lambda *a: steps.append(a) or contract(*a))
+    chain = spark.range(100_000).selectExpr("explode(array(id, id + 1)) AS node", "id AS group")
+    found = distances.hop_distances(materialize(chain), spark.range(1).toDF("node"))
+    assert rows_of(found) == [(n, n) for n in range(100_001)] and len(steps) < 40
+
+
 def test_pagerank_with_a_split_hub_and_dangling_nodes(table, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_LANE", 2)
     edges = [(0, n, n) for n in range(1, 8)] + [(1, 0, 1), (2, 3, 5), (8, 0, 1)]
@@ -258,11 +282,19 @@ def test_a_hub_does_not_merge_communities(spark):
     memberships = [(node, group) for clique in cliques for node, group in product(clique, clique)]
     memberships += [(0, group) for clique in cliques for group in clique]
     source = materialize(spark.createDataFrame(memberships, "node long, group long"))
-    labels = dict(rows_of(graph.communities(source, iterations=2)))
+    labels = dict(rows_of(graph.communities(source)))
     found = [{labels[node] for node in clique} for clique in cliques]
     assert [len(own) for own in found] == [1] * 4 and len(set.union(*found)) == 4
 
 
+def test_one_more_step_gains_settled_communities_nothing(spark, chance):
+    ring = {((group + chance.randrange(9)) % 60, group) for group in range(60) for _ in range(5)}
+    source = materialize(spark.createDataFrame(list(ring), "node long, group long"))
+    propagation = graph.LabelPropagation(source, resolution=1.0)
+    settled = propagation.settle()
+    assert propagation.quality(propagation.step(settled)) <= propagation.quality(settled)
+
+
 def test_a_chart_keeps_its_greatest_groups(table):
     rows = table([("a", 1), ("b", 2), ("b", 3), ("c", 5), ("d", 9)], "name string, value int")
     chart = metric_query(rows, ["name"], {"total": F.sum("value")}, order_by="total", limit=2)
