@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _FRACTIONAL_VALUE = (
     r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 )
+# Text that no payload holds, since no sender can know it.
+_MARK = f"x{secrets.token_hex(8)}"
 STRING_TAG = "s"
 
 
@@ -21,20 +25,25 @@ def utf8_text(payload: Column) -> Column:
 
 def members(text: Column) -> Column:
     """Map the member names of one complete JSON object to their text; null for other input."""
-    # from_json stops after the first value. Placing the text in an array makes it read on to the
-    # closing element, so that anything after the object is an error.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    # from_json stops after the first value. Placing the text in an array makes it read on, and only
+    # finding the closing element proves that the text did not end the array by itself.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":null}}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    # Any size but two puts the index out of range. A CASE here would parse the text twice.
-    return F.get(values, 2 - F.array_size(values))
+    # Without it the index is out of range. A CASE here would parse the text twice.
+    return F.get(values, F.map_contains_key(F.get(values, 1), _MARK).cast("int") - 1)
 
 
-def quote_fractions(text: Column) -> Column:
-    """Turn members' fractional numbers into strings, so that parsing keeps their digits.
+def protect_fractions(text: Column) -> Column:
+    """Turn members' fractional numbers into marked strings, so that parsing keeps their digits.
 
     The parser would take them through a double, and read ``12345678.90`` as ``1.23456789E7``.
     """
-    return F.regexp_replace(text, _FRACTIONAL_VALUE, '$1"$2"')
+    return F.regexp_replace(text, _FRACTIONAL_VALUE, f'$1"{_MARK}$2{_MARK}"')
+
+
+def restore_fractions_sql(value: str) -> str:
+    """SQL that undoes :func:`protect_fractions` in a member's text, also inside nested objects."""
+    return f"""regexp_replace({value}, '"?{_MARK}"?', '')"""
 
 
 def tagged_members(text: Column) -> Column:
@@ -43,3 +52,12 @@ def tagged_members(text: Column) -> Column:
     No other JSON value starts with that letter, so ``"7"`` and ``7`` can be told apart.
     """
     return members(F.regexp_replace(text, _STRING, f'"{STRING_TAG}$1"'))
+
+
+def object_text(members: Column | str) -> Column:
+    """A map as a JSON object in its shortest form, with hexadecimal escapes in lower case."""
+    text = lowered = F.to_json(members)
+    for digit in "ABCDEF":
+        escape = rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}"
+        lowered = F.regexp_replace(lowered, escape, f"$1{digit.lower()}")
+    return F.when(text.contains("\\u00"), lowered).otherwise(text)

@@ -11,6 +11,8 @@ from reelmill.functions import json_text
 from reelmill.functions.values import case_sql, from_text_sql, row_key_sql, to_text_sql
 from reelmill.schema import MONEY, SPECS, TEXT, Field, TableSpec
 
+_MAY_HOLD_FRACTIONS = (MONEY, TEXT)
+
 
 def type_members(
     rows: DataFrame, specs: Sequence[TableSpec], table: str, unreadable: str = "NULL"
@@ -31,7 +33,10 @@ def type_members(
 
     def text(field: Field) -> str:
         owners = ", ".join(f"'{spec.name}'" for spec in specs if field in spec.fields)
-        return f"if({table} IN ({owners}), members['{field.name}'], NULL) AS _{field.name}"
+        member = f"members['{field.name}']"
+        if field.type in _MAY_HOLD_FRACTIONS:
+            member = json_text.restore_fractions_sql(member)
+        return f"if({table} IN ({owners}), {member}, NULL) AS _{field.name}"
 
     def value(field: Field) -> str:
         return f"{from_text_sql(f'_{field.name}', field)} AS {field.name}"
@@ -86,10 +91,10 @@ def decode(messages: DataFrame, specs: Sequence[TableSpec] = SPECS) -> DataFrame
              WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
              WHEN members IS NULL THEN 'malformed' END"""
     # Only money and text can hold a fraction, so the busy topics are spared the search for one.
-    exact = [spec.name for spec in specs if any(f.type in (MONEY, TEXT) for f in spec.fields)]
+    exact = [spec.name for spec in specs if any(f.type in _MAY_HOLD_FRACTIONS for f in spec.fields)]
     text = json_text.utf8_text(F.col("payload"))
     members = json_text.members(
-        F.when(F.col("topic").isin(exact), json_text.quote_fractions(text)).otherwise(text)
+        F.when(F.col("topic").isin(exact), json_text.protect_fractions(text)).otherwise(text)
     )
     return type_members(messages.withColumn("members", members), specs, "topic", unreadable)
 
