@@ -1,11 +1,13 @@
 import re
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from reelmill.schema import ACTOR, CATEGORY, FILM_ACTOR
-from reelmill.sinks.relational import Database, trial_database
+from reelmill.sinks.relational import DIALECTS, Database, trial_database
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sinks.wide_column import CassandraStore, FolderStore
 from reelmill.streaming.databases import ingest_to_relational_tables, ingest_to_wide_column_tables
@@ -59,6 +61,37 @@ def test_a_refused_insert_fails_the_run_and_is_retried(spark, tmp_path):
         assert rows_of(report) == [("actor", 1, 0, 0, 0)]
 
 
+def test_rows_that_were_there_before_count_as_no_outcome(spark, tmp_path):
+    folder, rows = str(tmp_path), [(n, "Drama", None) for n in range(5)]
+    sent = [message("category", n, {"category_id": n}) for n in (4, 5)]
+    add_rows(folder, "topic_messages", sent)
+    with trial_database(spark) as database:
+        database.create_if_absent(CATEGORY)
+        database.insert_new(CATEGORY, spark.createDataFrame(rows, CATEGORY.ddl))
+        report = ingest_to_relational_tables(spark, folder, folder, ["category"], database)
+        assert rows_of(report) == [("category", 1, 1, 0, 0)]
+
+
+def test_a_failed_swap_leaves_the_earlier_result(spark, monkeypatch):
+    with trial_database(spark, schema="shop") as database:
+        database.replace_table("numbers", spark.range(2))
+        monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], rename="NOT SQL"))
+        with pytest.raises(Py4JJavaError):
+            database.replace_table("numbers", spark.range(5))
+        assert rows_of(database.read_result("numbers", "id")) == [(0,), (1,)]
+
+
+def test_mysql_gets_its_own_statements_to_insert_and_to_swap(spark):
+    mysql = Database(spark, "jdbc:mysql://db/lake")
+    assert mysql.insert_new_sql(CATEGORY) == (
+        "INSERT INTO category (`category_id`, `name`, `last_update`)"
+        " SELECT DISTINCT s.`category_id`, s.`name`, s.`last_update` FROM category_incoming s"
+        " WHERE NOT EXISTS (SELECT 1 FROM category t WHERE t.`category_id` = s.`category_id`)"
+    )
+    assert mysql.swap_sql("top", exists=False) == ["RENAME TABLE top_incoming TO top"]
+    assert "RENAME TABLE top TO top_outgoing, top_incoming TO top" in mysql.swap_sql("top", True)
+
+
 def test_ddl_follows_the_dialect(spark):
     postgres = Database(spark, "jdbc:postgresql://db/lake", schema="shop")
     assert postgres.create_table_sql(FILM_ACTOR) == (
