@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Return the bytes of each file that matches a pattern."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return {status.getPath().toString(): status.getLen() for status in found}
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.isDirectory(resolved)
@@ -36,14 +45,42 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(resolved, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.create(resolved, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def pin(spark: SparkSession, folder: str, value: str) -> None:
+    """Record in ``folder`` a setting that stored progress relies on, and refuse any other."""
+    for marker in glob(spark, f"{folder}/*"):
+        if (pinned := posixpath.basename(marker)) != value:
+            raise ValueError(f"{folder} is {pinned}; use another output folder for {value}")
+    make_marker(spark, f"{folder}/{value}")
+
+
 class OwnFolder:
     """A new folder, named by a prefix and a random id. No other kind of path can be removed."""
 
     def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
         self.path = f"{prefix}_{uuid.uuid4().hex}"
         make_folder(spark, self.path)
         self._file_system, self._resolved = _resolve(spark, self.path)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file of this folder another name in it. Both are relative paths."""
+        _, old = _resolve(self._spark, f"{self.path}/{source}")
+        _, new = _resolve(self._spark, f"{self.path}/{target}")
+        if not (self._file_system.mkdirs(new.getParent()) and self._file_system.rename(old, new)):
+            raise OSError(f"cannot name {source} as {target} in {self.path}")
+
     def remove(self) -> None:
         self._file_system.delete(self._resolved, True)
 

@@ -6,6 +6,8 @@ null. Exports differ in their headers, and the messages must keep that distincti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,11 +28,18 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, as the ends of a multi-line record do."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def leaves_quote_open(line: Column, was_open: bool = False) -> Column:
+    """Whether a line ends inside a quoted field, given whether it starts inside one."""
+    resumed = F.concat(F.lit('"'), line) if was_open else line
+    ends_open = resumed.rlike(rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), ends_open).otherwise(was_open)
+
+
+def record(texts: Sequence[Column]) -> Column:
+    """A record of these fields, with quotes only where they are needed. Null is empty."""
 
+    def quoted(text: Column) -> Column:
+        wrapped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[,"\r\n]'), wrapped).otherwise(F.coalesce(text, F.lit("")))
 
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next one."""
-    return line.rlike(rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return F.concat_ws(",", *map(quoted, texts))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import csv_text
 from reelmill.operators.decode import type_members
+from reelmill.operators.ordered import count_before, with_running
+from reelmill.operators.sizing import lookup
 from reelmill.schema import TableSpec
 from reelmill.scratch import materialize
 
@@ -54,3 +56,27 @@ def typed_records(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The data records of some tables, with typed columns and a verdict like decoded messages."""
     wanted = records.where(F.col("table_name").isin([spec.name for spec in specs]))
     return type_members(data_records(wanted), specs, "table_name")
+
+
+def with_chunks(records: DataFrame, num_chunks: int) -> DataFrame:
+    """Give stored records a ``chunk_no`` and ``chunk_position`` in their file, both from 1.
+
+    The chunks are in record order, and their sizes differ by one at most, the longer ones first.
+    The parts of a file count as one, in the order of their names. This is ``ntile`` without
+    sending a file to a single task.
+    """
+    named = records.withColumn("whole", F.struct("export_id", "table_name"))
+    return (
+        with_running(named, ["whole"], ["file", "record_no"], i=count_before())
+        .join(lookup(named.groupBy("whole").agg(F.count("*").alias("size"))), "whole")
+        .selectExpr("*", f"size div {num_chunks} AS short", f"size % {num_chunks} AS longer")
+        .selectExpr(
+            "*",
+            "if(i < longer * (short + 1), i div (short + 1), (i - longer) div short) AS chunk",
+        )
+        .selectExpr(
+            *records.columns,
+            "int(chunk + 1) AS chunk_no",
+            "i - chunk * short - least(chunk, longer) + 1 AS chunk_position",
+        )
+    )

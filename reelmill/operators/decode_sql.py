@@ -52,19 +52,24 @@ _DECODED_TOPICS = ",\n".join(
     for spec in SPECS
 )
 
-# Defines `decoded` with all messages of the seven topics, and `sent_<table>` with the valid ones.
-MESSAGES = f"""
+
+def decoded_from(messages: str) -> str:
+    """Define ``decoded``, all messages of the seven topics, and the valid ``sent_<table>``."""
+    return f"""
 objects AS MATERIALIZED (
     SELECT *, try(decode(payload)) AS text,
            CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS body,
            CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
                 WHEN body IS NULL THEN 'malformed' END AS unreadable
-    FROM topic_messages),
+    FROM {messages}),
 {_DECODED_TOPICS},
 {for_each_table("sent_{table} AS (FROM decoded_{table} WHERE reason IS NULL)", ", ")},
 decoded AS ({for_each_table("FROM decoded_{table}")}),
 sent AS (FROM decoded WHERE reason IS NULL)"""
 
+
+MESSAGES = decoded_from("topic_messages")
+
 _TYPED_FILES = ",\n".join(
     f"exported_{spec.name} AS ("
     + _checked(

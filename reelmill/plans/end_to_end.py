@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.dashboard import category_pie, rank_bar
-from reelmill.plans.exports import publish_exports
+from reelmill.plans.delivery import deliver_exports
 from reelmill.plans.recommendations import store_recommendations
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.topics import FolderLog, TopicLog
+from reelmill.sources.topics import TopicLog, open_log
 from reelmill.streaming.consumer import Consumer
-from reelmill.streaming.ingest import land
+from reelmill.streaming.ingest import land_current
 
 
 def csv_to_dashboard(
@@ -18,13 +18,14 @@ def csv_to_dashboard(
 ) -> DataFrame:
     """Publish CSV exports, land them, and store recommendations and both charts' data.
 
-    Returns the recommendations. After a stop at any stage, run it again with the same ``out_dir``.
+    Returns the recommendations. After a stop at any stage, run it again with the same ``out_dir``:
+    no record is published or landed twice.
     """
     warehouse = Warehouse(spark, out_dir)
-    log = log or FolderLog.in_folder(spark, warehouse.path)
-    publish_exports(spark, export_dir, log)
-    landing = land(Consumer(spark, "landing", out_dir=warehouse.path, log=log))
-    tables = landing.store_current(warehouse.namespace("current"))
+    log = open_log(spark, warehouse.path, log)
+    deliver_exports(export_dir, warehouse, log)
+    consumer = Consumer(spark, "landing", out_dir=warehouse.path, log=log)
+    tables = land_current(consumer, warehouse.namespace("current"))
     recommendations = store_recommendations(tables, warehouse)
     warehouse.snapshot_table("dashboard_category_pie").replace(category_pie(recommendations))
     warehouse.snapshot_table("dashboard_rank_bar").replace(rank_bar(recommendations))

@@ -8,39 +8,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions import json_text
 from reelmill.operators import decode
-from reelmill.operators.csv_records import data_records, file_headers, typed_records, with_members
-from reelmill.operators.ordered import count_before, with_running
+from reelmill.operators.csv_records import (
+    data_records,
+    file_headers,
+    typed_records,
+    with_chunks,
+    with_members,
+)
 from reelmill.operators.ranking import greatest_per_key
-from reelmill.operators.sizing import lookup
 from reelmill.schema import RENTAL, SPECS, TOPICS, TableSpec, spec_for, specs_for
 from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.csv_files import export_records
+from reelmill.sources.csv_files import export_records, read_records, write_exports
 from reelmill.sources.landed import Tables
-from reelmill.sources.topics import FolderLog, TopicLog
+from reelmill.sources.topics import TopicLog, open_log
 
 # How consumers expect the time of sending: month first, in UTC.
 CREATED_AT_FORMAT = "%m/%d/%Y, %H:%M:%S"
-FIXED_CLOCK = dt.datetime(2025, 3, 4, 15, 6, 7)
 
 
-@scratch_scope()
-def publish_exports(
-    spark: SparkSession, export_dir: str, log: TopicLog, topics: Sequence[str] = TOPICS
-) -> None:
-    """Send every data record of the exports to the topic of its table, as a JSON object.
+def export_messages(
+    spark: SparkSession, export_dir: str, topics: Sequence[str] = TOPICS
+) -> DataFrame:
+    """Every data record of the exports, with its place, as a ``topic`` and a JSON ``payload``.
 
     Members follow the file's header, and values are the fields' text, neither typed nor checked:
-    that is left to the consumer. A missing file is logged, and the others are still sent.
+    that is left to the consumer. A missing file is logged, and the others are still read.
     """
     tables = [spec.name for spec in specs_for(topics)]
     records = export_records(spark, export_dir, tables).where(F.col("table_name").isin(tables))
-    log.publish(
-        data_records(records).selectExpr("table_name AS topic", "to_json(members) AS payload")
+    topic, payload = F.col("table_name").alias("topic"), json_text.object_text("members")
+    return data_records(records).select(
+        "export_id", "table_name", "file", "record_no", topic, payload.alias("payload")
     )
 
 
+@scratch_scope()
 def publish_csv_exports(
     spark: SparkSession,
     export_dir: str,
@@ -49,8 +54,8 @@ def publish_csv_exports(
     log: TopicLog | None = None,
 ) -> DataFrame:
     """Publish a folder of CSV exports, and return the messages that the topics then hold."""
-    log = log or FolderLog.in_folder(spark, Warehouse(spark, out_dir).path)
-    publish_exports(spark, export_dir, log, topics)
+    log = open_log(spark, Warehouse(spark, out_dir).path, log)
+    log.publish(export_messages(spark, export_dir, topics))
     return log.read(topics).select("topic", F.col("payload").cast("string"))
 
 
@@ -75,7 +80,7 @@ def republish_table(
 
     ``sent_at`` is in UTC and defaults to now.
     """
-    log = log or FolderLog.in_folder(spark, Warehouse(spark, out_dir).path)
+    log = open_log(spark, Warehouse(spark, out_dir).path, log)
     publish_table(Tables.in_folder(spark, data_dir)[table], spec_for(table), log, sent_at)
     return log.read([table]).select("topic", F.col("payload").cast("string"))
 
@@ -84,10 +89,11 @@ def republish_stamped_rentals(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    sent_at: dt.datetime = FIXED_CLOCK,
+    sent_at: dt.datetime | None = None,
+    log: TopicLog | None = None,
 ) -> DataFrame:
-    """Replay the rentals under a fixed clock, so that the payloads of two runs can be compared."""
-    sent = republish_table(spark, data_dir, out_dir, RENTAL.name, sent_at)
+    """Replay the rentals, stamped with the time of sending, and list each message with its id."""
+    sent = republish_table(spark, data_dir, out_dir, RENTAL.name, sent_at, log)
     rental_id = F.get_json_object("payload", "$.rental_id").try_cast("bigint").alias("rental_id")
     return sent.select("topic", rental_id, "payload")
 
@@ -121,9 +127,10 @@ def reload_table(
     spec, warehouse = spec_for(table), Warehouse(spark, out_dir)
     rows = _valid_records(export_records(spark, export_dir, [table]), spec, warehouse)
     stored = warehouse.snapshot_table(table)
-    empty = stored.truncate()
+    if stored.version() is not None:
+        stored.truncate()
     last = greatest_per_key(rows, spec.key, ["export_id", "file", "record_no"])
-    return stored.replace(last.select(*empty.columns))
+    return stored.replace(last.select(*spec.columns))
 
 
 def audit_files(records: DataFrame) -> DataFrame:
@@ -170,25 +177,22 @@ def csv_file_audit(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def ordered_publish_chunks(spark: SparkSession, export_dir: str, num_chunks: int = 8) -> DataFrame:
-    """Cut each file's data records into ordered chunks whose sizes differ by one at most.
+    """Cut each file's data records into ordered chunks whose sizes differ by one at most."""
+    records = export_records(spark, export_dir).where("NOT is_header AND record_text != ''")
+    places = materialize(records.select("export_id", "table_name", "file", "record_no"))
+    return with_chunks(places, num_chunks).drop("file")
+
 
-    The longer chunks come first. This is ``ntile`` without sending a file to a single task.
+def export_tables_to_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = TOPICS
+) -> DataFrame:
+    """Write landed tables as CSV exports in ``<out_dir>/exports``, and return their records.
+
+    The new exports replace the earlier ones in full, once they are complete. Every job that reads
+    exports takes that folder as it is.
     """
-    key = ["export_id", "table_name"]
-    records = export_records(spark, export_dir).where("NOT is_header AND record_text != ''")
-    data = materialize(records.select(*key, "file", "record_no"))
-    return (
-        with_running(data, ["file"], ["record_no"], i=count_before())
-        .join(lookup(data.groupBy("file").agg(F.count("*").alias("size"))), "file")
-        .selectExpr("*", f"size div {num_chunks} AS short", f"size % {num_chunks} AS longer")
-        .selectExpr(
-            "*",
-            "if(i < longer * (short + 1), i div (short + 1), (i - longer) div short) AS chunk",
-        )
-        .selectExpr(
-            *key,
-            "record_no",
-            "int(chunk + 1) AS chunk_no",
-            "i - chunk * short - least(chunk, longer) + 1 AS chunk_position",
-        )
-    )
+    landed, folder = Tables.in_folder(spark, data_dir), f"{Warehouse(spark, out_dir).path}/exports"
+    specs = specs_for(tables)
+    write_exports(spark, {spec: landed[spec.name] for spec in specs}, folder)
+    records = read_records(spark, folder, [spec.name for spec in specs], skip_missing=True)
+    return records.where("NOT is_header").select("table_name", "record_text")

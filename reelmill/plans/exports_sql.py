@@ -1,6 +1,7 @@
 """The export jobs in plain DuckDB SQL."""
 
 from reelmill.operators.decode_sql import RECORDS, for_each_table
+from reelmill.schema import SPECS, TIME, Field
 
 CSV_FILE_AUDIT = f"""
 WITH {RECORDS},
@@ -45,3 +46,17 @@ SELECT 'rental' AS topic, rental_id, json_object(
     'last_update', concat(strftime(last_update, '%Y-%m-%d %H:%M:%S')),
     'created_at', '03/04/2025, 15:06:07')::varchar AS payload
 FROM rental"""
+
+
+def _csv_field(field: Field) -> str:
+    value = f"strftime({field.name}, '%Y-%m-%d %H:%M:%S')" if field.type == TIME else field.name
+    quoted = f"""'"' || replace(concat({value}), '"', '""') || '"'"""
+    return rf"""if(regexp_matches(concat({value}), '[,"\r\n]'), {quoted}, concat({value}))"""
+
+
+EXPORT_TABLES_TO_CSV = "\nUNION ALL\n".join(
+    f"""SELECT '{spec.name}' AS table_name,
+               concat_ws(',', {", ".join(map(_csv_field, spec.fields))}) AS record_text
+        FROM {spec.name}"""
+    for spec in SPECS
+)

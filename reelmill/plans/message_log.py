@@ -16,33 +16,39 @@ from reelmill.scratch import materialize
 from reelmill.sinks.landing import QUARANTINE_COLUMNS
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
-from reelmill.sources.topics import SENT_ORDER, FolderLog
+from reelmill.sources.topics import SENT_ORDER, TopicLog, open_log
 
 
-def decode_topic(spark: SparkSession, data_dir: str, topic: str = RENTAL.name) -> DataFrame:
+def decode_topic(
+    spark: SparkSession, data_dir: str, topic: str = RENTAL.name, log: TopicLog | None = None
+) -> DataFrame:
     """Decode the valid messages of any one topic into typed rows, with their place in the log."""
     spec = spec_for(topic)
-    rows = decode.valid(decode.decode(FolderLog.in_folder(spark, data_dir).read([topic]), [spec]))
+    rows = decode.valid(decode.decode(open_log(spark, data_dir, log).read([topic]), [spec]))
     return rows.select("partition_no", "msg_offset", *spec.columns)
 
 
-def decode_film_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_film_messages(
+    spark: SparkSession, data_dir: str, log: TopicLog | None = None
+) -> DataFrame:
     """Decode the film topic, with exact money values and text as it was sent."""
-    return decode_topic(spark, data_dir, FILM.name)
+    return decode_topic(spark, data_dir, FILM.name, log)
 
 
 def quarantine_bad_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log: TopicLog | None = None
 ) -> DataFrame:
     """Store every message that cannot land, strays included, with its bytes and the reason."""
-    rejects = decode.rejected(decode.decode(FolderLog.in_folder(spark, data_dir).read()))
+    rejects = decode.rejected(decode.decode(open_log(spark, data_dir, log).read()))
     table = Warehouse(spark, out_dir).snapshot_table("quarantine")
     return table.replace(rejects.select(*QUARANTINE_COLUMNS))
 
 
-def compact_topic_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_topic_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log: TopicLog | None = None
+) -> DataFrame:
     """Store the last valid message of every row, one folder per topic, to make replays short."""
-    messages = decode.valid(decode.decode(FolderLog.in_folder(spark, data_dir).read(TOPICS)))
+    messages = decode.valid(decode.decode(open_log(spark, data_dir, log).read(TOPICS)))
     kept = (
         messages.groupBy("topic", "row_key")
         .agg(F.max(F.struct(*SENT_ORDER, "payload")).alias("last"), F.count("*").alias("sent"))
@@ -60,11 +66,13 @@ def compact_topic_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.withColumn("payload", F.col("payload").cast("string"))
 
 
-def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_partition_audit(
+    spark: SparkSession, data_dir: str, log: TopicLog | None = None
+) -> DataFrame:
     """Report each partition's volume, its offset range and the offsets missing from it."""
     partition = ["topic", "partition_no"]
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes")
-    messages = FolderLog.in_folder(spark, data_dir).read().select(*partition, "msg_offset", size)
+    messages = open_log(spark, data_dir, log).read().select(*partition, "msg_offset", size)
     gap = F.coalesce(F.col("msg_offset") - F.col("previous") - 1, F.lit(0))
     return (
         with_running(messages, partition, ["msg_offset"], previous=max_before("msg_offset"))
@@ -80,7 +88,9 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_schema_drift(
+    spark: SparkSession, data_dir: str, log: TopicLog | None = None
+) -> DataFrame:
     """Show per topic and member how often senders add it, omit it, empty it or send no string.
 
     Every readable JSON object counts, valid or not.
@@ -91,7 +101,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array_append(F.array_distinct(F.map_keys("members")), "")
     value = F.col("members")[F.col("name")]
     sent = (
-        FolderLog.in_folder(spark, data_dir)
+        open_log(spark, data_dir, log)
         .read(TOPICS)
         .select("topic", members.alias("members"))
         .withColumn("name", F.explode(names))
@@ -145,11 +155,13 @@ def _landed_matches(landed: DataFrame, latest: DataFrame, spec: TableSpec) -> Da
     )
 
 
-def reconcile_log_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_log_with_tables(
+    spark: SparkSession, data_dir: str, log: TopicLog | None = None
+) -> DataFrame:
     """Say whether each key's newest message is new to its table, the same, stale or changed."""
     tables = Tables.in_folder(spark, data_dir)
     key = ["topic", "row_key"]
-    messages = decode.valid(decode.decode(FolderLog.in_folder(spark, data_dir).read(TOPICS)))
+    messages = decode.valid(decode.decode(open_log(spark, data_dir, log).read(TOPICS)))
     latest = materialize(greatest_per_key(messages.drop("payload"), key, PRECEDENCE))
     matches = (_landed_matches(tables[spec.name], latest, spec) for spec in SPECS)
     sent_update, landed_update = F.max("last_update"), F.max("landed_update")

@@ -11,10 +11,12 @@ from reelmill.functions.times import moment
 from reelmill.operators.sizing import lookup
 from reelmill.operators.unseen import first_unseen, most_popular_first, rank_lists, search_depth
 from reelmill.plans import facts
+from reelmill.schema import CATEGORY, FILM, FILM_CATEGORY, INVENTORY, RENTAL
 from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
 
+RECOMMENDER_INPUTS = (RENTAL, INVENTORY, FILM, FILM_CATEGORY, CATEGORY)
 TABLE = "category_recommendations_ranked"
 COLUMNS = (
     "customer_id",

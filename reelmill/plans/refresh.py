@@ -12,30 +12,29 @@ from reelmill.operators import decode
 from reelmill.operators.ordered import max_before, with_running
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.versions import merge_versions, sent_versions
-from reelmill.plans.recommendations import store_recommendations
-from reelmill.schema import CATEGORY, FILM, FILM_CATEGORY, INVENTORY, RENTAL, TableSpec
+from reelmill.plans.recommendations import RECOMMENDER_INPUTS, store_recommendations
+from reelmill.schema import FILM, TableSpec
 from reelmill.scratch import materialize, scratch_scope
 from reelmill.session import run_together
 from reelmill.sinks.landing import QUARANTINE_COLUMNS
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.landed import Tables
-from reelmill.sources.topics import SENT_ORDER, FolderLog
+from reelmill.sources.topics import SENT_ORDER, TopicLog, open_log
 
-_RECOMMENDER_INPUTS = (RENTAL, INVENTORY, FILM, FILM_CATEGORY, CATEGORY)
 _RENTAL_TERMS = ("rental_rate", "rental_duration", "rating")
 
 
 @scratch_scope()
 def refresh_recommendations_from_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log: TopicLog | None = None
 ) -> DataFrame:
     """Merge the log into the five tables that the recommender reads, then recommend afresh."""
     landed, warehouse = Tables.in_folder(spark, data_dir), Warehouse(spark, out_dir)
     merged = warehouse.namespace("merged")
-    topics = [spec.name for spec in _RECOMMENDER_INPUTS]
-    messages = FolderLog.in_folder(spark, data_dir).read(topics)
+    topics = [spec.name for spec in RECOMMENDER_INPUTS]
+    messages = open_log(spark, data_dir, log).read(topics)
     decoded = materialize(
-        decode.forget_valid_payloads(decode.decode(messages, _RECOMMENDER_INPUTS))
+        decode.forget_valid_payloads(decode.decode(messages, RECOMMENDER_INPUTS))
     )
     rejects = decode.rejected(decoded).select(*QUARANTINE_COLUMNS)
     merged.snapshot_table("quarantine").replace(rejects)
@@ -44,17 +43,19 @@ def refresh_recommendations_from_log(
         rows = merge_versions(landed[spec.name], sent_versions(decode.valid(decoded), spec), spec)
         return merged.snapshot_table(spec.name).replace(rows)
 
-    current = run_together(spark, [partial(merge, spec) for spec in _RECOMMENDER_INPUTS])
+    current = run_together(spark, [partial(merge, spec) for spec in RECOMMENDER_INPUTS])
     return store_recommendations(Tables.of(dict(zip(topics, current))), warehouse)
 
 
 @scratch_scope()
-def film_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def film_price_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log: TopicLog | None = None
+) -> DataFrame:
     """Store the periods in which each film kept the same price, loan period and rating.
 
     A period runs from one change's ``last_update`` to the next; the last one has no end.
     """
-    messages = FolderLog.in_folder(spark, data_dir).read([FILM.name])
+    messages = open_log(spark, data_dir, log).read([FILM.name])
     sent = sent_versions(decode.valid(decode.decode(messages, [FILM])), FILM)
     dated = sent.unionByName(Tables.in_folder(spark, data_dir)["film"], allowMissingColumns=True)
     versions = greatest_per_key(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from reelmill.operators.joins import union_all
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.schema import TableSpec
 from reelmill.session import run_together
+from reelmill.sinks.small_files import MergeableTable
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.landed import Tables
+from reelmill.sources.landed import Tables, current_table
 
 POSITION_DDL = "partition_no bigint, msg_offset bigint"
 QUARANTINE_COLUMNS = ("topic", "partition_no", "msg_offset", "reason", "column_name", "payload")
@@ -37,22 +38,31 @@ class Quarantine:
 
 
 class LandingTables:
-    """Typed tables in which each row also says which message and which run brought it."""
+    """Typed tables in which each row also says which message and which run brought it.
+
+    A row from a corrected message has that message's topic in ``corrected_from``.
+    """
 
     def __init__(self, warehouse: Warehouse, specs: Sequence[TableSpec]):
+        def open_table(spec: TableSpec) -> MergeableTable:
+            ddl = f"{spec.ddl}, {POSITION_DDL}, run_no int, corrected_from string"
+            return MergeableTable(self.spark, warehouse.batch_table(spec.name, ddl).path, ddl)
+
         self.spark = warehouse.spark
-        self._tables = {
-            spec: warehouse.batch_table(spec.name, f"{spec.ddl}, {POSITION_DDL}, run_no int")
-            for spec in specs
-        }
+        self._tables = {spec: open_table(spec) for spec in specs}
+        # A table object removes the versions that it wrote and has outgrown, so it is kept.
+        self._current_table = cache(partial(current_table, self.spark))
+
+    def __getitem__(self, spec: TableSpec) -> MergeableTable:
+        return self._tables[spec]
 
     def append(self, rows: DataFrame, batch_id: int, run_no: int) -> None:
         """Route a batch of valid rows to the tables of their topics."""
+        origin = [c for c in ("partition_no", "msg_offset", "corrected_from") if c in rows.columns]
 
         def append_to(spec: TableSpec) -> None:
             own = rows.where(F.col("topic") == spec.name).withColumn("run_no", F.lit(run_no))
-            columns = [*spec.columns, "partition_no", "msg_offset", "run_no"]
-            self._tables[spec].append(own.select(*columns), batch_id)
+            self._tables[spec].append(own.select(*spec.columns, *origin, "run_no"), batch_id)
 
         run_together(self.spark, [partial(append_to, spec) for spec in self._tables])
 
@@ -68,16 +78,23 @@ class LandingTables:
             for spec, table in self._tables.items()
         )
 
-    def store_current(self, warehouse: Warehouse) -> Tables:
+    def store_current(self, warehouse: Warehouse, last_batch: int) -> Tables:
         """Store the newest landed row of each key, which is the form that the analyses read.
 
-        Ties are settled by the rows' own values, so neither the order of arrival nor a file that
-        was sent twice changes anything.
+        Only the batches since the last call, up to ``last_batch``, are read, and only the id
+        ranges that they touch are rewritten. Ties are settled by the rows' own values, so neither
+        the order of arrival nor a file that was sent twice changes anything.
         """
 
-        def store(spec: TableSpec) -> tuple[str, DataFrame]:
-            rows = self.read(spec).select(*spec.columns)
-            newest = greatest_per_key(rows, spec.key, ["last_update", *spec.columns])
-            return spec.name, warehouse.snapshot_table(spec.name).replace(newest)
-
-        return Tables.of(dict(run_together(self.spark, [partial(store, s) for s in self._tables])))
+        def store(spec: TableSpec) -> None:
+            current = self._current_table(warehouse.path, spec)
+            done = current.version()
+            if done is None or done < last_batch:
+                batches = range(0 if done is None else done + 1, last_batch + 1)
+                news = self._tables[spec].read(batches).select(*spec.columns)
+                rows = current.read(near=news).unionByName(news)
+                newest = greatest_per_key(rows, spec.key, ["last_update", *spec.columns])
+                current.replace_ranges(newest, last_batch)
+
+        run_together(self.spark, [partial(store, spec) for spec in self._tables])
+        return Tables.in_folder(self.spark, warehouse.path)

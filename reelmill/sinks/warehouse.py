@@ -6,16 +6,20 @@ These are folder conventions on top of Spark's own writer. Each table has one wr
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.scratch import scratch_path
 
-_COMPLETE = "_complete"
+_COMPLETE, _RANGED, _RANGE = "_complete", "_ranged", "id_range"
+# So many consecutive ids share a folder. The folders are reused in turn, which bounds their number.
+IDS_PER_RANGE, MAX_RANGES = 1 << 20, 4096
 
 
 class SnapshotTable:
@@ -30,12 +34,15 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._own_versions: list[files.OwnFolder] = []
+        self._own_versions: dict[str, files.OwnFolder] = {}
 
-    def _current(self) -> tuple[int, str] | None:
+    def _versions(self) -> list[tuple[int, str]]:
+        """The number and folder of each complete version, oldest first."""
         folders = map(posixpath.dirname, files.glob(self.spark, f"{self.path}/v*_*/{_COMPLETE}"))
-        numbered = ((int(posixpath.basename(f)[1:].partition("_")[0]), f) for f in folders)
-        return max(numbered, default=None)
+        return sorted((int(posixpath.basename(f)[1:].partition("_")[0]), f) for f in folders)
+
+    def _current(self) -> tuple[int, str] | None:
+        return max(self._versions(), default=None)
 
     def version(self) -> int | None:
         """The number of the current content, or None if the table was never written."""
@@ -60,17 +67,28 @@ class SnapshotTable:
             f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.location()}`"
         )
 
+    @contextmanager
+    def new_version(self, number: int | None = None) -> Iterator[files.OwnFolder]:
+        """A folder to fill, which becomes current if the block ends without an error."""
+        number = (self.version() or 0) + 1 if number is None else number
+        folder = files.OwnFolder(self.spark, f"{self.path}/v{number}")
+        yield folder
+        needed = {posixpath.basename(path) for path in self._in_use()}
+        files.make_marker(self.spark, f"{folder.path}/{_COMPLETE}")
+        for name in self._own_versions.keys() - needed:
+            self._own_versions.pop(name).remove()
+        self._own_versions[posixpath.basename(folder.path)] = folder
+
+    def _in_use(self) -> list[str]:
+        """The version folders that a reader opens now."""
+        return [folder for _, folder in self._versions()[-1:]]
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        number = (self.version() or 0) + 1 if version is None else version
-        folder = files.OwnFolder(self.spark, f"{self.path}/v{number}")
-        rows.write.parquet(folder.path, "append", list(partition_by) or None)
-        files.make_marker(self.spark, f"{folder.path}/{_COMPLETE}")
-        self._own_versions.append(folder)
-        if len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
+        with self.new_version(version) as folder:
+            rows.write.parquet(folder.path, "append", list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
     def truncate(self) -> DataFrame:
@@ -78,6 +96,57 @@ class SnapshotTable:
         return self.replace(self.read().limit(0))
 
 
+def _id_range(column: str | None) -> Column:
+    ids = F.coalesce(column or F.lit(None), F.lit(0))
+    return F.pmod(F.floor(ids / IDS_PER_RANGE), F.lit(MAX_RANGES)).alias(_RANGE)
+
+
+def _by_range(rows: DataFrame, column: str | None) -> DataFrameWriter:
+    return rows.select("*", _id_range(column)).hint("rebalance", _RANGE).write.partitionBy(_RANGE)
+
+
+def _ranges_of(rows: DataFrame, column: str | None) -> set[str]:
+    """The names of the range folders, at most ``MAX_RANGES``, in which these rows belong."""
+    return {f"{_RANGE}={row[0]}" for row in rows.select(_id_range(column)).distinct().collect()}
+
+
+class RangedSnapshot(SnapshotTable):
+    """A table that is cut by ranges of the id ``ranged_by``, and replaced range by range.
+
+    A version holds only the ranges that it changes. Ids grow with time, so news touch few of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, ranged_by: str | None):
+        super().__init__(spark, path)
+        self.ddl, self.ranged_by = ddl, ranged_by
+
+    def exists(self) -> bool:
+        return bool(files.glob(self.spark, f"{self.path}/{_RANGED}"))
+
+    def _ranges(self) -> dict[str, str]:
+        """The newest folder of each range."""
+        numbers = {folder: number for number, folder in self._versions()}
+        written = map(posixpath.split, files.glob(self.spark, f"{self.path}/v*_*/{_RANGE}=*"))
+        complete = sorted((numbers[at], at, name) for at, name in written if at in numbers)
+        return {name: f"{version}/{name}" for _, version, name in complete}
+
+    def _in_use(self) -> list[str]:
+        return [*super()._in_use(), *map(posixpath.dirname, self._ranges().values())]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the ranges in which the rows ``near`` belong."""
+        ranges = self._ranges()
+        if ranges and near is not None:
+            ranges = {name: ranges[name] for name in _ranges_of(near, self.ranged_by) & set(ranges)}
+        return self.spark.read.schema(self.ddl).parquet(*ranges.values())
+
+    def replace_ranges(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole content of the ranges in which they belong."""
+        files.make_marker(self.spark, f"{self.path}/{_RANGED}")
+        with self.new_version(version) as folder:
+            _by_range(rows, self.ranged_by).parquet(folder.path, "append")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one folder per micro-batch, which a retried batch writes anew."""
@@ -91,63 +160,87 @@ class BatchTable:
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some written batches, with the ``batch_id`` that brought them."""
-        reader = self.spark.read.schema(f"{self.ddl}, batch_id bigint")
         if batch_ids is None:
-            return reader.parquet(self.path)
-        folders = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
-        return reader.option("basePath", self.path).parquet(*folders)
+            return self._read([self.path])
+        return self._read(f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids)
+
+    def previous(self, batch_id: int) -> DataFrame:
+        """The rows of the batch before this one, for state that each batch hands to the next."""
+        return self.read([batch_id - 1] if batch_id else []).drop("batch_id")
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.ddl}, batch_id bigint")
+        return reader.option("basePath", self.path).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class History(BatchTable):
+    """A batch table cut by ranges of the id ``ranged_by``, so that a batch finds its own past."""
+
+    ranged_by: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        _by_range(rows, self.ranged_by).parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
+
+    def before(self, batch_id: int, near: DataFrame) -> DataFrame:
+        """What earlier batches put into the ranges in which the rows ``near`` belong."""
+        names = ",".join(_ranges_of(near, self.ranged_by))
+        folders = files.glob(self.spark, f"{self.path}/batch_id=*/{{{names}}}") if names else []
+        return self._read(folders).where(F.col("batch_id") < batch_id).drop("batch_id", _RANGE)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, updated by micro-batches.
 
-    An update writes only the changed rows, and reading picks each key's greatest row by
-    ``newest_by``. Every ``compact_every`` batches the changes are folded into a snapshot, so a
-    read never has more than that many to merge.
+    An update writes only the changed rows. Reading picks each key's greatest row by ``newest_by``,
+    or, with ``totals``, aggregates each of those columns over all the key's rows. Every
+    ``compact_every`` batches the changes are folded into the ranges of the snapshot that they
+    touch, so a read never has more than that many to merge.
     """
 
-    snapshot: SnapshotTable
+    snapshot: RangedSnapshot
     changes: BatchTable
     key: Sequence[str]
     newest_by: Sequence[str] = ("batch_id",)
+    totals: Mapping[str, Callable[[str], Column]] | None = None
     compact_every: int = 50
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self.changes.append(rows, batch_id)
         files.make_marker(rows.sparkSession, f"{self.changes.path}/batch_id={batch_id}/{_COMPLETE}")
         if batch_id > 0 and batch_id % self.compact_every == 0:
-            self._fold(batch_id)
+            self.compact()
 
     def read(self) -> DataFrame:
-        return self._merged(self.last_batch()).drop("batch_id")
+        changes = self._unfolded()
+        return self._merged(self.snapshot.read(), changes) if changes else self.snapshot.read()
 
-    def last_batch(self) -> int | None:
-        """The last batch that was written to its end. One that broke off must never be folded."""
+    def _batches(self) -> list[int]:
+        """The batches that were written to their end. One that broke off must never be folded."""
         markers = files.glob(self.changes.spark, f"{self.changes.path}/batch_id=*/{_COMPLETE}")
-        return max((int(posixpath.dirname(m).rpartition("=")[2]) for m in markers), default=None)
+        return [int(posixpath.dirname(marker).rpartition("=")[2]) for marker in markers]
+
+    def last_batch(self) -> int | None:
+        return max(self._batches(), default=None)
 
     def compact(self) -> None:
-        """Fold all changes into the snapshot now."""
-        self._fold(self.last_batch())
+        """Fold all changes into the snapshot, whose version is the last batch that it holds."""
+        if changes := self._unfolded():
+            touched = self.snapshot.read(near=changes)
+            self.snapshot.replace_ranges(self._merged(touched, changes), self.last_batch())
 
-    def _fold(self, last: int | None) -> None:
-        # The snapshot's version is the last batch that it holds.
+    def _unfolded(self) -> DataFrame | None:
         folded = self.snapshot.version()
-        if last is not None and (folded is None or last > folded):
-            self.snapshot.replace(self._merged(last), version=last)
+        batches = [batch for batch in self._batches() if folded is None or batch > folded]
+        return self.changes.read(batches) if batches else None
 
-    def _merged(self, last: int | None) -> DataFrame:
-        folded = self.snapshot.version()
-        if folded is None:
-            versions = self.changes.read()
-        elif last is None or last <= folded:
-            return self.snapshot.read()
-        else:
-            versions = self.snapshot.read().unionByName(
-                self.changes.read(range(folded + 1, last + 1))
-            )
-        return greatest_per_key(versions, self.key, self.newest_by)
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        versions = stored.unionByName(changes, allowMissingColumns=True)
+        if self.totals:
+            totals = (total(name).alias(name) for name, total in self.totals.items())
+            return versions.groupBy(*self.key).agg(*totals)
+        return greatest_per_key(versions, self.key, self.newest_by).drop("batch_id")
 
 
 class Warehouse:
@@ -172,7 +265,12 @@ class Warehouse:
         files.make_folder(self.spark, table.path)
         return table
 
-    def keyed_table(self, name: str, ddl: str, key: Sequence[str], **options) -> KeyedTable:
+    def history(self, name: str, ddl: str, ranged_by: str) -> History:
+        return History(self.spark, self.batch_table(name, ddl).path, ddl, ranged_by)
+
+    def keyed_table(
+        self, name: str, ddl: str, key: Sequence[str], ranged_by: str | None = None, **options
+    ) -> KeyedTable:
         """Open an updatable table, creating it and the namespace if they are absent."""
-        changes = self.batch_table(f"{name}/changes", ddl)
-        return KeyedTable(self.snapshot_table(f"{name}/snapshot"), changes, key, **options)
+        snapshot = RangedSnapshot(self.spark, f"{self.path}/{name}/snapshot", ddl, ranged_by)
+        return KeyedTable(snapshot, self.batch_table(f"{name}/changes", ddl), key, **options)

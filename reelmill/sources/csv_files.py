@@ -1,4 +1,4 @@
-"""Headed UTF-8 CSV exports, read as a table of records.
+"""Headed UTF-8 CSV exports, written from typed tables and read as a table of records.
 
 An export is a folder with one ``<table>.csv`` per table. That may be a file, or a folder of parts
 that each have a header. Several exports lie side by side in numbered folders.
@@ -7,26 +7,31 @@ that each have a header. Several exports lie side by side in numbered folders.
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.functions import csv_text
-from reelmill.operators.ordered import count_before, max_before, with_running
+from reelmill.functions.values import to_text_sql
+from reelmill.operators.ordered import max_before, with_running
 from reelmill.operators.sizing import lookup
-from reelmill.schema import TOPICS
+from reelmill.schema import TOPICS, TableSpec
 from reelmill.scratch import materialize
+from reelmill.session import run_together
+from reelmill.sinks.warehouse import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
 _ORIGIN = ("export_id", "table_name", "file")
 _RECORDS_TABLE = "csv_records.parquet"
 _RECORDS_DDL = "export_id bigint, table_name string, record_no bigint, record_text string"
-# A quote that stays open for longer than this is a stray one, and its lines are read one by one.
-MAX_RECORD_LINES = 1_000_000
+_LINE_END = "\r\n"
+_SPLIT = ["file", "split"]
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +59,33 @@ def export_records(spark: SparkSession, folder: str, tables: Sequence[str] = TOP
     return read_records(spark, folder, tables, skip_missing=True)
 
 
+def write_exports(spark: SparkSession, tables: Mapping[TableSpec, DataFrame], folder: str) -> None:
+    """Make the tables the current version of the exports in ``folder``, without a shuffle.
+
+    Each task writes one headed file, so a large table is spread over many exports.
+    """
+
+    def write(version: files.OwnFolder, spec: TableSpec) -> None:
+        header = ",".join(spec.columns)
+        record = csv_text.record([F.expr(to_text_sql(field)) for field in spec.fields])
+        # The low 33 bits of the generated id count the rows of the task.
+        is_first = F.monotonically_increasing_id() % 2**33 == 0
+        lines = tables[spec].select(F.concat_ws(_LINE_END, F.when(is_first, header), record))
+        if tables[spec].isEmpty():
+            lines = spark.range(1, numPartitions=1).select(F.lit(header))
+        lines.write.text(f"{version.path}/_{spec.name}", lineSep=_LINE_END)
+        written = files.sizes(spark, f"{version.path}/_{spec.name}/part-*")
+        for export_id, part in enumerate(sorted(filter(written.get, written)), 1):
+            version.move(f"_{spec.name}/{posixpath.basename(part)}", f"{export_id}/{spec.name}.csv")
+
+    with SnapshotTable(spark, folder).new_version() as version:
+        run_together(spark, [partial(write, version, spec) for spec in tables])
+
+
 def find_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> tuple[list[str], ...]:
     """Return the CSV paths of ``tables`` that the exports have, and those that they lack."""
+    if (versions := SnapshotTable(spark, folder)).version() is not None:
+        folder = versions.location()
     exports = [path for path in files.glob(spark, f"{folder}/*") if re.search(r"/-?\d+$", path)]
     found = set(files.glob(spark, f"{folder}/*/*.csv" if exports else f"{folder}/*.csv"))
     exports = exports or files.glob(spark, folder)
@@ -82,7 +112,7 @@ def read_records(
     if not present:
         return spark.createDataFrame([], f"{_RECORDS_DDL}, file string, is_header boolean")
 
-    return _join_quoted_lines(_numbered_lines(spark, present, tables)).selectExpr(
+    return _join_quoted_lines(_lines(spark, present), tables).selectExpr(
         "export_id",
         "table_name",
         "line_no AS record_no",
@@ -92,47 +122,77 @@ def read_records(
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str], tables: Sequence[str]) -> DataFrame:
-    """Each ``line`` with its origin and ``line_no``, from one count per input split."""
-    lines = materialize(
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``line``, and whether it ends in quotes ``if_closed`` and ``if_open`` at its start."""
+    line = F.col("value")
+    return materialize(
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
+            line.alias("line"),
+            csv_text.leaves_quote_open(line).alias("if_closed"),
+            csv_text.leaves_quote_open(line, was_open=True).alias("if_open"),
         )
     )
-    name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
-    splits = materialize(
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select(
-            "file",
-            "split",
-            F.regexp_extract("file", name, 1).try_cast("bigint").alias("export_id"),
-            F.regexp_extract("file", name, 2).alias("table_name"),
-            (lines_so_far - 1 - F.col("last_id")).alias("shift"),
-        )
+
+
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make ``if_closed`` and ``if_open`` refer to the start of the window, not of each step.
+
+    A step either sets the quote state, flips it or keeps it. So the state is the one that was
+    last set, flipped as often as it has been since.
+    """
+    flipped = F.count_if(F.expr("if_closed AND NOT if_open")).over(in_order) % 2 == 1
+    last_set = F.last(F.expr("if(if_closed = if_open, if_open != flipped, NULL)"), ignorenulls=True)
+    states = {
+        name: F.coalesce(last_set.over(in_order), F.lit(start)) != F.col("flipped")
+        for name, start in (("if_closed", False), ("if_open", True))
+    }
+    return steps.withColumn("flipped", flipped).withColumns(states).drop("flipped")
+
+
+def _splits(lines: DataFrame, turns: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Each split's origin, the ``shift`` from id to line number, and whether it ``starts_open``."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    effects = turns.groupBy(*_SPLIT).agg(
+        *(F.max_by(name, "id").alias(name) for name in ("if_closed", "if_open"))
     )
-    return lines.join(splits, ["file", "split"]).selectExpr(
-        *_ORIGIN, "id + shift AS line_no", "line"
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    steps = sizes.join(effects, _SPLIT, "left").fillna({"if_closed": False, "if_open": True})
+    name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
+    return _chained(steps, in_file).select(
+        *_SPLIT,
+        F.regexp_extract("file", name, 1).try_cast("bigint").alias("export_id"),
+        F.regexp_extract("file", name, 2).alias("table_name"),
+        (F.sum("lines").over(in_file) - 1 - F.col("last_id")).alias("shift"),
+        F.lag("if_closed", default=False).over(in_file).alias("starts_open"),
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Merge the lines of each multi-line record into its first."""
-    unpaired = lines.where(csv_text.has_unpaired_quote(F.col("line")))
-    can_open = csv_text.leaves_quote_open(F.col("line")).alias("can_open")
-    ends = materialize(unpaired.select("file", "line_no", can_open))
-    # After a line that cannot open a record, lines with an unpaired quote open and close in turn.
-    ends = with_running(ends, ["file"], ["line_no"], n=count_before(), start=max_before("line_no"))
-    settled = max_before(F.when(~F.col("can_open"), F.col("n")))
+def _join_quoted_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Number the lines, and merge those of each multi-line record into its first.
+
+    Each split follows the quotes for both states that it may start in, and the splits before it
+    then tell which is true. After a quote that is never closed, lines are read one by one.
+    """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("id")
+    turns = materialize(_chained(lines.where("if_closed OR NOT if_open").drop("line"), in_split))
+    splits = materialize(_splits(lines, turns, tables))
+    was_open = F.coalesce(F.lag("is_open").over(in_split), "starts_open")
+    ends = materialize(
+        turns.join(splits, _SPLIT)
+        .withColumn("is_open", F.expr("if(starts_open, if_open, if_closed)"))
+        .withColumn("was_open", was_open)
+        .where("is_open != was_open")
+        .selectExpr("file", "id + shift AS line_no", "is_open")
+    )
     continued = materialize(
-        with_running(ends, ["file"], ["line_no"], settled=settled)
-        .where(f"(n - coalesce(settled, -1)) % 2 = 0 AND line_no - start < {MAX_RECORD_LINES}")
+        with_running(ends, ["file"], ["line_no"], start=max_before("line_no"))
+        .where("NOT is_open")
         .selectExpr("file", "start", "explode(sequence(start, line_no)) AS line_no")
     )
+    lines = lines.join(splits, _SPLIT).selectExpr(*_ORIGIN, "id + shift AS line_no", "line")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     merged = (
         lines.join(continued, ["file", "line_no"])

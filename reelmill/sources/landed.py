@@ -6,8 +6,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.schema import spec_for
-from reelmill.sinks.warehouse import SnapshotTable
+from reelmill.schema import TableSpec, spec_for
+from reelmill.sinks.warehouse import RangedSnapshot, SnapshotTable
+
+
+def current_table(spark: SparkSession, folder: str, spec: TableSpec) -> RangedSnapshot:
+    """Where an ingest keeps the newest row of each key."""
+    return RangedSnapshot(spark, f"{folder}/{spec.name}", spec.ddl, spec.key[0])
 
 
 class Tables:
@@ -22,6 +27,8 @@ class Tables:
         """Tables stored as ``<folder>/<name>.parquet``, or by a job as ``<folder>/<name>``."""
 
         def open_table(name: str) -> DataFrame:
+            if (current := current_table(spark, folder, spec_for(name))).exists():
+                return current.read()
             snapshot = SnapshotTable(spark, f"{folder}/{name}")
             if snapshot.version() is not None:
                 return snapshot.read()

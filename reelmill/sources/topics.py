@@ -24,7 +24,8 @@ SENT_ORDER = ("event_time", "partition_no", "msg_offset")
 
 # The topic comes last, where Spark puts it when the log has one folder per topic.
 _STORED_DDL = (
-    "partition_no bigint, msg_offset bigint, event_time timestamp_ntz, payload binary, topic string"
+    "partition_no bigint, msg_offset bigint, event_time timestamp_ntz, payload binary,"
+    " origin string, topic string"
 )
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -33,8 +34,8 @@ _BATCH_MESSAGES_PER_CORE = 1_000_000
 class TopicLog(Protocol):
     """What jobs need from a log. ``topics=None`` means every topic, stray ones included."""
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """All messages that are there now."""
+    def read(self, topics: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
+        """All messages that are there now, and if asked for, the ``origin`` they were sent with."""
 
     def stream(self, topics: Sequence[str] | None = None, in_order: bool = False) -> DataFrame:
         """One subscription from the earliest offsets.
@@ -43,14 +44,17 @@ class TopicLog(Protocol):
         """
 
     def publish(self, messages: DataFrame) -> None:
-        """Send unkeyed messages, given as the columns ``topic`` and ``payload``."""
+        """Send unkeyed messages, given as the columns ``topic`` and ``payload``.
+
+        A text column ``origin``, if there is one, travels beside the payload as a header.
+        """
 
 
 @dataclass(frozen=True)
 class FolderLog:
     """A log in Parquet: one file, or a folder to which files are added.
 
-    A micro-batch takes about one input split per core.
+    A micro-batch takes about one input split per core, from the oldest files that are unread.
     """
 
     spark: SparkSession
@@ -61,8 +65,8 @@ class FolderLog:
         """The log that is kept beside the landed tables."""
         return cls(spark, f"{folder}/topic_messages.parquet")
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        return _only(self.spark.read.schema(_STORED_DDL).parquet(self.path), topics)
+    def read(self, topics: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
+        return _only(self.spark.read.schema(_STORED_DDL).parquet(self.path), topics, with_origin)
 
     def stream(self, topics: Sequence[str] | None = None, in_order: bool = False) -> DataFrame:
         # By default Spark skips, without a word, a file that is added with a date over a week old.
@@ -96,7 +100,7 @@ class FolderLog:
             (row_in_task + start).alias("msg_offset"),
             from_epoch_micros(F.unix_micros(F.current_timestamp())).alias("event_time"),
             F.col("payload").cast("binary"),
-            "topic",
+            *(column for column in ("origin", "topic") if column in messages.columns),
         )
         placed.write.partitionBy("topic").mode("append").parquet(self.path)
 
@@ -122,9 +126,9 @@ class KafkaLog:
             **self.options,
         }
 
-    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        records = self.spark.read.load(format="kafka", **self.source_options(topics))
-        return from_kafka_records(records)
+    def read(self, topics: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
+        reader = self.spark.read.option("includeHeaders", with_origin)
+        return from_kafka_records(reader.load(format="kafka", **self.source_options(topics)))
 
     def stream(self, topics: Sequence[str] | None = None, in_order: bool = False) -> DataFrame:
         records = self.spark.readStream.load(format="kafka", **self.source_options(topics))
@@ -132,18 +136,31 @@ class KafkaLog:
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
-        records = messages.select("topic", F.col("payload").cast("binary").alias("value"))
-        records.write.save(format="kafka", **options)
+        to_kafka_records(messages).write.save(format="kafka", **options)
+
+
+def open_log(spark: SparkSession, folder: str, log: TopicLog | None) -> TopicLog:
+    """The log that a job was given, or else the one that is kept in its folder."""
+    return log or FolderLog.in_folder(spark, folder)
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Give messages the columns of Spark's Kafka sink."""
+    header = "array(struct('origin' AS key, binary(origin) AS value)) AS headers"
+    headers = [header] if "origin" in messages.columns else []
+    return messages.selectExpr("topic", "binary(payload) AS value", *headers)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of a log."""
+    origin = "string(get(filter(headers, header -> header.key = 'origin'), 0).value) AS origin"
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
         from_epoch_micros(F.unix_micros("timestamp")).alias("event_time"),
         F.col("value").alias("payload"),
+        *([F.expr(origin)] if "headers" in records.columns else []),
     )
 
 
@@ -152,7 +169,7 @@ def _cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
 
 
-def _only(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+def _only(messages: DataFrame, topics: Sequence[str] | None, origin: bool = False) -> DataFrame:
     if topics is not None:
         messages = messages.where(F.col("topic").isin(*topics))
-    return messages.select(*MESSAGE_COLUMNS)
+    return messages.select(*MESSAGE_COLUMNS, *(["origin"] if origin else []))

@@ -13,7 +13,7 @@ from reelmill.operators import decode
 from reelmill.schema import SPECS, TOPICS, specs_for
 from reelmill.scratch import is_local, scratch_scope
 from reelmill.sinks.warehouse import Warehouse
-from reelmill.sources.topics import FolderLog, TopicLog
+from reelmill.sources.topics import TopicLog, open_log
 
 # The pace of an endless run, and how far event time may run behind.
 LIVE_INTERVAL = "15 seconds"
@@ -47,7 +47,7 @@ class Consumer:
         self.spark = spark
         self.specs = list(SPECS) if topics is None else specs_for(topics)
         self.topics = None if topics is None else [spec.name for spec in self.specs]
-        self.log = log or FolderLog.in_folder(spark, data_dir)
+        self.log = open_log(spark, data_dir, log)
         self.warehouse = Warehouse(spark, out_dir).namespace(name)
         self.every = every
         self.in_order = in_order
@@ -68,6 +68,11 @@ class Consumer:
         """The number of the run that is under way or comes next. A failed run keeps its number."""
         return len(files.glob(self.spark, f"{self._progress}/finished/*")) + 1
 
+    def last_batch(self) -> int:
+        """The last batch whose progress is recorded, so that it is never repeated; -1 if none."""
+        commits = files.glob(self.spark, f"{self._progress}/checkpoint/commits/[0-9]*")
+        return max((int(posixpath.basename(commit)) for commit in commits), default=-1)
+
     def run(self, stream: DataFrame, write_batch: BatchWriter, mode: str = "append") -> None:
         """Hand each micro-batch and its id to ``write_batch``, and block until the run ends.
 
@@ -79,7 +84,9 @@ class Consumer:
             with scratch_scope():
                 write_batch(batch, batch_id)
 
-        self._pin_subscription()
+        # Progress covers the log as a whole, so a topic that is added later would lose its past.
+        subscription = "+".join(sorted(self.topics or ["all-topics"]))
+        files.pin(self.spark, f"{self._progress}/subscription", subscription)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
@@ -101,17 +108,6 @@ class Consumer:
         self.run(aggregate, table.upsert, "update")
         return table.read()
 
-    def _pin_subscription(self) -> None:
-        # Progress covers the log as a whole, so a topic that is added later would lose its past.
-        subscription = "+".join(sorted(self.topics or ["all-topics"]))
-        for marker in files.glob(self.spark, f"{self._progress}/subscription/*"):
-            if posixpath.basename(marker) != subscription:
-                raise ValueError(
-                    f"{self.warehouse.path} follows {posixpath.basename(marker)};"
-                    f" use another output folder for {subscription}"
-                )
-        files.make_marker(self.spark, f"{self._progress}/subscription/{subscription}")
-
 
 @contextmanager
 def _state_stores_for_the_machine(spark: SparkSession) -> Iterator[None]:

@@ -7,45 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.times import as_instant
+from reelmill.operators import decode
+from reelmill.operators.ranking import first_per_key
 from reelmill.schema import RENTAL, TOPICS
-from reelmill.scratch import cached
+from reelmill.scratch import cached, materialize
 from reelmill.sinks.landing import LandingTables
+from reelmill.sources.topics import SENT_ORDER
 from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
+from reelmill.streaming.watermarks import PartitionWatermarks
 
-LANES = 64
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass each key of a stream once, with the least row of the batch that first brings it.
 
-def first_arrivals(
-    rows: DataFrame, keys: Sequence[str], within_watermark: bool = False
-) -> DataFrame:
-    """Pass the first row of each key in a stream of messages.
-
-    Streaming deduplication has no map-side step, so a sender that floods one key would load a
-    single task. A first pass therefore thins each key in ``LANES`` separate lanes.
+    Run the result in update mode. Unlike ``dropDuplicates``, an aggregate is combined inside each
+    task first, so a sender that floods one key loads no single task. The state is one row per key.
     """
-
-    def drop_repeats(stream: DataFrame, columns: list[str]) -> DataFrame:
-        if within_watermark:
-            return stream.dropDuplicatesWithinWatermark(columns)
-        return stream.dropDuplicates(columns)
-
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64("partition_no", "msg_offset"), F.lit(LANES)))
-    return drop_repeats(drop_repeats(laned, [*keys, "_lane"]).drop("_lane"), list(keys))
-
-
-def watermarked(rows: DataFrame, seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Let stateful steps forget, and refuse, what is ``seconds`` older than the newest message."""
-    timed = rows.withColumn("event_instant", as_instant("event_time"))
-    return timed.withWatermark("event_instant", f"{seconds} seconds")
-
-
-def _land_passed(consumer: Consumer, passed: DataFrame) -> DataFrame:
-    (spec,) = consumer.specs
-    rows = passed.select("partition_no", "msg_offset", "event_time", *spec.columns)
-    table = consumer.warehouse.batch_table(spec.name, ddl_of(rows))
-    consumer.run(rows, table.append)
-    return table.read()
+    others = [column for column in rows.columns if column not in keys]
+    least = [F.min(F.struct(*others)).alias("_row")] if others else []
+    # All rows of a batch have one timestamp, also when it is retried.
+    return (
+        rows.withColumn("_arrival", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((F.min("_arrival") == F.max("_arrival")).alias("_is_new"), *least)
+        .where("_is_new")
+        .select(*keys, *(f"_row.{column}" for column in others))
+    )
 
 
 def stream_dedup_by_key(
@@ -64,10 +51,11 @@ def stream_dedup_by_key(
     run_no = consumer.run_number()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            tables.append(batch, batch_id, run_no)
+        tables.append(materialize(batch), batch_id, run_no)
 
-    consumer.run(first_arrivals(consumer.rows(), ["topic", "row_key"]), write_batch)
+    rows = consumer.rows()
+    in_sent_order = rows.select(*SENT_ORDER, *rows.drop(*SENT_ORDER).columns)
+    consumer.run(first_arrivals(in_sent_order, ["topic", "row_key"]), write_batch, "update")
     return tables.read_all().select("topic", "row_key", "partition_no", "msg_offset", "last_update")
 
 
@@ -76,16 +64,29 @@ def stream_dedup_within_watermark(
 ) -> DataFrame:
     """Drop quick re-sends of a rental's version, and count how often each version passed.
 
-    The state holds only the last 15 seconds of event time, so a later copy passes again. Of
-    copies within one micro-batch, any may be the one that passes. Messages
-    must arrive in event-time order: one that is behind the watermark is dropped even if it is new.
+    Messages should arrive in event-time order. A version's first message always passes, and a copy
+    is dropped if it comes under 15 seconds after one that passed, or in the same micro-batch. Each
+    batch hands on only what passed in the last 15 seconds of event time, so a later copy may pass.
     """
-    consumer = Consumer(
-        spark, "quick_resends", data_dir, out_dir, [RENTAL.name], in_order=True, **options
-    )
-    version = ["rental_id", "last_update"]
-    passed = first_arrivals(watermarked(consumer.rows()), version, within_watermark=True)
-    return _land_passed(consumer, passed).groupBy(*version).agg(F.count("*").alias("passed"))
+    consumer = Consumer(spark, "quick_resends", data_dir, out_dir, [RENTAL.name], **options)
+    stream = consumer.rows().select(*SENT_ORDER, *RENTAL.columns)
+    version = F.struct("rental_id", "last_update").alias("version")
+    sighting = (version, F.col("event_time").alias("passed_at"))
+    landed = consumer.warehouse.batch_table(RENTAL.name, ddl_of(stream))
+    recent = consumer.warehouse.batch_table("recent", ddl_of(stream.select(*sighting)))
+    expiry = F.col("passed_at") + F.expr(f"INTERVAL {WATERMARK_SECONDS} SECONDS")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch, remembered = materialize(batch), recent.previous(batch_id)
+        too_soon = (F.col("event_time") >= F.col("passed_at")) & (F.col("event_time") < expiry)
+        fresh = batch.join(remembered, (version == F.col("version")) & too_soon, "anti")
+        landed.append(first_per_key(fresh, ["rental_id", "last_update"], SENT_ORDER), batch_id)
+        passed = remembered.unionByName(landed.read([batch_id]).select(*sighting))
+        newest = batch.agg(F.max("event_time")).scalar()
+        recent.append(passed.where(F.coalesce(expiry > newest, F.lit(True))), batch_id)
+
+    consumer.run(stream, write_batch)
+    return landed.read().groupBy("rental_id", "last_update").agg(F.count("*").alias("passed"))
 
 
 def stream_drop_behind_watermark(
@@ -97,13 +98,19 @@ def stream_drop_behind_watermark(
 ) -> DataFrame:
     """Land a live topic without the messages that arrive behind a 15-second watermark.
 
-    Spark moves the watermark between micro-batches, so which late messages are dropped depends on
-    where batches end. A message that is less than 15 seconds behind always lands.
+    A message is dropped exactly if it is over 15 seconds older than one that came before it in its
+    partition, wherever batches end.
     """
-    consumer = Consumer(
-        spark, f"timely_{topic}", data_dir, out_dir, [topic], in_order=True, **options
-    )
-    # A watermark drops rows only at a stateful step. Positions are unique, so this drops no others.
-    position = ["partition_no", "msg_offset"]
-    timely = watermarked(consumer.rows()).dropDuplicatesWithinWatermark(position)
-    return _land_passed(consumer, timely)
+    consumer = Consumer(spark, f"timely_{topic}", data_dir, out_dir, [topic], **options)
+    (spec,), stream = consumer.specs, consumer.decoded().drop("payload")
+    columns = ["partition_no", "msg_offset", "event_time", *spec.columns]
+    landed = consumer.warehouse.batch_table(spec.name, ddl_of(stream.select(*columns)))
+    watermarks = PartitionWatermarks(consumer.warehouse, WATERMARK_SECONDS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            timely = watermarks.judge(batch, batch_id).where("NOT late")
+            landed.append(decode.valid(timely).select(*columns), batch_id)
+
+    consumer.run(stream, write_batch)
+    return landed.read()

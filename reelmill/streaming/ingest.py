@@ -1,8 +1,9 @@
-"""Land topics in typed, append-only Parquet tables. No step here shuffles the messages."""
+"""Land topics in typed, append-only Parquet tables. Landing shuffles no messages."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from reelmill.operators import decode
 from reelmill.operators.joins import literal_table
 from reelmill.plans.quality import row_counts
-from reelmill.schema import RENTAL, TOPICS
+from reelmill.schema import RENTAL, TOPICS, TableSpec
 from reelmill.scratch import cached
+from reelmill.session import run_together
 from reelmill.sinks.landing import LandingTables, Quarantine
 from reelmill.sinks.warehouse import Warehouse
+from reelmill.sources.landed import Tables
 from reelmill.streaming.consumer import BatchWriter, Consumer
 
 CATALOG_TOPICS = ("actor", "category", "film_actor", "film_category", "inventory")
@@ -40,6 +43,17 @@ def land(consumer: Consumer, after_batch: BatchWriter | None = None) -> LandingT
     return tables
 
 
+def land_current(consumer: Consumer, current: Warehouse) -> Tables:
+    """Land all messages and keep each key's newest row; in an endless run, after every batch."""
+    tables = LandingTables(consumer.warehouse, consumer.specs)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        tables.store_current(current, batch_id)
+
+    land(consumer, refresh if consumer.every else None)
+    return tables.store_current(current, consumer.last_batch())
+
+
 def ingest_all_topics(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +104,30 @@ def ingest_current_tables(
     """
     warehouse = Warehouse(spark, out_dir)
     consumer = Consumer(spark, "landing", data_dir, warehouse.path, topics, **options)
-    return row_counts(land(consumer).store_current(warehouse.namespace("current")), consumer.specs)
+    return row_counts(land_current(consumer, warehouse.namespace("current")), consumer.specs)
+
+
+def merge_small_landing_files(
+    spark: SparkSession, lake_dir: str, landing: str = "landing", target_mib: int = 128
+) -> DataFrame:
+    """Merge the small files of the landing tables that an ingest wrote, and report on each.
+
+    No row changes, and a batch that the ingest may still repeat is left alone. The files that were
+    replaced stay on disk, listed in ``<table>/_merged/*/_replaced``, until you remove them.
+    """
+    consumer = Consumer(spark, landing, lake_dir, lake_dir)
+    tables, last_batch = LandingTables(consumer.warehouse, consumer.specs), consumer.last_batch()
+
+    def merge(spec: TableSpec) -> tuple:
+        rows_before, files_before, bytes_before = tables[spec].figures()
+        tables[spec].merge_small_files(target_mib << 20, last_batch)
+        rows_after, files_after, _ = tables[spec].figures()
+        return spec.name, rows_before, rows_after, files_before, files_after, bytes_before
+
+    figures = ["rows_before", "rows_after", "files_before", "files_after", "bytes_before"]
+    merged = run_together(spark, [partial(merge, spec) for spec in consumer.specs])
+    report = literal_table(spark, ["table_name", *figures], merged)
+    return report.withColumns({name: F.col(name).cast("bigint") for name in figures})
 
 
 def ingest_rental_topic(

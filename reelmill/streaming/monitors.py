@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.ordered import max_before, with_running
 from reelmill.schema import TOPICS
 from reelmill.scratch import cached
 from reelmill.streaming.consumer import WATERMARK_SECONDS, Consumer, ddl_of
+from reelmill.streaming.watermarks import PartitionWatermarks
 
 
 def stream_key_counts(
@@ -64,23 +64,13 @@ def stream_late_messages(
     depends neither on other partitions nor on where batches end.
     """
     consumer = Consumer(spark, "lateness", data_dir, out_dir, topics=None, in_order=True, **options)
-    partition = ["topic", "partition_no"]
     stream = consumer.messages().drop("payload")
     late = consumer.warehouse.batch_table("late", f"{ddl_of(stream)}, newest_seen timestamp_ntz")
-    # After each batch, one row per partition stands in for all its messages so far.
-    marks = consumer.warehouse.batch_table("marks", ddl_of(stream))
+    watermarks = PartitionWatermarks(consumer.warehouse, seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = marks.read([batch_id - 1] if batch_id else []).drop("batch_id")
         with cached(batch):
-            seen = batch.unionByName(earlier)
-            judged = with_running(
-                seen, partition, ["msg_offset"], newest_seen=max_before("event_time")
-            )
-            behind = f"event_time < newest_seen - INTERVAL {seconds} SECONDS"
-            late.append(judged.where(behind), batch_id)
-            greatest = (F.max(column).alias(column) for column in ("msg_offset", "event_time"))
-            marks.append(seen.groupBy(*partition).agg(*greatest), batch_id)
+            late.append(watermarks.judge(batch, batch_id).where("late").drop("late"), batch_id)
 
     consumer.run(stream, write_batch)
     return late.read().drop("batch_id")

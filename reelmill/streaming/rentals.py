@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import union_all
 from reelmill.operators.sizing import lookup
 from reelmill.plans import facts
 from reelmill.schema import RENTAL
@@ -23,28 +24,43 @@ from reelmill.streaming.dedup import first_arrivals
 def stream_category_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
-    """Keep each customer's distinct rentals per category, by the landed catalog."""
+    """Keep each customer's distinct rentals per category, by the landed catalog.
+
+    A batch looks up only its own copies, and the earlier rentals of its own id ranges.
+    """
     consumer = Consumer(spark, "category_counts", data_dir, out_dir, [RENTAL.name], **options)
     tables = Tables.in_folder(spark, data_dir)
     copies = tables["inventory"].join(lookup(facts.catalog(tables)), "film_id")
     shelves = materialize(copies.select("inventory_id", "category_name"))
-    key = ["customer_id", "category_name"]
-
-    loan = ["rental_id", "inventory_id", "customer_id", "rental_date"]
-    matches = first_arrivals(consumer.rows(), loan).join(shelves, "inventory_id")
-    # A rental counts once, but a correction may still move its date. So the id and the date go on
-    # as two rows, and only repeats of each are dropped.
-    sightings = matches.select(
-        *key, "rental_id", F.expr("stack(2, 1, NULL, 0, rental_date) AS (counts, rental_date)")
+    key, key_ddl = ["customer_id", "category_name"], "customer_id bigint, category_name string"
+    counted = consumer.warehouse.history("counted", f"rental_id bigint, {key_ddl}", "rental_id")
+    counts = consumer.warehouse.keyed_table(
+        "current",
+        f"{key_ddl}, rental_count bigint, latest_rental_date timestamp_ntz",
+        key,
+        ranged_by="customer_id",
+        totals={"rental_count": F.sum, "latest_rental_date": F.max},
     )
-    counts = (
-        sightings.dropDuplicates()
-        .groupBy(*key)
-        .agg(
-            F.sum("counts").alias("rental_count"), F.max("rental_date").alias("latest_rental_date")
+    latest = F.max("rental_date").alias("rental_date")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        loans = materialize(batch.groupBy("rental_id", "inventory_id", "customer_id").agg(latest))
+        rented = materialize(loans.select("inventory_id").distinct())
+        shelved = materialize(shelves.join(rented, "inventory_id", "semi"))
+        known = counted.before(batch_id, near=loans).join(loans, "rental_id", "semi")
+        # A rental counts once, but a correction may still move its date.
+        sightings = materialize(
+            union_all([loans.join(shelved, "inventory_id"), known.withColumn("known", F.lit(True))])
+            .groupBy("rental_id", *key)
+            .agg(latest, F.expr("count(known) = 0 AS new"), F.count("inventory_id").alias("seen"))
+            .where("seen > 0")
         )
-    )
-    return consumer.keep_current(counts, key)
+        counted.append(sightings.where("new").select("rental_id", *key), batch_id)
+        added = F.count_if("new").alias("rental_count"), latest.alias("latest_rental_date")
+        counts.upsert(sightings.groupBy(*key).agg(*added), batch_id)
+
+    consumer.run(consumer.rows(), write_batch)
+    return counts.read()
 
 
 def stream_film_demand(
@@ -52,14 +68,23 @@ def stream_film_demand(
 ) -> DataFrame:
     """Keep each film's loans in seven-day windows, one of which starts at every midnight."""
     consumer = Consumer(spark, "film_demand", data_dir, out_dir, [RENTAL.name], **options)
-    loans = first_arrivals(consumer.rows(), ["rental_id", "inventory_id", "rental_date"])
-    week = F.window("rental_date", "7 days", "1 day")
-    demand = (
-        facts.with_film(loans, Tables.in_folder(spark, data_dir))
-        .groupBy(week.start.cast("date").alias("window_start"), "film_id")
-        .agg(F.count("*").alias("rentals"))
+    tables, key = Tables.in_folder(spark, data_dir), ["window_start", "film_id"]
+    ddl = "window_start date, film_id bigint, rentals bigint"
+    demand = consumer.warehouse.keyed_table(
+        "current", ddl, key, ranged_by="film_id", totals={"rentals": F.sum}
     )
-    return consumer.keep_current(demand, ["window_start", "film_id"])
+    week = F.explode(F.sequence(F.date_sub("day", 6), "day"))
+
+    def write_batch(loans: DataFrame, batch_id: int) -> None:
+        # Counted by day first, even the busiest copy brings only a few rows to the join.
+        daily = loans.groupBy("inventory_id", F.to_date("rental_date").alias("day")).count()
+        weekly = facts.with_film(materialize(daily), tables).withColumn("window_start", week)
+        demand.upsert(weekly.groupBy(*key).agg(F.sum("count").alias("rentals")), batch_id)
+
+    loan = ["rental_id", "inventory_id", "rental_date"]
+    new_loans = first_arrivals(consumer.rows().select(*loan).dropna(), loan)
+    consumer.run(new_loans, write_batch, "update")
+    return demand.read()
 
 
 def stream_copy_status(
@@ -100,21 +125,31 @@ def stream_customer_visits(
     consumer = Consumer(spark, "visits", data_dir, out_dir, [RENTAL.name], **options)
     loan = ["rental_id", "customer_id", "rental_date"]
     slot = F.window("rental_date", f"{gap_minutes} minutes").start.alias("slot")
-    summaries = (
-        first_arrivals(consumer.rows().dropna(subset=loan), loan)
-        .groupBy("customer_id", slot)
-        .agg(
+    slots = consumer.warehouse.keyed_table(
+        "current",
+        "customer_id bigint, slot timestamp_ntz,"
+        " first_loan timestamp_ntz, last_loan timestamp_ntz, loans bigint",
+        ["customer_id", "slot"],
+        ranged_by="customer_id",
+        totals={"first_loan": F.min, "last_loan": F.max, "loans": F.sum},
+    )
+
+    def write_batch(loans: DataFrame, batch_id: int) -> None:
+        summaries = loans.groupBy("customer_id", slot).agg(
             F.min("rental_date").alias("first_loan"),
             F.max("rental_date").alias("last_loan"),
             F.count("*").alias("loans"),
         )
-    )
-    slots = consumer.keep_current(summaries, ["customer_id", "slot"])
+        slots.upsert(summaries, batch_id)
+
+    new_loans = first_arrivals(consumer.rows().select(*loan).dropna(), loan)
+    consumer.run(new_loans, write_batch, "update")
 
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     resumes_by = F.lag("last_loan").over(in_time) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
     return (
-        slots.withColumn("after_pause", F.col("first_loan") > resumes_by)
+        slots.read()
+        .withColumn("after_pause", F.col("first_loan") > resumes_by)
         .withColumn("visit", F.count_if("after_pause").over(in_time))
         .groupBy("customer_id", "visit")
         .agg(
@@ -133,27 +168,31 @@ def stream_checkout_return_match(
 
     A loan without one is ``missing`` once the topic has moved past that deadline, else ``waiting``.
     A late checkout can change which return matches, so each batch pairs the rentals it touches
-    again from their stored events. A stream-stream join could not take back a pair.
+    again, from the stored events of their id ranges. A stream-stream join could not take back a
+    pair.
     """
     consumer = Consumer(spark, "loan_matches", data_dir, out_dir, [RENTAL.name], **options)
     stream = consumer.rows().selectExpr(
         "rental_id", "event_time", "return_date IS NULL AS checkout"
     )
-    events = consumer.warehouse.batch_table("events", ddl_of(stream))
+    events = consumer.warehouse.history("events", ddl_of(stream), ranged_by="rental_id")
+    clock = consumer.warehouse.batch_table("clock", "newest timestamp_ntz")
     matches = consumer.warehouse.keyed_table(
         "current",
         "rental_id bigint, checkout_time timestamp_ntz, return_time timestamp_ntz",
         ["rental_id"],
+        ranged_by="rental_id",
     )
     deadline = F.col("checkout_time") + F.expr(f"INTERVAL {days} DAYS")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch, batch_id)
-        known = events.read()
-        touched = known.where(F.col("batch_id") == batch_id).select("rental_id").distinct()
+        news = materialize(batch.distinct())
+        earlier = events.before(batch_id, near=news).join(news, "rental_id", "semi")
+        known = materialize(earlier).unionByName(news)
+        events.append(news, batch_id)
+        clock.append(news.agg(F.max("event_time").alias("newest")), batch_id)
         checkouts = materialize(
             known.where("checkout")
-            .join(lookup(touched), "rental_id", "semi")
             .groupBy("rental_id")
             .agg(F.min("event_time").alias("checkout_time"))
         )
@@ -171,7 +210,7 @@ def stream_checkout_return_match(
         matches.upsert(paired, batch_id)
 
     consumer.run(stream, write_batch)
-    newest = events.read().agg(F.max("event_time")).scalar()
+    newest = clock.read().agg(F.max("newest")).scalar()
     status = (
         F.when(F.col("return_time").isNotNull(), "returned")
         .when(deadline < newest, "missing")

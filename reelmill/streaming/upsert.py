@@ -19,11 +19,14 @@ def upsert_topic(consumer: Consumer, landed: DataFrame) -> DataFrame:
     """Merge a consumer's one topic into a stored table that starts as ``landed``.
 
     Each row remembers the message it came from, so a stale or replayed message never undoes a newer
-    one. The merged table is written beside the earlier one, which stays readable if that fails.
+    one. Only the id ranges with news are merged, beside the earlier ones, which stay readable if
+    that fails.
     """
     (spec,) = consumer.specs
     ddl = f"{spec.ddl}, event_time timestamp_ntz, {POSITION_DDL}"
-    table = consumer.warehouse.keyed_table(spec.name, ddl, spec.key, newest_by=PRECEDENCE)
+    table = consumer.warehouse.keyed_table(
+        spec.name, ddl, spec.key, ranged_by=spec.key[0], newest_by=PRECEDENCE
+    )
     quarantine = Quarantine(consumer.warehouse)
     if table.last_batch() is None:
         table.upsert(landed, _BEFORE_FIRST_BATCH)

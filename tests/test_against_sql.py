@@ -1,12 +1,13 @@
 """Every job whose result is fixed must equal the plain SQL in the module beside it."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from reelmill.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, at
 
 
 def _sql_beside(job) -> str | None:
@@ -15,13 +16,15 @@ def _sql_beside(job) -> str | None:
 
 
 SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_beside(job))}
+SETTINGS = {"republish_stamped_rentals": {"sent_at": at("2025-03-04 15:06:07")}}
+RUNS = {name: partial(JOBS[name], **SETTINGS.get(name, {})) for name in SQL}
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_sample_tables(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), SQL[name], sample)
+    assert_matches_sql(RUNS[name](spark, sample), SQL[name], sample)
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_awkward_tables_with_cluster_plans(spark, awkward, cluster_plans, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), SQL[name], awkward) > 0
+    assert assert_matches_sql(RUNS[name](spark, awkward), SQL[name], awkward) > 0

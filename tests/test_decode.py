@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from reelmill.operators import decode
-from reelmill.plans.exports import publish_table, republish_table
+from reelmill.plans.exports import publish_table, republish_stamped_rentals, republish_table
 from reelmill.plans.message_log import decode_topic, message_schema_drift
 from reelmill.schema import SPECS, UnknownTopicError, specs_for
 from reelmill.sources.landed import Tables
@@ -39,11 +39,19 @@ def test_equivalent_spellings_of_a_row(spark):
     assert set(_decoded(spark, "inventory", payloads, *columns)) == {(7, 1, None, "7", None)}
 
 
+def test_a_nested_value_lands_as_its_json_text(spark):
+    nested = '{"ratio":1.85,"as_text":"1.85","cuts":[{"minutes":12345678.90}]}'
+    payload = f'{{"film_id": 1, "special_features": {nested}, "title": 1.50, "rental_rate": 0.10}}'
+    decoded = _decoded(spark, "film", [payload], "special_features", "title", "rental_rate")
+    assert decoded == [(nested, "1.50", Decimal("0.10"))]
+
+
 def test_anything_but_one_complete_object_is_malformed(spark):
     good = '{"film_id": "1"}'
     payloads = [
         *["oops", " ", "null", "7", '"text"', f"[{good}]", good[:-1], good.replace('"', "'")],
         *[good + tail for tail in (" x", good, f",{good}", "]", "}", ",null")],
+        *[good + tail for tail in (",null]", ",{}] trailing junk")],
         *['{"film_id": 01}', '{"film_id": NaN}', '{"film_id": 1,}', '{"film_id": 1.}'],
         '{"film_id": 1, "title": "raw\ttab"}',
         "\N{BYTE ORDER MARK}" + good,
@@ -117,9 +125,10 @@ def test_decoding_inverts_publishing(spark, awkward, cluster_plans, tmp_path, sp
     assert received == in_order(map(as_sent, row) for row in keyed)
 
 
-def test_replayed_rentals_carry_the_time_of_sending(spark, tmp_path):
+@pytest.mark.parametrize("job", [republish_table, republish_stamped_rentals])
+def test_replayed_rentals_carry_the_time_of_sending(spark, tmp_path, job):
     data = write_tables(tmp_path, rental=[(5, "2024-03-10 02:30:00.9", 6)] * 2)
-    sent = [json.loads(payload) for _, payload in rows_of(republish_table(spark, data))]
+    sent = [json.loads(payload) for *_, payload in rows_of(job(spark, data))]
     assert [members["rental_date"] for members in sent] == ["2024-03-10 02:30:00"] * 2
     stamp = dt.datetime.strptime(sent[0]["created_at"], "%m/%d/%Y, %H:%M:%S")
     assert abs(dt.datetime.now(dt.UTC) - stamp.replace(tzinfo=dt.UTC)) < dt.timedelta(minutes=5)

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from reelmill.plans import exports
+from reelmill.plans.delivery import publish_exports_in_chunks
 from reelmill.plans.end_to_end import csv_to_dashboard
 from reelmill.plans.quality import landed_row_counts
-from reelmill.schema import INVENTORY
-from reelmill.sinks.landing import Quarantine
+from reelmill.schema import INVENTORY, RENTAL
+from reelmill.sinks.landing import LandingTables, Quarantine
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import read_records
 from reelmill.sources.landed import Tables
+from reelmill.sources.topics import FolderLog
 from tests.support import in_order, rows_of, session_settings, write_tables
 
 
@@ -27,6 +29,7 @@ def _export(folder: Path, **files: str) -> str:
 
 def test_a_file_split_inside_its_records_reads_as_a_whole(spark, cluster_plans, tmp_path):
     pieces = ["a", "é", "\N{CLAPPER BOARD}", " ", ",", '"', "\n", "\r\n", "\\", '",', "/", "\t"]
+    pieces += ["\x1f", "u001F"]
     chance = random.Random(3)
     path = tmp_path / "film.csv"
     with path.open("w", newline="", encoding="utf-8") as file:
@@ -53,6 +56,21 @@ def test_a_stray_quote_harms_no_other_record(spark, tmp_path):
     assert films == {1: '5" disc', 2: "plain", 3: "two\nlines", 5: "last"}
 
 
+def test_quotes_inside_fields_leave_the_quote_state_alone(spark, cluster_plans, tmp_path):
+    records = ['1,5" disc,"two\nlines"', '2,"a\nb",7" and "more', '3,"c\n","\n""\nd"', '4,"",x"']
+    text = "film_id,title,description\n" + "\n".join(records * 20)
+    expected = [(int(n), title or None, rest) for n, title, rest in csv.reader(records * 20)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        films = exports.load_csv_table(spark, _export(tmp_path, film=text))
+    assert rows_of(films, "film_id", "title", "description") == in_order(expected)
+
+
+def test_a_field_of_over_a_million_lines_is_one_value(spark, tmp_path):
+    description = "7\n" * 1_000_001
+    folder = _export(tmp_path, film=f'film_id,description\n1,"{description}"\n')
+    assert rows_of(exports.load_csv_table(spark, folder), "description") == [(description,)]
+
+
 def test_each_file_has_its_own_header_and_bad_records_are_kept(spark, tmp_path):
     _export(tmp_path / "in/1", film="\N{BYTE ORDER MARK}film_id,title\n1,One\nseven,Bad\n1,One\n")
     _export(tmp_path / "in/2", film="shelf,length,film_id,length\nB2,90,2,90\n")
@@ -97,6 +115,47 @@ def test_a_reload_leaves_nothing_of_the_earlier_rows(spark, tmp_path):
         ]
 
 
+def test_a_reload_creates_a_table_that_is_absent(spark, tmp_path):
+    folder = _export(tmp_path / "in", inventory="inventory_id\n2\n")
+    assert rows_of(exports.reload_table(spark, folder, str(tmp_path / "out")))[0][0] == 2
+
+
+def test_exported_tables_replace_the_earlier_exports_and_can_be_published(spark, tmp_path):
+    out = str(tmp_path / "out")
+    exports.export_tables_to_csv(spark, write_tables(tmp_path / "old", actor=[(1, "Old")]), out)
+    data = write_tables(tmp_path / "new", category=[(1, 'a,"b"\r\n', "2024-01-01 00:00:00.9")])
+    exports.export_tables_to_csv(spark, data, out, ["category", "film_actor"])
+    payload = r'{"category_id":"1","name":"a,\"b\"\r\n","last_update":"2024-01-01 00:00:00"}'
+    assert rows_of(exports.publish_csv_exports(spark, f"{out}/exports")) == [("category", payload)]
+    (empty,) = tmp_path.glob("out/exports/v2_*/*/film_actor.csv")
+    assert empty.read_bytes() == b"actor_id,film_id,last_update\r\n"
+
+
+class _BreakingLog(FolderLog):
+    """Delivers only some of the messages, and then fails."""
+
+    def publish(self, messages):
+        super().publish(messages.where("record_no % 2 = 0"))
+        raise ConnectionError("the broker went away")
+
+
+def test_a_stopped_delivery_goes_on_at_the_first_missing_record(spark, cluster_plans, tmp_path):
+    folder, out = _export(tmp_path / "in", actor="actor_id\n" + "1\n" * 11), str(tmp_path / "out")
+
+    def run(**settings) -> list[tuple]:
+        sent = publish_exports_in_chunks(spark, folder, out, ["actor"], 3, **settings)
+        return rows_of(sent, "msg_offset", "chunk_no", "run_no")
+
+    assert len(run(last_chunk=1)) == 4
+    with pytest.raises(ConnectionError):
+        run(log=_BreakingLog.in_folder(spark, out))
+    sent = run()
+    assert [row[1:] for row in sent] == [(1, 1)] * 4 + [(2, 2)] * 2 + [(2, 3)] * 2 + [(3, 3)] * 3
+    assert run() == sent
+    with pytest.raises(ValueError, match="another output folder"):
+        publish_exports_in_chunks(spark, folder, out, ["actor"], num_chunks=4)
+
+
 def test_the_audit_reads_files_too(spark, tmp_path):
     _export(tmp_path / "7", category='name,category_id,note\n"a\nb",1,\n\nshort\nlong,2,,\n')
     audit = {row[1]: row for row in rows_of(exports.csv_file_audit(spark, str(tmp_path)))}
@@ -117,6 +176,9 @@ def test_from_exports_to_charts_twice(spark, tmp_path):
         tmp_path / "in/2", film="last_update,title,film_id\n2024-02-01 00:00:00,New,1\n,Final,2\n"
     )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with pytest.raises(ConnectionError):
+        broken = _BreakingLog.in_folder(spark, warehouse.path)
+        csv_to_dashboard(spark, str(tmp_path / "in"), warehouse.path, broken)
     for _ in range(2):
         assert rows_of(csv_to_dashboard(spark, str(tmp_path / "in"), warehouse.path)) == [
             (7, "Drama", 1, 2, "Final", 2, 1),
@@ -125,6 +187,7 @@ def test_from_exports_to_charts_twice(spark, tmp_path):
     assert rows_of(warehouse.snapshot_table("dashboard_category_pie").read()) == [("Drama", 2)]
     assert rows_of(warehouse.snapshot_table("dashboard_rank_bar").read()) == [(1, 2, 3, 1)]
     rejects = Quarantine(warehouse.namespace("landing")).read()
-    assert set(rows_of(rejects, "topic", "column_name")) == {("rental", "inventory_id")}
+    assert rows_of(rejects, "topic", "column_name") == [("rental", "inventory_id")]
+    assert LandingTables(warehouse.namespace("landing"), [RENTAL]).read(RENTAL).count() == 3
     counts = landed_row_counts(spark, f"{warehouse.path}/current")
     assert dict(rows_of(counts, "table_name", "row_count"))["rental"] == 3

@@ -124,3 +124,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert scratch.shared_folder(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
+    made = []
+
+    @scratch.materialized
+    def doubled(rows):
+        made.extend((step := scratch.materialize(rows)).inputFiles())
+        return step.union(step)
+
+    result = doubled(spark.range(3))
+    assert result.count() == 6 and not files.glob(spark, made[0])
+    stored = result.inputFiles()[0]
+    scratch.release(result, spark.range(3))
+    assert not files.glob(spark, stored)
