@@ -23,6 +23,7 @@ from reelmill.streaming.consumer import LIVE_INTERVAL
 # A job's parameters of these types become its command-line options.
 _PARSERS = {
     int: int,
+    int | None: int,
     float: float,
     str: str,
     dt.date: dt.date.fromisoformat,
@@ -40,12 +41,16 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parameters, types = inspect.signature(job).parameters, typing.get_type_hints(job)
     _, source, *settings = parameters
     parser.set_defaults(job=job, kafka=None, cassandra_catalog=None, every=None)
-    parser.add_argument("source", metavar=source, help="the folder to read")
-    needs_out = "out_dir" in parameters and parameters["out_dir"].default is not None
+    if source != "database":
+        parser.add_argument(source, help="the folder to read")
+    needs_out, needs_database = (
+        name in parameters and parameters[name].default is not None
+        for name in ("out_dir", "database")
+    )
     parser.add_argument("--out", required=needs_out, help="the folder for tables and progress")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
-    parser.add_argument("--jdbc-url", help="the database to write to")
+    parser.add_argument("--jdbc-url", required=needs_database, help="the relational database")
     parser.add_argument("--jdbc-schema", help="the schema of its tables")
     parser.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
     parser.add_argument("--jdbc-result", metavar="TABLE", help="replace this table by the result")
@@ -104,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(args.master)
     arguments = _job_arguments(spark, args)
-    result = args.job(spark, args.source, **arguments)
+    result = args.job(spark, **arguments)
     if args.out and "out_dir" not in arguments:
         result = Warehouse(spark, args.out).snapshot_table(args.job.__name__).replace(result)
     if args.jdbc_result:

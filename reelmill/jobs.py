@@ -4,6 +4,7 @@ from reelmill.plans import (
     archive,
     behaviour,
     dashboard,
+    delivery,
     discovery,
     end_to_end,
     exports,
@@ -15,15 +16,19 @@ from reelmill.plans import (
     quality,
     recommendations,
     refresh,
+    relational,
     sketches,
+    star_schema,
     stores,
     tastes,
 )
-from reelmill.streaming import databases, dedup, ingest, monitors, rentals, upsert
+from reelmill.streaming import corrections, databases, dedup, ingest, monitors, rentals, upsert
 
 AREAS = {
     "CSV exports": (
         exports.publish_csv_exports,
+        delivery.publish_exports_in_chunks,
+        exports.export_tables_to_csv,
         exports.load_csv_table,
         exports.csv_file_audit,
         exports.ordered_publish_chunks,
@@ -44,6 +49,8 @@ AREAS = {
         dedup.stream_dedup_within_watermark,
         dedup.stream_drop_behind_watermark,
         upsert.upsert_rentals,
+        corrections.replay_quarantined_messages,
+        relational.load_relational_tables,
     ),
     "Live views": (
         monitors.stream_key_counts,
@@ -68,7 +75,9 @@ AREAS = {
         message_log.reconcile_log_with_tables,
         message_log.compact_topic_log,
         refresh.film_price_history,
+        star_schema.rental_star_schema,
         archive.archive_rentals_by_month,
+        ingest.merge_small_landing_files,
     ),
     "Recommendations": (
         recommendations.category_recommendations,
@@ -78,6 +87,7 @@ AREAS = {
         recommendations.recommendation_backtest,
         recommendations.recommendation_coverage,
         refresh.refresh_recommendations_from_log,
+        relational.recommendations_from_relational_tables,
         dashboard.dashboard_category_pie,
         dashboard.dashboard_rank_bar,
         discovery.actor_recommendations,

@@ -114,6 +114,15 @@ class _Chain:
             rows.append(message(topic, offset, payload, seconds, self.random.randrange(2)))
         return rows
 
+    def corrections(self, messages: list[tuple]) -> list[tuple]:
+        """Give messages, valid or not, the topic or payload of others. Some rows come twice."""
+        rows = [(-1, None, 0, 1, "2025-01-05")]
+        for number, sent in enumerate(self.random.choices(messages, k=2 * len(messages))):
+            topic, *_, payload = self.random.choice(messages)
+            new = map(self.random.choice, ([topic, None], [payload, payload, None, b""]))
+            rows.append((number, *sent[:3], self.random.choice(["2025-01-20", "2025-02-01"]), *new))
+        return rows + rows[:200]
+
     def csv_file(self, export: int, spec: TableSpec, count: int, keys: int) -> list[tuple]:
         header = list(spec.columns)
         if export % 2 == 0:
@@ -155,4 +164,5 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         for spec, n in list(keys.items())[export - 1 :]
         for record in chain.csv_file(export, spec, int(share * n), n)
     ]
+    tables["message_corrections"] = chain.corrections(messages)
     return write_tables(folder, topic_messages=messages, csv_records=records, **tables)

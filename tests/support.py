@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schema import ID, INT, MONEY, SPECS, TEXT, TIME
@@ -36,6 +37,17 @@ SCHEMAS = {
             "payload": pa.binary(),
         }
     ),
+    "message_corrections": pa.schema(
+        {
+            "correction_id": pa.int64(),
+            "topic": pa.string(),
+            "partition_no": pa.int64(),
+            "msg_offset": pa.int64(),
+            "submitted_at": pa.timestamp("us"),
+            "new_topic": pa.string(),
+            "new_payload": pa.binary(),
+        }
+    ),
     "csv_records": pa.schema(
         {
             "export_id": pa.int64(),
@@ -49,7 +61,9 @@ LOG_START = dt.datetime(2025, 1, 1)
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample tables of one size."""
+    """The folder of the sample tables of one size. Without any, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -4,9 +4,12 @@ import pytest
 
 from reelmill import cli
 from reelmill.jobs import JOBS
+from reelmill.plans.recommendations import TABLE
+from reelmill.plans.relational_sql import RECOMMENDATIONS_FROM_ACCEPTED_ROWS
 from reelmill.sinks.relational import trial_database
 from reelmill.sinks.warehouse import Warehouse
-from tests.support import message, rows_of, write_tables
+from reelmill.sources.topics import FolderLog
+from tests.support import assert_matches_sql, message, rows_of, write_tables
 
 
 def test_help_and_readme_name_every_job(capsys):
@@ -50,3 +53,30 @@ def test_a_result_replaces_a_database_table(spark, tmp_path):
             cli.main(["orphan_references", data, "--show", "0", *target])
         stored = spark.read.jdbc(database.url, "orphans")
         assert rows_of(stored) == [("rental", "inventory_id", 6, 1)]
+
+
+def test_recommendations_go_from_the_database_to_the_database(spark, awkward):
+    with trial_database(spark, schema="shop") as database:
+        target = ["--jdbc-url", database.url, "--jdbc-schema", "shop"]
+        cli.main(["load_relational_tables", awkward, *target])
+        cli.main(["recommendations_from_relational_tables", *target])
+        stored = database.read_result(TABLE, "customer_id")
+        assert assert_matches_sql(stored, RECOMMENDATIONS_FROM_ACCEPTED_ROWS, awkward) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *("decode_topic", "decode_film_messages", "quarantine_bad_messages", "compact_topic_log"),
+        *("topic_partition_audit", "message_schema_drift", "reconcile_log_with_tables"),
+        *("refresh_recommendations_from_log", "film_price_history", "rental_star_schema"),
+    ],
+)
+def test_batch_jobs_read_the_broker_that_is_named(spark, awkward, monkeypatch, job):
+    class Unreachable(FolderLog):
+        def read(self, topics=None):
+            raise ConnectionError(self.path)
+
+    monkeypatch.setattr(cli, "KafkaLog", Unreachable)
+    with pytest.raises(ConnectionError, match="broker:9092"):
+        cli.main([job, awkward, "--kafka", "broker:9092"])

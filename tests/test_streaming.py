@@ -8,10 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmill import files
 from reelmill.schema import RENTAL, UnknownTopicError
 from reelmill.sinks.landing import LandingTables, Quarantine
-from reelmill.sources.topics import FolderLog, KafkaLog, from_kafka_records
+from reelmill.sinks.warehouse import IDS_PER_RANGE, KeyedTable
+from reelmill.sources import topics
+from reelmill.sources.landed import current_table
+from reelmill.sources.topics import FolderLog, KafkaLog, from_kafka_records, to_kafka_records
 from reelmill.streaming import (
+    corrections,
     dedup,
     ingest,
     monitors,
@@ -30,6 +35,7 @@ from tests.support import (
     rows_of,
     session_settings,
     sql_rows,
+    write_tables,
 )
 
 
@@ -189,6 +195,126 @@ def test_only_messages_behind_the_watermark_are_dropped(spark, cluster_plans, fo
     assert rows_of(landed, "rental_id") == [(1,), (3,), (3,)]
 
 
+def test_the_first_message_of_a_version_is_the_one_that_lands(spark, cluster_plans, folder):
+    copies = [_rental(n, n % 40, seconds=n / 10) for n in range(4000)]
+    _deliver(folder, *random.Random(1).sample(copies, len(copies)))
+    dedup.stream_dedup_within_watermark(spark, folder, folder)
+    landed = spark.read.parquet(f"{folder}/quick_resends/rental")
+    assert rows_of(landed, "msg_offset") == list(zip(range(40)))
+    assert spark.read.parquet(f"{folder}/quick_resends/recent").isEmpty()
+
+
+def test_a_backlog_comes_in_bounded_batches_that_drop_late_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(topics, "_BATCH_BYTES_PER_CORE", 1)
+    for offsets in ({0: 100, 1: 84.9, 2: 85}, {3: 80, 4: 200}, {5: 190, 6: 184}):
+        _deliver(folder, *(_rental(offset, 1, seconds) for offset, seconds in offsets.items()))
+        time.sleep(0.02)
+    landed = dedup.stream_drop_behind_watermark(spark, folder, folder)
+    assert rows_of(landed, "msg_offset", "batch_id") == [(0, 0), (2, 0), (4, 1), (5, 2)]
+
+
+def test_deduplication_keeps_one_row_of_state_per_key(spark, folder):
+    _deliver(folder, *(_rental(offset, offset % 3) for offset in range(500)))
+    dedup.stream_dedup_by_key(spark, folder, folder, ["rental"])
+    state = spark.read.load(f"{folder}/first_arrivals/_progress/checkpoint", "statestore")
+    assert state.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (upsert.upsert_rentals, "current_rentals/rental/snapshot"),
+        (rentals.stream_checkout_return_match, "loan_matches/events"),
+        (rentals.stream_category_counts, "category_counts/counted"),
+    ],
+)
+def test_a_batch_touches_only_its_own_id_ranges(spark, tmp_path, job, table):
+    ids = [n * IDS_PER_RANGE for n in range(3)]
+    catalog = {name: [(1, 1)] for name in ("inventory", "film_category")}
+    sent = [_rental(n, rental_id, inventory_id=1) for n, rental_id in enumerate(ids)]
+    folder = write_tables(tmp_path, topic_messages=sent, film=[(1,)], category=[(1,)], **catalog)
+    job(spark, folder, folder)
+    # The other ranges are damaged on purpose, so that reading them would fail the run.
+    others = set(tmp_path.glob(f"{table}/*/id_range=[01]/*.parquet"))
+    for path in others:
+        path.write_bytes(b"unreadable")
+    _deliver(folder, _rental(3, ids[2] + 1, inventory_id=1))
+    job(spark, folder, folder)
+    assert len(others) == 2 and others == set(tmp_path.glob(f"{table}/*/id_range=[01]/*.parquet"))
+    assert len(list(tmp_path.glob(f"{table}/*/id_range=2"))) == 2
+
+
+def test_an_endless_run_keeps_the_current_tables_current(spark, folder):
+    current = current_table(spark, f"{folder}/current", RENTAL)
+    _deliver(folder, _rental(0, 1), _rental(1, IDS_PER_RANGE))
+
+    def rows_after(batch_id: int) -> list[tuple]:
+        deadline = time.monotonic() + 60
+        while current.version() != batch_id and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return rows_of(current.read(), "rental_id", "staff_id")
+
+    with ThreadPoolExecutor() as pool:
+        arguments = (spark, folder, folder, ["rental"])
+        run = pool.submit(ingest.ingest_current_tables, *arguments, every="1 second")
+        try:
+            assert rows_after(0) == [(1, None), (IDS_PER_RANGE, None)]
+            for staff_id in (1, 2, 3):
+                _deliver(folder, _rental(1 + staff_id, 1, staff_id=staff_id))
+                assert rows_after(staff_id) == [(1, staff_id), (IDS_PER_RANGE, None)]
+            assert not run.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
+def test_merging_files_changes_no_row_even_around_failures(spark, folder, monkeypatch):
+    def fail(*arguments):
+        raise ConnectionError("storage went away")
+
+    def merge() -> tuple:
+        report = ingest.merge_small_landing_files(spark, folder).where("table_name = 'rental'")
+        return report.first()[1:5]
+
+    consumer = Consumer(spark, "landing", folder, folder, ["rental"])
+    for offset in range(3):
+        _deliver(folder, _rental(offset, 1))
+        tables = ingest.land(consumer)
+    _deliver(folder, _rental(3, 1))
+    with pytest.raises(StreamingQueryException):
+        ingest.land(consumer, after_batch=fail)
+    before = rows_of(tables.read(RENTAL))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_text", fail)
+        merge()
+    assert merge() == (4, 4, 4, 2)
+    assert rows_of(ingest.land(consumer).read(RENTAL)) == before
+    assert merge() == (4, 4, 2, 1)
+    merged = tables[RENTAL].live_files()
+    assert merge() == (4, 4, 1, 1) and tables[RENTAL].live_files() == merged
+    assert rows_of(tables.read(RENTAL)) == before
+
+
+def test_a_replay_that_stops_before_marking_lands_nothing_twice(spark, tmp_path, monkeypatch):
+    def correction(number: int, day: str) -> tuple:
+        return number, "stray", 0, 0, day, "rental", b'{"rental_id": %d}' % number
+
+    def fail(*arguments):
+        raise ConnectionError("storage went away")
+
+    log = [message("stray", 0, "{"), _rental(0, 1)]
+    folder = write_tables(tmp_path, topic_messages=log)
+    add_rows(folder, "message_corrections", [correction(7, "2025-01-09")])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", fail)
+        corrections.replay_quarantined_messages(spark, folder, folder)
+    add_rows(folder, "message_corrections", [correction(8, "2025-01-02")])
+    assert rows_of(corrections.replay_quarantined_messages(spark, folder, folder)) == [
+        ("stray", 0, 0, "resolved", 7, None, 1, "rental", "7", None)
+    ]
+
+
 def test_a_late_loan_joins_two_visits(spark, folder):
     numbers = itertools.count()
 
@@ -233,3 +359,9 @@ def test_kafka_is_read_from_the_start_with_the_columns_of_a_log(spark, awkward,
     messages = from_kafka_records(record.toDF("topic", "partition", "offset", "timestamp", "value"))
     assert messages.dtypes == FolderLog.in_folder(spark, awkward).read().dtypes
     assert rows_of(messages) == [("film", 2, 5, at("1970-01-01 00:00:01"), b"{")]
+
+
+def test_an_origin_travels_through_kafka_as_a_header(spark):
+    sent = to_kafka_records(spark.sql("SELECT 'film' AS topic, '{}' AS payload, 'here' AS origin"))
+    stored = sent.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    assert rows_of(from_kafka_records(stored), "payload", "origin") == [(b"{}", "here")]
