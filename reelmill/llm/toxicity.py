@@ -27,6 +27,8 @@ _STEM_LENGTHS = range(3, 8)
 _LASSO, _RIDGE, _STEPS = 10.0, 0.1, 1000
 # The log-likelihood ratio from which a term is a candidate. Chance gives it to one term in 400.
 _MIN_EVIDENCE = 4.0
+# A candidate also multiplies the odds by this much, which common words never do.
+_MIN_ODDS_RATIO = 3
 # The log odds of a category before any label is seen: about one text in twenty.
 _PRIOR_LOG_ODDS = -3.0
 
@@ -196,7 +198,7 @@ def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
     scored = (
         tallies(repeated, "term")
         .join(F.broadcast(priors), ["category", "held_out"])
-        .where(positive > texts * prior)
+        .where(positive * (1 - prior) > _MIN_ODDS_RATIO * (texts - positive) * prior)
         .withColumn("evidence", surprise(positive, prior) + surprise(texts - positive, 1 - prior))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
@@ -204,6 +206,22 @@ def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
     return best.select("category", "held_out", "term", "evidence")
 
 
+def _matrix(examples: DataFrame, terms: pa.Array) -> DataFrame:
+    """Each example with the numbers and ``values`` of those ``terms`` that it has."""
+    kept = ["doc_id", "labels", "words", "fold"]
+
+    def restrict(batch: pa.RecordBatch) -> pa.RecordBatch:
+        names, values = batch["cells"].flatten().flatten()
+        numbers = pc.index_in(names, terms)
+        owners = pc.list_parent_indices(batch["cells"]).filter(numbers.is_valid())
+        counts = np.bincount(owners, minlength=len(batch))
+        numbered = batch.select(kept).append_column("terms", lists(numbers.drop_null(), counts))
+        return numbered.append_column("values", lists(values.filter(numbers.is_valid()), counts))
+
+    ddl = f"{examples.select(*kept).schema.toDDL()}, terms array<int>, values array<double>"
+    return map_batches(examples, restrict, ddl)
+
+
 @scratch_scope()
 def train_chain(
     docs: DataFrame,
@@ -221,17 +239,13 @@ def train_chain(
     label no text falls into a category. Ids are read by :func:`unique_documents`.
     """
     examples = materialize(_examples(docs, labels, categories, max_labelled, folds))
-    selected = materialize(_selected_terms(examples, folds, max_terms))
-    cells = examples.select("doc_id", F.inline("cells"))
-    cells = cells.join(F.broadcast(selected), "term", "left_semi").toArrow()
-    cells = cells.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    rows, choices = examples.drop("terms").toArrow().sort_by("doc_id"), selected.toArrow()
-
+    choices = _selected_terms(examples, folds, max_terms).toArrow()
     terms = choices["term"].unique().sort()
+    rows = _matrix(examples, terms).toArrow().sort_by("doc_id")
     features = _Features(
-        pc.index_in(cells["doc_id"], rows["doc_id"]).to_numpy(),
-        pc.index_in(cells["term"], terms).to_numpy(),
-        cells["value"].to_numpy(),
+        pc.list_parent_indices(rows["terms"]).to_numpy(),
+        pc.list_flatten(rows["terms"]).to_numpy(),
+        pc.list_flatten(rows["values"]).to_numpy(),
         _dense(rows["words"].to_numpy()),
     )
     truths = pc.list_flatten(rows["labels"]).to_numpy().reshape(-1, len(categories))
