@@ -19,18 +19,22 @@ from reelmill.operators.sizing import shuffle_tasks
 # Splitting a batch into words takes some twenty times its size in working memory.
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Arrow's own allocator holds on to freed memory, and a task has one core, not a pool of threads.
+_WORKER_DEFAULTS = {"ARROW_DEFAULT_MEMORY_POOL": "system", "TOKENIZERS_PARALLELISM": "false"}
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound Arrow batches unless the session does, and let workers import from this checkout.
+    """Bound the workers' memory unless the session does, and let them import from this checkout.
 
     Executors on other machines need the package installed, or sent with ``--py-files``.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    for name, value in _WORKER_DEFAULTS.items():
+        environment.setdefault(name, value)
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*folders, root]))
 

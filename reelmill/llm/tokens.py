@@ -12,16 +12,32 @@ from tokenizers import Tokenizer
 
 from reelmill.llm.batches import Words, lists, offsets_of
 
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1 << 20, 48
-_WORDS_PER_CALL, _TEXTS_PER_CALL = 512, 16
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1 << 19, 48
+_WORDS_PER_CALL, _TEXTS_PER_CALL = 256, 16
 _SPACING_PROBE = " Two  words,\n\tthen 12\x0b\x0cmore\r\n"
+_SPELLING_PROBE = ["Two", "WORDS,", "Café.", "straße,", "a."]
+# Only Latin letters and one closing mark: nothing that case could compose or make a special token.
+_PLAIN_WORD = "^[A-Za-zß-öø-ÿ]+[.,]?$"
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case the plain words and set their full stop or comma apart."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+
+
+def _per_text(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
+    per_word = vocabulary_ids.take(words.codes)
+    bounds = per_word.offsets.take(offsets_of(words.counts))
+    return pa.ListArray.from_arrays(bounds, per_word.values)
 
 
 class Encoder:
     """Encodes texts without special tokens.
 
     A tokenizer that drops white space gives a text the ids of its words. Each distinct word is
-    then encoded once, and the most recent ones are remembered, which is several times faster.
+    then encoded once, and the most recent ones are remembered, which is several times faster. If
+    it also ignores case and splits off punctuation, the spellings of a word share that work.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +46,8 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, *parts = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_words = whole == list(chain(*parts))
+        simplified = _simplified(pa.array(_SPELLING_PROBE)).to_pylist()
+        self._simplifies = self._ids(_SPELLING_PROBE) == self._ids(simplified)
         if self._by_words:
             self._tokenizer.add_special_tokens(["\n"])
             self._known = self._encode_words(pa.array([], pa.string()))
@@ -48,14 +66,16 @@ class Encoder:
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each word."""
-        in_use = pc.is_in(self._known["word"], vocabulary)
-        found = self._known.filter(in_use)
-        fresh = self._encode_words(vocabulary.filter(pc.invert(pc.is_in(vocabulary, found["word"]))))
-        used = pa.concat_tables([found, fresh])
+        codes = pc.index_in(self._known["word"], vocabulary)
+        found, unknown = codes.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        unknown[found] = False
+        fresh = self._encode_words(vocabulary.filter(unknown))
+        used = pa.concat_tables([self._known.filter(codes.is_valid()), fresh])
         short = used.filter(pc.less_equal(pc.binary_length(used["word"]), _REMEMBERED_WORD_BYTES))
-        recent_first = pa.concat_tables([short, self._known.filter(pc.invert(in_use))])
+        recent_first = pa.concat_tables([short, self._known.filter(codes.is_null())])
         self._known = recent_first.slice(0, _REMEMBERED_WORDS).combine_chunks()
-        return used["ids"].take(pc.index_in(vocabulary, used["word"])).combine_chunks()
+        rows = np.argsort(np.concatenate([found, np.flatnonzero(unknown)]))
+        return used["ids"].combine_chunks().take(rows)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers. A null text has none."""
@@ -63,9 +83,9 @@ class Encoder:
             groups = batched(texts.fill_null("").to_pylist(), _TEXTS_PER_CALL)
             return [np.array(ids, np.uint32) for group in groups for ids in self._ids(list(group))]
         words = Words.of(texts)
-        per_word = self._look_up(words.vocabulary).take(words.codes)
-        bounds = offsets_of(per_word.value_lengths().to_numpy())[words.starts[1:]]
-        return np.split(per_word.flatten().to_numpy(), bounds)
+        pieces = Words.of(_simplified(words.vocabulary) if self._simplifies else words.vocabulary)
+        encoded = _per_text(words, _per_text(pieces, self._look_up(pieces.vocabulary)))
+        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
 
 
 @lru_cache(maxsize=1)
