@@ -37,7 +37,8 @@ class _Filter:
     def of(cls, keys: DataFrame, level: int, hashes: int, size: int) -> _Filter:
         numbered = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(hashes))).alias("n"))
         position = _position(F.col("key"), level, F.col("n"), size)
-        filled = dict(numbered.groupBy(F.shiftright(position, 6)).agg(F.bit_or(_bit(position))).collect())
+        words = numbered.groupBy(F.shiftright(position, 6)).agg(F.bit_or(_bit(position)))
+        filled = dict(words.collect())
         return cls(level, hashes, [filled.get(index, 0) for index in range(size)])
 
     def passes(self, key: Column) -> Column:
@@ -59,7 +60,9 @@ class BloomCascade:
 
     @classmethod
     @scratch_scope()
-    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 32 << 20) -> BloomCascade:
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 32 << 20
+    ) -> BloomCascade:
         """Build the filters from two tables with a ``key``, which may repeat. Nulls are ignored.
 
         The universe is scanned twice and only its false positives are shuffled. Every task gets

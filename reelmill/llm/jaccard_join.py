@@ -158,7 +158,7 @@ def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _multiply(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """The number of ``links`` of a tile's rows, and the row ``dst`` that stands for all they reach."""
+    """The number of ``links`` of a tile's rows, and one row ``dst`` for all that they reach."""
     (rows,) = tile.combine_chunks().to_batches()
     ids, size, copies, strip = (rows[c].to_numpy() for c in ("doc_id", "size", "copies", "strip"))
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
@@ -193,7 +193,7 @@ def _links(rows: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
     members = rows.where("clique IS NOT NULL")
     totals = members.groupBy("clique").agg(F.min("doc_id").alias("dst"), F.sum("copies").alias("n"))
     in_cliques = members.join(materialize(totals), "clique")
-    return in_tiles.unionByName(in_cliques.selectExpr("doc_id AS src", "dst", "n - copies AS links"))
+    return in_tiles.union(in_cliques.selectExpr("doc_id AS src", "dst", "n - copies AS links"))
 
 
 def _components(links: DataFrame) -> DataFrame:

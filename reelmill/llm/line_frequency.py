@@ -38,7 +38,8 @@ def _sorted_phrases(tokens: Column) -> Column:
     """Every three consecutive words with their position, so that equal ones are neighbours."""
     count = F.size(tokens) - 2
     shifted = [F.slice(tokens, start, count).alias(name) for start, name in enumerate("abc", 1)]
-    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at"))))
+    positions = F.sequence(F.lit(1), count).alias("at")
+    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, positions)))
 
 
 def _words_in_repeats(phrases: Column) -> Column:

@@ -2,7 +2,7 @@
 
 A source gives all its documents once for every whole time that it fits into its target. For the
 remainder, each document draws an exponential key at the rate of its quality, and the lowest keys
-are taken until their words fill it. Built-in functions only; all running sums are range-partitioned,
+are taken until their words fill it. Built-in functions only. Running sums are range-partitioned,
 so neither a huge source nor a huge number of sources meets in one task.
 """
 
@@ -37,7 +37,8 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     weights = weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     supply = max_epochs * F.col("source_size")
-    sources = materialize(_by_source(sizes, weights).withColumn("runs_out", supply / F.col("weight")))
+    runs_out = supply / F.col("weight")
+    sources = materialize(_by_source(sizes, weights).withColumn("runs_out", runs_out))
     words_in_all, weight_in_all = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     ranked = with_running(
         sources.where("weight IS NOT NULL"),

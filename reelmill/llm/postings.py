@@ -81,6 +81,6 @@ def shared_postings(
     tasks = shuffle_tasks(rows.sparkSession)
     buckets = tasks * max(1, ceil(expected / BUCKET_POSTINGS / tasks))
     arrays = ", ".join(f"{name} array<bigint>" for name in ["key", *place])
-    sent = map_batches(rows, lambda batch: _scatter(extract(batch), buckets), f"bucket int, {arrays}")
+    sent = map_batches(rows, lambda part: _scatter(extract(part), buckets), f"bucket int, {arrays}")
     found = ", ".join(f"{name} bigint, first_{name} bigint" for name in place)
-    return map_groups(sent, ["bucket"], lambda bucket: _gather(bucket, place), f"key bigint, {found}")
+    return map_groups(sent, ["bucket"], lambda met: _gather(met, place), f"key bigint, {found}")

@@ -63,7 +63,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     checked = docs.withColumn("text_crc32", F.crc32(or_empty("text").cast("binary")))
     return assign_shards(checked, shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32", "'bytes' AS law"),
+        *("shard", "slot", "int(NULL) AS grown_shard"),
     )
 
 
@@ -125,6 +126,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Say where in which training sequence each piece of every document lies."""
     return training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")

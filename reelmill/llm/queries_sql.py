@@ -15,12 +15,14 @@ _LINES = """
 _PLACED_WORDS = f"""
     split AS (SELECT doc_id, text, {_WORDS} AS words FROM documents),
     placed AS (
-        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split)"""
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position
+        FROM split)"""
 
 LINE_FREQUENCY_QUALITY = rf"""
     WITH {_LINES}, {_PLACED_WORDS},
     phrases AS (
-        SELECT doc_id, position, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS p
+        SELECT doc_id, position,
+               word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS p
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY position)),
     repeated AS (
         FROM phrases WHERE p IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, p) > 1),
@@ -54,7 +56,8 @@ NEAR_DUPLICATE_COMPONENTS = f"""
         SELECT doc_id, position, string_agg({_ascii_lower("word")}, ' ') OVER w AS shingle,
                count(*) OVER w AS width
         FROM placed
-        WINDOW w AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)),
+        WINDOW w AS (
+            PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)),
     shingles AS (SELECT DISTINCT doc_id, shingle FROM runs WHERE width = 5 OR position = 1),
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
     links AS MATERIALIZED (
@@ -112,9 +115,11 @@ REPEATED_PASSAGE_REMOVAL = f"""
     WITH {_PLACED_WORDS},
     windows AS (
         SELECT *, string_agg(word, ' ') OVER w AS run, count(*) OVER w AS width FROM placed
-        WINDOW w AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING)),
+        WINDOW w AS (
+            PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
     seen AS (
-        SELECT *, width = 50 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS again FROM windows),
+        SELECT *, width = 50 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS again
+        FROM windows),
     judged AS (
         SELECT doc_id, position, word,
                bool_or(again) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS gone

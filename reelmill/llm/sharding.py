@@ -39,7 +39,7 @@ def _combine(first: Partial, second: Partial, parts: int) -> Partial:
 
 
 def largest_differencing(sizes: list[int], parts: int) -> np.ndarray:
-    """The part of each size. The two partial partitions of largest spread merge till one is left."""
+    """The part of each size. The two partial partitions of largest spread merge, to the last."""
     heap = [(-size, item, [(size, [item])]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:

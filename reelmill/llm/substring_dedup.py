@@ -24,7 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.llm.batches import Words, hash_pair, lists, map_batches, map_groups, runs, slide, spans
+from reelmill.llm.batches import (
+    Words,
+    hash_pair,
+    lists,
+    map_batches,
+    map_groups,
+    runs,
+    slide,
+    spans,
+)
 from reelmill.llm.corpus import annotate, corpus_pass, join_by_id, unique_documents
 from reelmill.llm.postings import Postings, shared_postings
 from reelmill.llm.suffix_automaton import SuffixAutomaton
@@ -124,7 +133,8 @@ def _match_in_lanes(sources: DataFrame, readers: DataFrame, width: int) -> DataF
         automaton = _automaton(lane.filter(pc.invert(lane["reads"])))
         return _match(automaton, lane.filter(lane["reads"]), width)
 
-    everywhere = sources.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane", "false AS reads")
+    lanes = "explode(sequence(0, lanes - 1)) AS lane"
+    everywhere = sources.selectExpr("*", lanes, "false AS reads")
     dealt = readers.selectExpr("*", "pmod(xxhash64(start, doc_id), lanes) AS lane", "true AS reads")
     return map_groups(everywhere.unionByName(dealt), ["shard", "lane"], build_and_stream, _SPANS)
 
@@ -177,7 +187,9 @@ def repeated_spans(
     is_broadcast = F.col("shard").isin([row.shard for row in bounded.take(broadcast_shards)])
     lanes = F.ceil(F.col("read") / (_LANE_SHARDS * shard_bytes)).alias("lanes")
     rest = demand.where(~is_broadcast).select("shard", lanes)
-    in_place = _match_by_broadcast(sources.where(is_broadcast), readers.where(is_broadcast), min_words)
+    in_place = _match_by_broadcast(
+        sources.where(is_broadcast), readers.where(is_broadcast), min_words
+    )
     in_lanes = _match_in_lanes(sources.join(rest, "shard"), readers.join(rest, "shard"), min_words)
     return _merged(in_place.unionByName(in_lanes))
 

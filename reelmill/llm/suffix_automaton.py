@@ -22,7 +22,8 @@ class SuffixAutomaton:
         self._moves: list[dict[int, int]] = [{}]
         self._links, self._lengths, self._first_docs = [-1], [0], [0]
         codes, last = words.codes.tolist(), 0
-        for doc_id, start, count in zip(doc_ids.take(order).to_pylist(), words.starts, words.counts):
+        passages = zip(doc_ids.take(order).to_pylist(), words.starts, words.counts)
+        for doc_id, start, count in passages:
             for code in [*codes[start : start + count], _SEPARATOR]:
                 last = self._extend(last, code, doc_id)
 
@@ -54,7 +55,8 @@ class SuffixAutomaton:
 
     def _matching_statistics(self, codes: list[int], doc_id: int) -> Iterator[int]:
         """For each word, the longest run ending there that a document before ``doc_id`` has."""
-        moves, links, lengths, first_docs = self._moves, self._links, self._lengths, self._first_docs
+        moves, links = self._moves, self._links
+        lengths, first_docs = self._lengths, self._first_docs
         state = matched = 0
         for code in codes:
             while True:

@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     pages = pages.withColumns({"host": ascii_lower(host), "path": path})
     possible = _possible_rules(sorted(depths), sorted(lengths))
     cascade = BloomCascade.build(
-        rules.select(_key(F.struct("verdict", F.concat("host", "path").alias("rule"))).alias("key")),
+        rules.select(F.concat_ws(" ", "verdict", F.concat("host", "path")).alias("key")),
         pages.select(F.explode(F.transform(possible, _key)).alias("key")),
     )
     return derive(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working columns.
 CLASHING = ["_work", "count", "size", "key", "group", "words", "copies", "weight", "odd.name"]
 # A null id, a row that comes twice, and two different rows under one id.
-ODD_IDS = [(None, "no id"), (1, "twice"), (1, "twice"), (2, "lesser"), (2, "the greater"), (3, None)]
+ODD_IDS = [(None, "no id"), (1, "twice"), (1, "twice"), (2, "lesser"), (2, "the greater")]
+ODD_IDS += [(3, None)]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -65,8 +66,10 @@ def write_awkward_corpus(folder: Path) -> str:
     chance, texts = random.Random(2), awkward_texts()
     ids = [-(2**63), 2**63 - 1, *chance.sample(range(-50, 500), len(texts) - 2)]
     sources = chance.choices(["a", "B", "é", None], [8, 1, 1, 2], k=len(texts))
-    hosts = ["example.org", "M.Example.ORG", "badexample.org", "org", "x.com", "x.com:80", "É.org", ""]
-    paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?q#f", "/fr/a", "/de/\n", "?/de/", "#/"]
+    hosts = ["example.org", "M.Example.ORG", "badexample.org", "org", "x.com", "x.com:80", "É.org"]
+    hosts += [""]
+    paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?q#f", "/fr/a", "/de/\n"]
+    paths += ["?/de/", "#/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.org/es/", "a?b=http://x.com/de/://y.org/", f"x://{'a.' * 9999}org/"]
     tables = {

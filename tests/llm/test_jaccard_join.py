@@ -33,7 +33,7 @@ def test_the_product_counts_rare_and_common_columns():
 
 
 @pytest.mark.parametrize(("threshold", "width", "tile_rows"), [(0.75, 5, 16), (0.5, 2, 1024)])
-def test_floods_chains_and_ties_match_brute_force(spark, cluster_plans, threshold, width, tile_rows):
+def test_floods_chains_and_ties(spark, cluster_plans, threshold, width, tile_rows):
     chance = random.Random(2)
     page, story = prose(chance, 150), prose(chance, 400).split()
     texts = [edited(chance, page, chance.choice([0, 1, 1, 1, 2, 3, 5])) for _ in range(120)]
@@ -60,4 +60,5 @@ def test_odd_ids_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, [*ODD_IDS, (4, "The  GREATER"), (5, None)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [(1, "twice"), (2, "the greater"), (3, None), (5, None)]
+    expected = [(1, "twice"), (2, "the greater"), (3, None), (5, None)]
+    assert rows_of(kept, "doc_id", "text") == expected

@@ -2,7 +2,9 @@ from reelmill.llm.line_frequency import QualityLimits, quality_verdicts, remove_
 from tests.llm.support import ODD_IDS, documents, with_clashes
 from tests.support import rows_of
 
-LENIENT = QualityLimits(line_documents=2, harmless_documents=1, line_share=1, kept_letters=5, min_words=1)
+LENIENT = QualityLimits(
+    line_documents=2, harmless_documents=1, line_share=1, kept_letters=5, min_words=1
+)
 
 
 def test_lines_go_only_on_the_host_that_repeats_them(spark, cluster_plans):
@@ -25,7 +27,8 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark, cluster_plans):
         (5, [], False, True),
     ]
     cleaned = rows_of(remove_boilerplate(docs, limits=LENIENT))
-    assert cleaned == [(1, "alpha story\n--", None), (2, "beta story\n\n--", None), *rows_of(docs)[3:]]
+    assert cleaned[:2] == [(1, "alpha story\n--", None), (2, "beta story\n\n--", None)]
+    assert cleaned[2:] == rows_of(docs)[3:]
 
 
 def test_overlapping_repeats_count_each_word_once(spark):

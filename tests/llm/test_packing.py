@@ -38,12 +38,15 @@ def _loads(pieces: list) -> np.ndarray:
     """The tokens, segments and loss tokens of each sequence, which must have no gaps."""
     loads = defaultdict(lambda: np.zeros(3, int))
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == loads[piece.sequence_id][0] and len(piece.ids) == 4 * piece.length > 0
+        assert piece.offset == loads[piece.sequence_id][0]
+        assert len(piece.ids) == 4 * piece.length > 0
         loads[piece.sequence_id] += piece.length, 1, piece.loss_tokens
     return np.array(list(loads.values()))
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "'s", "e", "\u0301", "Σ", "<|endoftext|>"])
+SPACES = [" ", " ", "\n", "\x0b", "\x1c", "\xa0"]
+LETTERS = ["'s", "e", "J", "ß", "Word", "́", "̌", "Σ", ".", ","]
+FRAGMENTS = st.sampled_from([*SPACES, *LETTERS, "<|endoftext|>", "<|ENDOFTEXT|>"])
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -60,7 +63,8 @@ def test_documents_come_back_whole_from_full_sequences(spark, cluster_plans):
     texts += ["x " * 2100] * 100
     pieces, restored = training_pieces(documents(spark, texts)).collect(), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert piece.start == len(restored[piece.doc_id]) and piece.ids_crc32 == zlib.crc32(piece.ids)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
         restored[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert restored == {doc_id: [*_ids(text), 2] for doc_id, text in enumerate(texts)}
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)

@@ -31,7 +31,8 @@ def test_differencing_beats_placing_the_largest_first():
 
 def test_several_levels_balance_bytes_and_keep_copies_together(spark, cluster_plans):
     chance = random.Random(1)
-    texts = [f"{n}é" * int(chance.lognormvariate(4, 1)) for n in range(2000)] + ["copy " * 20] * 1000
+    texts = [f"{n}é" * int(chance.lognormvariate(4, 1)) for n in range(2000)]
+    texts += ["copy " * 20] * 1000
     placed = rows_of(assign_shards(documents(spark, texts), block_items=100))
     shards, homes = defaultdict(list), defaultdict(set)
     for _, text, _, size, shard, slot in placed:

@@ -28,10 +28,12 @@ def test_the_pages_meet_no_join_and_no_python(spark, sample):
 
 
 def test_ties_odd_rules_repeated_rows_and_clashing_columns(spark):
-    rules = [("allow", "A.b", "/"), ("block", "b", "/xx"), ("allow", "c", None), ("allow", None, "")]
+    rules = [("allow", "A.b", "/"), ("block", "b", "/xx"), ("allow", "c", None)]
+    rules += [("allow", None, "")]
     rules += [("allow", "d", "/"), ("block", "d", "/"), ("block", "d", "/"), (None, "e", "/")]
     urls = ["x://a.b/xx", "x://a.b/y", "x://a.b/y", "x://w.c", "x://d/", "x://e/", None]
-    pages = spark.createDataFrame([(None, url, 7) for url in urls], "page_id int, url string, host int")
+    rows = [(None, url, 7) for url in urls]
+    pages = spark.createDataFrame(rows, "page_id int, url string, host int")
     judged = judge_urls(with_clashes(pages), spark.createDataFrame(rules, RULES_DDL), "block")
     assert rows_of(judged, "host", "rule", "verdict") == [
         ("", None, "block"),
