@@ -51,9 +51,10 @@ class _Piece(NamedTuple):
     def cut(self, length: int) -> tuple[_Piece, _Piece]:
         later, ids = self.length - length, memoryview(self.ids)
         later_loss, at = min(self.loss_tokens, later), length * _ID_TYPE.itemsize
-        head = self._replace(length=length, loss_tokens=self.loss_tokens - later_loss, ids=ids[:at])
-        tail = self._replace(length=later, loss_tokens=later_loss, ids=ids[at:])
-        return head, tail._replace(start=self.start + length)
+        head = self._replace(length=length, loss_tokens=self.loss_tokens - later_loss)
+        tail = self._replace(length=later, loss_tokens=later_loss, start=self.start + length)
+        # The head goes to Arrow, which would never release a view of the ids.
+        return head._replace(ids=bytes(ids[:at])), tail._replace(ids=ids[at:])
 
 
 def _schema(*added: str) -> dict[str, str]:
@@ -78,7 +79,8 @@ def _pieces(examples: DataFrame, definition: str, end_id: int, limits: Limits) -
         for batch in filter(len, batches):
             encoded = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]))
             rows = []
-            for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), encoded, encoded[len(batch) :]):
+            prompts, texts = encoded[: len(batch)], encoded[len(batch) :]
+            for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts):
                 ids = np.concatenate([prompt, text, [end_id]]).astype(_ID_TYPE)
                 rest = _Piece(doc_id, 0, len(ids), len(text) + 1, len(ids), ids.tobytes())
                 repeats[doc_id] += 1
@@ -168,7 +170,7 @@ def pack(
     )
 
 
-def assemble_sequences(pieces: DataFrame, tokens: int = Limits().tokens, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, tokens: int = 4096, pad_id: int = 0) -> DataFrame:
     """Turn the result of :func:`pack` into a row per sequence, with ``ids`` padded to ``tokens``.
 
     ``segments`` lists the ``doc_id``, ``length`` and ``loss_tokens`` of its pieces, from which a
