@@ -33,6 +33,8 @@ def _scatter(postings: Postings, buckets: int) -> pa.RecordBatch:
     holders = postings["doc_id"][frequent]
     first = np.repeat(np.minimum.reduceat(holders, np.cumsum(counts) - counts), counts)
     delegates = frequent[holders == first]
+    delegates = delegates[np.lexsort([values[delegates] for values in postings.values()])]
+    delegates = delegates[runs(*(values[delegates] for values in postings.values()))[0]]
 
     route = postings["key"].copy()
     route[frequent] = hash_pair(route[frequent], first)
@@ -65,6 +67,12 @@ def _gather(bucket: pa.Table, place: Sequence[str]) -> pa.Table:
     return pa.table(result)
 
 
+def _in_fixed_order(rows: DataFrame, place: Sequence[str]) -> DataFrame:
+    """A task that is run again must make the same batches, but a shuffle delivers in any order."""
+    is_shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(*place) if is_shuffled else rows
+
+
 def shared_postings(
     rows: DataFrame,
     extract: Callable[[pa.RecordBatch], Postings],
@@ -78,7 +86,7 @@ def shared_postings(
     with the same key. If any lower ``doc_id`` has the key, some row of the posting names one.
     """
     place = ["doc_id", *details]
-    tasks = shuffle_tasks(rows.sparkSession)
+    rows, tasks = _in_fixed_order(rows, place), shuffle_tasks(rows.sparkSession)
     buckets = tasks * max(1, ceil(expected / BUCKET_POSTINGS / tasks))
     arrays = ", ".join(f"{name} array<bigint>" for name in ["key", *place])
     sent = map_batches(rows, lambda part: _scatter(extract(part), buckets), f"bucket int, {arrays}")
