@@ -2,43 +2,67 @@
 
 Each stage takes the documents that the one before kept, and its result is written as Parquet and
 read again. The mix repeats a document's row once per copy; packing returns a row per piece.
+
+In every stage, a text of any length is read whole and no rows give no rows. All but the last hand
+on the rows that they keep unchanged, with any further columns, whatever their names.
+
+    python corpus_pipeline.py <data_dir> <out_dir>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.llm.corpus import corpus_pass, read_table
 from reelmill.llm.exact_dedup import drop_exact_duplicates
 from reelmill.llm.jaccard_join import drop_near_duplicates
 from reelmill.llm.mixing import apply_mix
+from reelmill.llm.packing import assemble_sequences
 from reelmill.llm.queries import moderation_chain, training_mix, training_pieces
 from reelmill.llm.toxicity import drop_toxic
 from reelmill.scratch import release
+from reelmill.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the folder's labelled documents, finds toxic."""
+    """Drop what a classifier chain, trained on the folder's labelled documents, finds toxic.
+
+    Each row is judged alone, so null and repeated ids pass. So do null and blank texts.
+    """
     return drop_toxic(docs, moderation_chain(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ in white space at most."""
+    """Keep the longest of the texts that differ in white space at most, then the lowest id.
+
+    Null and blank texts are equal. A row without an id goes, and a repeated id keeps one row.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shared five-word shingles link."""
+    """Keep the first document of each group that shared five-word shingles link.
+
+    Null and blank texts stay. A row without an id goes, and a repeated id keeps one row.
+    """
     return drop_near_duplicates(docs, threshold=0.75, shingle_words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or sample each source's documents to reach its share of the words."""
+    """Repeat or sample each source's documents to reach its share of the words.
+
+    Null is a source too. A row without words or id goes, and a repeated id counts as one row.
+    """
     return apply_mix(docs, training_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their ids in training sequences."""
+    """Encode the documents and place their ids in training sequences.
+
+    Every row is packed, whatever its id. A null or blank text is just the end id.
+    """
     return training_pieces(docs)
 
 
@@ -58,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, corpus_pass(lambda rows: stage(spark, rows, sf_dir))(docs)
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into padded training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
