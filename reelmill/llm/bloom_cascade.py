@@ -19,6 +19,10 @@ from reelmill.scratch import materialize, scratch_scope
 _MIN_HASHES = 4
 
 
+class ListTooLongError(ValueError):
+    """The filters for a list would be too large to send to every task."""
+
+
 def _position(key: Column, level: int, hash_number: Column, words: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(level), hash_number, key), F.lit(64 * words))
 
@@ -66,7 +70,7 @@ class BloomCascade:
         """Build the filters from two tables with a ``key``, which may repeat. Nulls are ignored.
 
         The universe is scanned twice and only its false positives are shuffled. Every task gets
-        the filters, so a list that needs more than ``max_bytes`` of them raises ``ValueError``.
+        the filters, so needing more than ``max_bytes`` of them raises :class:`ListTooLongError`.
         """
         listed = materialize(listed.select("key").dropna().distinct())
         inside, outside = listed, universe.select("key").dropna()
@@ -75,7 +79,7 @@ class BloomCascade:
             hashes = max(_MIN_HASHES, ceil(log2(1 + rivals / members)))
             size = ceil(members * hashes / log(2) / 64)
             if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"the cascade needs over {max_bytes} bytes; split the list")
+                raise ListTooLongError(f"the cascade needs over {max_bytes} bytes; split the list")
             levels.append(_Filter.of(inside, len(levels), hashes, size))
             mistaken = outside.where(levels[-1].passes(F.col("key")))
             if len(levels) == 1:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.batches import map_groups, prepare_workers
-from reelmill.llm.text import or_empty
+from reelmill.llm.text import well_formed
 from reelmill.llm.tokens import encoder_for
 
 _ID_TYPE = np.dtype("<u4")
@@ -154,8 +154,8 @@ def pack(
         raise ValueError("every limit must be at least 1")
     examples = docs.select(
         F.col("doc_id").cast("bigint"),
-        (F.lit("") if prompt is None else or_empty(prompt)).alias("prompt"),
-        or_empty("text").alias("text"),
+        (F.lit("") if prompt is None else well_formed(prompt)).alias("prompt"),
+        well_formed("text").alias("text"),
     )
     size = F.octet_length("prompt") + F.octet_length("text")
     rows, text_bytes = examples.agg(F.count("*"), F.sum(size)).first()

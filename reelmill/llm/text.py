@@ -17,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def well_formed(text: Column | str) -> Column:
+    """The text with a replacement character for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.batches import Words, hash_pair, lists, map_batches, prepare_workers, runs, slide
 from reelmill.llm.corpus import derive, unique_documents
+from reelmill.llm.text import well_formed
 from reelmill.operators.ranking import first_per_key, top_k
 from reelmill.scratch import materialize, scratch_scope
 
@@ -131,7 +132,8 @@ class ClassifierChain:
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(self.predict, batches)
 
-        return F.arrow_udf(predict, ", ".join(f"`{name}` double" for name in self.categories))(text)
+        ddl = ", ".join(f"`{name}` double" for name in self.categories)
+        return F.arrow_udf(predict, ddl)(well_formed(text))
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -156,6 +158,7 @@ def _examples(
     usable = labelled.where(F.exists("labels", F.isnotnull)).join(docs, "doc_id", "left_semi")
     sample = materialize(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = unique_documents(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    texts = texts.withColumn("text", well_formed("text"))
     described = map_batches(
         texts.selectExpr("bigint(doc_id)", "text", "labels", "xxhash64(text) AS family"),
         _describe,

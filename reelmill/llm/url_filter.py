@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.bloom_cascade import BloomCascade
-from reelmill.llm.corpus import derive
+from reelmill.llm.bloom_cascade import BloomCascade, ListTooLongError
+from reelmill.llm.corpus import derive, free_name
 from reelmill.llm.text import ascii_lower, or_empty
+from reelmill.scratch import materialize
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _VERDICTS = ("allow", "block")
@@ -39,13 +40,16 @@ def _possible_rules(depths: list[int], lengths: list[int]) -> Column:
     return F.flatten(F.transform(F.flatten(F.transform(hosts, with_paths)), with_verdicts))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", max_bytes: int = 32 << 20
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits best and a ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` that is empty or starts with a slash, and a ``verdict``,
     allow or block. A rule fits its host and all subdomains if the URL's path starts with its own.
     The longest rule wins, and block wins a tie. Without one, the verdict is ``default``. Rules
-    without a host or a known verdict are ignored, and a null path is empty.
+    without a host or a known verdict are ignored, and a null path is empty. Only millions of rules,
+    whose filters would exceed ``max_bytes``, are joined instead, with the same result.
 
     A null URL, or one without ``://``, has an empty host and path. Every row is judged on its own,
     repeated or not and at any length, and no rows give no rows. Other columns pass through unless
@@ -60,12 +64,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     pages = pages.withColumns({"host": ascii_lower(host), "path": path})
     possible = _possible_rules(sorted(depths), sorted(lengths))
-    cascade = BloomCascade.build(
-        rules.select(F.concat_ws(" ", "verdict", F.concat("host", "path")).alias("key")),
-        pages.select(F.explode(F.transform(possible, _key)).alias("key")),
-    )
-    return derive(
-        pages,
-        F.array_max(F.filter(possible, lambda rule: cascade.contains(_key(rule)))),
-        lambda best: {"rule": best.rule, "verdict": F.coalesce(best.verdict, F.lit(default))},
-    )
+    listed = rules.select(F.concat_ws(" ", "verdict", F.concat("host", "path")).alias("key"))
+    universe = pages.select("host", "path", F.explode(possible).alias("rule"))
+    universe = universe.withColumn("key", _key(F.col("rule")))
+
+    def columns(best: Column) -> dict[str, Column]:
+        return {"rule": best.rule, "verdict": F.coalesce(best.verdict, F.lit(default))}
+
+    try:
+        cascade = BloomCascade.build(listed, universe, max_bytes)
+    except ListTooLongError:
+        name, fitting = free_name(pages, "best"), universe.join(listed, "key", "left_semi")
+        best = materialize(fitting.groupBy("host", "path").agg(F.max("rule").alias(name)))
+        return derive(pages.join(best, ["host", "path"], "left"), F.col(name), columns).drop(name)
+    fitting = F.filter(possible, lambda rule: cascade.contains(_key(rule)))
+    return derive(pages, F.array_max(fitting), columns)

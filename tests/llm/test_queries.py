@@ -10,6 +10,7 @@ import corpus_pipeline
 from reelmill.llm import queries, queries_sql
 from reelmill.llm.corpus import read_table
 from reelmill.scratch import materialize
+from tests.llm.support import ODD_IDS, documents, with_clashes
 from tests.support import assert_matches_sql, rows_of, sql_rows
 
 WITH_SQL = [
@@ -68,5 +69,22 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
-def test_the_pipeline_takes_awkward_documents(spark, awkward_corpus):
-    assert not corpus_pipeline.run(spark, awkward_corpus).isEmpty()
+def test_the_command_turns_awkward_documents_into_sequences(
+    spark, awkward_corpus, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", awkward_corpus, str(tmp_path / "out")])
+    corpus_pipeline.main()
+    assert set(map(len, pq.read_table(tmp_path / "out")["ids"].to_pylist())) == {4 * 4096}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, awkward_corpus, name, stage):
+    every_row = [1, 1, 2, 2, 3, 4, None]
+    expected = {"toxicity": every_row, "mixing": [1, 2, 4], "packing": every_row}
+    # These bytes are corrupted on purpose: they are not UTF-8.
+    broken = spark.sql("SELECT 4L AS doc_id, string(X'61FF2062') AS text, string(NULL) AS source")
+    docs = with_clashes(documents(spark, ODD_IDS).union(broken))
+    kept = stage(spark, docs, awkward_corpus)
+    assert rows_of(kept, "doc_id") == list(zip(expected.get(name, [1, 2, 3, 4])))
+    assert name == "packing" or kept.columns == docs.columns
+    assert rows_of(stage(spark, docs.limit(0), awkward_corpus)) == []

@@ -27,14 +27,16 @@ def test_the_pages_meet_no_join_and_no_python(spark, sample):
     assert not any(step in plan for step in ("Join", "Exchange", "Python", "html"))
 
 
-def test_ties_odd_rules_repeated_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("max_bytes", [0, 1000])
+def test_ties_odd_rules_repeated_rows_and_clashing_columns(spark, max_bytes):
     rules = [("allow", "A.b", "/"), ("block", "b", "/xx"), ("allow", "c", None)]
     rules += [("allow", None, "")]
     rules += [("allow", "d", "/"), ("block", "d", "/"), ("block", "d", "/"), (None, "e", "/")]
     urls = ["x://a.b/xx", "x://a.b/y", "x://a.b/y", "x://w.c", "x://d/", "x://e/", None]
     rows = [(None, url, 7) for url in urls]
     pages = spark.createDataFrame(rows, "page_id int, url string, host int")
-    judged = judge_urls(with_clashes(pages), spark.createDataFrame(rules, RULES_DDL), "block")
+    rules = spark.createDataFrame(rules, RULES_DDL)
+    judged = judge_urls(with_clashes(pages), rules, "block", max_bytes)
     assert rows_of(judged, "host", "rule", "verdict") == [
         ("", None, "block"),
         ("a.b", "a.b/", "allow"),
