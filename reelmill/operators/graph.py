@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nearest = materialize(with_loops.groupBy("node").agg(lowest))
         merges.append(materialize(_relabel(_relabel(nearest, "label", nearest), "label", nearest)))
         merged = _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
-        edges = materialize(merged.where("src != dst").distinct())
+        earlier, edges = edges, materialize(merged.where("src != dst").distinct())
+        release(earlier, nearest)
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "label", labels)
