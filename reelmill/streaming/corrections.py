@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.times import moment
 from reelmill.operators import decode
+from reelmill.operators.joins import union_all
 from reelmill.operators.ranking import first_per_key
 from reelmill.sinks.landing import POSITION_DDL, LandingTables, Quarantine
 from reelmill.sources.topics import TopicLog
@@ -68,7 +69,11 @@ class CorrectionDesk:
             "if(reason IS NULL, 'resolved', 'rejected') AS status",
             *("handed_in.correction_id", "reason"),
         )
-        self._statuses.upsert(statuses, number)
+        unmarked = self._quarantine.read().join(
+            statuses.unionByName(self._statuses.read()), _POSITION, "anti"
+        )
+        waiting = unmarked.selectExpr(*_POSITION, "'waiting' AS status", "reason")
+        self._statuses.upsert(union_all([statuses, waiting]), number)
 
     def report(self) -> DataFrame:
         """Each quarantined message with its status, and the row that landed for it."""
@@ -79,15 +84,10 @@ class CorrectionDesk:
             .agg(F.count("*").alias("rows"), F.expr("max((topic, row_key, last_update)) AS row"))
         )
         return (
-            self._quarantine.read()
-            .select(*_POSITION, F.col("reason").alias("first_reason"))
-            .join(self._statuses.read(), _POSITION, "left")
+            self._statuses.read()
             .join(landed, _POSITION, "left")
             .selectExpr(
-                *_POSITION,
-                "coalesce(status, 'waiting') AS status",
-                "correction_id",
-                "nvl2(status, reason, first_reason) AS reason",
+                *(*_POSITION, "status", "correction_id", "reason"),
                 "coalesce(rows, 0) AS landed_rows",
                 *("row.topic AS table_name", "row.row_key", "row.last_update"),
             )
