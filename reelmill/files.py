@@ -74,12 +74,11 @@ class OwnFolder:
         make_folder(spark, self.path)
         self._file_system, self._resolved = _resolve(spark, self.path)
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file of this folder another name in it. Both are relative paths."""
-        _, old = _resolve(self._spark, f"{self.path}/{source}")
-        _, new = _resolve(self._spark, f"{self.path}/{target}")
+    def move(self, name: str, target: str) -> None:
+        """Give a file of this folder its final path."""
+        (_, old), (_, new) = (_resolve(self._spark, p) for p in (f"{self.path}/{name}", target))
         if not (self._file_system.mkdirs(new.getParent()) and self._file_system.rename(old, new)):
-            raise OSError(f"cannot name {source} as {target} in {self.path}")
+            raise OSError(f"cannot move {self.path}/{name} to {target}")
 
     def remove(self) -> None:
         self._file_system.delete(self._resolved, True)

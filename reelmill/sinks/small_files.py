@@ -76,4 +76,4 @@ class MergeableTable(BatchTable):
             rows = self._read_files(small).repartition(max(1, sum(small.values()) // target_bytes))
             rows.write.parquet(folder.path, "append")
             files.write_text(self.spark, f"{folder.path}/_listing", "\n".join(map(_name, small)))
-            folder.move("_listing", _REPLACED)
+            folder.move("_listing", f"{folder.path}/{_REPLACED}")

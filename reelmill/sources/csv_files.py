@@ -76,7 +76,8 @@ def write_exports(spark: SparkSession, tables: Mapping[TableSpec, DataFrame], fo
         lines.write.text(f"{version.path}/_{spec.name}", lineSep=_LINE_END)
         written = files.sizes(spark, f"{version.path}/_{spec.name}/part-*")
         for export_id, part in enumerate(sorted(filter(written.get, written)), 1):
-            version.move(f"_{spec.name}/{posixpath.basename(part)}", f"{export_id}/{spec.name}.csv")
+            target = f"{version.path}/{export_id}/{spec.name}.csv"
+            version.move(f"_{spec.name}/{posixpath.basename(part)}", target)
 
     with SnapshotTable(spark, folder).new_version() as version:
         run_together(spark, [partial(write, version, spec) for spec in tables])

@@ -89,10 +89,11 @@ class FolderLog:
     def publish(self, messages: DataFrame) -> None:
         """Append without a shuffle: each task fills the partition of its own number.
 
-        Offsets start above all that are stored, so only one publisher may run at a time.
+        Offsets start above all that are stored, so the log takes one publisher. Files are written
+        aside and then moved in, so a run that is killed leaves nothing for a later one to commit.
         """
-        files.make_folder(self.spark, self.path)
-        start = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        incoming = files.OwnFolder(self.spark, f"{self.path}/_incoming")
+        start = self._next_offset()
         # The low 33 bits of the generated id count the rows of the task.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         placed = messages.select(
@@ -102,7 +103,20 @@ class FolderLog:
             F.col("payload").cast("binary"),
             *(column for column in ("origin", "topic") if column in messages.columns),
         )
-        placed.write.partitionBy("topic").mode("append").parquet(self.path)
+        staged = FolderLog(self.spark, f"{incoming.path}/log")
+        placed.write.partitionBy("topic").parquet(staged.path)
+        end = max(start, staged._next_offset())
+        files.make_marker(self.spark, f"{self.path}/_next_offset/{end}")
+        for path in files.glob(self.spark, f"{staged.path}/topic=*/part-*"):
+            name = "/".join(path.split("/")[-2:])
+            incoming.move(f"log/{name}", f"{self.path}/{name}")
+        incoming.remove()
+
+    def _next_offset(self) -> int:
+        """What the last publish has noted. Only a log without any note is scanned."""
+        if notes := files.glob(self.spark, f"{self.path}/_next_offset/[0-9]*"):
+            return max(int(posixpath.basename(note)) for note in notes)
+        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
 @dataclass(frozen=True)
