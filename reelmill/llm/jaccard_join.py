@@ -9,8 +9,9 @@ blocks of it in which a pair can reach the threshold ``t`` are computed, and no
    of either. Those leading columns form blocks, named after the first row that has them.
 3. A block's rows are multiplied tile by tile, and a pair stays if its overlap reaches
    ``t / (1 + t)`` of both sizes together. A tile returns counts and a spanning forest, not pairs.
-4. In a block of many tiles, rows close enough to a common centre are linked by the triangle
-   inequality, and the tiles among them are skipped. A flood of near copies thus costs linear time.
+4. In a block of many tiles, rows close enough to a common centre are certain to be linked, and the
+   tiles among them are skipped. A flood of close copies thus costs linear time. Looser copies do
+   have to be multiplied with each other to count their links, spread over many tasks.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -99,8 +100,9 @@ def _memberships(rows: DataFrame) -> DataFrame:
 def _with_cliques(rows: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
     """Add a ``clique``, shared by rows of crowded blocks that are certain to be linked.
 
-    A clique's centre has the columns that most rows of a block have. Jaccard distance is a metric,
-    so two rows within half the allowed distance of the centre are within all of it of each other.
+    A clique's centre has the columns that most rows of a block have. Two rows that hold ``a``
+    and ``b`` of its ``c`` columns share at least ``a + b - c``. So any two are linked if each
+    brings its own part of the bound: ``a - c / 2`` reaches ``t / (1 + t)`` of its size.
     """
     loads = _memberships(rows).groupBy("block").agg(F.sum("load").alias("total"))
     crowded = materialize(loads.where(F.col("total") > tile_rows))
@@ -117,9 +119,9 @@ def _with_cliques(rows: DataFrame, threshold: Fraction, tile_rows: int) -> DataF
         .groupBy("clique")
         .agg(F.collect_list("key").alias("centre"))
     )
-    above, below = ((1 + threshold) / 2).as_integer_ratio()
+    above, below = threshold.as_integer_ratio()
     overlap = F.size(F.array_intersect("columns", "centre")).cast("bigint")
-    close = overlap * (above + below) >= above * (F.col("size") + F.size("centre"))
+    close = (2 * overlap - F.size("centre")) * (above + below) >= 2 * above * F.col("size")
     cliques = voters.join(materialize(centres), "clique").where(close).select("doc_id", "clique")
     return materialize(rows.join(cliques, "doc_id", "left"))
 
