@@ -41,9 +41,9 @@ def protect_fractions(text: Column) -> Column:
     return F.regexp_replace(text, _FRACTIONAL_VALUE, f'$1"{_MARK}$2{_MARK}"')
 
 
-def restore_fractions_sql(value: str) -> str:
-    """SQL that undoes :func:`protect_fractions` in a member's text, also inside nested objects."""
-    return f"""regexp_replace({value}, '"?{_MARK}"?', '')"""
+def restore_fractions(value: Column | str) -> Column:
+    """Undo :func:`protect_fractions` in a member's text, also inside nested objects."""
+    return F.regexp_replace(value, f'"?{_MARK}"?', "")
 
 
 def tagged_members(text: Column) -> Column:

@@ -33,10 +33,7 @@ def type_members(
 
     def text(field: Field) -> str:
         owners = ", ".join(f"'{spec.name}'" for spec in specs if field in spec.fields)
-        member = f"members['{field.name}']"
-        if field.type in _MAY_HOLD_FRACTIONS:
-            member = json_text.restore_fractions_sql(member)
-        return f"if({table} IN ({owners}), {member}, NULL) AS _{field.name}"
+        return f"if({table} IN ({owners}), members['{field.name}'], NULL) AS _{field.name}"
 
     def value(field: Field) -> str:
         return f"{from_text_sql(f'_{field.name}', field)} AS {field.name}"
@@ -52,6 +49,8 @@ def type_members(
         return case_sql((f"{table} = '{spec.name}'", rule(spec)) for spec in specs)
 
     texts = rows.selectExpr(*kept, f"string({unreadable}) AS _unreadable", *map(text, fields))
+    if marked := [f"_{field.name}" for field in fields if field.type in _MAY_HOLD_FRACTIONS]:
+        texts = _own_method(texts).withColumns({c: json_text.restore_fractions(c) for c in marked})
     values = _own_method(texts).selectExpr("*", *map(value, fields))
     faults = _own_method(values).selectExpr(
         "*", f"{by_table(misfit)} AS _misfit", f"{by_table(unkeyed)} AS _unkeyed"

@@ -116,7 +116,9 @@ class FolderLog:
         """What the last publish has noted. Only a log without any note is scanned."""
         if notes := files.glob(self.spark, f"{self.path}/_next_offset/[0-9]*"):
             return max(int(posixpath.basename(note)) for note in notes)
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        if not (stored := self.read()).inputFiles():
+            return 0
+        return stored.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
 @dataclass(frozen=True)

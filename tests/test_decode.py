@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -143,3 +144,8 @@ def test_drift_counts_a_repeated_or_empty_name_once(spark, tmp_path):
         ("last_update", True, 0, 1, 0, 0),
         ("name", True, 1, 0, 0, 0),
     ]
+
+
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, awkward, capsys):
+    decode.decode(FolderLog.in_folder(spark, awkward).read()).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
