@@ -119,7 +119,8 @@ def read_records(
         "line_no AS record_no",
         "if(endswith(line, char(13)), left(line, length(line) - 1), line) AS record_text",
         "file",
-        "line_no = 0 AS is_header",
+        # Naming the split lets a search for headers skip all the later splits of a file.
+        "split = 0 AND line_no = 0 AS is_header",
     )
 
 
@@ -154,20 +155,26 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _splits(lines: DataFrame, turns: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Each split's origin, the ``shift`` from id to line number, and whether it ``starts_open``."""
+    """Each split's origin, the ``shift`` from id to line number, and whether it ``starts_open``.
+
+    A split is ``simple`` if each of its lines is a whole record.
+    """
     in_file = Window.partitionBy("file").orderBy("split")
     effects = turns.groupBy(*_SPLIT).agg(
-        *(F.max_by(name, "id").alias(name) for name in ("if_closed", "if_open"))
+        F.bool_or("if_closed").alias("opens"),
+        *(F.max_by(name, "id").alias(name) for name in ("if_closed", "if_open")),
     )
     sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
     steps = sizes.join(effects, _SPLIT, "left").fillna({"if_closed": False, "if_open": True})
     name = rf"^.*/([^/]*)/({'|'.join(tables)})\.csv(?:/|$)"
+    starts_open = F.lag("if_closed", default=False).over(in_file)
     return _chained(steps, in_file).select(
         *_SPLIT,
         F.regexp_extract("file", name, 1).try_cast("bigint").alias("export_id"),
         F.regexp_extract("file", name, 2).alias("table_name"),
         (F.sum("lines").over(in_file) - 1 - F.col("last_id")).alias("shift"),
-        F.lag("if_closed", default=False).over(in_file).alias("starts_open"),
+        starts_open.alias("starts_open"),
+        (~starts_open & F.expr("opens IS NOT TRUE")).alias("simple"),
     )
 
 
@@ -175,7 +182,8 @@ def _join_quoted_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Number the lines, and merge those of each multi-line record into its first.
 
     Each split follows the quotes for both states that it may start in, and the splits before it
-    then tell which is true. After a quote that is never closed, lines are read one by one.
+    then tell which is true. After a quote that is never closed, lines are read one by one. Only
+    the splits that hold part of a multi-line record are regrouped, and that just once.
     """
     in_split = Window.partitionBy(*_SPLIT).orderBy("id")
     turns = materialize(_chained(lines.where("if_closed OR NOT if_open").drop("line"), in_split))
@@ -193,12 +201,13 @@ def _join_quoted_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
         .where("NOT is_open")
         .selectExpr("file", "start", "explode(sequence(start, line_no)) AS line_no")
     )
-    lines = lines.join(splits, _SPLIT).selectExpr(*_ORIGIN, "id + shift AS line_no", "line")
+    numbered = lines.join(splits, _SPLIT).withColumn("line_no", F.col("id") + F.col("shift"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    merged = (
-        lines.join(continued, ["file", "line_no"])
-        .groupBy(*_ORIGIN, "start")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-        .withColumnRenamed("start", "line_no")
+    merged = materialize(
+        numbered.where("NOT simple")
+        .join(continued, ["file", "line_no"], "left")
+        .groupBy(*_ORIGIN, F.coalesce("start", "line_no").alias("first_line"))
+        .agg(F.min("split").alias("split"), F.array_join(in_order, "\n").alias("line"))
+        .withColumnRenamed("first_line", "line_no")
     )
-    return lines.join(continued, ["file", "line_no"], "anti").unionByName(merged)
+    return numbered.where("simple").select(*merged.columns).union(merged)
