@@ -36,6 +36,7 @@ AREAS = {
         exports.republish_table,
         exports.republish_stamped_rentals,
         end_to_end.csv_to_dashboard,
+        delivery.audit_delivery,
     ),
     "Ingest": (
         ingest.ingest_all_topics,

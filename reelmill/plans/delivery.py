@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 from reelmill import files
 from reelmill.operators.csv_records import with_chunks
+from reelmill.operators.joins import union_all
 from reelmill.plans.exports import export_messages
-from reelmill.schema import TOPICS
+from reelmill.schema import TOPICS, specs_for
 from reelmill.scratch import materialize, scratch_scope
+from reelmill.sinks.landing import LandingTables, Quarantine
 from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.topics import TopicLog, open_log
 
 _ORIGIN_DDL = "file_id bigint, record_no bigint, export_id bigint, chunk_no int, run_no int"
+_RECORD = ["file_id", "record_no"]
+_POSITION = ["topic", "partition_no", "msg_offset"]
+_STATUSES = ("landed", "quarantined", "waiting", "unsent", "repeated")
 
 
 def _delivered(log: TopicLog, topics: Sequence[str]) -> DataFrame:
@@ -43,7 +48,7 @@ def _send_once(chunks: DataFrame, journal: Warehouse, log: TopicLog, topics: Seq
     if number and pending.isEmpty():
         return
     if files.glob(spark, f"{journal.path}/begun/{number}"):
-        unsent = pending.join(_delivered(log, topics), ["file_id", "record_no"], "anti")
+        unsent = pending.join(_delivered(log, topics), _RECORD, "anti")
     files.make_marker(spark, f"{journal.path}/begun/{number}")
     log.publish(unsent)
     listed.append(pending.select("file_id").distinct(), number)
@@ -98,3 +103,48 @@ def publish_exports_in_chunks(
         *("export_id", "topic", "chunk_no", "run_no"),
         *("string(payload) AS payload", "partition_no", "msg_offset"),
     )
+
+
+def trace_records(
+    export_dir: str, landing: Warehouse, log: TopicLog, topics: Sequence[str] = TOPICS
+) -> DataFrame:
+    """The place of every data record of the exports, and its ``status``.
+
+    A record is ``unsent`` until :func:`deliver_exports` has sent it, as its file now reads. It is
+    then ``waiting`` until the ingest into ``landing`` has ``landed`` or ``quarantined`` it. One
+    that the log or the tables hold more than once is ``repeated``.
+    """
+    messages = materialize(export_messages(landing.spark, export_dir, topics))
+    records = messages.drop("payload").join(materialize(_file_ids(messages)), "file")
+    destinations = {
+        "landed": LandingTables(landing, specs_for(topics)).read_all(),
+        "quarantined": Quarantine(landing).read(),
+    }
+    stored = union_all(
+        rows.select(*_POSITION, F.lit(name).alias("status")) for name, rows in destinations.items()
+    )
+    status = F.expr("if(count(*) > 1, 'repeated', coalesce(max(status), 'waiting')) AS status")
+    sent = _delivered(log, topics).where("file_id IS NOT NULL")
+    traced = sent.join(stored, _POSITION, "left").groupBy(*_RECORD).agg(status)
+    return records.join(traced, _RECORD, "left").selectExpr(
+        "export_id", "topic", "file", "record_no", "coalesce(status, 'unsent') AS status"
+    )
+
+
+def audit_delivery(
+    spark: SparkSession,
+    export_dir: str,
+    out_dir: str,
+    topics: Sequence[str] = TOPICS,
+    log: TopicLog | None = None,
+) -> DataFrame:
+    """Count each file's records as landed, quarantined, waiting, unsent or repeated.
+
+    ``out_dir`` is the folder of ``csv_to_dashboard``, or of ``publish_exports_in_chunks`` and
+    ``ingest_all_topics``. A delivery is complete when the last three counts are 0. The log must
+    still hold the messages: the record of one that has expired counts as unsent.
+    """
+    landing = Warehouse(spark, out_dir).namespace("landing")
+    traced = trace_records(export_dir, landing, open_log(spark, out_dir, log), topics)
+    counts = (F.count_if(F.col("status") == status).alias(status) for status in _STATUSES)
+    return traced.groupBy("export_id", "topic").agg(F.count("*").alias("records"), *counts)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from reelmill.plans import exports
-from reelmill.plans.delivery import publish_exports_in_chunks
+from reelmill.plans.delivery import audit_delivery, publish_exports_in_chunks
 from reelmill.plans.end_to_end import csv_to_dashboard
 from reelmill.plans.quality import landed_row_counts
 from reelmill.schema import INVENTORY, RENTAL
@@ -17,6 +17,7 @@ from reelmill.sinks.warehouse import Warehouse
 from reelmill.sources.csv_files import read_records
 from reelmill.sources.landed import Tables
 from reelmill.sources.topics import FolderLog
+from reelmill.streaming.ingest import ingest_all_topics
 from tests.support import in_order, rows_of, session_settings, write_tables
 
 
@@ -65,6 +66,15 @@ def test_quotes_inside_fields_leave_the_quote_state_alone(spark, cluster_plans,
     assert rows_of(films, "film_id", "title", "description") == in_order(expected)
 
 
+def test_splits_of_whole_records_and_splits_inside_a_record_fit_together(spark, tmp_path):
+    whole = [f'{n},"quoted, on one line"' for n in range(20)]
+    records = ['film_id,"long\n' + "name\n" * 40 + '"', *whole, '7,"' + "x\n" * 200 + '"', *whole]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        read = read_records(spark, _export(tmp_path, film="\n".join(records)), ["film"])
+    found = [row[1:] for row in rows_of(read, "record_no", "record_text", "is_header")]
+    assert found == [(record, n == 0) for n, record in enumerate(records)]
+
+
 def test_a_field_of_over_a_million_lines_is_one_value(spark, tmp_path):
     description = "7\n" * 1_000_001
     folder = _export(tmp_path, film=f'film_id,description\n1,"{description}"\n')
@@ -156,6 +166,21 @@ def test_a_stopped_delivery_goes_on_at_the_first_missing_record(spark, cluster_p
         publish_exports_in_chunks(spark, folder, out, ["actor"], num_chunks=4)
 
 
+def test_the_delivery_audit_tells_how_far_each_record_got(spark, cluster_plans, tmp_path):
+    ids = ["1", "1", "2", "bad", "3", *"44444", *"5555"]
+    folder = _export(tmp_path / "in/7", actor="\n".join(["actor_id", *ids]))
+    out = str(tmp_path / "out")
+    publish_exports_in_chunks(spark, folder, out, ["actor"], num_chunks=3, last_chunk=1)
+    ingest_all_topics(spark, out, out, ["actor"])
+    publish_exports_in_chunks(spark, folder, out, ["actor"], num_chunks=3, last_chunk=2)
+    log = FolderLog.in_folder(spark, out)
+    log.publish(log.read(with_origin=True).where("contains(string(payload), '3')"))
+    (counts,) = audit_delivery(spark, folder, out, ["actor"]).collect()
+    assert (counts.export_id, counts.topic, counts.records) == (7, "actor", 14)
+    assert (counts.landed, counts.quarantined, counts.repeated) == (3, 1, 1)
+    assert (counts.waiting, counts.unsent) == (5, 4)
+
+
 def test_the_audit_reads_files_too(spark, tmp_path):
     _export(tmp_path / "7", category='name,category_id,note\n"a\nb",1,\n\nshort\nlong,2,,\n')
     audit = {row[1]: row for row in rows_of(exports.csv_file_audit(spark, str(tmp_path)))}
