@@ -171,7 +171,11 @@ def _examples(
 
 
 def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
-    """The best terms of each ``category`` without the fold ``held_out``, which is none if -1."""
+    """The best terms of each ``category`` without the fold ``held_out``, which is none if -1.
+
+    A term counts in a text with the value that the model sees, so abuse that a few texts repeat
+    stands out from words that they share by chance.
+    """
 
     def tallies(cells: DataFrame, *keys: str) -> DataFrame:
         return (
@@ -179,30 +183,41 @@ def _selected_terms(examples: DataFrame, folds: int, limit: int) -> DataFrame:
             .withColumn("held_out", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))))
             .where("label IS NOT NULL AND fold != held_out")
             .groupBy(*keys, "category", "held_out")
-            .agg(F.sum("count").alias("texts"), F.expr("sum(count * label) AS positive"))
+            .agg(
+                F.sum("value").alias("total"),
+                F.expr("sum(value * label) AS positive"),
+                F.expr("sum(texts * label) AS positive_texts"),
+            )
         )
 
     def surprise(count: Column, share: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / (F.col("texts") * share))).otherwise(0)
-
-    overall = tallies(examples.groupBy("fold", "labels").count())
-    priors = overall.selectExpr("category", "held_out", "positive / texts AS prior")
-    cells = examples.select("fold", "labels", F.explode("cells.term").alias("term"))
+        return F.when(count > 0, count * F.log(count / (F.col("total") * share))).otherwise(0)
+
+    texts = F.count("*").alias("texts")
+    overall = tallies(examples.groupBy("fold", "labels").agg(texts, F.count("*").alias("value")))
+    priors = overall.selectExpr("category", "held_out", "positive / total AS prior")
+    cells = examples.select("fold", "labels", F.inline("cells"))
+    # Such fractions add up exactly in any order, so reruns select the same terms.
+    value = F.sum(F.floor(F.col("value") * 1024) / 1024).alias("value")
     # Most terms are in a single text, which is no ground to learn them.
     repeated = (
         cells.groupBy("term", "fold", "labels")
-        .count()
+        .agg(texts, value)
         .groupBy("term")
-        .agg(F.sum("count").alias("texts"), F.expr("collect_list((fold, labels, count)) AS cells"))
-        .where("texts > 1")
+        .agg(
+            F.sum("texts").alias("holders"),
+            F.expr("collect_list((fold, labels, texts, value)) AS cells"),
+        )
+        .where("holders > 1")
         .select("term", F.inline("cells"))
     )
-    positive, texts, prior = F.col("positive"), F.col("texts"), F.col("prior")
+    positive, total, prior = F.col("positive"), F.col("total"), F.col("prior")
     scored = (
         tallies(repeated, "term")
+        .where("positive_texts > 1")
         .join(F.broadcast(priors), ["category", "held_out"])
-        .where(positive * (1 - prior) > _MIN_ODDS_RATIO * (texts - positive) * prior)
-        .withColumn("evidence", surprise(positive, prior) + surprise(texts - positive, 1 - prior))
+        .where(positive * (1 - prior) > _MIN_ODDS_RATIO * (total - positive) * prior)
+        .withColumn("evidence", surprise(positive, prior) + surprise(total - positive, 1 - prior))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     best = top_k(scored, ["category", "held_out"], [F.desc("evidence"), "term"], limit)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,17 @@ def test_the_last_model_leans_on_earlier_ones_that_predict_well(chain):
     assert min(insult, threat) > 2 * abs(noise)
 
 
+def test_a_word_that_two_texts_repeat_is_learned_but_not_one_from_a_single_text(spark):
+    chance = random.Random(3)
+    abuse = ["blorg " * 4] * 2 + ["zapyou " + "teapot " * 500] + ["zapyou"] * 9
+    texts = [f"{prose(chance, 30, 40)} {added}" for added in [*abuse, "teapot", *[""] * 47]]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") < len(abuse)).alias("toxic"))
+    trained = train_chain(docs, labels, ["toxic"])
+    found = trained.predict(pa.array(["w1 blorg blorg", "w1 teapot teapot"])).field("toxic")
+    assert [probability > 0.25 for probability in found.to_pylist()] == [True, False]
+
+
 def test_odd_rows_and_clashing_columns_pass_unchanged(spark, chain):
     clean = with_clashes(documents(spark, [*ODD_IDS, *awkward_texts()]))
     abusive = with_clashes(documents(spark, [(None, "blorg"), (1, "zapyou")]))
