@@ -18,7 +18,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import grid_join, match_sizes
@@ -54,7 +54,7 @@ def _best_in_tiles(items: DataFrame, offers: DataFrame, lanes: int, k: int) -> D
 
         if not len(asking):
             return pa.table({})
-        offered = offered.take(pc.sort_indices(offered["other"].combine_chunks()))
+        offered = offered.sort_by("turn")
         held, width = bits(offered["other_hubs"]), len(offered)
         planes = bits(asking["item_hubs"]).reshape(len(asking), -1, held.shape[1])
         weights = 2.0 ** np.arange(planes.shape[1]) @ planes
@@ -72,6 +72,8 @@ def _best_in_tiles(items: DataFrame, offers: DataFrame, lanes: int, k: int) -> D
         return tiled.repartition(shuffle_tasks(rows.sparkSession), *tile).groupBy(*tile)
 
     tile = ["lane", "strip"]
+    # Spark puts the offers in order, as Arrow cannot sort every type that ``other`` may have.
+    offers = offers.withColumn("turn", F.rank().over(Window.partitionBy("strip").orderBy("other")))
     schema = f"item_hubs array<bigint>, other {dict(offers.dtypes)['other']}, shared bigint"
     return (
         tiles(items, F.pmod(F.hash("item_hubs"), F.lit(lanes)))

@@ -162,6 +162,17 @@ def test_weighted_top_overlaps_between_two_families(table, chance, monkeypatch):
     assert rows_of(result) == in_order(expected)
 
 
+def test_overlaps_through_a_hub_rank_ties_by_a_struct(table, monkeypatch):
+    monkeypatch.setattr(overlap, "HUB_MIN_PAIRS", 1)
+    others = [(-1, 1), (-5, 3), (None, 9), (-5, 2)]
+    result = overlap.top_overlaps(
+        table([(7, 0, 1)], "item int, member int, weight int"),
+        table(((other, 0) for other in others), "other struct<cost: long, id: long>, member int"),
+        k=3,
+    )
+    assert rows_of(result, "item", "rank", "other.id") == [(7, 1, 9), (7, 2, 2), (7, 3, 3)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_pairs_miss_nothing(table, chance, threshold):
     sets = _skewed_sets(chance, 120, 30)
