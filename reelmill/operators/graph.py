@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.edge_blocks import EdgeBlocks
 from reelmill.operators.ranking import greatest_per_key
 from reelmill.operators.sizing import lookup, reads_little
 from reelmill.scratch import cached, materialize, materialized, release
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
+# A node or group with more links than this has the labels that it meets counted by many tasks.
+HUB_LINKS = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -110,6 +116,72 @@ def pagerank(
     return scores.drop("lanes")
 
 
+class _Turn:
+    """The ``dst`` of stored links each adopt one of the labels of their ``src``.
+
+    Labels come and go as ``(node, degree, label)``. The choice also says how often the label was
+    ``met``, and its ``gain`` over what was to be expected.
+    """
+
+    def __init__(self, links: DataFrame, size: int, crowding: float):
+        self._crowding = crowding
+        degrees = links.groupBy("dst").agg(F.count("*").alias("degree"))
+        hubs = materialize(degrees.where(F.col("degree") > HUB_LINKS))
+        self._hub_links = None
+        if not hubs.isEmpty():
+            self._hub_links = materialize(links.join(F.broadcast(hubs), "dst"))
+            links = links.join(F.broadcast(hubs), "dst", "anti")
+        self.blocks = EdgeBlocks(links.withColumn("lane", F.lit(0)), size)
+
+    def _choose_in_blocks(self, offers: DataFrame) -> DataFrame:
+        crowding = self._crowding
+
+        def choose(links: pa.Table, offered: pa.Table) -> pa.Table:
+            nodes = links["dst"].combine_chunks()
+            labels = offered["label"].combine_chunks().dictionary_encode()
+            order, width = pc.sort_indices(labels.dictionary).to_numpy(), len(labels.dictionary)
+            ranks, volumes = np.empty((2, width), np.int64)
+            ranks[order] = np.arange(width)
+            ranks = ranks[labels.indices.to_numpy()]
+            volumes[ranks] = offered["volume"].to_numpy()
+
+            owners = nodes.indices.to_numpy().astype(np.int64)
+            degrees = np.bincount(owners)
+            votes = owners * width + ranks[links["src"].to_numpy()]
+            options, met = np.unique(votes, return_counts=True)
+            owner, rank = np.divmod(options, width)
+            gains = np.maximum(met - (crowding * degrees)[owner] * volumes[rank], 0)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            gain = np.maximum.reduceat(gains, starts)
+            # One number orders by how often a label was met and then by the label.
+            tied = np.where(gains == gain[owner], met * width + rank, 0)
+            met, rank = np.divmod(np.maximum.reduceat(tied, starts), width)
+            chosen = {"label": labels.dictionary.take(order[rank]), "gain": gain, "met": met}
+            return pa.table({"node": nodes.dictionary, "degree": degrees, **chosen})
+
+        types = {"node": self.blocks.target_type, "label": dict(offers.dtypes)["label"]}
+        schema = "node {node}, degree bigint, label {label}, gain double, met bigint"
+        return self.blocks.gather(offers, choose, schema.format(**types))
+
+    def _choose_for_hubs(self, offers: DataFrame) -> DataFrame:
+        gain = F.count("*") - self._crowding * F.col("degree") * F.max("volume")
+        options = (
+            self._hub_links.join(offers.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"), "degree", "label")
+            .agg(F.greatest(gain, F.lit(0)).alias("gain"), F.count("*").alias("met"))
+        )
+        # If no label beats its expectation, the commonest one wins and not the smallest.
+        return greatest_per_key(options, ["node"], ["gain", "met", "label"])
+
+    def adopt(self, labels: DataFrame) -> DataFrame:
+        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+        offers = labels.select("node", "label").join(lookup(volumes), "label")
+        chosen = self._choose_in_blocks(offers)
+        if self._hub_links is None:
+            return chosen
+        return chosen.unionByName(self._choose_for_hubs(offers))
+
+
 class LabelPropagation:
     """Climbs the bipartite modularity (Barber, 2007) of stored, distinct ``(node, group)`` rows.
 
@@ -119,30 +191,17 @@ class LabelPropagation:
     """
 
     def __init__(self, memberships: DataFrame, resolution: float):
-        links = memberships
-        for side in ("node", "group"):
-            degrees = memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-            links = links.join(lookup(degrees), side)
-        self._links = materialize(links)
-        self._crowding = resolution / max(self._links.count(), 1)
-
-    def _adopt(self, labels: DataFrame, side: str, other: str) -> DataFrame:
-        volumes = labels.groupBy("label").agg(F.sum(f"{other}_degree").alias("volume"))
-        offers = lookup(labels.select(other, "label").join(lookup(volumes), "label"))
-        gain = F.count("*") - self._crowding * F.col(f"{side}_degree") * F.max("volume")
-        options = (
-            self._links.join(offers, other)
-            .groupBy(side, f"{side}_degree", "label")
-            .agg(F.greatest(gain, F.lit(0)).alias("gain"), F.count("*").alias("met"))
+        self._links = links = memberships.select("node", "group").dropna()
+        size = links.count()
+        self._of_groups, self._of_nodes = (
+            _Turn(links.select(*ends).toDF("src", "dst"), size, resolution / max(size, 1))
+            for ends in (("node", "group"), ("group", "node"))
         )
-        # If no label beats its expectation, the commonest one wins and not the smallest.
-        return greatest_per_key(options, [side], ["gain", "met", "label"])
 
     def step(self, labels: DataFrame) -> DataFrame:
         """The nodes' stored labels after one more turn of the groups and the nodes."""
-        adopt = materialized(self._adopt)
-        of_groups = adopt(labels, "group", "node")
-        of_nodes = adopt(of_groups, "node", "group")
+        of_groups = materialized(self._of_groups.adopt)(labels)
+        of_nodes = materialized(self._of_nodes.adopt)(of_groups)
         release(of_groups)
         return of_nodes
 
@@ -155,12 +214,13 @@ class LabelPropagation:
 
     def settle(self) -> DataFrame:
         """Start from one label per node, and step on until one more step gains nothing."""
-        nodes = self._links.select("node", "node_degree").distinct()
-        labels = self.step(nodes.withColumn("label", F.col("node")))
-        best = self.quality(labels)
-        while (reached := self.quality(moved := self.step(labels))) > best:
-            release(labels)
-            labels, best = moved, reached
+        nodes = materialize(self._links.groupBy("node").agg(F.count("*").alias("degree")))
+        with self._of_groups.blocks.in_place(), self._of_nodes.blocks.in_place():
+            labels = self.step(nodes.withColumn("label", F.col("node")))
+            best = self.quality(labels)
+            while (reached := self.quality(moved := self.step(labels))) > best:
+                release(labels)
+                labels, best = moved, reached
         return labels
 
 
