@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.edge_blocks import EdgeBlocks
 from reelmill.operators.ranking import greatest_per_key
-from reelmill.operators.sizing import lookup, reads_little
-from reelmill.scratch import cached, materialize, materialized, release
+from reelmill.operators.sizing import lookup
+from reelmill.scratch import materialize, materialized, release
 
-# A node with more outgoing edges than this has them spread over several tasks.
+# A node with more incoming edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
 # A node or group with more links than this has the labels that it meets counted by many tasks.
 HUB_LINKS = 1_000_000
@@ -66,22 +66,17 @@ def group_components(memberships: DataFrame) -> DataFrame:
     return connected_components(memberships.join(leaders, "group").selectExpr("node AS src", "dst"))
 
 
-def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a node's score that goes to ``dst``, partitioned for all iterations."""
-    outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node")
-    along_edges = outgoing.select(
-        "node",
-        F.pmod(F.hash("dst"), "lanes").alias("lane"),
-        "dst",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
+def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges between the nodes, with the ``lane`` that spreads a much-visited target."""
+    lanes = edges.groupBy("dst").agg(F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes"))
+    crowded = F.broadcast(materialize(lanes.where("lanes > 1")))
+    along_edges = edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
+        "src", "dst", "double(weight / total) AS share"
     )
-    # A loop that hands on nothing keeps each node, and its number of lanes, in the next iteration.
-    loops = nodes.selectExpr("node", "0 AS lane", "node AS dst", "0D AS share", "lanes")
-    shares = materialize(along_edges.unionByName(loops, allowMissingColumns=True))
-    if reads_little(nodes, share=0.25):
-        # Even with their scores the nodes can be broadcast, so any placement of the edges will do.
-        return shares
-    return shares.repartition("node", "lane").sortWithinPartitions("node", "lane")
+    # A loop that hands on nothing keeps each node in the next iteration.
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
+    shares = along_edges.unionByName(loops).dropna().join(crowded, "dst", "left")
+    return shares.selectExpr("src", "dst", "share", "pmod(hash(src), nvl(lanes, 1)) AS lane")
 
 
 @materialized
@@ -93,27 +88,29 @@ def pagerank(
     A node without outgoing edges hands its score to all nodes evenly. The edges are shuffled once
     and stay in place; only scores travel.
     """
+
+    def add_up(shares: pa.Table, sources: pa.Table) -> pa.Table:
+        targets = shares["dst"].combine_chunks()
+        handed = damping * shares["share"].to_numpy() * sources["score"].to_numpy()[shares["src"]]
+        sums = np.bincount(targets.indices.to_numpy(), handed)
+        return pa.table({"node": targets.dictionary, "score": sums})
+
     edges = materialize(edges)
-    outgoing = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
-    )
-    nodes = materialize(nodes.join(outgoing, "node", "left").fillna(1, ["lanes"]))
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
+    nodes = materialize(nodes.join(outgoing, "node", "left"))
     size = nodes.count()
-    received = scores = nodes.select("node", "lanes", F.lit(1 / max(size, 1)).alias("score"))
-    with cached(_shares(nodes, edges, damping)) as shares:
+    received = scores = nodes.select("node", F.lit(1 / max(size, 1)).alias("score"))
+    blocks = EdgeBlocks(_shares(nodes, edges), size + edges.count())
+    with blocks.in_place():
         for _ in range(iterations if size else 0):
-            by_lane = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
+            by_lane = blocks.gather(scores, add_up, f"node {blocks.target_type}, score double")
             earlier = received
-            received = materialize(
-                shares.join(by_lane, ["node", "lane"])
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.max("lanes").alias("lanes"), F.expr("sum(share * score) AS score"))
-            )
+            received = materialize(by_lane.groupBy("node").agg(F.sum("score").alias("score")))
             release(earlier)
             # All that did not travel along an edge, damped or dangling, is spread evenly.
             rest = (1 - received.agg(F.sum("score")).first()[0]) / size
             scores = received.withColumn("score", F.col("score") + rest)
-    return scores.drop("lanes")
+    return scores
 
 
 class _Turn:

@@ -70,3 +70,25 @@ def test_communities_shuffle_the_links_once_for_each_side(spark, cluster_plans,
     links = spark.range(40_000).selectExpr("id % 200 AS node", "id div 200 AS group")
     assert graph.communities(materialize(links)).count() == 200
     assert sum(rows for rows, _ in shuffles) < 3 * 40_000
+
+
+def test_a_pagerank_iteration_shuffles_no_row_per_node_and_task(
+    spark, cluster_plans, shuffles, monkeypatch
+):
+    monkeypatch.setattr(edge_blocks, "EDGES_PER_BLOCK", 20_000)
+    edges = spark.range(40_000).selectExpr("id % 200 AS src", "id div 200 AS dst", "1 AS weight")
+    totals = []
+    for iterations in (1, 2):
+        shuffles.clear()
+        graph.pagerank(spark.range(200).toDF("node"), edges, iterations)
+        totals.append(sum(rows for rows, _ in shuffles))
+    assert totals[1] - totals[0] < 3 * 200
+
+
+def test_pagerank_adds_up_a_target_that_spans_blocks(spark, monkeypatch):
+    monkeypatch.setattr(edge_blocks, "EDGES_PER_BLOCK", 10)
+    monkeypatch.setattr(graph, "EDGES_PER_LANE", 2)
+    edges = spark.range(1, 20).selectExpr("id AS src", "0L AS dst", "3 AS weight")
+    scores = dict(rows_of(graph.pagerank(spark.range(20).toDF("node"), edges, 1)))
+    even = (0.15 + 0.85 / 20) / 20
+    assert scores == pytest.approx({**dict.fromkeys(range(20), even), 0: even + 0.85 * 19 / 20})
