@@ -9,6 +9,7 @@ from reelmill.operators import decode
 from reelmill.operators.joins import union_all
 from reelmill.operators.ordered import count_before, max_before, with_running
 from reelmill.operators.ranking import greatest_per_key
+from reelmill.operators.sizing import lookup
 from reelmill.operators.versions import merge_versions, sent_versions
 from reelmill.schema import FILM, INVENTORY, RENTAL, TableSpec
 from reelmill.scratch import materialize, scratch_scope
@@ -17,6 +18,9 @@ from reelmill.sources.landed import Tables
 from reelmill.sources.topics import SENT_ORDER, TopicLog, open_log
 
 _FACT_COLUMNS = ("rental_id", "rental_date", "return_date", "customer_id", "inventory_id")
+_COPY_KEY, _FILM_KEY = ["inventory_id", "inventory_version"], ["film_id", "film_version"]
+# A rental is compared with up to this many versions of its copy, and as many of its film.
+SHORT_HISTORY = 32
 
 
 def dimension(landed: DataFrame, sent: DataFrame, spec: TableSpec) -> DataFrame:
@@ -59,6 +63,50 @@ def with_version_in_force(rentals: DataFrame, versions: DataFrame, spec: TableSp
     return timeline.where("change IS NULL").select(*rentals.columns, in_force)
 
 
+def _versions_by_sorting(rentals: DataFrame, copies: DataFrame, films: DataFrame) -> DataFrame:
+    by_copy = with_version_in_force(materialize(rentals), copies, INVENTORY)
+    with_film = materialize(by_copy.join(copies.select(*_COPY_KEY, "film_id"), _COPY_KEY, "left"))
+    return with_version_in_force(with_film, films, FILM)
+
+
+def _versions_by_joining(rentals: DataFrame, copies: DataFrame, films: DataFrame) -> DataFrame:
+    """One join finds both versions, as each period of a copy brings the changes of its film."""
+    changed = films.where(F.col("film_version").between(2, SHORT_HISTORY))
+    changes = changed.groupBy("film_id").agg(F.collect_list("valid_from").alias("changes"))
+    periods = copies.join(lookup(changes), "film_id", "left").selectExpr(
+        "inventory_id AS copy", "inventory_version", "valid_from", "valid_to", "film_id", "changes"
+    )
+    in_force = F.expr(
+        "inventory_id = copy AND (valid_from IS NULL OR valid_from <= rental_date)"
+        " AND (valid_to <= rental_date) IS NOT TRUE"
+    )
+    return rentals.join(periods, in_force, "left").selectExpr(
+        *rentals.columns,
+        "nvl(inventory_version, 1) AS inventory_version",
+        "film_id",
+        "nvl(array_size(filter(changes, time -> time <= rental_date)), 0) + 1L AS film_version",
+    )
+
+
+def with_versions(rentals: DataFrame, copies: DataFrame, films: DataFrame) -> DataFrame:
+    """Add the versions of copy and film that were in force, and the ``film_id``.
+
+    Only the rentals of a copy with a long history, its own or that of a film, have to be sorted.
+    """
+    edited = materialize(films.where(F.col("film_version") == SHORT_HISTORY + 1).select("film_id"))
+    busy = copies.where(F.col("inventory_version") == SHORT_HISTORY + 1)
+    busy = busy.unionByName(copies.join(edited, "film_id", "semi"))
+    busy = materialize(busy.select("inventory_id").distinct())
+    if busy.isEmpty():
+        found = _versions_by_joining(rentals, copies, films)
+    else:
+        rentals = materialize(rentals)
+        quiet = _versions_by_joining(rentals.join(busy, "inventory_id", "anti"), copies, films)
+        of_busy = (rows.join(busy, "inventory_id", "semi") for rows in (rentals, copies))
+        found = quiet.unionByName(_versions_by_sorting(*of_busy, films))
+    return found.select(*_COPY_KEY, *rentals.drop("inventory_id").columns, *_FILM_KEY)
+
+
 @scratch_scope()
 def rental_star_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, log: TopicLog | None = None
@@ -78,15 +126,12 @@ def rental_star_schema(
         return star.snapshot_table(name).replace(versions)
 
     copies, films = store("dim_copy", INVENTORY), store("dim_film", FILM)
-    copy_key, film_key = ["inventory_id", "inventory_version"], ["film_id", "film_version"]
     rentals = merge_versions(landed["rental"], sent_versions(sent, RENTAL), RENTAL)
-    by_copy = with_version_in_force(materialize(rentals.select(*_FACT_COLUMNS)), copies, INVENTORY)
-    with_film = materialize(by_copy.join(copies.select(*copy_key, "film_id"), copy_key, "left"))
-    by_film = with_version_in_force(with_film, films, FILM)
-    facts = star.snapshot_table("fact_rental").replace(by_film)
+    versioned = with_versions(rentals.select(*_FACT_COLUMNS), copies, films)
+    facts = star.snapshot_table("fact_rental").replace(versioned)
     terms = ("title", "rating", "rental_duration", "rental_rate")
     return (
-        facts.join(copies.select(*copy_key, "store_id"), copy_key, "left")
-        .join(films.select(*film_key, *terms), film_key, "left")
+        facts.join(copies.select(*_COPY_KEY, "store_id"), _COPY_KEY, "left")
+        .join(films.select(*_FILM_KEY, *terms), _FILM_KEY, "left")
         .select(*_FACT_COLUMNS, "store_id", "film_id", *terms)
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelmill import scratch
 from reelmill.operators import edge_blocks, graph
+from reelmill.plans import star_schema
 from reelmill.scratch import materialize
-from tests.support import rows_of
+from tests.support import in_order, rows_of, session_settings
 
 
 def _exchanges(plan):
@@ -92,3 +93,31 @@ def test_pagerank_adds_up_a_target_that_spans_blocks(spark, monkeypatch):
     scores = dict(rows_of(graph.pagerank(spark.range(20).toDF("node"), edges, 1)))
     even = (0.15 + 0.85 / 20) / 20
     assert scores == pytest.approx({**dict.fromkeys(range(20), even), 0: even + 0.85 * 19 / 20})
+
+
+@pytest.mark.parametrize("short_history", [2, 3])
+def test_only_rentals_with_long_histories_are_sorted(spark, shuffles, monkeypatch, short_history):
+    monkeypatch.setattr(star_schema, "SHORT_HISTORY", short_history)
+    period = "valid_from long, valid_to long"
+    copies = spark.createDataFrame(
+        [(1, 1, None, 2, 7), (1, 2, 2, None, 99), (2, 1, None, None, 8)]
+        + [(3, 1, None, 1, 7), (3, 2, 1, 3, None), (3, 3, 3, None, 7)],
+        f"inventory_id long, inventory_version long, {period}, film_id long",
+    )
+    films = spark.createDataFrame(
+        [(7, 1, None, 1), (7, 2, 1, None), (8, 1, None, 1), (8, 2, 1, 2), (8, 3, 2, None)],
+        f"film_id long, film_version long, {period}",
+    )
+    # Copy and date, then the copy's version, the film and its version.
+    expected = [(1, None, 1, 7, 1), (1, 0, 1, 7, 1), (1, 2, 2, 99, 1), *[(1, 1, 1, 7, 2)] * 2000]
+    expected += [(2, None, 1, 8, 1), (2, 1, 1, 8, 2), (2, 5, 1, 8, 3), (3, 1, 2, None, 1)]
+    expected += [(3, 3, 3, 7, 2), (4, 1, 1, None, 1), (None, 1, 1, None, 1)]
+    rentals = spark.createDataFrame(
+        [(n, *row[:2]) for n, row in enumerate(expected)],
+        "rental_id long, inventory_id long, rental_date long",
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = materialize(star_schema.with_versions(*map(materialize, (rentals, copies, films))))
+    columns = ("inventory_id", "rental_date", "inventory_version", "film_id", "film_version")
+    assert rows_of(found, *columns) == in_order(expected)
+    assert sum(rows for rows, _ in shuffles) < 3 * len(expected)
