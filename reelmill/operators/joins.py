@@ -45,7 +45,9 @@ def match_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     )
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """An inner equi-join for keys that repeat on both sides.
 
     Adaptive execution balances a join by its input, and misses a key whose output is large. Here
@@ -59,7 +61,7 @@ def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
         .limit(MAX_TILED_KEYS)
         .drop("pairs")
     )
-    tasks = shuffle_tasks(left.sparkSession)
+    tasks = tasks or shuffle_tasks(left.sparkSession)
     cell = [*on, "_left_tile", "_right_tile"]
 
     def tile_count(side: str) -> Column:

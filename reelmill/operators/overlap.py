@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.joins import grid_join, match_sizes
 from reelmill.operators.ordered import with_dense_rank
 from reelmill.operators.ranking import top_k
-from reelmill.operators.sizing import lookup, shuffle_tasks
+from reelmill.operators.sizing import lookup, shuffle_tasks, tasks_for
 from reelmill.scratch import materialize
 
 # A hub is a member that makes at least this many pairs, and either this share of the pairs that
@@ -38,6 +38,8 @@ TILE_BITSETS = 2048
 # The longest array of one member's items, and of one item's partners. Longer ones are joined too.
 MEMBER_ARRAY_LIMIT = 10_000
 PARTNER_ARRAY_LIMIT = 1_000_000
+# An item with more pairs than this has them added up by several tasks.
+PAIRS_PER_LANE = 100_000
 
 
 def _best(candidates: DataFrame, owner: str, k: int) -> DataFrame:
@@ -133,9 +135,25 @@ class _HubSplit:
         return F.coalesce(F.expr(" + ".join(["0", *counts])), F.lit(0))
 
     def count_by_join(self, left: DataFrame) -> DataFrame:
-        """The overlaps of some items with all sets that they share an ordinary member with."""
-        shared = (F.sum("weight") + F.max(self.shared_hubs())).alias("shared")
-        return grid_join(left, self.right, ["member"]).groupBy("item", "other").agg(shared)
+        """The overlaps of some items with all sets that they share an ordinary member with.
+
+        The tasks are as many as the pairs need. An item's pairs meet in few of them, so that all
+        but its best partners can be dropped there.
+        """
+        counts = left.join(self.sizes, "member").groupBy("item").agg(F.sum("right_rows").alias("n"))
+        counts = materialize(counts)
+        tasks = tasks_for(left.sparkSession, counts.agg(F.sum("n")).first()[0] or 0)
+        crowded = F.broadcast(counts.where(F.col("n") > PAIRS_PER_LANE))
+        lane = F.expr(f"pmod(xxhash64(other), nvl(ceil(n / {PAIRS_PER_LANE}), 1)) AS lane")
+        return (
+            grid_join(left, self.right, ["member"], tasks)
+            .join(crowded, "item", "left")
+            .select("item", lane, "other", "weight", self.shared_hubs().alias("bonus"))
+            .repartition(tasks, "item", "lane")
+            .groupBy("item", "lane", "other")
+            .agg((F.sum("weight") + F.max("bonus")).alias("shared"))
+            .drop("lane")
+        )
 
     def _hub_partners(self, k: int) -> DataFrame:
         """The ``k`` best partners of each item, counting hubs alone."""

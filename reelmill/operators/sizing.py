@@ -6,11 +6,15 @@ They read Spark's file statistics and run no job. The limit is
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.scratch import materialize
 
+ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The full number of shuffle partitions, for a step whose output is far larger than its input.
@@ -20,6 +24,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough shuffle partitions for so many rows that the share of one does not grow with them."""
+    return max(shuffle_tasks(spark), ceil(rows / ROWS_PER_TASK))
+
+
 def reads_little(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether all the files behind ``rows`` together fit in a ``share`` of the broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

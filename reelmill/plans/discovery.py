@@ -19,11 +19,7 @@ from reelmill.sources.landed import Tables
 def actor_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Recommend ``k`` popular unwatched films with the actor that each customer rented most."""
     tables = Tables.in_folder(spark, data_dir)
-    watched = materialize(
-        facts.with_film(facts.loans(tables, "inventory_id", "customer_id"), tables)
-        .groupBy("customer_id", "film_id")
-        .agg(F.count("*").alias("rentals"))
-    )
+    watched = materialize(facts.loan_counts(tables))
     popularity = watched.groupBy("film_id").agg(F.sum("rentals").alias("film_rentals"))
     films = tables["film"].select("film_id", "title").join(popularity, "film_id")
     roles = materialize(facts.roles(tables).join(lookup(films), "film_id"))

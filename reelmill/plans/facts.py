@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import lookup
+from reelmill.operators.sizing import lookup, tasks_for
 from reelmill.sources.landed import Tables
 
 
@@ -35,6 +35,19 @@ def rentals_per_film(rentals: DataFrame, tables: Tables) -> DataFrame:
     return per_copy.groupBy("film_id").agg(F.sum("count").alias("rental_rows"))
 
 
+def loan_counts(tables: Tables) -> DataFrame:
+    """Per customer and film: the number of distinct ``rentals``, in tasks of a bounded size."""
+    rows = tables["rental"]
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    spread = tables.replacing(rental=rows.repartition(tasks, "rental_id"))
+    return (
+        with_film(loans(spread, "inventory_id", "customer_id"), tables)
+        .repartition(tasks, "customer_id", "film_id")
+        .groupBy("customer_id", "film_id")
+        .agg(F.count("*").alias("rentals"))
+    )
+
+
 def audience(tables: Tables) -> DataFrame:
     """The distinct pairs of a known customer and a film they rented."""
     rentals = with_film(tables["rental"].where("customer_id IS NOT NULL"), tables)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import scratch
-from reelmill.operators import edge_blocks, graph
-from reelmill.plans import star_schema
+from reelmill.operators import edge_blocks, graph, overlap, sizing
+from reelmill.plans import facts, star_schema
 from reelmill.scratch import materialize
-from tests.support import in_order, rows_of, session_settings
+from reelmill.sources.landed import Tables
+from tests.support import in_order, rows_of, session_settings, write_tables
 
 
 def _exchanges(plan):
@@ -121,3 +122,22 @@ def test_only_rentals_with_long_histories_are_sorted(spark, shuffles, monkeypatc
     columns = ("inventory_id", "rental_date", "inventory_version", "film_id", "film_version")
     assert rows_of(found, *columns) == in_order(expected)
     assert sum(rows for rows, _ in shuffles) < 3 * len(expected)
+
+
+def test_overlaps_take_as_many_tasks_as_their_pairs_need(spark, shuffles, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3000)
+    monkeypatch.setattr(overlap, "PAIRS_PER_LANE", 100)
+    sets = materialize(spark.range(600).selectExpr("id % 60 AS item", "id div 60 AS member"))
+    weighted = sets.withColumn("weight", F.lit(2))
+    best = overlap.top_overlaps(weighted, sets.toDF("other", "member"), k=1)
+    assert rows_of(materialize(best)) == [(item, 0, 20, 1) for item in range(60)]
+    assert max(shuffles) == (60 * 60 * 10, 12)
+
+
+def test_loans_are_counted_in_tasks_of_a_bounded_size(spark, shuffles, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    rentals = [(n, None, 1, n % 50 or None) for n in range(100)]
+    data = write_tables(tmp_path, inventory=[(1, 7)], rental=rentals * 2)
+    counts = materialize(facts.loan_counts(Tables.in_folder(spark, data)))
+    assert rows_of(counts) == [(customer, 7, 2) for customer in (*range(1, 50), None)]
+    assert max(rows / tasks for rows, tasks in shuffles) <= 20
