@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions import csv_text
 from reelmill.operators.decode import type_members
-from reelmill.operators.ordered import count_before, with_running
+from reelmill.operators.ordered import sum_before, with_running
 from reelmill.operators.sizing import lookup
 from reelmill.schema import TableSpec
 from reelmill.scratch import materialize
 
+PAGE_RECORDS = 16_384
+
 
 def file_headers(records: DataFrame) -> DataFrame:
     """One stored row per file, from its first record.
@@ -63,12 +65,19 @@ def with_chunks(records: DataFrame, num_chunks: int) -> DataFrame:
 
     The chunks are in record order, and their sizes differ by one at most, the longer ones first.
     The parts of a file count as one, in the order of their names. This is ``ntile`` without
-    sending a file to a single task.
+    sending a file to a single task: pages of record numbers are counted and put in order, and a
+    record only has to find its place in its page.
     """
-    named = records.withColumn("whole", F.struct("export_id", "table_name"))
+    whole, page = F.struct("export_id", "table_name"), F.expr(f"record_no div {PAGE_RECORDS}")
+    paged, key = records.withColumns({"whole": whole, "page": page}), ["whole", "file", "page"]
+    pages = materialize(paged.groupBy(*key).count())
+    sizes = lookup(pages.groupBy("whole").agg(F.sum("count").alias("size")))
+    placed = with_running(pages, ["whole"], ["file", "page"], before=sum_before("count"))
+    placed = placed.join(sizes, "whole").withColumn("page_id", F.monotonically_increasing_id())
+    in_page = F.row_number().over(Window.partitionBy("page_id").orderBy("record_no"))
     return (
-        with_running(named, ["whole"], ["file", "record_no"], i=count_before())
-        .join(lookup(named.groupBy("whole").agg(F.count("*").alias("size"))), "whole")
+        paged.join(materialize(placed), key)
+        .withColumn("i", F.col("before") + in_page - 1)
         .selectExpr("*", f"size div {num_chunks} AS short", f"size % {num_chunks} AS longer")
         .selectExpr(
             "*",

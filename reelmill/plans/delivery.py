@@ -6,7 +6,7 @@ header, so after a delivery that broke off, the log itself tells which records a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from reelmill import files
 from reelmill.operators.csv_records import with_chunks
 from reelmill.operators.joins import union_all
-from reelmill.plans.exports import export_messages
+from reelmill.operators.sizing import lookup
+from reelmill.plans.exports import export_messages, record_messages, topic_records
 from reelmill.schema import TOPICS, specs_for
 from reelmill.scratch import materialize, scratch_scope
 from reelmill.sinks.landing import LandingTables, Quarantine
-from reelmill.sinks.warehouse import Warehouse
+from reelmill.sinks.warehouse import BatchTable, Warehouse
 from reelmill.sources.topics import TopicLog, open_log
 
 _ORIGIN_DDL = "file_id bigint, record_no bigint, export_id bigint, chunk_no int, run_no int"
@@ -40,11 +41,38 @@ def _file_ids(messages: DataFrame) -> DataFrame:
     return messages.groupBy("file", "export_id", "topic").agg(file_id).select("file", "file_id")
 
 
-def _send_once(chunks: DataFrame, journal: Warehouse, log: TopicLog, topics: Sequence[str]) -> None:
-    """Send one chunk of each file that the journal of this chunk number does not list yet."""
-    spark, listed = journal.spark, journal.batch_table("files", "file_id bigint")
-    number = len(files.glob(spark, f"{journal.path}/finished/*"))
-    pending = unsent = chunks.join(listed.read(range(number)), "file_id", "anti")
+def _fingerprint(records: DataFrame) -> str:
+    """A name for the text and the place of all records, which takes no parsing."""
+    part = F.substring_index("file", ".csv", -1)
+    hashes = F.xxhash64("export_id", "table_name", part, "record_no", "record_text")
+    return "{}_{}".format(*records.agg(F.count("*"), F.bit_xor(hashes)).first())
+
+
+def _listing(journal: Warehouse) -> tuple[BatchTable, int]:
+    """The files whose chunk of one number was delivered, and how many deliveries that took."""
+    finished = files.glob(journal.spark, f"{journal.path}/finished/*")
+    return journal.batch_table("files", "file_id bigint"), len(finished)
+
+
+def _unlisted(chunks: DataFrame, journals: Mapping[int, Warehouse]) -> DataFrame:
+    """The records of the chunks that the journal of their number does not list yet."""
+    listings = {chunk_no: _listing(journal) for chunk_no, journal in journals.items()}
+    delivered = [
+        listed.read(range(number)).select("file_id", F.lit(chunk_no).alias("chunk_no"))
+        for chunk_no, (listed, number) in listings.items()
+        if number
+    ]
+    if not delivered:
+        return chunks
+    return chunks.join(lookup(union_all(delivered)), ["file_id", "chunk_no"], "anti")
+
+
+def _send_once(
+    pending: DataFrame, journal: Warehouse, log: TopicLog, topics: Sequence[str]
+) -> None:
+    """Send one chunk of each file, and list the files in the journal of this chunk number."""
+    spark, unsent = journal.spark, pending
+    listed, number = _listing(journal)
     if number and pending.isEmpty():
         return
     if files.glob(spark, f"{journal.path}/begun/{number}"):
@@ -70,17 +98,29 @@ def deliver_exports(
     run_no = len(files.glob(spark, f"{journals.path}/runs/*")) + 1
     files.make_marker(spark, f"{journals.path}/runs/{run_no}")
 
-    messages = materialize(export_messages(spark, export_dir, topics))
+    records = topic_records(spark, export_dir, topics)
+    wanted = range(1, min(num_chunks, last_chunk or num_chunks) + 1)
+    complete = f"{journals.path}/complete/{len(wanted)}_{_fingerprint(records)}"
+    if files.glob(spark, complete):
+        return
+
+    messages = materialize(record_messages(records))
     if num_chunks == 1:
         chunked = messages.withColumn("chunk_no", F.lit(1))
     else:
-        chunked = materialize(with_chunks(messages, num_chunks).sortWithinPartitions("chunk_no"))
+        chunked = with_chunks(messages, num_chunks)
+    by_number = {chunk_no: journals.namespace(f"chunk_{chunk_no}") for chunk_no in wanted}
+    named = chunked.join(materialize(_file_ids(messages)), "file")
+    due = _unlisted(named.where(F.col("chunk_no") < wanted.stop), by_number)
+    due = due.select(*_RECORD, "export_id", "chunk_no", "topic", "payload")
+    if num_chunks > 1:
+        due = materialize(due.sortWithinPartitions("chunk_no"))
     run = F.lit(run_no).alias("run_no")
     origin = F.to_json(F.struct("file_id", "record_no", "export_id", "chunk_no", run))
-    addressed = chunked.join(materialize(_file_ids(messages)), "file").withColumn("origin", origin)
-    for chunk_no in range(1, min(num_chunks, last_chunk or num_chunks) + 1):
-        chunks = addressed.where(F.col("chunk_no") == chunk_no)
-        _send_once(chunks, journals.namespace(f"chunk_{chunk_no}"), log, topics)
+    addressed = due.withColumn("origin", origin)
+    for chunk_no, journal in by_number.items():
+        _send_once(addressed.where(F.col("chunk_no") == chunk_no), journal, log, topics)
+    files.make_marker(spark, complete)
 
 
 def publish_exports_in_chunks(

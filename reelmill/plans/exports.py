@@ -29,6 +29,20 @@ from reelmill.sources.topics import TopicLog, open_log
 CREATED_AT_FORMAT = "%m/%d/%Y, %H:%M:%S"
 
 
+def topic_records(spark: SparkSession, export_dir: str, topics: Sequence[str]) -> DataFrame:
+    """The records of the files that go to these topics, headers included."""
+    tables = [spec.name for spec in specs_for(topics)]
+    return export_records(spark, export_dir, tables).where(F.col("table_name").isin(tables))
+
+
+def record_messages(records: DataFrame) -> DataFrame:
+    """The :func:`export_messages` of records that were read already."""
+    topic, payload = F.col("table_name").alias("topic"), json_text.object_text("members")
+    return data_records(records).select(
+        "export_id", "table_name", "file", "record_no", topic, payload.alias("payload")
+    )
+
+
 def export_messages(
     spark: SparkSession, export_dir: str, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
@@ -37,12 +51,7 @@ def export_messages(
     Members follow the file's header, and values are the fields' text, neither typed nor checked:
     that is left to the consumer. A missing file is logged, and the others are still read.
     """
-    tables = [spec.name for spec in specs_for(topics)]
-    records = export_records(spark, export_dir, tables).where(F.col("table_name").isin(tables))
-    topic, payload = F.col("table_name").alias("topic"), json_text.object_text("members")
-    return data_records(records).select(
-        "export_id", "table_name", "file", "record_no", topic, payload.alias("payload")
-    )
+    return record_messages(topic_records(spark, export_dir, topics))
 
 
 @scratch_scope()

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from reelmill.plans import exports
+from reelmill.operators import csv_records
+from reelmill.plans import delivery, exports
 from reelmill.plans.delivery import audit_delivery, publish_exports_in_chunks
 from reelmill.plans.end_to_end import csv_to_dashboard
 from reelmill.plans.quality import landed_row_counts
@@ -216,3 +217,28 @@ def test_from_exports_to_charts_twice(spark, tmp_path):
     assert LandingTables(warehouse.namespace("landing"), [RENTAL]).read(RENTAL).count() == 3
     counts = landed_row_counts(spark, f"{warehouse.path}/current")
     assert dict(rows_of(counts, "table_name", "row_count"))["rental"] == 3
+
+
+def test_delivered_exports_are_parsed_again_only_after_a_change(spark, tmp_path, monkeypatch):
+    parsed = []
+
+    def parse(records):
+        parsed.append(records)
+        return exports.record_messages(records)
+
+    monkeypatch.setattr(delivery, "record_messages", parse)
+    out, seen = str(tmp_path / "out"), []
+    for text in ("actor_id\n1\n2\n", "actor_id\n1\n2\n", "actor_id\n1\n3\n"):
+        folder = _export(tmp_path / "in", actor=text)
+        sent = publish_exports_in_chunks(spark, folder, out, ["actor"], num_chunks=1)
+        seen.append((sent.count(), len(parsed)))
+    assert seen == [(2, 1), (2, 1), (4, 2)]
+
+
+def test_chunks_run_on_across_pages_parts_and_gaps(spark, cluster_plans, monkeypatch):
+    monkeypatch.setattr(csv_records, "PAGE_RECORDS", 4)
+    places = [(None, "actor", part, n) for part in "ab" for n in (-5, -1, 1, 2, 5, 6, 7, 40)]
+    ddl = "export_id long, table_name string, file string, record_no long"
+    chunked = csv_records.with_chunks(spark.createDataFrame(places, ddl), 3)
+    slots = [(chunk, n + 1) for chunk, size in enumerate((6, 5, 5), 1) for n in range(size)]
+    assert rows_of(chunked) == [(*place, *slot) for place, slot in zip(places, slots)]
